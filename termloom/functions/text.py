@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # Only space, tab, LF, CR and form feed separate terms. Vertical tab, no-break space and U+3000 do not.
 TERM_PATTERN = r"[^ \t\n\r\f]+"
@@ -44,13 +43,14 @@ def doc_name(file_name: Column | str, suffix_length: int = SUFFIX_LENGTH) -> Col
 def folded(term: Column | str) -> Column:
     """A term in Unicode NFKC form and lower case.
 
-    Spark has no normalization function, so this is an Arrow UDF. It folds each distinct term of a batch once.
+    Spark has no normalization function, so this is an Arrow UDF. Apply it to the vocabulary, not to tokens.
     """
 
-    def fold(terms: pd.Series) -> pd.Series:
-        return terms.map({each: unicodedata.normalize("NFKC", each).lower() for each in terms.dropna().unique()})
+    def fold(terms: pa.Array) -> pa.Array:
+        forms = [each and unicodedata.normalize("NFKC", each).lower() for each in terms.to_pylist()]
+        return pa.array(forms, pa.string())
 
-    return F.pandas_udf(fold, StringType())(term)
+    return F.arrow_udf(fold, "string")(term)
 
 
 def wildcard_regex(pattern: Column | str) -> Column:

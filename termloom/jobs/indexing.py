@@ -19,7 +19,7 @@ from termloom.operators.reports import MAX_RECORD_POSTINGS, render_records
 from termloom.operators.tokens import DROP_PATTERN, STOP_WORDS, filter_stopwords, filter_token_pattern, tokenize
 from termloom.plans.workspace import materialize, temporary_tables
 from termloom.sources import filesystem
-from termloom.sources.keyed_table import replace_keyed_table, upsert_keyed_table
+from termloom.sources.keyed_table import create_keyed_table, replace_keyed_table, upsert_keyed_table
 from termloom.sources.staging import new_staging_folder, refuse_existing, staging_prefix
 from termloom.sources.tables import read_table
 from termloom.sources.text_output import write_text_output
@@ -93,22 +93,22 @@ def filtered_index_report(
     write_index_text(term_frequency(tokens), output, layout, shards, max_postings)
 
 
-def index_by_month(docs: DataFrame, output: str, table: str) -> list[date]:
+def index_by_month(docs: DataFrame, output: str, table: str) -> dict[date, str]:
     """Run :func:`build_inverted_index` on each UTC month of ``received_at``, oldest first, against one table.
 
-    A month's text goes to ``output/month=YYYY-MM-01``. That folder marks the month as done, so after a
-    stop the job resumes with the first month that has none. Returns the months that it indexed.
+    A month's text goes to ``output/YYYY-MM``. That folder marks the month as done, so after a stop the
+    job resumes with the first month that has none. Returns every month's folder.
     """
     spark = docs.sparkSession
     months = sorted(month for (month,) in docs.select(utc_month("received_at")).distinct().collect())
-    pending = [month for month in months if not filesystem.exists(spark, f"{output}/month={month}")]
+    folders = {month: f"{output}/{month:%Y-%m}" for month in months}
+    pending = [month for month in months if not filesystem.exists(spark, folders[month])]
     if pending != months[len(months) - len(pending) :]:
-        raise ValueError(f"{pending[0]} is older than a finished month, whose averages it would overwrite")
+        raise ValueError(f"{pending[0]:%Y-%m} is older than a finished month, whose averages it would overwrite")
+    create_keyed_table(spark, table)
     for month in pending:
-        build_inverted_index(docs.where(_received_in(month)), f"{output}/month={month}", table, resume=True)
-    if not months and not filesystem.exists(spark, output):
-        build_inverted_index(docs, output, table)
-    return pending
+        build_inverted_index(docs.where(_received_in(month)), folders[month], table, resume=True)
+    return folders
 
 
 def _received_in(month: date) -> Column:

@@ -86,8 +86,8 @@ def gather_postings(
     """Join each term's postings, in byte order of ``doc``, into ``(term, part, df, cf, body)``.
 
     ``piece`` turns one posting into a string or an array, and ``concatenate`` joins an array of such
-    pieces. ``distribute`` partitions by term; the grouping reuses that shuffle, and so does whoever
-    writes the result.
+    pieces. ``distribute`` partitions by term, or by a column that it derives from the term. The grouping
+    reuses that shuffle, and so does whoever writes the result.
 
     A term with more than ``block_postings`` postings is first spread over many tasks by ranges of
     ``doc``, where its blocks are sorted and joined. One task then only lines up the finished blocks.
@@ -112,7 +112,9 @@ def gather_postings(
             .agg(F.min("doc").alias("doc"), *joined)
         )
         runs = runs.unionByName(blocks.drop("block"))
-    return distribute(runs).groupBy("term", "part").agg(*joined).withColumnRenamed("tf", "cf")
+    placed = distribute(runs)
+    gathered = placed.groupBy("term", "part", *placed.drop(*runs.columns).columns).agg(*joined)
+    return gathered.select("term", "part", "df", F.col("tf").alias("cf"), "body")
 
 
 def posting_lists(postings: DataFrame, block_postings: int = BLOCK_POSTINGS) -> DataFrame:

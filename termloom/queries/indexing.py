@@ -125,12 +125,13 @@ def monthly_index_then_export(spark: SparkSession, tables: str) -> DataFrame:
     A term's average is that of ``last_month``, the latest month whose index text lists the term.
     """
     job = JobFolder(spark, "monthly")
-    months = f"{job.path}/months"
-    indexing.index_by_month(corpus_docs(spark, tables, job.quarantine), months, job.table)
+    folders = indexing.index_by_month(corpus_docs(spark, tables, job.quarantine), f"{job.path}/months", job.table)
     keyed.export_keyed_table(spark, job.table, "value", job.output)
-    indexed = read_text_output(spark, months, INDEX_LINES.ending, partition_schema="month date")
-    last_months = indexed.groupBy(record_key("line").alias("term")).agg(F.max("month").alias("last_month"))
-    return last_months.join(read_text_output(spark, job.output).withColumn("term", record_key("line")), "term")
+    term = record_key("line").alias("term")
+    found = read_text_output(spark, job.output).select(term, F.lit(None).cast("date").alias("month"), "line")
+    for month, folder in folders.items():
+        found = found.union(read_text_output(spark, folder, INDEX_LINES.ending).select(term, F.lit(month), F.lit(None)))
+    return found.groupBy("term").agg(F.max("month").alias("last_month"), F.max("line").alias("line"))
 
 
 LATEST_MONTH_AVERAGES_SQL = f"""

@@ -26,6 +26,13 @@ def keyed_store(spark: SparkSession, table: str) -> VersionedStore:
     return VersionedStore(spark, table, _CELLS)
 
 
+def create_keyed_table(spark: SparkSession, table: str) -> None:
+    """Create an empty keyed table, unless there is one."""
+    store = keyed_store(spark, table)
+    if not store.exists():
+        store.replace({})
+
+
 def scan_keyed_table(spark: SparkSession, table: str, with_writes: bool = False) -> DataFrame:
     """Every cell with its latest value: ``(row_key, family, qualifier, value)``. Fails if there is no such table."""
     store = keyed_store(spark, table)

@@ -1,8 +1,12 @@
-"""Helpers for comparing results."""
+"""Helpers for building input and comparing results."""
 
 from __future__ import annotations
 
+import codecs
+import gzip
 import math
+import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,9 +16,16 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termloom.sources.tables import SCHEMAS
 
+# Small inputs then take the paths that large ones do: many partitions, and shuffles in place of broadcasts.
+LARGE_DATA_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def utc(month: int, day: int, hour: int = 0, microsecond: int = 0) -> datetime:
     return datetime(2024, month, day, hour, microsecond=microsecond, tzinfo=timezone.utc)
@@ -114,8 +125,33 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-# Small inputs then take the paths that large ones do: many partitions, and shuffles in place of broadcasts.
-LARGE_DATA_SETTINGS = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
+def failing(frame: DataFrame) -> DataFrame:
+    """The same frame, except that computing it fails."""
+    return frame.where(F.when(F.xxhash64(*frame.columns) == 0, True).otherwise(F.raise_error("made to fail")))
+
+
+def write_files(folder: Path, files: dict[str, bytes | str | None]) -> str:
+    """Create the files that have content, and return the folder's path."""
+    for path, content in files.items():
+        if content is not None:
+            (folder / path).parent.mkdir(parents=True, exist_ok=True)
+            (folder / path).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
+def expected_file_lines(files: dict[str, bytes | None]) -> list[tuple[str, str]]:
+    """``(path, line)`` for all readable, visible files, worked out in plain Python."""
+    lines = []
+    for path, content in files.items():
+        if content is None or Path(path).name[0] in "_.":
+            continue
+        try:
+            raw = gzip.decompress(content) if path.endswith(".gz") else content
+        except (OSError, EOFError, zlib.error):
+            continue
+        lines += [(path, line.decode(errors="replace")) for line in raw.removeprefix(codecs.BOM_UTF8).splitlines()]
+    return lines
+
+
+def split_terms(text: str | None) -> list[str]:
+    return [term for term in re.split("[ \t\n\r\f]", text or "") if term]
