@@ -5,6 +5,8 @@ Every step of an iteration is written to the shared folder, so plans stay short
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,18 +30,23 @@ def rank_central_terms(
     )
     size, total_weight = terms.agg(F.count("*"), F.sum("weight")).first()
     restart = (1 - damping) / max(size, 1)
+    # The factor by which a step reduces the error, which tells when the next check is worth its cost.
+    shrinkage = damping / (1 + math.sqrt(1 - damping**2))
     score, weight = F.col("score"), F.col("weight")
     state = terms.withColumn("score", restart + damping * weight / total_weight).withColumn("previous", score)
 
     with SparseMatrix(links, "term", "neighbour", "together") as matrix:
-        momentum = 1.0
+        momentum, next_check = 1.0, 0
         for step in range(max_steps):
             inflow = matrix.times(state.withColumn("vector", F.array(score / weight)), 1)
             state = materialize(
                 state.join(inflow, "id").withColumn("update", restart + damping * F.col("vector")[0]).drop("vector")
             )
-            if _relative_error_bound(state, restart, damping) <= tolerance:
-                return state.select(F.col("id").alias("term"), "neighbours", F.col("update").alias("score"))
+            if step >= next_check:
+                error = _relative_error_bound(state, restart, damping)
+                if error <= tolerance:
+                    return state.select(F.col("id").alias("term"), "neighbours", F.col("update").alias("score"))
+                next_check = step + math.log(tolerance / error, shrinkage)
             extrapolated = F.col("previous") + momentum * (F.col("update") - F.col("previous"))
             state = state.withColumns({"score": extrapolated, "previous": score})
             momentum = 1 / (1 - damping**2 * (0.5 if step == 0 else momentum / 4))

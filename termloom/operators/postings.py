@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.text import has_terms
 from termloom.plans.joins import lookup_join
 from termloom.plans.workspace import materialize
 
@@ -54,9 +55,13 @@ def document_lengths(postings: DataFrame) -> DataFrame:
     return postings.groupBy("doc").agg(F.sum("tf").alias("length"), F.count("*").alias("terms"))
 
 
-def count_documents(postings: DataFrame) -> int:
-    """The number of documents with any term."""
-    return postings.select("doc").distinct().count()
+def count_documents(docs: DataFrame) -> int:
+    """The number of documents with any term, from their text.
+
+    A document's lines lie together while its postings are scattered, so this shuffles far less than
+    counting the documents in the postings would.
+    """
+    return docs.where(has_terms("text")).select("doc").distinct().count()
 
 
 def split_common_terms(postings: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
@@ -65,7 +70,8 @@ def split_common_terms(postings: DataFrame, limit: int) -> tuple[DataFrame, Data
     The second frame is ``None`` if no term is that common.
     """
     postings = materialize(postings)
-    if postings.count() <= limit:
+    # With this few documents no term can be common, and an estimate tells so without a shuffle.
+    if postings.agg(F.approx_count_distinct("doc")).first()[0] <= limit / 2:
         return postings, None
     sizes = postings.groupBy("term").agg(F.count("*").alias("term_df"))
     common = materialize(sizes.where(F.col("term_df") > limit))
@@ -103,6 +109,7 @@ def gather_postings(
     runs = ordinary.withColumns(single_posting)
     if common is not None:
         too_long = F.col("term_df") > max_postings if max_postings else F.lit(False)
+        # Rows are numbered after a sort without ties, so a retried task cuts the same blocks.
         blocks = (
             common.repartitionByRange("term", "doc")
             .sortWithinPartitions("term", "doc")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,8 +12,8 @@ from pyspark.sql import functions as F
 from termloom.functions.dates import utc_day
 from termloom.operators.postings import document_lengths, term_statistics
 from termloom.operators.tokens import tokenize
-from termloom.plans.joins import lookup_join
 from termloom.plans.ordering import with_preceding
+from termloom.plans.unions import union_all
 from termloom.plans.workspace import materialize
 
 # Distinct-count sketches keep 2^14 entries, for a standard error of 0.8%.
@@ -109,17 +108,19 @@ def estimate_index_quantiles(
         summarize(document_lengths(postings).withColumnRenamed("length", "doc_length"), "doc_length"),
     ]
     points = F.inline(F.arrays_zip(F.lit(list(per_milles)), "estimates")).alias("per_mille", "estimate")
-    quantiles = reduce(DataFrame.unionByName, summaries).select("measure", "items", points)
+    quantiles = union_all(summaries).select("measure", "items", points)
     return quantiles.select("measure", "per_mille", "items", "estimate")
 
 
 def estimate_vocabulary_overlap(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each two genres, the size of their joint vocabulary and its Jaccard index, from one theta sketch per genre.
 
-    The text is reduced to sketches first; only those are paired, once per row of the result.
+    Each document is reduced to a sketch before it meets the catalog, so no document is too large for the
+    join. Only the genres' sketches are paired, once per row of the result.
     """
-    tokens = tokenize(lookup_join(docs, catalog.select("doc", "genre").dropna(), ["doc"]))
-    sketches = materialize(tokens.groupBy("genre").agg(F.theta_sketch_agg("term", SKETCH_BITS).alias("sketch")))
+    per_doc = tokenize(docs).groupBy("doc").agg(F.theta_sketch_agg("term", SKETCH_BITS).alias("sketch"))
+    labelled = per_doc.join(catalog.select("doc", "genre").dropna(), "doc")
+    sketches = materialize(labelled.groupBy("genre").agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch")))
     numbered = with_preceding(sketches, [], ["genre"], sums={"number": F.lit(1)})
     earlier = numbered.toDF("genre_a", "sketch_a", "number_a")
     later = numbered.toDF("genre_b", "sketch_b", "number_b").where(F.col("number_b") > 0)

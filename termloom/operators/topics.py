@@ -39,9 +39,9 @@ def shelve_documents(postings: DataFrame, shelves: int = 12, vocabulary_size: in
     """
     postings = materialize(postings)
     common = lookup_join(postings, widespread_terms(postings, vocabulary_size), ["term"], "left_semi")
-    weights = unit_vectors(common.withColumn("tf", F.log1p("tf"))).select("doc", "term", "weight")
+    docs = materialize(postings.select("doc").distinct())
+    weights = unit_vectors(common.withColumn("tf", F.log1p("tf")), docs.count()).select("doc", "term", "weight")
     svd = truncated_svd(weights, shelves, tolerance=0.15, oversampling=4)
-    docs = postings.select("doc").distinct()
     if shelves < 2 or not svd.singular_values:
         return docs.withColumn("cluster_no", F.lit(0))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from termloom.functions.dates import utc_day
 from termloom.functions.text import term_count
-from termloom.operators.postings import count_documents, document_lengths, term_statistics
+from termloom.operators.postings import document_lengths
 from termloom.operators.tokens import tokenize
 from termloom.plans.joins import lookup_join
 from termloom.plans.ordering import with_preceding
+from termloom.plans.unions import union_all
 from termloom.plans.workspace import materialize
 
 
@@ -28,17 +30,15 @@ def rank_by_average(terms: DataFrame) -> DataFrame:
     return ranked.withColumn("position", F.col("position") + 1)
 
 
-def measure_burstiness(postings: DataFrame) -> DataFrame:
+def measure_burstiness(postings: DataFrame, doc_count: int) -> DataFrame:
     """Per term, how many times more documents it would reach if its occurrences were scattered at random."""
-    postings = materialize(postings)
-    docs = count_documents(postings)
     terms = postings.groupBy("term").agg(
         F.count("*").alias("df"),
         F.sum("tf").alias("cf"),
         F.max("tf").alias("max_tf"),
         F.min(F.struct(-F.col("tf"), "doc"))["doc"].alias("peak_doc"),
     )
-    expected = -docs * F.expm1(-F.col("cf") / docs)
+    expected = -doc_count * F.expm1(-F.col("cf") / doc_count)
     return terms.withColumns({"expected_df": expected, "burstiness": expected / F.col("df")})
 
 
@@ -65,9 +65,7 @@ def daily_growth(docs: DataFrame) -> DataFrame:
     new_terms = term_days.groupBy("term").agg(F.min("day").alias("day"), F.lit(1).alias("new_terms"))
     totals = {"tokens": "total_tokens", "new_terms": "total_terms", "new_postings": "total_postings"}
     days = (
-        dated.select("day", term_count("text").alias("tokens"))
-        .unionByName(term_days, allowMissingColumns=True)
-        .unionByName(new_terms, allowMissingColumns=True)
+        union_all([dated.select("day", term_count("text").alias("tokens")), term_days, new_terms])
         .groupBy("day")
         .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in totals])
         .where(F.col("tokens") > 0)
@@ -77,19 +75,18 @@ def daily_growth(docs: DataFrame) -> DataFrame:
 
 
 def propose_stop_words(
-    postings: DataFrame, stop_words: DataFrame, min_doc_share: Fraction = Fraction(1, 5)
+    terms: DataFrame, doc_count: int, stop_words: DataFrame, min_doc_share: Fraction = Fraction(1, 5)
 ) -> DataFrame:
     """The terms in at least ``min_doc_share`` of the documents, what each costs, and how many stop lists hold it."""
-    postings = materialize(postings)
-    docs = count_documents(postings)
-    common = term_statistics(postings).where(F.col("df") * min_doc_share.denominator >= docs * min_doc_share.numerator)
+    terms = materialize(terms)
+    common = terms.where(F.col("df") >= math.ceil(min_doc_share * doc_count))
     listed = stop_words.groupBy("term").agg(F.count_distinct("list_name").alias("lists"))
     return common.join(listed, "term", "left").select(
         "term",
         "df",
         "cf",
-        (F.col("df") / docs).alias("doc_share"),
-        (F.col("df") / postings.count()).alias("posting_share"),
+        (F.col("df") / doc_count).alias("doc_share"),
+        (F.col("df") / terms.agg(F.sum("df")).scalar()).alias("posting_share"),
         F.coalesce("lists", F.lit(0)).alias("lists"),
     )
 
@@ -117,7 +114,7 @@ def roll_up_catalog(postings: DataFrame, catalog: DataFrame) -> DataFrame:
         level.alias("level"), F.lit(1).alias("terms"), (F.sum("cf") == 1).cast("int").alias("single_terms")
     )
     return (
-        sizes.unionByName(vocabularies, allowMissingColumns=True)
+        union_all([sizes, vocabularies])
         .groupBy("level", *labels)
         .agg(*[F.sum(name).alias(name) for name in ("docs", "tokens", "postings", "terms", "single_terms")])
     )

@@ -31,9 +31,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    rows = materialize(rows)
-    hot = HotKeys(rows, keys)
-    return hot.salt(rows).join(hot.replicate(lookup).hint("merge"), [*keys, SALT], how).drop(SALT)
+    salted = SaltedRows(rows, keys)
+    return salted.rows.join(salted.replicate(lookup).hint("merge"), salted.keys, how).drop(SALT)
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -56,27 +55,33 @@ def _variable_bytes(field: StructField) -> Column:
     return F.octet_length(value.cast("string"))
 
 
-class HotKeys:
-    """The keys that hold an outsized share of a frame, each with the number of pieces to cut it into.
+class SaltedRows:
+    """A frame whose hot keys are cut into pieces, ready to be joined on ``keys`` to a replicated lookup.
 
     A hot key holds more than ``1 / (PIECES_PER_TASK * tasks)`` of the rows, so there are fewer than
     ``PIECES_PER_TASK * tasks`` of them whatever the data. Each is kept as a hash and a count, which
     makes the list safe to broadcast. Keys that collide with a hot one are merely salted too.
+
+    A row's salt comes from its place in a stored file. So identical rows are dealt out as well, and
+    a retried task deals them the same way.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self.rows, self.keys = materialize(rows), list(keys)
         self._key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-        sizes = rows.groupBy(self._key_hash.alias("_hot_hash")).count()
-        share = F.col("count") / sizes.agg(F.sum("count")).scalar()
-        pieces = F.least(F.ceil(share * PIECES_PER_TASK * shuffle_partitions(rows)), F.col("count"))
-        self._pieces = materialize(sizes.select("_hot_hash", pieces.alias("_pieces")).where(F.col("_pieces") > 1))
-
-    def salt(self, rows: DataFrame) -> DataFrame:
-        """Deal each hot key's rows out to its pieces. The salt comes from the row, so a retried task repeats it."""
-        return self._with_pieces(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), "_pieces").alias(SALT))
+        sizes = self.rows.groupBy(self._key_hash.alias("_hot_hash")).count()
+        piece_rows = max(self.rows.count() / (PIECES_PER_TASK * shuffle_partitions(rows)), 1)
+        pieces = F.ceil(F.col("count") / piece_rows)
+        self._pieces = materialize(sizes.where(pieces > 1).select("_hot_hash", pieces.alias("_pieces")))
+        if not self._pieces.isEmpty():
+            placed = self.rows.withColumn(SALT, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+            self.rows = self._with_pieces(placed).select(*rows.columns, F.pmod(SALT, "_pieces").alias(SALT))
+            self.keys.append(SALT)
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy each hot key's lookup rows to all of its pieces."""
+        if SALT not in self.keys:
+            return lookup
         salts = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
         return self._with_pieces(lookup).select(*lookup.columns, salts.alias(SALT))
 

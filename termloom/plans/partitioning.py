@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
@@ -13,8 +14,16 @@ def shuffle_partitions(frame: DataFrame) -> int:
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small scan's rows out to all cores ahead of heavy per-row work such as tokenizing.
 
-    A small Parquet table may have fewer row groups than the cluster has cores. A scan that is wider
-    than the cluster is returned untouched, so a large corpus is never shuffled as text.
+    A scan that keeps most cores busy is returned untouched, so a large corpus is never shuffled as text.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    splits = scan.rdd.getNumPartitions()
+    if splits > 2 * cores or (splits > cores / 2 and _largest_share(scan) < 2 / cores):
+        return scan
+    return scan.repartition(cores)
+
+
+def _largest_share(scan: DataFrame) -> float:
+    """The share of the rows in the fullest split. A Parquet file with few row groups leaves most splits empty."""
+    sizes = scan.groupBy(F.spark_partition_id().alias("split")).count()
+    return sizes.agg(F.max("count") / F.sum("count")).first()[0] or 0.0

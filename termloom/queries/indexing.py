@@ -15,6 +15,7 @@ from termloom.operators.cells import numeric_cells, select_column_cells
 from termloom.operators.postings import term_frequency
 from termloom.operators.tokens import docs_from_table, tokenize
 from termloom.plans.partitioning import spread
+from termloom.plans.unions import union_all
 from termloom.queries.inputs import (
     CORPUS_CTES,
     INDEX_LINES_CTE,
@@ -128,10 +129,10 @@ def monthly_index_then_export(spark: SparkSession, tables: str) -> DataFrame:
     folders = indexing.index_by_month(corpus_docs(spark, tables, job.quarantine), f"{job.path}/months", job.table)
     keyed.export_keyed_table(spark, job.table, "value", job.output)
     term = record_key("line").alias("term")
-    found = read_text_output(spark, job.output).select(term, F.lit(None).cast("date").alias("month"), "line")
+    found = [read_text_output(spark, job.output).select(term, F.lit(None).cast("date").alias("month"), "line")]
     for month, folder in folders.items():
-        found = found.union(read_text_output(spark, folder, INDEX_LINES.ending).select(term, F.lit(month), F.lit(None)))
-    return found.groupBy("term").agg(F.max("month").alias("last_month"), F.max("line").alias("line"))
+        found.append(read_text_output(spark, folder, INDEX_LINES.ending).select(term, F.lit(month).alias("month")))
+    return union_all(found).groupBy("term").agg(F.max("month").alias("last_month"), F.max("line").alias("line"))
 
 
 LATEST_MONTH_AVERAGES_SQL = f"""

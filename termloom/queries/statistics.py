@@ -12,6 +12,7 @@ from termloom.plans.workspace import materialize
 from termloom.queries.inputs import (
     CORPUS_CTES,
     JobFolder,
+    corpus_doc_count,
     corpus_docs,
     corpus_lines,
     corpus_postings,
@@ -35,7 +36,8 @@ places AS (
 
 def document_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Each document as a TF-IDF vector of unit length, one row per term."""
-    return weights.unit_vectors(corpus_postings(spark, tables)).select("doc", "term", "tf", "weight")
+    vectors = weights.unit_vectors(corpus_postings(spark, tables), corpus_doc_count(spark, tables))
+    return vectors.select("doc", "term", "tf", "weight")
 
 
 UNIT_VECTORS_SQL = f"""
@@ -46,7 +48,7 @@ SELECT doc, term, tf, score / sqrt(sum(score * score) OVER (PARTITION BY doc)) A
 
 def document_keywords(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's ten most characteristic terms by TF-IDF."""
-    return weights.top_document_terms(corpus_postings(spark, tables))
+    return weights.top_document_terms(corpus_postings(spark, tables), corpus_doc_count(spark, tables))
 
 
 DOCUMENT_KEYWORDS_SQL = f"""
@@ -58,7 +60,8 @@ FROM scores QUALIFY rank <= 10
 
 def author_tf_idf(spark: SparkSession, tables: str) -> DataFrame:
     """Every term of every author, weighed by the author's use of it and its rarity in the corpus."""
-    return weights.weigh_author_terms(corpus_postings(spark, tables), input_table(spark, tables, "doc_catalog"))
+    catalog = input_table(spark, tables, "doc_catalog")
+    return weights.weigh_author_terms(corpus_postings(spark, tables), corpus_doc_count(spark, tables), catalog)
 
 
 AUTHOR_WEIGHTS_SQL = f"""
@@ -109,7 +112,7 @@ SELECT term, df, cf, avg_tf, row_number() OVER (ORDER BY avg_tf DESC, term) AS p
 
 def bursty_terms(spark: SparkSession, tables: str) -> DataFrame:
     """How strongly each term bunches in few documents, which tells names and subject words from common ones."""
-    return vocabulary.measure_burstiness(corpus_postings(spark, tables))
+    return vocabulary.measure_burstiness(corpus_postings(spark, tables), corpus_doc_count(spark, tables))
 
 
 BURSTINESS_SQL = f"""
@@ -159,7 +162,8 @@ FROM days WINDOW w AS (ORDER BY day)
 
 def stop_word_candidates(spark: SparkSession, tables: str) -> DataFrame:
     """The terms in at least a fifth of the documents, with what each costs and how many stop lists have it."""
-    return vocabulary.propose_stop_words(corpus_postings(spark, tables), input_table(spark, tables, "stop_words"))
+    stop_words = input_table(spark, tables, "stop_words")
+    return vocabulary.propose_stop_words(corpus_terms(spark, tables), corpus_doc_count(spark, tables), stop_words)
 
 
 STOP_WORD_CANDIDATES_SQL = f"""

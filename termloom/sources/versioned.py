@@ -12,12 +12,12 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from termloom.plans.unions import union_all
 from termloom.sources import filesystem
 
 MARKER = "_COMMITTED"
@@ -34,35 +34,34 @@ class Table:
     """A table whose versions each add rows."""
 
     name: str
-    schema: str | StructType
+    schema: str
     keys: Sequence[str] = ()
     """Files are sorted by these columns, so filters on the leading ones skip row groups."""
 
-    def combine(self, rows: DataFrame) -> DataFrame:
-        """The table's content, given the rows of all live versions with their ``_layer``, 0 for the oldest."""
-        return rows.drop("_layer")
+    def combine(self, *versions: DataFrame) -> DataFrame:
+        """The table's content, given the rows of its versions from oldest to newest."""
+        return union_all(versions)
 
 
 class UpsertTable(Table):
     """A table with one row per key, taken from the newest version that has the key."""
 
-    def combine(self, rows: DataFrame) -> DataFrame:
-        columns = rows.drop("_layer").columns
-        values = F.struct(*[name for name in columns if name not in self.keys])
-        oldest, newer = rows.where(F.col("_layer") == 0), rows.where(F.col("_layer") > 0)
-        untouched = oldest.join(newer.select(*self.keys), list(self.keys), "left_anti")
-        written = newer.groupBy(*self.keys).agg(F.max_by(values, "_layer").alias("newest"))
-        return untouched.select(*columns).unionByName(written.select(*self.keys, "newest.*"))
+    def combine(self, *versions: DataFrame) -> DataFrame:
+        oldest, *newer = versions
+        if not newer:
+            return oldest
+        untouched = oldest.join(union_all(newer).select(*self.keys), list(self.keys), "left_anti")
+        return self.combine(*newer).unionByName(untouched)
 
 
 class CounterTable(Table):
     """A table of counts whose versions hold signed differences. Keys whose counts are all 0 are absent."""
 
-    def combine(self, rows: DataFrame) -> DataFrame:
-        columns = rows.drop("_layer").columns
-        counts = [name for name in columns if name not in self.keys]
+    def combine(self, *versions: DataFrame) -> DataFrame:
+        rows = union_all(versions)
+        counts = [name for name in rows.columns if name not in self.keys]
         totals = rows.groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in counts])
-        return totals.where(sum(F.abs(name) for name in counts) > 0).select(*columns)
+        return totals.where(sum(F.abs(name) for name in counts) > 0).select(*rows.columns)
 
 
 @dataclass(frozen=True, order=True)
@@ -93,12 +92,11 @@ class VersionedStore:
 
     def read(self, name: str) -> DataFrame:
         """A table as it stands now. Later commits do not alter the returned frame."""
-        folders = self._folders(name, self._live_versions())
-        return self._combined(name, folders)
+        return self._combined(name, self._live_versions())
 
     def read_uncombined(self, name: str) -> DataFrame:
-        """The rows of all live versions, for callers that narrow them down before ``Table.combine``."""
-        return self._rows(name, self._folders(name, self._live_versions()))
+        """The rows of all live versions, for callers that narrow them down before they combine them."""
+        return union_all(self._scans(name, self._live_versions()))
 
     def update(self, changes: Mapping[str, DataFrame], label: str = "") -> None:
         """Commit changes to some of the tables."""
@@ -142,21 +140,19 @@ class VersionedStore:
         return live[first:]
 
     def _merge(self, versions: list[Version]) -> None:
-        merged = {name: self._combined(name, self._folders(name, versions)) for name in self._tables}
+        merged = {name: self._combined(name, versions) for name in self._tables}
         self._commit(merged, self._next_number(), versions[0].start, "")
 
-    def _combined(self, name: str, folders: list[str]) -> DataFrame:
-        rows = self._rows(name, folders)
-        return self._tables[name].combine(rows) if len(folders) > 1 else rows.drop("_layer")
+    def _combined(self, name: str, versions: list[Version]) -> DataFrame:
+        scans = self._scans(name, versions)
+        return self._tables[name].combine(*scans) if len(scans) > 1 else scans[0]
 
-    def _rows(self, name: str, folders: list[str]) -> DataFrame:
+    def _scans(self, name: str, versions: list[Version]) -> list[DataFrame]:
         reader = self._spark.read.schema(self._schema(name))
-        scans = [reader.parquet(folder) for folder in folders] or [reader.parquet()]
-        return reduce(DataFrame.union, [scan.withColumn("_layer", F.lit(layer)) for layer, scan in enumerate(scans)])
+        return [reader.parquet(folder) for folder in self._folders(name, versions)] or [reader.parquet().limit(0)]
 
     def _schema(self, name: str) -> StructType:
-        schema = self._tables[name].schema
-        return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return StructType.fromDDL(self._tables[name].schema)
 
     def _folders(self, name: str, versions: list[Version]) -> list[str]:
         folders = [f"{version.path}/{name}" for version in versions]

@@ -114,7 +114,7 @@ def track_search_alerts(docs: DataFrame, runner: StreamRunner, searches: DataFra
     def handle(batch: Batch) -> None:
         new = earliest(only_sought(tokenize(spread(batch.rows)), searches))
         old = lookup_join(store.read_uncombined(_SIGHTINGS.name), new.select("doc").distinct(), ["doc"], "left_semi")
-        sightings = earliest(new.unionByName(old.select(*new.columns)))
+        sightings = earliest(new.unionByName(old))
         matched_at = F.when(F.col("kind") == "all", F.max("first_seen")).otherwise(F.min("first_seen"))
         alerts = (
             sightings.join(search_terms(searches), "term")
@@ -162,7 +162,7 @@ def track_feed_health(
         first_day, last_day = new.agg(F.min("day"), F.max("day")).first()
         old = store.read_uncombined(_SEEN_LINES.name).where(F.col("day").between(first_day, last_day))
         days = (
-            _SEEN_LINES.combine(old.unionByName(new, allowMissingColumns=True))
+            _SEEN_LINES.combine(old, new)
             .groupBy("day")
             .agg(
                 F.count("*").alias("lines"),

@@ -18,6 +18,7 @@ from termloom.operators.segmentation import segment_long_terms
 from termloom.operators.similarity import nearest_documents
 from termloom.operators.tokens import tokenize
 from termloom.operators.topics import learn_topics, shelve_documents
+from termloom.operators.weights import unit_vectors
 from termloom.queries import mining
 from termloom.queries.structures import POSTINGS_SQL
 from tests.support import rows, split_terms, sql_rows
@@ -97,7 +98,7 @@ def test_the_neighbour_search_widens_when_heavy_terms_mislead(spark):
     twins = [" ".join(f"twin{number // 2}-{term}" for term in range(40)) for number in range(36)]
     groups = [" ".join(f"group{number // 6}-{term}" for term in range(60)) for number in range(36)]
     postings = postings_of(spark, [(f"d{number}", f"{twins[number]} {groups[number]}") for number in range(36)])
-    assert_good_neighbours(rows(nearest_documents(postings)), rows(postings), 0.94)
+    assert_good_neighbours(rows(nearest_documents(unit_vectors(postings, 36))), rows(postings), 0.94)
 
 
 def assert_leading_components(result: list[tuple], postings: list[tuple]) -> None:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from termloom.plans.joins import SALT, HotKeys, fits_broadcast, lookup_join
+from termloom.plans.joins import SALT, SaltedRows, fits_broadcast, lookup_join
 from termloom.plans.ordering import top_per_group, with_preceding
 from termloom.plans.partitioning import spread
 from termloom.plans.sparse import SparseMatrix
@@ -49,8 +49,8 @@ def test_a_lookup_is_measured_uncompressed_before_it_is_broadcast(spark, skewed)
         assert SALT not in physical_plan(lookup_join(skewed, compressible.select("key"), ["key"]))
 
 
-def test_salting_leaves_no_group_near_a_tasks_share(skewed):
-    salted = HotKeys(skewed, ["key"]).salt(skewed)
+def test_salting_cuts_up_even_a_group_of_identical_rows(skewed):
+    salted = SaltedRows(skewed.select("key"), ["key"]).rows
     assert salted.groupBy("key", SALT).count().agg(F.max("count")).first()[0] < 3_000 / 8 / 2
 
 
