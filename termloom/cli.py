@@ -19,18 +19,20 @@ from termloom.functions.layouts import POSTING_REPORT, POSTING_TOTALS, Layout
 from termloom.functions.text import SUFFIX_LENGTH
 from termloom.jobs import indexing, keyed
 from termloom.jobs.stored_index import StoredIndex
-from termloom.operators.archives import newest_run_postings, parse_index_lines
+from termloom.operators.archives import newest_run_postings, parse_index_lines, parse_posting_reports
 from termloom.operators.cells import AVERAGE_COLUMN
 from termloom.operators.postings import term_frequency
 from termloom.operators.reports import MAX_RECORD_POSTINGS
 from termloom.operators.tokens import DROP_PATTERN, STOP_WORDS, derive_doc_name, docs_from_table, tokenize
 from termloom.plans.partitioning import spread
+from termloom.plans.unions import union_all
 from termloom.session import build_session
 from termloom.sources.corpus import scan_text_corpus
 from termloom.sources.keyed_table import keyed_store, replace_keyed_table
 from termloom.sources.quarantine import Quarantine
 from termloom.sources.staging import refuse_existing
 from termloom.sources.tables import read_table, stream_table, write_table
+from termloom.sources.text_output import read_index_runs, read_placed_lines
 from termloom.streaming import indexing as streaming
 from termloom.streaming.runner import StreamRunner
 
@@ -122,7 +124,8 @@ def _export_families(spark: SparkSession, args: Namespace) -> None:
 
 def _export_binary(spark: SparkSession, args: Namespace) -> None:
     """Export one family of a table of nested cells with binary doubles."""
-    keyed.export_binary_rows(read_table(spark, args.source, "frequency_rows"), args.output, args.family, _quarantine(args))
+    rows = read_table(spark, args.source, "frequency_rows")
+    keyed.export_binary_rows(rows, args.output, args.family, _quarantine(args))
 
 
 def _import_cells(spark: SparkSession, args: Namespace) -> None:
@@ -143,9 +146,22 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def _merge_runs(spark: SparkSession, args: Namespace) -> None:
-    """Merge a table of archived index lines into one text index; each document's newest run wins."""
-    runs = parse_index_lines(read_table(spark, args.source, "archived_index"), _quarantine(args))
-    indexing.write_index_text(newest_run_postings(runs), args.output, max_postings=args.max_postings)
+    """Merge the index text of several runs into one; each document's newest run wins."""
+    if args.format == "text":
+        archive = read_index_runs(spark, args.runs)
+    else:
+        archive = union_all(read_table(spark, path, "archived_index") for path in args.runs)
+    postings = newest_run_postings(parse_index_lines(archive, _quarantine(args)))
+    indexing.write_index_text(postings, args.output, max_postings=args.max_postings)
+
+
+def _load_reports(spark: SparkSession, args: Namespace) -> None:
+    """Turn reports in either layout back into a Parquet table of postings."""
+    if args.format == "text":
+        reports = read_placed_lines(spark, args.input)
+    else:
+        reports = read_table(spark, args.input, "archived_reports")
+    write_table(parse_posting_reports(reports, _quarantine(args)), args.output)
 
 
 def _add_delivery(spark: SparkSession, args: Namespace) -> None:
@@ -159,6 +175,14 @@ def _apply_changes(spark: SparkSession, args: Namespace) -> None:
     StoredIndex(spark, args.index).apply_changes(read_table(spark, args.source, "document_changes"), _quarantine(args))
 
 
+def _print_index(spark: SparkSession, args: Namespace) -> None:
+    """Write a stored index as sorted index text."""
+    index = StoredIndex(spark, args.index)
+    if not index.store.exists():
+        raise FileNotFoundError(f"there is no stored index at {args.index}")
+    indexing.write_index_text(index.postings(), args.output, shards=args.shards, max_postings=args.max_postings)
+
+
 def _stream_lines(spark: SparkSession, args: Namespace) -> None:
     """Keep a stored index and a keyed table of averages current as a table of lines grows."""
     lines = stream_table(spark, args.source, "corpus_lines")
@@ -202,6 +226,7 @@ def _setting(text: str) -> tuple[str, str]:
 _ARGUMENTS = {
     "input": {"help": "a text file, folder or glob; with --format table, a Parquet table of lines"},
     "source": {"help": "the Parquet table to read"},
+    "runs": {"nargs": "+", "help": "folders of index text, oldest first; with --format table, tables of such lines"},
     "output": {"help": "the folder to write, which must not exist"},
     "table": {"help": "the keyed table's folder"},
     "index": {"help": "the stored index's folder"},
@@ -254,9 +279,11 @@ _COMMANDS = {
     "import-cells": (_import_cells, "source table"),
     "upsert": (_upsert, "source table --quarantine"),
     "compact": (_compact, "table"),
-    "merge-runs": (_merge_runs, "source output --quarantine --max-postings"),
+    "merge-runs": (_merge_runs, "runs output --format --quarantine --max-postings"),
+    "load-reports": (_load_reports, "input output --format --quarantine"),
     "add-delivery": (_add_delivery, f"input index delivery {_CORPUS_OPTIONS}"),
     "apply-changes": (_apply_changes, "source index --quarantine"),
+    "print-index": (_print_index, "index output --shards --max-postings"),
     "stream-lines": (_stream_lines, f"source index table {_STREAM_OPTIONS} --suffix-length"),
     "stream-folder": (_stream_folder, f"input postings {_STREAM_OPTIONS} --suffix-length"),
     "stream-changes": (_stream_changes, f"source index {_STREAM_OPTIONS}"),

@@ -20,7 +20,7 @@ from termloom.operators.cells import (
 )
 from termloom.plans.joins import lookup_join
 from termloom.plans.workspace import materialize
-from termloom.sources.keyed_table import replace_keyed_table, scan_keyed_table, upsert_keyed_table
+from termloom.sources.keyed_table import CELL_KEY, replace_keyed_table, scan_keyed_table, upsert_keyed_table
 from termloom.sources.quarantine import Quarantine, screen
 from termloom.sources.staging import refuse_existing
 from termloom.sources.text_output import write_text_output
@@ -63,7 +63,7 @@ def export_all_families(spark: SparkSession, table: str, output: str) -> DataFra
     refuse_existing(spark, output)
     cells = scan_keyed_table(spark, table)
     families = materialize(family_summary(cells).withColumn("exported", F.col("bad_cells") == 0))
-    clean = lookup_join(cells, families.where("exported").select("family"), ["family"], "left_semi")
+    clean = lookup_join(cells, families.where("exported").select("family"), ["family"], "left_semi", salt_from=CELL_KEY)
     _write_numbers(clean.withColumn("value", parse_number(F.col("value"))), output, "family")
     return families
 

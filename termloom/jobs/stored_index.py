@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from termloom.operators.postings import term_frequency, term_statistics, with_average
 from termloom.operators.tokens import tokenize
-from termloom.plans.joins import lookup_join
 from termloom.plans.partitioning import spread
 from termloom.plans.workspace import materialize, temporary_tables
 from termloom.sources.quarantine import Quarantine, screen
-from termloom.sources.versioned import CounterTable, UpsertTable, VersionedStore
+from termloom.sources.versioned import CounterTable, Table, UpsertTable, VersionedStore
 
 _POSTINGS = CounterTable("postings", "term string, doc string, tf bigint", keys=("term", "doc"))
 _TERMS = CounterTable("terms", "term string, df bigint, cf bigint", keys=("term",))
+_SEEN_DOCS = Table("seen_docs", "doc string", keys=("doc",))
 _REVISIONS = UpsertTable("revisions", "doc string, changed_at timestamp, change_id bigint", keys=("doc",))
 
 
@@ -22,21 +22,23 @@ class StoredIndex:
     """Postings and term statistics that always agree with each other.
 
     An update writes only the differences that it makes and commits them at once, so a stopped update
-    leaves the old index readable. The stored postings are scanned for the documents that an update
-    touches, but only those documents' postings are grouped again.
+    leaves the old index readable. An update that brings only new documents never reads the stored
+    postings. Otherwise they are scanned, and only those of the returning documents are grouped again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self.store = VersionedStore(spark, path, _POSTINGS, _TERMS, _REVISIONS)
+        self.store = VersionedStore(spark, path, _POSTINGS, _TERMS, _SEEN_DOCS, _REVISIONS)
 
     def postings(self) -> DataFrame:
         """``(term, doc, tf)`` as it stands now."""
         return self.store.read(_POSTINGS.name)
 
-    def terms(self) -> DataFrame:
-        """``(term, df, cf, avg_tf)`` as it stands now."""
-        return with_average(self.store.read(_TERMS.name))
+    def terms(self, among: DataFrame | None = None) -> DataFrame:
+        """``(term, df, cf, avg_tf)`` as it stands now, for all terms or for those in the frame ``among``."""
+        if among is None:
+            return with_average(self.store.read(_TERMS.name))
+        return with_average(_TERMS.combine(self.store.read_uncombined(_TERMS.name, among.select("term").distinct())))
 
     def revisions(self) -> DataFrame:
         """``(doc, changed_at, change_id)``: the last change applied to each document, deleted ones included."""
@@ -50,13 +52,11 @@ class StoredIndex:
             return
         with temporary_tables(self._spark):
             added = materialize(postings)
-            if self.store.exists():
-                known = self._postings_of(added.select("doc").distinct()).withColumnRenamed("tf", "before")
-                merged = added.join(known, ["term", "doc"], "left").fillna({"before": 0})
-                terms = _term_differences(merged.withColumn("after", F.col("before") + F.col("tf")))
-            else:
-                terms = term_statistics(added)
-            self.store.update({_POSTINGS.name: added, _TERMS.name: terms}, delivery)
+            new_docs, known = self._look_up(added.select("doc").distinct())
+            # A posting that extends a stored one adds occurrences, but no document.
+            extended = known.join(added, ["term", "doc"], "left_semi").select("term", F.lit(-1).alias("df"))
+            terms = _TERMS.combine(term_statistics(added).drop("avg_tf"), extended)
+            self.store.update({_POSTINGS.name: added, _TERMS.name: terms, _SEEN_DOCS.name: new_docs}, delivery)
 
     def apply_changes(self, changes: DataFrame, quarantine: Quarantine | None = None) -> None:
         """Apply a feed in which ``put`` replaces a document's whole text and ``delete`` withdraws the document.
@@ -68,22 +68,31 @@ class StoredIndex:
         accepted = screen(changes, valid, "invalid_document_change", F.col("change_id"), quarantine)
         with temporary_tables(self._spark):
             effective = materialize(self._newer_than_applied(accepted))
-            new = term_frequency(tokenize(spread(effective))).withColumnRenamed("tf", "after")
-            old = self._postings_of(effective.select("doc")).withColumnRenamed("tf", "before")
-            changed = materialize(
-                new.join(old, ["term", "doc"], "full").fillna(0).where(F.col("before") != F.col("after"))
-            )
+            new_docs, old = self._look_up(effective.select("doc"))
+            new = term_frequency(tokenize(spread(effective)))
+            added = new.withColumn("df", F.lit(1))
+            withdrawn = old.withColumns({"tf": -F.col("tf"), "df": F.lit(-1)})
+            differences = materialize(_POSTINGS.combine(added, withdrawn))
             self.store.update(
                 {
-                    _POSTINGS.name: changed.withColumn("tf", F.col("after") - F.col("before")),
-                    _TERMS.name: _term_differences(changed),
+                    _POSTINGS.name: differences,
+                    _TERMS.name: _TERMS.combine(differences.select("term", "df", F.col("tf").alias("cf"))),
+                    _SEEN_DOCS.name: new_docs,
                     _REVISIONS.name: effective,
                 }
             )
 
-    def _postings_of(self, docs: DataFrame) -> DataFrame:
-        stored = self.store.read_uncombined(_POSTINGS.name)
-        return _POSTINGS.combine(lookup_join(stored, docs, ["doc"], "left_semi"))
+    def _look_up(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Those of the distinct ``docs`` that the index has never seen, and the stored postings of the others."""
+        no_postings = self.postings().limit(0)
+        if not self.store.exists():
+            return docs, no_postings
+        seen = self.store.read(_SEEN_DOCS.name).withColumn("seen", F.lit(True))
+        marked = materialize(docs.join(seen, "doc", "left"))
+        new, returning = marked.where(F.col("seen").isNull()), marked.where("seen").select("doc")
+        if returning.isEmpty():
+            return new, no_postings
+        return new, _POSTINGS.combine(self.store.read_uncombined(_POSTINGS.name, returning))
 
     def _newer_than_applied(self, changes: DataFrame) -> DataFrame:
         """Each document's latest change, unless one at least as new was applied before. Deletes have no text."""
@@ -95,13 +104,6 @@ class StoredIndex:
         return latest.join(applied, "doc", "left").where(is_newer).drop("applied")
 
 
-def _term_differences(postings: DataFrame) -> DataFrame:
-    """The change to each term's ``df`` and ``cf``, given postings' counts ``before`` and ``after``."""
-    before, after = F.col("before"), F.col("after")
-    appeared = (after > 0).cast("long") - (before > 0).cast("long")
-    return postings.groupBy("term").agg(F.sum(appeared).alias("df"), F.sum(after - before).alias("cf"))
-
-
 def compare_terms(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two states of the term statistics side by side, with 0 where a term is absent."""
     old = before.select("term", F.col("df").alias("old_df"), F.col("cf").alias("old_cf"))

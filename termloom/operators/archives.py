@@ -125,7 +125,7 @@ def parse_posting_reports(reports: DataFrame, quarantine: Quarantine | None = No
     placed = judged.select(*REPORT_LINE_KEY, "line", "term")
     valid = screen(placed, F.col("term").isNotNull(), "invalid_report_line", F.struct(*REPORT_LINE_KEY), quarantine)
     entries = valid.select("path", "term", F.explode(_entries(F.col("line"))).alias("entry"))
-    return entries.select("path", "term", _report_doc(F.col("entry")).alias("doc"), _report_tf(F.col("entry")).alias("tf"))
+    return entries.withColumns({"doc": _report_doc(F.col("entry")), "tf": _report_tf(F.col("entry"))}).drop("entry")
 
 
 def _classify_report_lines(reports: DataFrame) -> DataFrame:

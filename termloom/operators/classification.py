@@ -61,9 +61,9 @@ class LabelModel:
         docs = materialize(postings.select("doc").distinct().join(lengths, "doc", "left").fillna({"length": 0}))
 
         frequent = [row.label for row in self.labels.where("frequent").select("label").collect()]
-        usual = docs.select("doc", F.explode(F.lit(frequent).cast("array<string>")).alias("label"), F.lit(0).alias("vote"))
-        signed = lookup_join(postings.where(F.col("tf") > 1), self.signatures, ["term"])
-        votes = usual.unionByName(signed.select("doc", "label", F.lit(1).alias("vote")))
+        usual = docs.select("doc", F.explode(F.lit(frequent).cast("array<string>")).alias("label"))
+        signed = lookup_join(postings.where(F.col("tf") > 1), self.signatures, ["term"]).select("doc", "label")
+        votes = usual.withColumn("vote", F.lit(0)).unionByName(signed.withColumn("vote", F.lit(1)))
         candidates = materialize(votes.groupBy("doc", "label").agg(F.sum("vote").alias("signatures")))
 
         uses = lookup_join(used, candidates.select("doc", "label"), ["doc"])

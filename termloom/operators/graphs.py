@@ -25,9 +25,8 @@ def rank_central_terms(
     residual proves that every single score is within the relative ``tolerance``.
     """
     links = materialize(neighbours)
-    terms = materialize(
-        links.groupBy(F.col("term").alias("id")).agg(F.count("*").alias("neighbours"), F.sum("together").alias("weight"))
-    )
+    degrees = [F.count("*").alias("neighbours"), F.sum("together").alias("weight")]
+    terms = materialize(links.groupBy(F.col("term").alias("id")).agg(*degrees))
     size, total_weight = terms.agg(F.count("*"), F.sum("weight")).first()
     restart = (1 - damping) / max(size, 1)
     # The factor by which a step reduces the error, which tells when the next check is worth its cost.

@@ -23,7 +23,8 @@ SKETCH_BITS = 14
 def daily_term_sketches(lines: DataFrame) -> DataFrame:
     """Per UTC day of arrival: its exact ``tokens`` and a mergeable HyperLogLog ``sketch`` of its terms."""
     tokens = tokenize(lines.select(utc_day("received_at").alias("day"), "text"))
-    return tokens.groupBy("day").agg(F.count("*").alias("tokens"), F.hll_sketch_agg("term", SKETCH_BITS).alias("sketch"))
+    sketch = F.hll_sketch_agg("term", SKETCH_BITS)
+    return tokens.groupBy("day").agg(F.count("*").alias("tokens"), sketch.alias("sketch"))
 
 
 def estimate_vocabulary_sizes(sketches: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def estimate_frequent_terms(tokens: DataFrame, share: float = 0.001) -> DataFram
 
 
 def estimate_average_frequency(tokens: DataFrame) -> DataFrame:
-    """Per term its exact ``cf`` and an estimate of ``df``, in one shuffle that carries a sketch in place of postings."""
+    """Per term its exact ``cf`` and an estimate of ``df``, from one shuffle of sketches in place of postings."""
     sketch = F.hll_sketch_agg("doc", SKETCH_BITS)
     terms = tokens.groupBy("term").agg(F.count("*").alias("cf"), F.hll_sketch_estimate(sketch).alias("docs"))
     df = F.greatest(F.least("docs", "cf"), F.lit(1))
@@ -124,7 +125,8 @@ def estimate_vocabulary_overlap(docs: DataFrame, catalog: DataFrame) -> DataFram
     numbered = with_preceding(sketches, [], ["genre"], sums={"number": F.lit(1)})
     earlier = numbered.toDF("genre_a", "sketch_a", "number_a")
     later = numbered.toDF("genre_b", "sketch_b", "number_b").where(F.col("number_b") > 0)
-    pairs = later.withColumn("number_a", F.explode(F.sequence(F.lit(0), F.col("number_b") - 1))).join(earlier, "number_a")
+    every_earlier = F.explode(F.sequence(F.lit(0), F.col("number_b") - 1))
+    pairs = later.withColumn("number_a", every_earlier).join(earlier, "number_a")
     union = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS))
-    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    return pairs.select("genre_a", "genre_b", union.alias("union_terms"), F.least(shared / union, F.lit(1.0)).alias("jaccard"))
+    jaccard = F.least(F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b")) / union, F.lit(1.0))
+    return pairs.select("genre_a", "genre_b", union.alias("union_terms"), jaccard.alias("jaccard"))

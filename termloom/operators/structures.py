@@ -104,7 +104,7 @@ def encode_posting_blocks(
     doc_numbers = materialize(doc_numbers)
 
     def numbered(part: DataFrame) -> DataFrame:
-        return lookup_join(part, doc_numbers, ["doc"]).select("term", "doc_no", "tf")
+        return lookup_join(part, doc_numbers, ["doc"], salt_from=["term"]).select("term", "doc_no", "tf")
 
     def in_blocks(ranked: DataFrame) -> DataFrame:
         block = F.sort_array(F.collect_list(F.struct("doc_no", "tf")))
@@ -164,7 +164,7 @@ def fold_index(postings: DataFrame) -> DataFrame:
 
 
 def character_bigram_postings(docs: DataFrame) -> DataFrame:
-    """``(gram, doc, tf)`` for the overlapping pairs of code points in each term; a one-character term is its own gram."""
+    """``(gram, doc, tf)`` for the overlapping pairs of code points in each term, or its only code point."""
     inside = r"[^ \t\n\r\f]"
     # Look ahead for the gram, then step over one code point, so that pairs overlap and surrogates stay whole.
     pattern = rf"(?=({inside}{inside}?)){inside}(?:{inside}(?!{inside}))?"

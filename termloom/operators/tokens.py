@@ -27,7 +27,8 @@ def derive_doc_name(
 
     A name with nothing left fails the job, unless there is a quarantine to take its lines.
     """
-    named = screen(lines, has_doc_name("file_name", suffix_length), "file_name_too_short", F.col("file_name"), quarantine)
+    long_enough = has_doc_name("file_name", suffix_length)
+    named = screen(lines, long_enough, "file_name_too_short", F.col("file_name"), quarantine)
     return named.withColumn("doc", doc_name("file_name", suffix_length))
 
 

@@ -73,7 +73,7 @@ def learn_topics(
     docs = postings.select("doc").distinct()
     even_mix = F.array_repeat(F.lit(1 / topics), topics)
     if not size:
-        no_terms = vocabulary.select(F.lit(0).alias("topic"), F.lit(0).alias("rank"), "term", F.lit(0.0).alias("weight"))
+        no_terms = docs.sparkSession.createDataFrame([], "topic int, rank int, term string, weight double")
         return no_terms, docs.select("doc", F.posexplode(even_mix).alias("topic", "share"))
 
     # A document's list has at most one entry per vocabulary term.

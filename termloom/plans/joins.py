@@ -17,21 +17,24 @@ SALT = "_salt"
 PIECES_PER_TASK = 4
 
 _FIELD_BYTES = 8
+_PLACE_IN_FILES = ("_metadata.file_name", "_metadata.row_index")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", salt_from: Sequence[str] = ()
+) -> DataFrame:
     """Join ``rows``, where one key may dominate, to a ``lookup`` with few rows per key.
 
     The lookup is computed once and measured. If it fits under ``spark.sql.autoBroadcastJoinThreshold``
-    it is broadcast and ``rows`` stay where they are. Otherwise both sides are shuffled, with the hot
-    keys salted. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    it is broadcast and ``rows`` stay where they are. Otherwise both sides are shuffled, with the hot keys
+    salted as :class:`SaltedRows` describes. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be of type {how!r}")
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = SaltedRows(rows, keys)
+    salted = SaltedRows(rows, keys, salt_from)
     return salted.rows.join(salted.replicate(lookup).hint("merge"), salted.keys, how).drop(SALT)
 
 
@@ -62,19 +65,21 @@ class SaltedRows:
     ``PIECES_PER_TASK * tasks`` of them whatever the data. Each is kept as a hash and a count, which
     makes the list safe to broadcast. Keys that collide with a hot one are merely salted too.
 
-    A row's salt comes from its place in a stored file. So identical rows are dealt out as well, and
-    a retried task deals them the same way.
+    The frame is stored first, and a row's salt comes from its place in the files. So identical rows are
+    dealt out as well, and a retried task deals them the same way. For a frame that is cheap to read
+    twice, ``salt_from`` names columns that tell a key's rows apart; it is then not stored again.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self.rows, self.keys = materialize(rows), list(keys)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], salt_from: Sequence[str] = ()):
+        self.rows = rows if salt_from else materialize(rows)
+        self.keys = list(keys)
         self._key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
         sizes = self.rows.groupBy(self._key_hash.alias("_hot_hash")).count()
         piece_rows = max(self.rows.count() / (PIECES_PER_TASK * shuffle_partitions(rows)), 1)
         pieces = F.ceil(F.col("count") / piece_rows)
         self._pieces = materialize(sizes.where(pieces > 1).select("_hot_hash", pieces.alias("_pieces")))
         if not self._pieces.isEmpty():
-            placed = self.rows.withColumn(SALT, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+            placed = self.rows.withColumn(SALT, F.xxhash64(*(salt_from or _PLACE_IN_FILES)))
             self.rows = self._with_pieces(placed).select(*rows.columns, F.pmod(SALT, "_pieces").alias(SALT))
             self.keys.append(SALT)
 

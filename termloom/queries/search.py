@@ -154,7 +154,9 @@ def spelling_suggestions(spark: SparkSession, tables: str) -> DataFrame:
 
 SPELLING_SUGGESTIONS_SQL = f"""
 WITH {CORPUS_CTES},{SOUGHT_CTE},
-misses AS (SELECT DISTINCT term AS miss FROM sought ANTI JOIN terms USING (term) WHERE kind IS DISTINCT FROM 'wildcard'),
+misses AS (
+    SELECT DISTINCT term AS miss FROM sought ANTI JOIN terms USING (term) WHERE kind IS DISTINCT FROM 'wildcard'
+),
 cuts AS (SELECT miss, unnest(range(length(miss) + 1)) AS cut FROM misses),
 edits AS (
     SELECT miss, left(miss, cut) AS head, substr(miss, cut + 1 + removed) AS tail, added

@@ -80,7 +80,9 @@ def genre_keywords(spark: SparkSession, tables: str) -> DataFrame:
 GENRE_KEYWORDS_SQL = f"""
 WITH {CORPUS_CTES},
 labelled AS (SELECT term, doc, genre FROM postings JOIN doc_catalog USING (doc) WHERE genre IS NOT NULL),
-genres AS (SELECT genre, count(DISTINCT doc) AS size, sum(count(DISTINCT doc)) OVER () AS n FROM labelled GROUP BY genre),
+genres AS (
+    SELECT genre, count(DISTINCT doc) AS size, sum(count(DISTINCT doc)) OVER () AS n FROM labelled GROUP BY genre
+),
 counted AS (
     SELECT genre, term, count(*) AS a, sum(count(*)) OVER (PARTITION BY term) - count(*) AS b
     FROM labelled GROUP BY genre, term
@@ -244,7 +246,8 @@ onward AS (
     FROM places WHERE length(file_name) > 14
 ),
 recurring AS (
-    SELECT array_to_string(words[1:terms], ' ') AS phrase, terms::INT AS terms, count(DISTINCT doc) AS df, count(*) AS cf
+    SELECT array_to_string(words[1:terms], ' ') AS phrase, terms::INT AS terms,
+           count(DISTINCT doc) AS df, count(*) AS cf
     FROM (SELECT *, unnest(range(2, len(words) + 1)) AS terms FROM onward) GROUP BY ALL HAVING df >= 5
 ),
 extended AS (

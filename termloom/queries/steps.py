@@ -9,7 +9,12 @@ from termloom.functions.layouts import fill, record_key
 from termloom.operators import arrangement, postings, reports, tokens
 from termloom.operators.vocabulary import with_token_share
 from termloom.plans.workspace import materialize
-from termloom.queries.indexing import DEFAULT_DROP_PATTERN_SQL, DEFAULT_STOP_WORD_SQL, REPORT_RECORD_SQL, TOTALS_LINE_SQL
+from termloom.queries.indexing import (
+    DEFAULT_DROP_PATTERN_SQL,
+    DEFAULT_STOP_WORD_SQL,
+    REPORT_RECORD_SQL,
+    TOTALS_LINE_SQL,
+)
 from termloom.queries.inputs import (
     CORPUS_CTES,
     INDEX_LINES_CTE,

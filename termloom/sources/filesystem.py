@@ -23,10 +23,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def folders_holding(spark: SparkSession, pattern: str, marker: str) -> list[str]:
-    """The folders that match a glob and contain a file named ``marker``, oldest marker first."""
+    """The folders that match a glob and contain something named ``marker``, in order of their paths."""
     system, location = _locate(spark, f"{pattern}/{marker}")
-    markers = sorted(system.globStatus(location) or [], key=lambda status: status.getModificationTime())
-    return [status.getPath().getParent().toString() for status in markers]
+    return sorted(status.getPath().getParent().toString() for status in system.globStatus(location) or [])
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

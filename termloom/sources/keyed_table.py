@@ -59,5 +59,6 @@ def _storable(cells: DataFrame) -> DataFrame:
     """The cells in the stored shape. An incomplete or repeated address fails the write."""
     complete = (F.length("row_key") > 0) & F.col("family").isNotNull() & F.col("qualifier").isNotNull()
     numbered = cells.withColumn("_copy", F.row_number().over(Window.partitionBy(*_CELLS.keys).orderBy(*_CELLS.keys)))
-    checked = screen(numbered, complete & (F.col("_copy") == 1), "incomplete_or_repeated_cell", F.struct(*CELL_KEY), None)
+    valid = complete & (F.col("_copy") == 1)
+    checked = screen(numbered, valid, "incomplete_or_repeated_cell", F.struct(*CELL_KEY), None)
     return checked.withColumns({name: F.lit(None) for name in WRITE_COLUMNS if name not in cells.columns})

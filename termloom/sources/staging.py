@@ -6,6 +6,7 @@ therefore leaves nothing under the output's name, and the next run starts withou
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -29,8 +30,8 @@ def staging_prefix(output: str) -> str:
 
 
 def new_staging_folder(spark: SparkSession, output: str) -> OwnedFolder:
-    """Create a hidden folder beside the output for one attempt at writing it."""
-    return OwnedFolder(spark, staging_prefix(output) + uuid.uuid4().hex)
+    """Create a hidden folder beside the output for one attempt at writing it. Later attempts sort last."""
+    return OwnedFolder(spark, f"{staging_prefix(output)}{time.time_ns()}-{uuid.uuid4().hex[:8]}")
 
 
 @contextmanager

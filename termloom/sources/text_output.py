@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from termloom.plans.joins import lookup_join
 from termloom.plans.ordering import with_preceding
+from termloom.plans.unions import union_all
 from termloom.plans.workspace import materialize
 from termloom.sources.staging import staged_output
 
@@ -52,16 +53,29 @@ def read_numbered_output(spark: SparkSession, output: str, ending: str = "", per
     Only one row per file split is shuffled to work the positions out; the text stays in place.
     """
     split = ["shard", "split_start"]
-    records = materialize(
-        read_text_output(spark, output, ending).select(
-            "line",
-            F.regexp_extract("_metadata.file_name", r"^part-([0-9]+)", 1).cast("int").alias("shard"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("row"),
-        )
-    )
+    shard = F.regexp_extract("_metadata.file_name", r"^part-([0-9]+)", 1).cast("int")
+    records = _in_reading_order(read_text_output(spark, output, ending).withColumn("shard", shard))
     splits = records.groupBy(*split).agg(F.count("*").alias("records"), F.min("row").alias("first_row"))
     keys, order = (split[:1], split[1:]) if per_shard else ([], split)
     offsets = with_preceding(splits, keys, order, sums={"earlier": F.col("records")})
     position = F.col("earlier") + F.col("row") - F.col("first_row") + 1
     return lookup_join(records, offsets, split).select("line", "shard", position.alias("position"))
+
+
+def read_placed_lines(spark: SparkSession, output: str) -> DataFrame:
+    """Read text files as ``(path, byte_offset, line)``, the form that ``operators.archives`` loads reports from."""
+    lines = _in_reading_order(read_text_output(spark, output).withColumn("path", F.col("_metadata.file_path")))
+    placed = with_preceding(lines, ["path"], ["split_start", "row"], sums={"byte_offset": F.octet_length("line") + 1})
+    return placed.select("path", "byte_offset", "line")
+
+
+def read_index_runs(spark: SparkSession, outputs: Sequence[str]) -> DataFrame:
+    """Read the index text of several runs, oldest first, as ``(run_id, index_file, byte_offset, line)``."""
+    runs = [read_placed_lines(spark, output).select(F.lit(run).cast("long"), "*") for run, output in enumerate(outputs)]
+    return union_all(run.toDF("run_id", "index_file", "byte_offset", "line") for run in runs)
+
+
+def _in_reading_order(records: DataFrame) -> DataFrame:
+    """Add ``split_start`` and ``row``, which order a file's records. They are stored, as splits may vary by scan."""
+    order = {"split_start": F.col("_metadata.file_block_start"), "row": F.monotonically_increasing_id()}
+    return materialize(records.withColumns(order))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from termloom.plans.joins import lookup_join
 from termloom.plans.unions import union_all
 from termloom.sources import filesystem
 
@@ -94,9 +95,15 @@ class VersionedStore:
         """A table as it stands now. Later commits do not alter the returned frame."""
         return self._combined(name, self._live_versions())
 
-    def read_uncombined(self, name: str) -> DataFrame:
-        """The rows of all live versions, for callers that narrow them down before they combine them."""
-        return union_all(self._scans(name, self._live_versions()))
+    def read_uncombined(self, name: str, among: DataFrame | None = None) -> DataFrame:
+        """The rows of all live versions, or only those that agree with a row of ``among`` in all its columns.
+
+        For callers that narrow the rows down before they combine them.
+        """
+        rows = union_all(self._scans(name, self._live_versions()))
+        if among is None:
+            return rows
+        return lookup_join(rows, among, among.columns, "left_semi", salt_from=self._tables[name].keys)
 
     def update(self, changes: Mapping[str, DataFrame], label: str = "") -> None:
         """Commit changes to some of the tables."""

@@ -14,7 +14,6 @@ from termloom.functions.dates import took_longer_than, utc_day
 from termloom.functions.text import SUFFIX_LENGTH, has_doc_name, has_terms
 from termloom.operators.search import only_sought, search_terms, terms_needed
 from termloom.operators.tokens import LINE_KEY, filter_stopwords, tokenize
-from termloom.plans.joins import lookup_join
 from termloom.plans.ordering import top_per_group
 from termloom.plans.partitioning import spread
 from termloom.plans.workspace import materialize
@@ -113,7 +112,7 @@ def track_search_alerts(docs: DataFrame, runner: StreamRunner, searches: DataFra
 
     def handle(batch: Batch) -> None:
         new = earliest(only_sought(tokenize(spread(batch.rows)), searches))
-        old = lookup_join(store.read_uncombined(_SIGHTINGS.name), new.select("doc").distinct(), ["doc"], "left_semi")
+        old = store.read_uncombined(_SIGHTINGS.name, among=new.select("doc").distinct())
         sightings = earliest(new.unionByName(old))
         matched_at = F.when(F.col("kind") == "all", F.max("first_seen")).otherwise(F.min("first_seen"))
         alerts = (

@@ -36,7 +36,10 @@ NUMBER_TEXTS = [
     *["1.50", "2.00", "1.5", "7", ".5", "5.", "1e3", "1E-4", " 2.50 ", "+3.00", "-1.25", "-0", "12345678.00", "0.001"],
     *["2e23", "1e999", "NaN", "Infinity", "-Infinity"],
 ]
-MALFORMED_TEXTS = [None, "", " ", "1,50", "n/a", "1.5d", "0x10", "inf", "nan", " NaN", "+Infinity", "１", "1\n", "\t1", "."]
+MALFORMED_TEXTS = [
+    *[None, "", " ", ".", "1,50", "n/a", "1.5d", "0x10"],
+    *["inf", "nan", " NaN", "+Infinity", "１", "1\n", "\t1"],
+]
 
 
 def _text(pick: random.Random, length: int) -> str:
@@ -116,9 +119,9 @@ def _cell_writes(pick: random.Random) -> list[tuple]:
 def _frequency_rows() -> list[tuple]:
     numbers = [5 / 3, 0.0, -0.0, -2.5, 5e-324, 1.7976931348623157e308, 2.5e-310, float("nan"), float("inf")]
     values = [struct.pack(">d", number) for number in numbers] + [None, b"", b"1.5", bytes(9)]
-    entry = ("properties", "frequent", values[0])
+    entry, audit = ("properties", "frequent", values[0]), ("audit", "by", b"\xffme")
     return [
-        *[(word, [("properties", "frequent", value), ("audit", "by", b"\xffme")]) for word, value in zip(WORDS, values)],
+        *[(word, [("properties", "frequent", value), audit]) for word, value in zip(WORDS, values)],
         ("repeats", [entry, None, entry, ("properties", None, values[3]), (None, "x", values[0])]),
         ("other case", [("Properties", "frequent", values[0])]),
         ("null", None),
@@ -138,7 +141,8 @@ def _archived_index(pick: random.Random) -> list[tuple]:
         *["a\t1.00,\td1:1234567890;", "a\t1.00,\td1:１;", "a\t1.00,\t:1;", "a\t1.00,\td:1:1;", "a\t1.0,\td1:1;"],
     ]
     rows = [(1, f"part-{number % 2}", number, line) for number, line in enumerate(lines)]
-    rows += [(2, "part-0", 0, "b\t3.00,\td1:3;"), (10, "part-0", 0, "n\t1.00,\te1:1;"), (11, "part-0", 0, "a\t1.00,\td2:")]
+    rows += [(2, "part-0", 0, "b\t3.00,\td1:3;"), (10, "part-0", 0, "n\t1.00,\te1:1;")]
+    rows += [(11, "part-0", 0, "a\t1.00,\td2:")]
     return _with_copies(pick, rows)
 
 
@@ -173,9 +177,10 @@ def _archived_reports(pick: random.Random) -> list[tuple]:
 def _document_changes(pick: random.Random) -> list[tuple]:
     docs = ["d1", "d2", "d10", "untitled", "a b", "𠮟", "fresh", "d1" + SUFFIX, "plain", "unknown", "", None]
     kinds = ["put"] * 5 + ["delete"] * 2 + ["PUT", "touch", None]
+    texts = {change_id: _text(pick, pick.randint(0, 6)) or None for change_id in pick.sample(range(200), 70)}
     rows = [
-        (change_id, pick.choice(docs), pick.choice(kinds), _text(pick, pick.randint(0, 6)) or None, *pick.choices(TIMES, k=2))
-        for change_id in pick.sample(range(200), 70)
+        (change_id, pick.choice(docs), pick.choice(kinds), text, *pick.choices(TIMES, k=2))
+        for change_id, text in texts.items()
     ]
     return _with_copies(pick, rows)
 

@@ -17,6 +17,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.buffer.pageSize": "1m",
             # Not UTC, so that any reliance on the session's time zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         }

@@ -39,7 +39,8 @@ def test_rebuild_from_a_table_of_lines_needs_a_quarantine_for_short_names(run, s
 
 def test_report_and_totals_with_their_filters(run, tmp_path):
     assert run("report ~/in ~/report") == 0
-    assert written_lines(tmp_path / "report")[:3] == ["剑\t", "\t<alpha.txt.segmented,1>;", "\t[total=1/1,average=1.00]."]
+    first_record = written_lines(tmp_path / "report")[:3]
+    assert first_record == ["剑\t", "\t<alpha.txt.segmented,1>;", "\t[total=1/1,average=1.00]."]
     assert run("totals ~/in ~/totals 1 --drop 湖 --stop-words 剑 は") == 0
     assert part_files(tmp_path / "totals") == ["sword\t<alpha.txt.segmented,1>;<total,1>.\n"]
 
@@ -51,7 +52,9 @@ def test_wrong_usage_exits_with_2(run, capsys, line):
     assert stopped.value.code == 2 and "usage:" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("line", ["index ~/in ~/in ~/table", "index ~/missing ~/out ~/table", "export ~/missing value ~/out"])
+@pytest.mark.parametrize(
+    "line", ["index ~/in ~/in ~/table", "index ~/missing ~/out ~/table", "export ~/missing value ~/out"]
+)
 def test_a_failed_job_exits_with_1_and_leaves_no_output(run, tmp_path, line):
     assert run(line) == 1
     assert [path.name for path in tmp_path.iterdir()] == ["in"]
@@ -61,8 +64,11 @@ def test_a_failed_job_exits_with_1_and_leaves_no_output(run, tmp_path, line):
     ("line", "sql"),
     [
         ("index-table @/documents.parquet doc_id text ~/out", indexing.DOCUMENTS_INDEX_SQL),
-        ("merge-runs @/archived_index.parquet ~/out --quarantine ~/bad", archives.MERGED_INDEX_SQL),
-        ("index-months @/corpus_lines.parquet ~/months ~/table ~/out --quarantine ~/bad", indexing.LATEST_MONTH_AVERAGES_SQL),
+        ("merge-runs @/archived_index.parquet ~/out --format table --quarantine ~/bad", archives.MERGED_INDEX_SQL),
+        (
+            "index-months @/corpus_lines.parquet ~/months ~/table ~/out --quarantine ~/bad",
+            indexing.LATEST_MONTH_AVERAGES_SQL,
+        ),
     ],
     ids=["index-table", "merge-runs", "index-months"],
 )
@@ -71,6 +77,26 @@ def test_commands_that_write_sorted_text(run, tmp_path, awkward_tables, line, sq
     assert written_lines(tmp_path / "out") == lines_of(sql, awkward_tables)
 
 
+def test_written_runs_can_be_merged(run, tmp_path):
+    write_files(tmp_path / "revised", {"alpha.txt.segmented": "剑 剑"})
+    assert run("index ~/in ~/first ~/table") == run("index ~/revised ~/second ~/table") == 0
+    assert run("merge-runs ~/first ~/second ~/merged") == 0
+    assert written_lines(tmp_path / "merged") == ["は\t1.00,\tbeta:1;", "剑\t2.00,\talpha:2;", "江湖\t1.00,\tbeta:1;"]
+
+
+def test_a_written_report_can_be_loaded(run, spark, tmp_path):
+    assert run("report ~/in ~/report") == run("load-reports ~/report ~/postings") == 0
+    loaded = spark.read.parquet(f"{tmp_path}/postings").selectExpr("term", "left(doc, 1)", "tf")
+    assert sorted(rows(loaded)) == [("剑", "a", 1), ("江湖", "a", 2), ("江湖", "b", 1)]
+
+
+def test_deliveries_add_up_to_the_index_of_all_their_text(run, tmp_path):
+    assert run("print-index ~/stored ~/printed") == 1
+    assert run("add-delivery ~/in/alpha* ~/stored first") == run("add-delivery ~/in/beta* ~/stored second") == 0
+    assert run("print-index ~/stored ~/printed") == run("index ~/in ~/whole ~/table") == 0
+    assert written_lines(tmp_path / "printed") == written_lines(tmp_path / "whole")
+
+
 def test_keyed_table_maintenance(run, spark, tmp_path, awkward_tables, capsys):
     assert run("import-cells @/term_cells.parquet ~/table") == 0
     assert run("upsert @/cell_writes.parquet ~/table --quarantine ~/bad") == 0

@@ -60,7 +60,8 @@ def test_the_two_averages_differ_only_on_ties(spark):
 def test_averages_agree_with_python_on_many_fractions(spark):
     fractions = [(total, count) for count in range(1, 201) for total in range(4 * count)]
     half_up = [str((Decimal(total) / count).quantize(Decimal("0.01"), ROUND_HALF_UP)) for total, count in fractions]
-    assert evaluate(spark, average_half_even, *zip(*fractions)) == [f"{total / count:.2f}" for total, count in fractions]
+    half_even = [f"{total / count:.2f}" for total, count in fractions]
+    assert evaluate(spark, average_half_even, *zip(*fractions)) == half_even
     assert evaluate(spark, average_half_up, *zip(*fractions)) == half_up
 
 
@@ -95,7 +96,7 @@ def test_wildcards_agree_with_fnmatch(spark):
     pick = random.Random(3)
     letters = "aab𠮟.\\%_$^(){}+|]-\u2028"
     terms = ["".join(pick.choices(letters, k=pick.randint(1, 5))) for _ in range(5_000)]
-    patterns = ["".join(pick.choice([letter, letter, letter + "*", "*", "?", "a"]) for letter in term) for term in terms]
+    patterns = ["".join(pick.choice([char, char, char + "*", "*", "?", "a"]) for char in term) for term in terms]
     matches = evaluate(spark, lambda term, pattern: F.regexp_like(term, wildcard_regex(pattern)), terms, patterns)
     assert matches == list(map(fnmatch.fnmatchcase, terms, patterns))
 

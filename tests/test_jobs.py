@@ -186,7 +186,8 @@ def test_a_delivery_counts_once_and_a_stopped_one_not_at_all(spark, docs, output
 def test_changes_remove_vanished_terms_and_can_be_repeated(spark, docs, tmp_path, output):
     index = StoredIndex(spark, str(output))
     index.add(term_frequency(tokenize(docs)), "first")
-    feed = [(1, "alpha", "put", "剑 new"), (2, "beta", "delete", "ignored"), (3, "gamma", "put", None), (4, "", "put", "x")]
+    feed = [(1, "alpha", "put", "剑 new"), (2, "beta", "delete", "ignored"), (3, "gamma", "put", None)]
+    feed.append((4, "", "put", "no document"))
     changes = spark.createDataFrame([(*change, utc(1, 1), utc(1, 1)) for change in feed], SCHEMAS["document_changes"])
     with pytest.raises(Exception, match="invalid document change: 4"):
         index.apply_changes(changes)
@@ -201,7 +202,8 @@ def test_changes_remove_vanished_terms_and_can_be_repeated(spark, docs, tmp_path
 def test_loaders_quarantine_bad_lines_with_their_place(spark, tmp_path):
     # The damaged lines are made up for the test.
     quarantine = Quarantine(str(tmp_path))
-    archive = spark.createDataFrame([(7, "part", 0, "a\t1.00,\td:1;"), (7, "part", 13, None)], SCHEMAS["archived_index"])
+    lines = [(7, "part", 0, "a\t1.00,\td:1;"), (7, "part", 13, None)]
+    archive = spark.createDataFrame(lines, SCHEMAS["archived_index"])
     assert rows(parse_index_lines(archive, quarantine)) == [(7, "a", "d", 1)]
     rejected = read_quarantine(spark, quarantine.path, "malformed_index_line")
     assert rows(rejected.select("run_id", "index_file", "byte_offset")) == [(7, "part", 13)]

@@ -71,7 +71,8 @@ def test_every_centrality_is_within_a_percent_of_the_solution(spark, tables):
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(1).sample(range(1_000, 1_300), 300)
-    links = [*zip(chain, chain[1:]), *[(500, spoke) for spoke in range(400, 600)], (1, 2), (2, 3), (3, 1), (1, 2), (7, 7)]
+    hub = [(500, spoke) for spoke in range(400, 600)]
+    links = [*zip(chain, chain[1:]), *hub, (1, 2), (2, 3), (3, 1), (1, 2), (7, 7)]
     roots = rows(connected_components(spark.createDataFrame(links, "node int, other int")))
     expected = [(node, root) for root, end in [(1, 4), (400, 600), (1_000, 1_300)] for node in range(root + 1, end)]
     assert sorted(roots) == expected
@@ -196,7 +197,8 @@ def test_shelves_follow_the_genres_they_never_saw(spark, medium_tables):
 
 
 def test_equal_documents_share_a_shelf_even_with_more_shelves_than_documents(large_data_plans, spark):
-    shelves = dict(rows(shelve_documents(postings_of(spark, [("a", "x y z"), ("b", "z y x"), ("c", "w x"), ("d", "x")]))))
+    postings = postings_of(spark, [("a", "x y z"), ("b", "z y x"), ("c", "w x"), ("d", "x")])
+    shelves = dict(rows(shelve_documents(postings)))
     assert len(shelves) == 4 and shelves["a"] == shelves["b"] != shelves["c"]
 
 

@@ -20,7 +20,8 @@ from tests.support import bag, physical_plan, settings
 def skewed(spark):
     """A third of the rows share the key ``hot``, and a few have no key."""
     key = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 50 != 1, (F.col("id") % 97).cast("string"))
-    return spark.range(3_000, numPartitions=4).select(key.alias("key"), "id", F.nullif(F.col("id") % 7, F.lit(0)).alias("value"))
+    value = F.nullif(F.col("id") % 7, F.lit(0))
+    return spark.range(3_000, numPartitions=4).select(key.alias("key"), "id", value.alias("value"))
 
 
 @pytest.fixture
@@ -41,7 +42,7 @@ def test_lookup_join_refuses_types_that_copies_would_distort(skewed, facts):
 
 
 def test_a_lookup_is_measured_uncompressed_before_it_is_broadcast(spark, skewed):
-    compressible = spark.range(2_000).select(F.col("id").cast("string").alias("key"), F.repeat(F.lit("x"), 1_000).alias("text"))
+    compressible = spark.range(2_000).selectExpr("string(id) AS key", "repeat('x', 1000) AS text")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
         assert fits_broadcast(compressible.select("key"))
         assert not fits_broadcast(compressible)
