@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, StructField
 
-from termloom.plans.partitioning import shuffle_partitions
+from termloom.plans.partitioning import partitions_for
 from termloom.plans.workspace import materialize
 
 SALT = "_salt"
@@ -74,9 +74,10 @@ class SaltedRows:
         self.rows = rows if salt_from else materialize(rows)
         self.keys = list(keys)
         self._key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+        total = self.rows.count()
+        self.tasks = partitions_for(rows.sparkSession, total)
         sizes = self.rows.groupBy(self._key_hash.alias("_hot_hash")).count()
-        piece_rows = max(self.rows.count() / (PIECES_PER_TASK * shuffle_partitions(rows)), 1)
-        pieces = F.ceil(F.col("count") / piece_rows)
+        pieces = F.ceil(F.col("count") / max(total / (PIECES_PER_TASK * self.tasks), 1))
         self._pieces = materialize(sizes.where(pieces > 1).select("_hot_hash", pieces.alias("_pieces")))
         if not self._pieces.isEmpty():
             placed = self.rows.withColumn(SALT, F.xxhash64(*(salt_from or _PLACE_IN_FILES)))

@@ -10,7 +10,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from termloom.plans.partitioning import shuffle_partitions
 from termloom.plans.workspace import materialize
 
 
@@ -69,9 +68,9 @@ def with_preceding(
     ).where("_continues")
 
     within_slice = Window.partitionBy("_slice", *keys).orderBy("_row")
-    scanned = sliced.repartitionById(shuffle_partitions(frame), "_slice").select(
-        *frame.columns, "_slice", "_row", *preceding(within_slice)
-    )
+    # Each slice was written as one file and gets one task. Hashing would give some tasks several and others none.
+    one_per_task = sliced.repartitionById(max(len(sliced.inputFiles()), 1), "_slice")
+    scanned = one_per_task.select(*frame.columns, "_slice", "_row", *preceding(within_slice))
     carry = F.when(F.col("_row") <= F.col("_last_row"), F.col("_carry"))
     return scanned.join(F.broadcast(carries), "_slice", "left").select(
         *frame.columns,

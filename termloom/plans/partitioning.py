@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Below this many rows, starting a task costs more than its work.
+MIN_TASK_ROWS = 200_000
 
-def shuffle_partitions(frame: DataFrame) -> int:
-    """The number of partitions that the frame's session gives a shuffle."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """The session's number of shuffle partitions, or fewer if there are too few rows to be worth that many tasks.
+
+    For layouts that must stay as they are, which adaptive execution may not merge by itself.
+    """
+    worthwhile = max(rows // MIN_TASK_ROWS, spark.sparkContext.defaultParallelism)
+    return min(worthwhile, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -22,6 +22,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def require_unicode_names(spark: SparkSession, path: str) -> None:
+    """Fail if listing a path would silently miss files whose names are not ASCII.
+
+    Java decodes local file names by the locale that it was started in, and Hadoop skips those it cannot decode.
+    """
+    encoding = spark._jvm.java.lang.System.getProperty("sun.jnu.encoding", "UTF-8")
+    if encoding.upper() != "UTF-8" and _locate(spark, path)[0].getUri().getScheme() == "file":
+        raise OSError(f"Java reads local file names as {encoding} and may miss files; start Spark with LC_ALL=C.UTF-8")
+
+
 def folders_holding(spark: SparkSession, pattern: str, marker: str) -> list[str]:
     """The folders that match a glob and contain something named ``marker``, in order of their paths."""
     system, location = _locate(spark, f"{pattern}/{marker}")

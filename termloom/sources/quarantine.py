@@ -23,14 +23,15 @@ class Quarantine:
     run: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def keep(self, rejected: DataFrame, reason: str) -> None:
-        """Store the rows that this run rejects for one reason."""
+        """Store the rows that this run rejects for one reason, if there are any."""
         folder = f"{self.path}/{reason}/{self.run}"
-        if not filesystem.exists(rejected.sparkSession, folder):
+        # Looking for a first reject reads only the columns that decide it, which spares clean input a full scan.
+        if not filesystem.exists(rejected.sparkSession, folder) and not rejected.isEmpty():
             write_table(rejected, folder)
 
 
 def read_quarantine(spark: SparkSession, path: str, reason: str) -> DataFrame:
-    """The rows that all runs rejected for one reason."""
+    """The rows that all runs rejected for one reason. Fails if there never were any."""
     return spark.read.option("recursiveFileLookup", True).parquet(f"{path}/{reason}")
 
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from termloom.sources import filesystem
 from termloom.sources.staging import staged_output
@@ -38,13 +39,18 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A stream reader with batches of bounded size that takes every new file, however old its modification time."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int = 1_000) -> DataFrame:
     """Read a Parquet file or folder as a stream, picking up files that land in the folder later."""
     if filesystem.is_file(spark, path):
         # A file stream takes a folder or a glob, so a single file is given as a glob that matches only itself.
         parent, separator, file_name = path.rpartition("/")
         path = f"{parent}{separator}{{{file_name}}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(path)
 
 
 def write_table(frame: DataFrame, output: str, partition_by: Sequence[str] = ()) -> DataFrame:

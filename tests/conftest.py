@@ -19,6 +19,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.ui.explainMode": "simple",
             "spark.buffer.pageSize": "1m",
+            # Some tests lose shuffle outputs on purpose, more often than a real cluster would.
+            "spark.stage.maxConsecutiveAttempts": "20",
             # Not UTC, so that any reliance on the session's time zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         }

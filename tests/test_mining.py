@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from termloom.operators.classification import train_label_model
 from termloom.operators.embeddings import learn_term_vectors, nearest_terms
 from termloom.operators.graphs import connected_components
-from termloom.operators.latent import latent_semantic_space, place_documents
+from termloom.operators.latent import latent_semantic_space, place_documents, truncated_svd
 from termloom.operators.postings import term_frequency
 from termloom.operators.segmentation import segment_long_terms
 from termloom.operators.similarity import nearest_documents
@@ -131,6 +131,15 @@ def test_a_latent_space_stops_at_the_rank_and_places_its_own_documents(spark):
     assert len(expected) == 27 * 3 and placed == pytest.approx(expected, abs=1e-6)
 
 
+def test_equal_rows_get_equal_coordinates_long_before_convergence(spark):
+    pick = random.Random(2)
+    originals = [(row, column, pick.random()) for row in range(150) for column in pick.sample(range(400), 20)]
+    copies = [(row + 150, column, value) for row, column, value in originals]
+    entries = spark.createDataFrame(originals + copies, "doc int, term int, weight double")
+    coordinates = np.array([vector for _, vector in sorted(rows(truncated_svd(entries, 3, tolerance=1).coordinates))])
+    assert coordinates[:150] == pytest.approx(coordinates[150:], abs=1e-9)
+
+
 def test_segmentation_finds_the_cheapest_split(spark, tables):
     counts = Counter(term for terms in corpus_term_lists(tables) for term in terms)
     words = Counter({term: cf for term, cf in counts.items() if len(term) <= 16})

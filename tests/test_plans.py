@@ -13,7 +13,7 @@ from termloom.plans.ordering import top_per_group, with_preceding
 from termloom.plans.partitioning import spread
 from termloom.plans.sparse import SparseMatrix
 from termloom.plans.workspace import materialize, shared_folder, temporary_tables
-from tests.support import bag, physical_plan, settings
+from tests.support import bag, physical_plan, rows, settings
 
 
 @pytest.fixture
@@ -82,13 +82,15 @@ def test_spread_leaves_a_wide_scan_alone(spark):
     assert "Exchange" not in physical_plan(spread(spark.range(100, numPartitions=cores + 1)))
 
 
-def test_sparse_product_with_a_full_column(spark):
+def test_a_sparse_product_shuffles_its_sums_but_not_the_matrix(spark):
     cells = [(f"r{row}", "full", float(row)) for row in range(200)] + [("r1", "thin", 10.0), ("r2", "unused", 1.0)]
     entries = spark.createDataFrame(cells, "r string, c string, v double")
     vectors = spark.createDataFrame([("full", [1.0, 2.0]), ("thin", [3.0, 0.0])], "id string, vector array<double>")
     with SparseMatrix(entries, "r", "c", "v") as matrix:
-        product = dict(bag(matrix.times(vectors, 2)).elements())
-    assert product == {f"r{row}": (row + 30 * (row == 1), 2 * row) for row in range(200)}
+        product = matrix.times(vectors, 2)
+        assert dict(rows(product)) == {f"r{row}": (row + 30 * (row == 1), 2 * row) for row in range(200)}
+    executed_above_the_matrix = physical_plan(product).split("InMemoryTableScan")[0]
+    assert executed_above_the_matrix.count("Exchange") == 1
 
 
 def test_intermediate_tables_live_in_the_shared_folder_and_end_with_their_block(spark):
