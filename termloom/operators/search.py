@@ -2,7 +2,7 @@
 
 ``searches`` has the columns ``search_id``, ``kind``, ``wanted`` and ``unwanted``. Every search is an
 equi-join between the searches' terms and the index or the text, so the work grows with the matches
-and not with searches times documents. Spark broadcasts the searches while they are small.
+and not with searches times documents.
 """
 
 from __future__ import annotations
@@ -38,14 +38,15 @@ def terms_needed() -> Column:
 def only_sought(tokens: DataFrame, searches: DataFrame) -> DataFrame:
     """The tokens or postings whose term some search mentions. Applied to tokens, it spares most of the shuffle."""
     mentioned = searches.select(F.explode(terms_of(F.concat_ws(" ", "wanted", "unwanted"))).alias("term"))
-    return tokens.join(mentioned, "term", "left_semi")
+    return lookup_join(tokens, mentioned, ["term"], "left_semi")
 
 
 def match_boolean(postings: DataFrame, searches: DataFrame) -> DataFrame:
     """The documents that hold all, or any, of a search's wanted terms and none of its unwanted ones."""
     wanted = search_terms(searches).select("search_id", "term", terms_needed().alias("needed"))
     unwanted = search_terms(searches, "unwanted").select("search_id", "term", F.lit(None).alias("needed"))
-    found = postings.join(wanted.unionByName(unwanted), "term").groupBy("search_id", "doc").agg(
+    mentions = lookup_join(postings, wanted.unionByName(unwanted), ["term"])
+    found = mentions.groupBy("search_id", "doc").agg(
         F.count("*").alias("matched_terms"),
         F.sum("tf").alias("hits"),
         F.max("needed").alias("needed"),
@@ -54,10 +55,6 @@ def match_boolean(postings: DataFrame, searches: DataFrame) -> DataFrame:
     return found.where(~F.col("ruled_out") & (F.col("matched_terms") >= F.col("needed"))).drop("needed", "ruled_out")
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
-    return docs.select("doc", *LINE_KEY, F.posexplode(terms_of("text")).alias("position", "term"))
-
-
 def match_phrases(docs: DataFrame, searches: DataFrame) -> DataFrame:
     """Per search and document: the places where the wanted terms stand consecutively in a line, and those lines.
 
@@ -71,8 +68,7 @@ def match_phrases(docs: DataFrame, searches: DataFrame) -> DataFrame:
     ).select("search_id", "size", F.col("position").alias("slot"), "term", F.col("after")[0].alias("following"))
     slots = slots.where(F.col("following").isNotNull() | (F.col("size") == 1))
     votes = (
-        tokenize_in_context(docs.select("doc", *LINE_KEY, "text"), after=1)
-        .join(slots, "term")
+        lookup_join(tokenize_in_context(docs.select("doc", *LINE_KEY, "text"), after=1), slots, ["term"])
         .where(F.col("following").isNull() | (F.col("following") == F.col("after")[0]))
         .withColumn("start", F.col("position") - F.col("slot"))
     )
@@ -86,7 +82,8 @@ def match_nearby(docs: DataFrame, searches: DataFrame, max_span: int = 10) -> Da
 
     Each occurrence looks ahead over a window frame of at most ``max_span`` rows. Copies of a line count once.
     """
-    found = _occurrences(docs).join(search_terms(searches).drop("kind"), "term").distinct()
+    tokens = docs.select("doc", *LINE_KEY, F.posexplode(terms_of("text")).alias("position", "term"))
+    found = lookup_join(tokens, search_terms(searches).drop("kind"), ["term"]).distinct()
     line = Window.partitionBy("search_id", *LINE_KEY).orderBy("position")
     ahead = F.collect_list(F.struct("position", "term")).over(line.rangeBetween(0, max_span - 1))
     seen = F.array_distinct("ahead.term")
@@ -103,9 +100,9 @@ def rank_bm25(
 ) -> DataFrame:
     """Each search's ``limit`` best documents by Okapi BM25.
 
-    ``lengths`` gives the ``length`` of every document. ``postings`` need cover only the sought terms.
+    ``lengths`` gives the ``length`` of every document. Narrow ``postings`` down with :func:`only_sought` first.
     """
-    sought = materialize(only_sought(postings, searches))
+    sought = materialize(postings)
     lengths = materialize(lengths.select("doc", "length"))
     docs, mean_length = lengths.agg(F.count("*"), F.avg("length")).first()
     df, tf = F.count("*"), F.col("tf")
@@ -124,7 +121,7 @@ def rank_bm25(
 def concordance(lines: DataFrame, searches: DataFrame, width: int = 5) -> DataFrame:
     """Every occurrence of a sought term, with its place and up to ``width`` terms on either side in its line."""
     tokens = tokenize_in_context(lines.select(*LINE_KEY, "text"), before=width, after=width)
-    found = tokens.join(search_terms(searches), "term").select(
+    found = lookup_join(tokens, search_terms(searches), ["term"]).select(
         "search_id",
         *LINE_KEY,
         "position",
@@ -147,7 +144,7 @@ def expand_wildcards(terms: DataFrame, searches: DataFrame) -> DataFrame:
     )
     singles, pairs = (F.regexp_extract_all("term", F.lit(gram), 1) for gram in ("(?s)(.)", "(?s)(?=(..))."))
     anchored = terms.withColumn("anchor", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), singles, pairs))))
-    matches = anchored.join(patterns, "anchor").where(F.regexp_like("term", F.col("regex")))
+    matches = lookup_join(anchored, patterns, ["anchor"]).where(F.regexp_like("term", F.col("regex")))
     return matches.select("search_id", "term", "df", "cf").distinct()
 
 
@@ -167,11 +164,11 @@ def suggest_spellings(terms: DataFrame, searches: DataFrame, limit: int = 3) ->
     sought = search_terms(searches).select("term").distinct()
     known = terms.join(sought, "term", "left_semi")
     misses = materialize(sought.join(known, "term", "left_anti").withColumnRenamed("term", "miss"))
-    lengths = misses.select(F.explode(F.sequence(F.length("miss") - 1, F.length("miss") + 1)).alias("length"))
-    similar_length = terms.join(lengths, F.length("term") == F.col("length"), "left_semi")
+    within_one = F.sequence(F.length("miss") - 1, F.length("miss") + 1)
+    lengths = misses.select(F.explode(within_one).alias("length")).distinct()
+    similar_length = lookup_join(terms.withColumn("length", F.length("term")), lengths, ["length"], "left_semi")
     candidates = (
-        with_deletions(similar_length, "term")
-        .join(with_deletions(misses, "miss"), "deletion")
+        lookup_join(with_deletions(similar_length, "term"), with_deletions(misses, "miss"), ["deletion"])
         .select("miss", F.col("term").alias("suggestion"), "df")
         .distinct()
         .where(F.levenshtein("miss", "suggestion") == 1)

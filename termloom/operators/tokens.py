@@ -88,13 +88,10 @@ def filter_token_pattern(tokens: DataFrame, drop: str = DROP_PATTERN) -> DataFra
 def filter_stopwords(
     tokens: DataFrame, stopwords: Iterable[str] | DataFrame = STOP_WORDS, column: str = "term"
 ) -> DataFrame:
-    """Drop the rows whose ``column`` equals a stop word exactly.
-
-    The stop words are a literal list or a frame with a ``term`` column. Spark broadcasts the frame
-    if it is small, and otherwise splits the join's skewed partitions.
-    """
+    """Drop the rows whose ``column`` equals a stop word, from a literal list or a frame with a ``term`` column."""
     if isinstance(stopwords, DataFrame):
-        return tokens.join(stopwords.select(F.col("term").alias(column)), column, "left_anti").select(*tokens.columns)
+        listed = stopwords.select(F.col("term").alias(column))
+        return lookup_join(tokens, listed, [column], "left_anti").select(*tokens.columns)
     return tokens.where(~F.col(column).isin([word for word in stopwords if word]))
 
 

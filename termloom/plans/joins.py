@@ -13,8 +13,8 @@ from termloom.plans.workspace import materialize
 
 SALT = "_salt"
 
-# A key is cut into pieces once it holds more than a quarter of one task's fair share of the rows.
-PIECES_PER_TASK = 4
+# Hot keys are cut into pieces this much smaller than a task's fair share, so that the luck of hashing evens out.
+PIECES_PER_TASK = 16
 
 _FIELD_BYTES = 8
 _PLACE_IN_FILES = ("_metadata.file_name", "_metadata.row_index")

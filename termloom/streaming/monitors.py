@@ -14,6 +14,7 @@ from termloom.functions.dates import took_longer_than, utc_day
 from termloom.functions.text import SUFFIX_LENGTH, has_doc_name, has_terms
 from termloom.operators.search import only_sought, search_terms, terms_needed
 from termloom.operators.tokens import LINE_KEY, filter_stopwords, tokenize
+from termloom.plans.joins import lookup_join
 from termloom.plans.ordering import top_per_group
 from termloom.plans.partitioning import spread
 from termloom.plans.workspace import materialize
@@ -61,13 +62,12 @@ def track_daily_top_terms(
     dated = runner.screen(lines, timely, "undated_or_late_line", F.struct(*LINE_KEY)).select("modified_at", "text")
     if watermark:
         dated = dated.withWatermark("modified_at", watermark)
-    tokens = filter_stopwords(tokenize(dated), stop_words)
-    counts = tokens.groupBy(F.window("modified_at", "1 day"), "term").agg(F.count("*").alias("occurrences"))
+    counts = tokenize(dated).groupBy(F.window("modified_at", "1 day"), "term").agg(F.count("*").alias("occurrences"))
 
     def handle(batch: Batch) -> None:
         # Counts only grow, so the new leaders are among the old leaders and the terms that this batch changed.
         changed = batch.rows.select(utc_day("window.start").alias("day"), "term", "occurrences")
-        contenders = changed.unionByName(store.read(_TOP_TERMS.name).drop("rank"))
+        contenders = filter_stopwords(changed, stop_words).unionByName(store.read(_TOP_TERMS.name).drop("rank"))
         current = contenders.groupBy("day", "term").agg(F.max("occurrences").alias("occurrences"))
         store.replace({_TOP_TERMS.name: top_per_group(current, ["day"], [F.desc("occurrences"), "term"], limit)})
 
@@ -116,7 +116,7 @@ def track_search_alerts(docs: DataFrame, runner: StreamRunner, searches: DataFra
         sightings = earliest(new.unionByName(old))
         matched_at = F.when(F.col("kind") == "all", F.max("first_seen")).otherwise(F.min("first_seen"))
         alerts = (
-            sightings.join(search_terms(searches), "term")
+            lookup_join(sightings, search_terms(searches), ["term"])
             .groupBy("search_id", "kind", "size", "doc")
             .agg(F.count("*").alias("found"), matched_at.alias("matched_at"))
             .where(F.col("found") >= terms_needed())
