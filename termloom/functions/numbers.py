@@ -13,6 +13,11 @@ _EXPONENT_MASK = 0x7FF
 _EXPONENT_BIAS = 1023
 
 
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division, without the detour through doubles that ``/`` takes."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def average_half_even(total: Column, count: Column) -> Column:
     """``total / count`` with two decimals, half-even on the double's exact value: 9/8 is 1.12, 43/40 is 1.07.
 
@@ -23,7 +28,7 @@ def average_half_even(total: Column, count: Column) -> Column:
 
 def average_half_up(total: Column, count: Column) -> Column:
     """``total / count`` with two decimals, half-up on the exact fraction: 9/8 is 1.13, 43/40 is 1.08."""
-    hundredths = F.call_function("div", 200 * total + count, 2 * count)
+    hundredths = quotient(200 * total + count, 2 * count)
     return (hundredths.cast("decimal(19,0)") * F.lit("0.01").cast("decimal(2,2)")).cast("string")
 
 

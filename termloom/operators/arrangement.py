@@ -6,24 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distribute_by_term(frame: DataFrame, shards: int | None = None, key: str = "term") -> DataFrame:
-    """Bring each key's rows together: in ascending ranges of keys, or by hash into ``shards`` partitions.
-
-    With shards the frame gains ``_shard``, the partition's number. A plain ``repartition(shards, key)``
-    would not do: after an aggregation on the key Spark may drop it and then merge the partitions.
-    """
-    if shards is None:
-        return frame.repartitionByRange(key)
-    if shards < 1:
-        raise ValueError("there must be at least one shard")
-    return frame.withColumn("_shard", F.pmod(F.hash(key), F.lit(shards))).repartitionById(shards, "_shard")
-
-
 def sort_by_term(frame: DataFrame, key: str = "term") -> DataFrame:
     """Order by the key's UTF-8 bytes. Each partition holds a range, so no task sorts more than its share."""
-    return distribute_by_term(frame, key=key).sortWithinPartitions(key)
+    return frame.repartitionByRange(key).sortWithinPartitions(key)
 
 
 def shard_by_term(frame: DataFrame, shards: int, key: str = "term") -> DataFrame:
     """Split into ``shards`` sorted partitions. Which one a row goes to depends on its key alone."""
-    return distribute_by_term(frame, shards, key).sortWithinPartitions(key).drop("_shard")
+    return into_shards(frame, shards, key).sortWithinPartitions(key).drop("_shard")
+
+
+def into_shards(frame: DataFrame, shards: int, key: str = "term") -> DataFrame:
+    """Partition by the key's hash, adding the partition's number as ``_shard``.
+
+    A plain ``repartition(shards, key)`` would not do: after an aggregation on the key Spark may drop it
+    and then merge the partitions.
+    """
+    if shards < 1:
+        raise ValueError("there must be at least one shard")
+    return frame.withColumn("_shard", F.pmod(F.hash(key), F.lit(shards))).repartitionById(shards, "_shard")

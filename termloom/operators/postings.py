@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.numbers import quotient
 from termloom.functions.text import has_terms
 from termloom.plans.joins import lookup_join
 from termloom.plans.workspace import materialize
@@ -85,19 +86,19 @@ def gather_postings(
     postings: DataFrame,
     piece: Column,
     concatenate: Callable[[Column], Column],
-    distribute: Callable[[DataFrame], DataFrame],
+    distribute: Callable[[DataFrame, list[str]], DataFrame],
     max_postings: int | None = None,
     block_postings: int = BLOCK_POSTINGS,
 ) -> DataFrame:
     """Join each term's postings, in byte order of ``doc``, into ``(term, part, df, cf, body)``.
 
     ``piece`` turns one posting into a string or an array, and ``concatenate`` joins an array of such
-    pieces. ``distribute`` partitions by term, or by a column that it derives from the term. The grouping
-    reuses that shuffle, and so does whoever writes the result.
+    pieces. ``distribute`` partitions a frame by the key columns that it is given, or by a column that it
+    derives from them. The grouping reuses that shuffle, and so does whoever writes the result.
 
     A term with more than ``block_postings`` postings is first spread over many tasks by ranges of
     ``doc``, where its blocks are sorted and joined. One task then only lines up the finished blocks.
-    Beyond ``max_postings`` even that is skipped: each block stays a row of its own, ordered by ``part``.
+    Beyond ``max_postings`` they are not brought together at all: each block is a ``part`` of its own.
     """
     block_postings = min(block_postings, max_postings or block_postings)
     no_body = F.lit(None).cast(postings.select(piece).schema[0].dataType)
@@ -105,25 +106,32 @@ def gather_postings(
     in_order = F.sort_array(F.collect_list(F.struct("doc", F.coalesce("body", piece).alias("body"))))
     joined = [F.sum("df").alias("df"), F.sum("tf").alias("tf"), concatenate(in_order["body"]).alias("body")]
 
+    # A run is a stretch of one term's list that starts at ``doc``: a single posting, or a block with its ``body``.
     ordinary, common = split_common_terms(postings, block_postings)
-    runs = ordinary.withColumns(single_posting)
+    runs, keys = ordinary.withColumns(single_posting), ["term"]
     if common is not None:
         too_long = F.col("term_df") > max_postings if max_postings else F.lit(False)
-        # Rows are numbered after a sort without ties, so a retried task cuts the same blocks.
-        blocks = (
-            common.repartitionByRange("term", "doc")
-            .sortWithinPartitions("term", "doc")
-            .withColumn("block", F.call_function("div", F.monotonically_increasing_id(), F.lit(block_postings)))
-            .withColumns({**single_posting, "part": F.when(too_long, F.col("block")).otherwise(0)})
-            .groupBy("term", "part", "block")
-            .agg(F.min("doc").alias("doc"), *joined)
-        )
+        whole = _in_blocks(common.where(~too_long), block_postings).withColumns(single_posting)
+        blocks = whole.groupBy("term", "part", "block").agg(F.min("doc").alias("doc"), *joined)
         runs = runs.unionByName(blocks.drop("block"))
-    placed = distribute(runs)
+        if max_postings:
+            continued = _in_blocks(common.where(too_long), block_postings).withColumns(single_posting)
+            runs = runs.unionByName(continued.withColumn("part", F.col("block")).drop("block"))
+            keys.append("part")
+    placed = distribute(runs, keys)
     gathered = placed.groupBy("term", "part", *placed.drop(*runs.columns).columns).agg(*joined)
     return gathered.select("term", "part", "df", F.col("tf").alias("cf"), "body")
 
 
+def _in_blocks(postings: DataFrame, size: int) -> DataFrame:
+    """Add a ``block`` number that rises with term and doc, and that at most ``size`` postings share.
+
+    The rows are numbered after a sort without ties, so a retried task cuts the same blocks.
+    """
+    ordered = postings.select("term", "doc", "tf").repartitionByRange("term", "doc").sortWithinPartitions("term", "doc")
+    return ordered.withColumn("block", quotient(F.monotonically_increasing_id(), size))
+
+
 def posting_lists(postings: DataFrame, block_postings: int = BLOCK_POSTINGS) -> DataFrame:
     """The typed index: ``(term, df, cf, avg_tf, postings)``, each list whole and in byte order of ``doc``.
 
@@ -133,7 +141,7 @@ def posting_lists(postings: DataFrame, block_postings: int = BLOCK_POSTINGS) ->
         postings,
         F.array(F.struct("doc", "tf")),
         F.flatten,
-        lambda runs: runs.repartition("term"),
+        lambda runs, keys: runs.repartition(*keys),
         block_postings=block_postings,
     )
     return with_average(lists).select("term", "df", "cf", "avg_tf", F.col("body").alias("postings"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.layouts import INDEX_LINES, POSTING_REPORT, POSTING_TOTALS, Layout
-from termloom.operators.arrangement import distribute_by_term
+from termloom.operators.arrangement import into_shards
 from termloom.operators.postings import BLOCK_POSTINGS, gather_postings
 
 # A record of this many postings is some hundreds of megabytes. Rows and text lines cannot exceed 2 GB.
@@ -30,12 +30,14 @@ def render_records(
         postings,
         layout.posting(F.col("doc"), F.col("tf")),
         lambda pieces: F.array_join(pieces, ""),
-        lambda runs: distribute_by_term(runs, shards),
+        lambda runs, keys: runs.repartitionByRange(*keys) if shards is None else into_shards(runs, shards),
         max_postings,
         block_postings,
     )
     line = layout.record(F.col("term"), F.col("df"), F.col("cf"), F.col("body"))
-    return gathered.sortWithinPartitions("term", "part").select("term", line.alias("line"))
+    # The rows are in ranges already, so the total order takes no further shuffle.
+    ordered = gathered.orderBy("term", "part") if shards is None else gathered.sortWithinPartitions("term", "part")
+    return ordered.select("term", line.alias("line"))
 
 
 def render_index_lines(postings: DataFrame, shards: int | None = None) -> DataFrame:

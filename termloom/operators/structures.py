@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termloom.functions.numbers import quotient
 from termloom.functions.text import folded, has_terms, term_count, terms_of
 from termloom.operators.postings import BLOCK_POSTINGS, split_common_terms, with_average
 from termloom.operators.tokens import LINE_KEY
@@ -17,10 +18,6 @@ from termloom.plans.workspace import materialize
 STRETCH_POSITIONS = 1 << 20
 
 
-def _quotient(number: str, divisor: int) -> Column:
-    return F.call_function("div", F.col(number), F.lit(divisor))
-
-
 def number_terms(terms: DataFrame) -> DataFrame:
     """Add to term statistics a dense ``term_no`` in byte order, and ``first_posting``, the sum of earlier ``df``."""
     return with_preceding(terms, [], ["term"], sums={"term_no": F.lit(1), "first_posting": F.col("df")})
@@ -37,7 +34,7 @@ def split_term_ranges(terms: DataFrame, ranges: int) -> DataFrame:
     A term goes to the range in which its first posting falls, so a range exceeds its share by less than one term.
     """
     terms = materialize(terms.select("term", "df"))
-    share = F.call_function("div", F.col("first_posting") * ranges, terms.agg(F.sum("df")).scalar())
+    share = quotient(F.col("first_posting") * ranges, terms.agg(F.sum("df")).scalar())
     cuts = (
         number_terms(terms)
         .withColumn("share", share)
@@ -70,7 +67,7 @@ def term_positions(docs: DataFrame, stretch_positions: int = STRETCH_POSITIONS)
     def occurrences(rows: DataFrame) -> DataFrame:
         exploded = rows.select("doc", "start", F.posexplode(terms_of("text")).alias("offset", "term"))
         located = exploded.select("term", "doc", (F.col("start") + F.col("offset")).alias("position"))
-        return located.withColumn("stretch", _quotient("position", stretch_positions))
+        return located.withColumn("stretch", quotient(F.col("position"), stretch_positions))
 
     rows = occurrences(spread(placed))
     long_docs = placed.where(F.col("start") + F.col("length") > stretch_positions).select("doc")
@@ -86,7 +83,7 @@ def term_positions(docs: DataFrame, stretch_positions: int = STRETCH_POSITIONS)
     return (
         rows.repartitionByRange(*stretch)
         .withColumn("gap", gap)
-        .where(F.col("stretch") == _quotient("position", stretch_positions))
+        .where(F.col("stretch") == quotient(F.col("position"), stretch_positions))
         .sortWithinPartitions(*stretch, "position")
         .select("doc", "position", "term", "gap")
     )
@@ -108,7 +105,7 @@ def encode_posting_blocks(
 
     def in_blocks(ranked: DataFrame) -> DataFrame:
         block = F.sort_array(F.collect_list(F.struct("doc_no", "tf")))
-        return ranked.groupBy("term", _quotient("earlier", size).alias("block_no")).agg(block.alias("block"))
+        return ranked.groupBy("term", quotient(F.col("earlier"), size).alias("block_no")).agg(block.alias("block"))
 
     rank = F.row_number().over(Window.partitionBy("term").orderBy("doc_no"))
     blocks = in_blocks(numbered(ordinary).withColumn("earlier", rank - 1))

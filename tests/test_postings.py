@@ -106,6 +106,14 @@ def test_an_oversized_term_continues_in_order_and_loads_back_whole(large_data_pl
     assert bag(loaded.drop("run_id")) == bag(skewed_postings)
 
 
+def test_an_oversized_term_is_shared_among_tasks(large_data_plans, skewed_postings):
+    records = render_records(skewed_postings, INDEX_LINES, max_postings=10)
+    postings_per_task = Counter()
+    for task, line in rows(records.select(F.spark_partition_id(), "line")):
+        postings_per_task[task] += line.count(";")
+    assert max(postings_per_task.values()) < 1.5 * 1_200 / 8
+
+
 @pytest.mark.parametrize("layout", [POSTING_REPORT, POSTING_TOTALS])
 def test_reports_load_back_whole(large_data_plans, spark, skewed_postings, layout):
     text = "\n".join(line for _, line in rows(render_records(skewed_postings, layout, max_postings=100)))
@@ -129,6 +137,19 @@ def test_term_statistics_need_two_shuffles_and_no_lists(spark):
         assert not re.search("collect_list|Python|SinglePartition", plan)
 
 
-def test_one_shuffle_both_groups_and_sorts_the_index(skewed_postings):
-    plan = physical_plan(render_index_lines(skewed_postings))
-    assert plan.count("Exchange") == 1 and "rangepartitioning" in plan and "Python" not in plan
+@pytest.mark.parametrize("shards", [None, 3])
+def test_one_shuffle_both_groups_and_arranges_the_index(skewed_postings, shards):
+    plan = physical_plan(render_index_lines(skewed_postings, shards))
+    assert plan.count("Exchange") == 1 and "Python" not in plan
+
+
+@pytest.mark.parametrize("shards", [None, 3])
+def test_common_terms_add_no_shuffle_after_they_join_the_others(skewed_postings, shards):
+    plan = physical_plan(render_records(skewed_postings, INDEX_LINES, shards, max_postings=100, block_postings=30))
+    assert plan.split("Union")[0].count("Exchange") == 1
+
+
+def test_a_continued_term_stays_in_one_shard(large_data_plans, skewed_postings):
+    records = render_records(skewed_postings, POSTING_TOTALS, shards=3, max_postings=100, block_postings=30)
+    placed = rows(records.select(F.spark_partition_id(), "term"))
+    assert placed == sorted(placed) and len(set(placed)) == 406 and {shard for shard, _ in placed} == {0, 1, 2}
