@@ -19,6 +19,8 @@ from termloom.plans.workspace import materialize
 # Distinct-count sketches keep 2^14 entries, for a standard error of 0.8%.
 SKETCH_BITS = 14
 
+_MERGE_GROUPS = 1024
+
 
 def daily_term_sketches(lines: DataFrame) -> DataFrame:
     """Per UTC day of arrival: its exact ``tokens`` and a mergeable HyperLogLog ``sketch`` of its terms."""
@@ -43,12 +45,20 @@ def estimate_vocabulary_sizes(sketches: DataFrame) -> DataFrame:
 def estimate_frequent_terms(tokens: DataFrame, share: float = 0.001) -> DataFrame:
     """Every term with at least ``share`` of the tokens, and none with less than half of that.
 
-    Each task keeps one frequent-items sketch and no term is shuffled. The sketch errs by less than
-    ``3.5 / tracked`` of the tokens, which is below a quarter of ``share``.
+    Each task keeps one frequent-items sketch and no term is shuffled. The sketches are merged in two
+    levels, so that no task merges them all. The result errs by less than ``3.5 / tracked`` of the
+    tokens, which is below a quarter of ``share``.
     """
-    tracked, reported = math.ceil(16 / share), math.ceil(2 / share)
-    heaviest = F.call_function("approx_top_k", F.col("term"), F.lit(reported), F.lit(tracked))
-    summary = tokens.agg(heaviest.alias("heaviest"), F.count("*").alias("total_tokens"))
+    tracked, reported = F.lit(math.ceil(16 / share)), F.lit(math.ceil(2 / share))
+    groups = tokens.withColumn("group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))).groupBy("group")
+    sketch = F.call_function("approx_top_k_accumulate", F.col("term"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    partial = groups.agg(sketch.alias("sketch"), F.count("*").alias("tokens"))
+    # Spark fails when a task has no sketch to combine. With a grouping key, such a task emits nothing.
+    summary = partial.groupBy(F.lit("all")).agg(
+        F.call_function("approx_top_k_estimate", merged, reported).alias("heaviest"),
+        F.sum("tokens").alias("total_tokens"),
+    )
     estimates = summary.select(F.inline("heaviest").alias("term", "estimate"), "total_tokens")
     return estimates.where(F.col("estimate") >= 0.75 * share * F.col("total_tokens"))
 
@@ -96,11 +106,13 @@ def estimate_index_quantiles(
 ) -> DataFrame:
     """Quantiles of ``df``, ``avg_tf``, ``tf`` and document length, off by at most ``1 / accuracy`` in rank."""
     postings = materialize(postings)
+    cores = postings.sparkSession.sparkContext.defaultParallelism
     fractions = [per_mille / 1000 for per_mille in per_milles]
 
     def summarize(frame: DataFrame, *measures: str) -> DataFrame:
         quantiles = [F.percentile_approx(F.col(name).cast("double"), fractions, accuracy) for name in measures]
-        summary = frame.agg(F.count("*"), *quantiles).toDF("items", *measures)
+        # One task merges the partial summaries, so there is only one of them per core.
+        summary = frame.coalesce(cores).agg(F.count("*"), *quantiles).toDF("items", *measures)
         return summary.unpivot("items", list(measures), "measure", "estimates")
 
     summaries = [

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termloom.plans.joins import lookup_join
@@ -50,15 +50,15 @@ def read_numbered_output(spark: SparkSession, output: str, ending: str = "", per
     """Read written records as ``(line, shard, position)``.
 
     ``shard`` is the number of the file. ``position`` counts from 1, through all files or within each.
-    Only one row per file split is shuffled to work the positions out; the text stays in place.
+    The window that works the positions out sees one row per file split; the text stays in place.
     """
     split = ["shard", "split_start"]
     shard = F.regexp_extract("_metadata.file_name", r"^part-([0-9]+)", 1).cast("int")
     records = _in_reading_order(read_text_output(spark, output, ending).withColumn("shard", shard))
-    splits = records.groupBy(*split).agg(F.count("*").alias("records"), F.min("row").alias("first_row"))
-    keys, order = (split[:1], split[1:]) if per_shard else ([], split)
-    offsets = with_preceding(splits, keys, order, sums={"earlier": F.col("records")})
-    position = F.col("earlier") + F.col("row") - F.col("first_row") + 1
+    splits = records.groupBy(*split).agg(F.count("*").alias("records"), F.max("row").alias("last_row"))
+    so_far = Window.partitionBy("shard").orderBy("split_start") if per_shard else Window.orderBy(*split)
+    offsets = splits.select(*split, (F.sum("records").over(so_far) - F.col("last_row")).alias("offset"))
+    position = F.col("row") + F.col("offset")
     return lookup_join(records, offsets, split).select("line", "shard", position.alias("position"))
 
 
