@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 
 def sort_by_term(frame: DataFrame, key: str = "term") -> DataFrame:
-    """Order by the key's UTF-8 bytes. Each partition holds a range, so no task sorts more than its share."""
+    """Order by the key's UTF-8 bytes. Each partition holds a range of keys, with all the rows of each.
+
+    To share one very common key among tasks, use ``sources.tables.write_sharded_table``.
+    """
     return frame.repartitionByRange(key).sortWithinPartitions(key)
 
 

@@ -21,6 +21,7 @@ from termloom.operators.topics import learn_topics, shelve_documents
 from termloom.operators.weights import unit_vectors
 from termloom.queries import mining
 from termloom.queries.structures import POSTINGS_SQL
+from tests import awkward
 from tests.support import rows, split_terms, sql_rows
 
 
@@ -180,6 +181,16 @@ def test_predictions_beat_guessing_on_held_out_documents(spark, medium_tables, q
     assert len(gains) >= 100 and np.mean(gains) >= margin
 
 
+def test_awkward_labels_are_predicted_verbatim(spark, awkward_tables):
+    docs = {doc for _, doc, _ in sql_rows(POSTINGS_SQL, awkward_tables)}
+    catalog = [entry for entry in awkward.ROWS["doc_catalog"] if entry[0] in docs]
+    listed = {doc: genre for doc, _, genre, _ in catalog}
+    training = {doc: genre for doc, _, genre, at in catalog if genre is not None and at < mining.TRAINING_END}
+    result = rows(mining.classify_genre(spark, awkward_tables))
+    assert sorted(row[0] for row in result) == sorted(docs - training.keys())
+    assert all(predicted in training.values() and genre == listed.get(doc) for doc, predicted, _, genre in result)
+
+
 def test_a_rare_label_is_reached_through_its_signature_terms(large_data_plans, spark):
     docs = themed_docs("xy", 5) + [(name, "the hero hero town town") for name in ("z0", "z1", "unsigned")]
     known = spark.createDataFrame([(doc, doc[0]) for doc, _ in docs[:-1]], "doc string, label string")
