@@ -16,28 +16,57 @@ SALT = "_salt"
 # Hot keys are cut into pieces this much smaller than a task's fair share, so that the luck of hashing evens out.
 PIECES_PER_TASK = 16
 
+# Keys are counted in this many hash cells per task. With far more cells than pieces, few keys share a hot one's cell.
+CELLS_PER_TASK = 1024
+
+# The 64-bit words in the bitmap of a sieve.
+SIEVE_WORDS = 1 << 20
+
 _FIELD_BYTES = 8
-_PLACE_IN_FILES = ("_metadata.file_name", "_metadata.row_index")
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", salt_from: Sequence[str] = ()
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    salt_from: Sequence[str] = (),
+    counted_by: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, where one key may dominate, to a ``lookup`` with few rows per key.
 
     The lookup is computed once and measured. If it fits under ``spark.sql.autoBroadcastJoinThreshold``
     it is broadcast and ``rows`` stay where they are. Otherwise both sides are shuffled, with the hot keys
     salted as :class:`SaltedRows` describes. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    ``rows`` are never stored. If the lookup's column ``counted_by`` tells about how many of them each
+    key has, they are computed only once; without it, one more pass counts them.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be of type {how!r}")
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = SaltedRows(rows, keys, salt_from)
+    counts = lookup.select(*keys, F.col(counted_by).alias("_rows")) if counted_by else None
+    salted = SaltedRows(rows, keys, salt_from, counts)
     return salted.rows.join(salted.replicate(lookup).hint("merge"), salted.keys, how).drop(SALT)
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop most of the rows whose ``key`` is not in ``wanted``, and no other, without moving any row.
+
+    It goes ahead of an exact join to spare it the shuffle of wide rows that cannot match. The wanted keys
+    are hashed into a bitmap of at most ``SIEVE_WORDS`` words, which is therefore safe to broadcast. The
+    more keys there are, the more rows slip through to the join. The key must have one type in both frames.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_sieve_word")).agg(F.bit_or(bit).alias("_sieve_bits"))
+    is_set = (word == F.col("_sieve_word")) & (F.col("_sieve_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame's measured, uncompressed size is within the session's broadcast threshold."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -61,27 +90,32 @@ def _variable_bytes(field: StructField) -> Column:
 class SaltedRows:
     """A frame whose hot keys are cut into pieces, ready to be joined on ``keys`` to a replicated lookup.
 
-    A hot key holds more than ``1 / (PIECES_PER_TASK * tasks)`` of the rows, so there are fewer than
-    ``PIECES_PER_TASK * tasks`` of them whatever the data. Each is kept as a hash and a count, which
-    makes the list safe to broadcast. Keys that collide with a hot one are merely salted too.
+    Keys are counted by hash cell, from ``counts`` (the keys and ``_rows``) if given and else from the frame.
+    A hot cell holds more than ``1 / (PIECES_PER_TASK * tasks)`` of the rows, so there are fewer than
+    ``PIECES_PER_TASK * tasks`` of them whatever the data, which makes their list safe to broadcast.
+    Keys that share a cell with a hot one are merely salted too.
 
-    The frame is stored first, and a row's salt comes from its place in the files. So identical rows are
-    dealt out as well, and a retried task deals them the same way. For a frame that is cheap to read
-    twice, ``salt_from`` names columns that tell a key's rows apart; it is then not stored again.
+    A row's salt is a hash of its columns ``salt_from``, by default all, so a retried task deals the rows
+    the same way. Rows equal in those columns stay together: count repeats first, or carry their position.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], salt_from: Sequence[str] = ()):
-        self.rows = rows if salt_from else materialize(rows)
-        self.keys = list(keys)
-        self._key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-        total = self.rows.count()
-        self.tasks = partitions_for(rows.sparkSession, total)
-        sizes = self.rows.groupBy(self._key_hash.alias("_hot_hash")).count()
-        pieces = F.ceil(F.col("count") / max(total / (PIECES_PER_TASK * self.tasks), 1))
-        self._pieces = materialize(sizes.where(pieces > 1).select("_hot_hash", pieces.alias("_pieces")))
-        if not self._pieces.isEmpty():
-            placed = self.rows.withColumn(SALT, F.xxhash64(*(salt_from or _PLACE_IN_FILES)))
-            self.rows = self._with_pieces(placed).select(*rows.columns, F.pmod(SALT, "_pieces").alias(SALT))
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], salt_from: Sequence[str] = (), counts: DataFrame | None = None
+    ):
+        spark = rows.sparkSession
+        self.rows, self.keys = rows, list(keys)
+        cells = CELLS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._cell = F.pmod(F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys]), F.lit(cells))
+        counts = rows.withColumn("_rows", F.lit(1)) if counts is None else counts
+        sizes = materialize(counts.groupBy(self._cell.alias("_cell")).agg(F.sum("_rows").alias("_rows")))
+        total, largest = (int(size or 0) for size in sizes.agg(F.sum("_rows"), F.max("_rows")).first())
+        self.tasks = partitions_for(spark, total)
+        piece_rows = max(total / (PIECES_PER_TASK * self.tasks), 1)
+        pieces = F.ceil(F.col("_rows") / piece_rows)
+        self._pieces = sizes.where(pieces > 1).select("_cell", pieces.alias("_pieces"))
+        if largest > piece_rows:
+            salt = F.pmod(F.xxhash64(*(salt_from or rows.columns)), "_pieces")
+            self.rows = self._with_pieces(rows).select(*rows.columns, salt.alias(SALT))
             self.keys.append(SALT)
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
@@ -92,5 +126,5 @@ class SaltedRows:
         return self._with_pieces(lookup).select(*lookup.columns, salts.alias(SALT))
 
     def _with_pieces(self, frame: DataFrame) -> DataFrame:
-        marked = frame.withColumn("_hot_hash", self._key_hash).join(F.broadcast(self._pieces), "_hot_hash", "left")
+        marked = frame.withColumn("_cell", self._cell).join(F.broadcast(self._pieces), "_cell", "left")
         return marked.fillna({"_pieces": 1})
