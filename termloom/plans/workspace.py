@@ -10,10 +10,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from weakref import WeakKeyDictionary, WeakSet
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from termloom.sources.filesystem import OwnedFolder
 
 _application_folders: WeakKeyDictionary[SparkContext, OwnedFolder] = WeakKeyDictionary()
 _scoped_folder: ContextVar[OwnedFolder | None] = ContextVar("scoped_folder", default=None)
-_materialized: WeakSet[DataFrame] = WeakSet()
+_tables: WeakKeyDictionary[DataFrame, OwnedFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,34 +45,55 @@ def new_shared_path(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and return a scan of the result. A frame that came from here is returned as it is.
 
-    The table lasts until the enclosing :func:`temporary_tables` block ends, or else until the application does.
+    The table lasts until it is released or the enclosing :func:`temporary_tables` block ends, or else
+    until the application does.
     """
-    if frame in _materialized:
-        return frame
-    spark = frame.sparkSession
-    path = f"{_scratch_folder(spark).path}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    stored = spark.read.schema(frame.schema).parquet(path)
-    _materialized.add(stored)
-    return stored
+    return frame if frame in _tables else _store(frame, _scratch_folder(frame.sparkSession))
+
+
+def release(*frames: DataFrame) -> None:
+    """Free tables that :func:`materialize` returned. No frame built on them may be used afterwards."""
+    for frame in frames:
+        _tables.pop(frame).remove()
+
+
+def supersede(stored: DataFrame, successor: DataFrame) -> DataFrame:
+    """Materialize the next state of an iteration, and free the stored one that it was computed from."""
+    successor = materialize(successor)
+    release(stored)
+    return successor
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Free the tables materialized inside the block when it ends. No frame built in it may be used afterwards."""
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the tables materialized inside the block when it ends.
+
+    No frame built in it may be used afterwards, except those stored by the function that the block is given.
+    """
+    outer = _scoped_folder.get()
     folder = OwnedFolder(spark, new_shared_path(spark, "scratch"))
     token = _scoped_folder.set(folder)
     try:
-        yield
+        yield lambda result: _store(result, outer or _application_folder(spark))
     finally:
         _scoped_folder.reset(token)
         folder.remove()
 
 
+def _store(frame: DataFrame, parent: OwnedFolder) -> DataFrame:
+    spark = frame.sparkSession
+    folder = OwnedFolder(spark, f"{parent.path}/{uuid.uuid4().hex}")
+    frame.write.mode("append").parquet(folder.path)
+    stored = spark.read.schema(frame.schema).parquet(folder.path)
+    _tables[stored] = folder
+    return stored
+
+
 def _scratch_folder(spark: SparkSession) -> OwnedFolder:
-    scoped = _scoped_folder.get()
-    if scoped:
-        return scoped
+    return _scoped_folder.get() or _application_folder(spark)
+
+
+def _application_folder(spark: SparkSession) -> OwnedFolder:
     if spark.sparkContext not in _application_folders:
         folder = OwnedFolder(spark, new_shared_path(spark, "scratch"))
         folder.remove_at_exit()
