@@ -152,7 +152,8 @@ def _occurrences(texts: DataFrame, benchmark: DataFrame, window_words: int) -> D
     extended = anchored.where("lead <= before AND before - lead + length <= size(context)").select(
         "document",
         (F.col("position") - F.col("lead")).alias("start"),
-        F.slice("context", F.col("before") - F.col("lead") + 1, F.col("length")).alias("window"),
+        # The optimizer may evaluate a join key ahead of the filter above, so the slice must be valid for any row.
+        F.expr("slice(context, greatest(before - lead, 0) + 1, length) AS window"),
     )
     confirmed = lookup_join(extended, windows, ["window"], salt_from=["document", "start"])
     return confirmed.select("document", "start", (F.col("start") + length).alias("end"), "item_ids")
