@@ -52,7 +52,6 @@ def unpack_row(frame: DataFrame, **results: Column) -> DataFrame:
 
     Operators carry their input in that struct, so that its columns cannot clash with their working columns.
     """
-    row = F.col("row")
-    for name, result in results.items():
-        row = row.withField(name, result)
-    return frame.select(row.alias("row")).select("row.*")
+    fields = frame.schema["row"].dataType.fieldNames()
+    kept = [results.pop(name.lower(), F.col("row")[name]).alias(name) for name in fields]
+    return frame.select(*kept, *[result.alias(name) for name, result in results.items()])
