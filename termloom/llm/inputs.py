@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termloom.sources import filesystem
 
@@ -21,3 +22,8 @@ def read_documents(spark: SparkSession, tables: str) -> DataFrame:
     if filesystem.is_file(spark, path) and filesystem.size_in_bytes(spark, path) <= _ROW_GROUP_BYTES:
         return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
     return docs
+
+
+def training_labels(spark: SparkSession, tables: str, name: str, held_out: Column) -> DataFrame:
+    """``(doc_id, label)`` from the column ``name`` of the table ``labels``, without the held-out rows."""
+    return read_input(spark, tables, "labels").where(~held_out).select("doc_id", F.col(name).alias("label"))

@@ -8,11 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.llm.columns import in_fold
 from termloom.llm.decontamination import find_contamination
-from termloom.llm.inputs import read_documents, read_input
+from termloom.llm.inputs import read_documents, read_input, training_labels
+from termloom.llm.jaccard_join import near_duplicate_groups
+from termloom.llm.language_model import score_texts, train_class_model
 from termloom.llm.line_dedup import remove_repeated_lines
+from termloom.llm.neighbours import nearest_neighbours
+from termloom.llm.production import TOXICITY_FOLD, TOXICITY_THRESHOLD, packing_manifest, production_lexicon
+from termloom.llm.quality import score_quality, train_quality_model
 from termloom.llm.secret_scan import BASE_RULES, scan_for_secrets
 from termloom.llm.sharding import write_shuffled_shards
+from termloom.llm.toxicity import toxicity_score
 from termloom.plans.workspace import new_shared_path
 
 
@@ -41,6 +48,17 @@ def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
     return remove_repeated_lines(read_documents(spark, tables).select("doc_id", "text"))
 
 
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The five nearest of all embeddings, by cosine, for each one whose id is divisible by 50."""
+    embeddings = read_input(spark, tables, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Every piece of every document, with its place in as few sequences of 2048 tokens as can be found."""
+    return packing_manifest(read_documents(spark, tables))
+
+
 def shuffled_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Write the documents in random order as eight shards of equal row count, and read back where each one lies."""
     written = write_shuffled_shards(read_input(spark, tables, "documents"), new_shared_path(spark, "shards"), shards=8)
@@ -56,6 +74,25 @@ def shuffled_shards(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's toxicity under a lexicon learned from the labels, with a fifth of them held out."""
+    score = toxicity_score("text", production_lexicon(spark, tables)).alias("score")
+    scored = read_documents(spark, tables).select("doc_id", in_fold(*TOXICITY_FOLD).alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= TOXICITY_THRESHOLD).cast("int"))
+
+
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's number of five-word shingles, and the least id that it reaches by Jaccard links of 0.8 or more."""
+    return near_duplicate_groups(read_documents(spark, tables))
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's log10 probability and perplexity under class bigrams learned from six sevenths of them."""
+    docs, held_out = read_documents(spark, tables), in_fold(7, 2)
+    scored = score_texts(docs, train_class_model(docs.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: its words inside 13-word windows of benchmark items, those items, and whether they reach 5%."""
     docs = read_documents(spark, tables).select("doc_id", "text")
@@ -69,3 +106,11 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.array_join(item_names, ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's chance of being good, by a factorisation machine fitted with a quarter of the labels held out."""
+    docs, held_out = read_documents(spark, tables), in_fold(4, 2)
+    model = train_quality_model(docs, training_labels(spark, tables, "quality", held_out), metadata=["n_chars"])
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
