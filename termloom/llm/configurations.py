@@ -14,8 +14,8 @@ import numpy as np
 # Pairs of a length and its number of copies, longest first.
 Configuration = tuple[tuple[int, int], ...]
 
-# How strongly prices and uses react to each other. Their product must stay below 1 for the updates to settle.
-PRICE_RATE, USE_RATE = 0.04, 20.0
+# How strongly prices react to cover, and uses to prices. Their product must stay well below 1 for the two to settle.
+PRICE_RATE, USE_RATE = 0.01, 10.0
 
 
 def plan_sequences(histogram: np.ndarray, pricings: int = 16, updates: int = 120) -> dict[Configuration, int]:
@@ -41,19 +41,18 @@ def solve_program(histogram: np.ndarray, pricings: int, updates: int) -> dict[Co
     Each length has a price, which is multiplied up while the length is short of cover and down while it has too much.
     Each configuration's use is multiplied up or down as its pieces' prices come to more or less than one sequence.
     Between runs of ``updates`` such steps, a knapsack adds the configurations that the prices favour most.
+    Those of a best-fit packing are the starting point, and stay available so that every length can be covered.
     """
-    capacity, lengths = len(histogram) - 1, np.flatnonzero(histogram)
-    if not len(lengths):
+    if not histogram.any():
         return {}
-    prices = np.arange(capacity + 1) / capacity
-    uses = {configuration: float(times) for configuration, times in best_fit(histogram, {}).items()}
-    for pricing in range(pricings + 1):
-        last = pricing == pricings
-        uses = _Pool.of(uses).reweighted(prices, histogram, updates * (8 if last else 1))
-        for configuration in [] if last else dearest_configurations(prices, histogram):
-            most = min(histogram[length] / copies for length, copies in configuration)
-            uses.setdefault(configuration, 1e-3 * most)
-    return uses
+    capacity, start = len(histogram) - 1, best_fit(histogram, {})
+    uses, prices = start, np.arange(capacity + 1) / capacity
+    for _ in range(pricings):
+        uses = _Pool.of(uses).reweighted(prices, histogram, updates)
+        for configuration in [*dearest_configurations(prices, histogram), *start]:
+            if configuration not in uses:
+                uses[configuration] = 1e-3 * min(histogram[length] / copies for length, copies in configuration)
+    return _Pool.of(uses).reweighted(prices, histogram, 8 * updates)
 
 
 def dearest_configurations(prices: np.ndarray, histogram: np.ndarray) -> list[Configuration]:
@@ -132,7 +131,7 @@ class _Pool:
     @staticmethod
     def of(uses: dict[Configuration, float]) -> _Pool:
         entries = [(owner, *entry) for owner, configuration in enumerate(uses) for entry in configuration]
-        return _Pool(list(uses), np.array(list(uses.values())), *np.array(entries).T.copy())
+        return _Pool(list(uses), np.array(list(uses.values()), float), *np.array(entries).T.copy())
 
     def reweighted(self, prices: np.ndarray, histogram: np.ndarray, updates: int) -> dict[Configuration, float]:
         """Update the prices in place. Returns the cheapest of the later steps' uses, without those that dwindled away.
@@ -142,15 +141,15 @@ class _Pool:
         uses, shares = self.uses, self.copies / histogram[self.lengths]
         floor = 1e-7 / np.bincount(self.owners, shares)
         cost_alone = histogram / ((len(histogram) - 1) // np.arange(len(histogram)).clip(1))
-        least, cheapest = np.inf, uses
+        least, cheapest, worth = np.inf, uses, np.bincount(self.owners, self.copies * prices[self.lengths])
         for step in range(updates):
             cover = np.bincount(self.lengths, shares * uses[self.owners], len(prices))
             cost = uses.sum() + cost_alone @ np.maximum(1 - cover, 0)
             if 2 * step >= updates and cost < least:
                 least, cheapest = cost, uses
-            change = np.where(histogram > 0, np.clip(cover, 0.7, 1.4), 1) ** -PRICE_RATE
-            np.clip(prices * change, 1e-9, 2, out=prices)
-            # Uses answer to the prices one step ahead, which damps the swing between the two.
-            worth = np.bincount(self.owners, self.copies * (prices * change)[self.lengths])
-            uses = np.maximum(uses * np.exp(np.clip(USE_RATE * (worth - 1), -1, 1)), floor)
+            prices *= np.where(histogram > 0, np.clip(cover, 1e-4, 1e4), 1) ** -PRICE_RATE
+            earlier, worth = worth, np.bincount(self.owners, self.copies * prices[self.lengths])
+            # Following the trend of the prices as well as their level restores the cover at once, which damps any swing.
+            trend = (worth / earlier) ** (1 / PRICE_RATE)
+            uses = np.maximum(uses * trend * np.exp(np.clip(USE_RATE * (worth - 1), -1, 1)), floor)
         return {self.configurations[owner]: float(cheapest[owner]) for owner in np.flatnonzero(cheapest > 100 * floor)}
