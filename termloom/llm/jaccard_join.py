@@ -28,7 +28,7 @@ from termloom.plans.workspace import materialize, temporary_tables
 # Lists are paired out once that gives no more than this many rows for each posting there was at the start.
 PAIRS_PER_POSTING = 2
 
-_POSTING = ("token", "doc_id", "size", "place", "matches")
+_POSTING = ("token", "doc_id", "size", "place", "matches", "usable")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -81,9 +81,10 @@ class JaccardJoin:
         grouped, links = postings.withColumn("group", F.col("doc_id")), materialize(self.copies())
         few_enough, pairs_before = PAIRS_PER_POSTING * postings.count(), math.inf
         while True:
-            lists = materialize(_mixed_lists(grouped))
-            mixed = lookup_join(grouped, lists, ["token"], salt_from=["doc_id"], counted_by="entries")
-            mixed = materialize(mixed.select(*_POSTING, "group", "hub", F.expr("group = main AS in_main")))
+            lists = materialize(_mixed_lists(grouped, self._may_be_smaller()))
+            listed = lookup_join(grouped, lists, ["token"], salt_from=["doc_id"], counted_by="entries")
+            hopeful = listed.where(self._overlap("smallest") <= F.col("usable"))
+            mixed = materialize(hopeful.select(*_POSTING, "group", "hub", F.expr("group = main AS in_main")))
             pairs = lists.agg(F.sum("pairs")).first()[0] or 0
             if pairs <= few_enough or 2 * pairs > pairs_before:
                 break
@@ -111,7 +112,10 @@ class JaccardJoin:
         return self._texts.mapInArrow(describe, "doc_id long, size long, digest binary, prefix array<long>")
 
     def _adapted_postings(self) -> DataFrame:
-        """The representatives' postings in lists of two or more, with the number of ``matches`` each document chose."""
+        """The representatives' postings in lists of two or more, with the number of ``matches`` each document chose.
+
+        ``usable`` counts a document's tokens from its first such posting on. No link of it can share more.
+        """
         representatives = top_per_group(self._linkable, ["digest"], ["doc_id"], 1)
         postings = representatives.select("doc_id", "size", F.posexplode("prefix").alias("place", "token"))
         # Most postings are alone in their list, and one shuffle weeds them out. Common tokens pass it unassembled.
@@ -121,16 +125,26 @@ class JaccardJoin:
 
         lists = shared.groupBy("token").agg(F.count("*").alias("entries")).where("entries > 1")
         listed = lookup_join(shared, lists, ["token"], salt_from=["doc_id"], counted_by="entries")
+        document = Window.partitionBy("doc_id", "size")
 
         def cost(matches: int) -> Column:
             others = F.when(self._is_probed(F.lit(matches)), F.col("entries") - 1).otherwise(0)
-            scanned = F.sum(others).over(Window.partitionBy("doc_id", "size"))
+            scanned = F.sum(others).over(document)
             # A candidate takes up ``matches`` of the scanned entries, and verifying it costs a pass over the set.
             estimate = scanned + F.floor(scanned / matches).cast("double") * F.col("size")
             return F.struct(estimate.alias("estimate"), F.lit(matches).alias("matches"))
 
         cheapest = F.array_min(F.array(*map(cost, range(1, self._max_matches + 1))))
-        return materialize(listed.withColumn("matches", cheapest["matches"]).select(*_POSTING))
+        usable = F.col("size") - F.min("place").over(document)
+        return materialize(listed.withColumns({"matches": cheapest["matches"], "usable": usable}).select(*_POSTING))
+
+    def _overlap(self, other_size: str) -> Column:
+        """The least number of tokens that a document must share to link with one of that size."""
+        return F.expr(f"({self._percent} * (size + {other_size}) + {99 + self._percent}) div {100 + self._percent}")
+
+    def _may_be_smaller(self) -> Column:
+        """Whether a document has enough usable tokens for a partner that is at least as large."""
+        return self._overlap("size") <= F.col("usable")
 
     def _is_probed(self, matches: Column) -> Column:
         """Whether a posting lies in the prefix that finds partners of any size."""
@@ -138,8 +152,8 @@ class JaccardJoin:
 
     def _with_enough_matches(self, meetings: DataFrame) -> DataFrame:
         """From postings and the ``other`` that each met in its list, the pairs that share enough prefix tokens."""
-        overlap = F.expr(f"({self._percent} * (size + other.size) + {99 + self._percent}) div {100 + self._percent}")
-        sizes_fit = overlap <= F.least("size", "other.size")
+        overlap = self._overlap("other.size")
+        sizes_fit = overlap <= F.least("usable", "other.usable")
         tokens_left = F.least(F.col("size") - F.col("place"), F.col("other.size") - F.col("other.place"))
         in_prefixes = meetings.where(sizes_fit & (tokens_left > overlap - F.col("matches")))
         pairs = in_prefixes.groupBy("doc_id", F.col("other.doc_id").alias("other_id"))
@@ -159,8 +173,8 @@ class JaccardJoin:
         sides = F.when(F.col("in_main"), F.lit([False])).otherwise(F.lit([False, True]))
         probes = postings.where(self._is_probed(F.col("matches"))).select(*_POSTING, "group", F.explode(sides).alias("side"))
         indexed = postings.where(f"place < size * {100 - self._percent} div {100 + self._percent} + {self._max_matches}")
-        other = F.struct("size", "doc_id", "place", "group").alias("other")
-        index = indexed.select("token", F.col("in_main").alias("side"), other)
+        other = F.struct("size", "doc_id", "place", "usable", "group").alias("other")
+        index = indexed.where(self._may_be_smaller()).select("token", F.col("in_main").alias("side"), other)
         salted = SaltedRows(probes, ["token", "side"], salt_from=["doc_id"])
         meetings = salted.rows.join(salted.replicate(index).hint("merge"), salted.keys)
         is_smaller = "other.size < size OR (other.size = size AND other.doc_id < doc_id)"
@@ -191,21 +205,26 @@ class JaccardJoin:
         return links.select(*ends, "similarity")
 
 
-def _mixed_lists(postings: DataFrame) -> DataFrame:
-    """Per list that spans several groups: its ``entries``, the ``pairs`` across groups, its ``main`` group and ``hub``.
+def _mixed_lists(postings: DataFrame, may_be_smaller: Column) -> DataFrame:
+    """Per list that may link groups: its ``entries``, the ``pairs`` across groups, its ``main`` group and ``hub``.
 
-    The main group has the most entries. Its hub is the member with the least share of rarer tokens,
-    which among near copies is the one that was edited least.
+    The main group has the most entries. Its hub is the member with the least share of rarer tokens, which among
+    near copies is the one that was edited least. ``smallest`` is the least size that the smaller end of a link can have.
     """
-    hub = F.min(F.struct((F.col("place") / F.col("size")).alias("rarer"), "doc_id", "size", "place"))
-    parts = postings.groupBy("token", "group").agg(F.count("*").cast("double").alias("members"), hub.alias("hub"))
+    parts = postings.groupBy("token", "group").agg(
+        F.count("*").cast("double").alias("members"),
+        F.min(F.struct(F.expr("place / size AS rarer"), "doc_id", "size", "place", "usable")).alias("hub"),
+        F.min(F.when(may_be_smaller, F.col("size"))).alias("smallest"),
+    )
     members = F.col("members")
     lists = parts.groupBy("token").agg(
         F.sum(members).alias("entries"),
         ((F.sum(members) ** 2 - F.sum(members**2)) / 2).alias("pairs"),
-        F.min(F.struct(-members, "hub", "group")).alias("largest"),
+        F.min("smallest").alias("smallest"),
+        F.min(F.struct(-members, "hub", F.col("group").alias("main"))).alias("largest"),
     )
-    return lists.where("pairs > 0").select("token", "entries", "pairs", "largest.hub", F.expr("largest.group AS main"))
+    open_lists = lists.where("pairs > 0 AND smallest IS NOT NULL")
+    return open_lists.select("token", "entries", "pairs", "smallest", "largest.hub", "largest.main")
 
 
 def _with_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
