@@ -1,7 +1,7 @@
 """Toxicity scores from a weighted lexicon, which can be written by hand or learned from labels.
 
-Text and lexicon are folded alike, so that look-alike letters, accents, invisible characters and digits that stand
-for letters hide nothing. One Aho-Corasick pass then finds all terms and exception phrases, as whole words.
+Text and lexicon are folded alike, so that look-alike letters, invisible characters and digits that stand for letters
+hide nothing. Accented letters stay, as they tell words apart. One Aho-Corasick pass then finds all terms and exceptions.
 """
 
 from __future__ import annotations
@@ -59,8 +59,15 @@ SYMBOL_LETTERS = {"@": "a", "$": "s", "!": "i"}
 # Added to a text's length, so that one word in a very short text does not weigh without limit.
 LENGTH_OFFSET = 20
 
-# Longer words are not considered for a learned lexicon.
+# A learned lexicon considers words up to this length, and their beginnings of these lengths as stems.
 MAX_TERM_LENGTH = 40
+STEM_LENGTHS = (5, 7)
+
+# A word needs this log-likelihood ratio to be a candidate. Chance gives it to about one word in a thousand.
+MIN_ASSOCIATION = 5.0
+
+# The prior spread of the weight of the word most tied to toxic texts. The others' variance is less in proportion.
+WEIGHT_SPREAD = 100.0
 
 _NUMBER = re.compile(r"[0-9](?<![^ ].)[0-9]*(?![^ ])")
 _EXCLAMATION = re.compile(r"!(?!\w)")
@@ -70,7 +77,7 @@ _EXCLAMATION = re.compile(r"!(?!\w)")
 class Lexicon:
     """A text scores ``sigmoid(bias + sum of the weights of its hits / sqrt(words + LENGTH_OFFSET))``.
 
-    A term is a word or a phrase. An occurrence inside one of the ``exceptions`` is no hit. Dividing by the root of the
+    A term is a whole word or phrase, or a stem such as ``fool*``. An occurrence inside one of the ``exceptions`` is no hit. Dividing by the root of the
     length lets a long text with one stray word pass, but not one that hides a toxic passage behind clean padding.
     """
 
@@ -108,7 +115,7 @@ def learn_lexicon(
 
     The candidates are the given ``terms`` and the ``max_terms`` words most tied to label 1. A candidate with a
     neighbouring word is an exception if three clean texts hold that pair and no toxic one does. The weights come from
-    a logistic regression that keeps them positive and few. Rows with null ids or labels are left out, copies count
+    a logistic regression that keeps them positive, and small where the tie is weak. Rows with null ids or labels are left out, copies count
     once, and other columns are ignored. Without both labels nothing is learned, and every text scores alike.
     """
     with temporary_tables(docs.sparkSession):
@@ -116,13 +123,15 @@ def learn_lexicon(
         rows, toxic_rows = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if not 0 < toxic_rows < rows:
             return Lexicon({}, tuple(exceptions))
-        rate, texts = toxic_rows / rows, F.col("toxic") + F.col("clean")
-        deviations = (F.col("toxic") - rate * texts) / F.sqrt(rate * (1 - rate) * texts)
-        words = _texts_holding(sample, [], Matcher.words).where((F.col("toxic") > 1) & (deviations > 2.5))
-        terms = list(dict.fromkeys([*terms, *_best_phrases(words, deviations, max_terms)]))
+        words = _texts_holding(sample, [], Matcher.candidates).withColumn("merit", _association(toxic_rows / rows))
+        merits = _best_phrases(words.where(F.col("merit") > MIN_ASSOCIATION), max_terms)
+        strongest = max(merits.values(), default=1.0)
+        spreads = {word: WEIGHT_SPREAD * math.sqrt(merit / strongest) for word, merit in merits.items()}
+        spreads |= dict.fromkeys(terms, WEIGHT_SPREAD)
+        terms = list(spreads)
         harmless = _texts_holding(sample, terms, Matcher.surroundings).where("toxic = 0 AND clean >= 3")
-        learned = _best_phrases(harmless, F.col("clean"), 10 * max_terms)
-        weights, bias = _fit_weights(_evidence(sample, terms, [*exceptions, *learned]), len(terms))
+        learned = _best_phrases(harmless.withColumn("merit", F.col("clean")), 10 * max_terms)
+        weights, bias = _fit_weights(_evidence(sample, terms, [*exceptions, *learned]), list(spreads.values()))
     kept = {term: float(weight) for term, weight in zip(terms, weights) if weight > 0}
     return Lexicon(kept, (*exceptions, *filter(Matcher(list(kept)).evidence, learned)), bias)
 
@@ -131,7 +140,7 @@ class _Folding(dict):
     """A table for ``str.translate`` that works out each character when it first occurs."""
 
     def __missing__(self, code: int) -> str:
-        self[code] = "".join(map(self._fold, unicodedata.normalize("NFKD", chr(code))))
+        self[code] = "".join(map(self._fold, unicodedata.normalize("NFKC", chr(code))))
         return self[code]
 
     @staticmethod
@@ -155,14 +164,14 @@ class Matcher:
         self._to_spaces = str.maketrans(dict.fromkeys(SYMBOL_LETTERS, " "))
         self._automaton = ahocorasick.Automaton()
         for number, phrase in [*enumerate(terms), *((self._EXCEPTION, phrase) for phrase in exceptions)]:
-            pattern = self.readings(phrase)[-1]
+            pattern = self.readings(phrase)[-1].removesuffix(" " if phrase.endswith("*") else "")
             if pattern.strip():
                 self._automaton.add_word(pattern, (number, len(pattern)))
         self._automaton.make_automaton()
 
     def readings(self, text: str | None) -> list[str]:
         """The folded words between single spaces: with symbols as punctuation and, if there are any, as letters."""
-        folded = _EXCLAMATION.sub(" ", (text or "").translate(self._folding))
+        folded = _EXCLAMATION.sub(" ", unicodedata.normalize("NFC", text or "").translate(self._folding))
         has_symbols = any(symbol in folded for symbol in SYMBOL_LETTERS)
         readings = [folded.translate(self._to_spaces), folded] if has_symbols else [folded]
         return [f" {' '.join(_NUMBER.sub('#', one).translate(self._to_letters).split())} " for one in readings]
@@ -175,9 +184,10 @@ class Matcher:
         scale = math.sqrt(readings[0].count(" ") - 1 + LENGTH_OFFSET)
         return {term: count / scale for term, count in counts.items()}
 
-    def words(self, text: str | None) -> set[str]:
-        """The distinct folded words."""
-        return {word for word in set(self.readings(text)[0].split()) if len(word) <= MAX_TERM_LENGTH}
+    def candidates(self, text: str | None) -> set[str]:
+        """The distinct folded words and their stems."""
+        words = {word for word in set(self.readings(text)[0].split()) if len(word) <= MAX_TERM_LENGTH}
+        return words | {word[:length] + "*" for length in STEM_LENGTHS for word in words if len(word) >= length}
 
     def surroundings(self, text: str | None) -> set[str]:
         """Each hit with the word before it, and with the word after it."""
@@ -214,8 +224,15 @@ def _texts_holding(sample: DataFrame, terms: list[str], phrases_of: Callable[[Ma
     return counted.agg(F.expr("sum((1 - label) * texts) AS clean"), F.expr("sum(label * texts) AS toxic"))
 
 
-def _best_phrases(counted: DataFrame, merit: Column, limit: int) -> list[str]:
-    return [row.phrase for row in counted.orderBy(merit.desc(), "phrase").limit(limit).collect()]
+def _association(rate: float) -> Column:
+    """The log-likelihood ratio for texts with a phrase being toxic more often than at the overall ``rate``."""
+    texts = F.col("toxic") + F.col("clean")
+    parts = [F.col(name) * F.log(F.greatest(name, F.lit(1)) / (share * texts)) for name, share in [("toxic", rate), ("clean", 1 - rate)]]
+    return F.when(F.col("toxic") > rate * texts, sum(parts))
+
+
+def _best_phrases(counted: DataFrame, limit: int) -> dict[str, float]:
+    return dict(counted.orderBy(F.desc("merit"), "phrase").limit(limit).select("phrase", "merit").collect())
 
 
 def _evidence(sample: DataFrame, terms: list[str], exceptions: list[str]) -> pa.Table:
@@ -233,26 +250,27 @@ def _evidence(sample: DataFrame, terms: list[str], exceptions: list[str]) -> pa.
     return sample.withColumn("doc_id", F.xxhash64("doc_id")).mapInArrow(measure, schema).toArrow().sort_by("doc_id")
 
 
-def _fit_weights(evidence: pa.Table, terms: int, penalty: float = 0.02, sweeps: int = 40) -> tuple[np.ndarray, float]:
-    """Non-negative, L1-penalised logistic regression by coordinate descent with bounded Newton steps."""
+def _fit_weights(evidence: pa.Table, spreads: list[float], sweeps: int = 40) -> tuple[np.ndarray, float]:
+    """Logistic regression under half-normal priors of those ``spreads``, by bounded Newton steps on one weight at a time."""
     labels, hit = evidence["label"].to_numpy(), evidence["terms"].combine_chunks()
     row_of, term_of = hit.value_parent_indices().to_numpy(), hit.flatten().to_numpy()
     amounts = evidence["amounts"].combine_chunks().flatten().to_numpy()
     columns = [(term, row_of[term_of == term], amounts[term_of == term]) for term in np.unique(term_of)]
-    weights, bias = np.zeros(terms), 0.0
+    weights, bias = np.zeros(len(spreads)), 0.0
     logits = np.zeros(len(labels))
 
-    def newton_step(rows: np.ndarray, values: np.ndarray, pull: float) -> float:
+    def newton_step(rows: np.ndarray, values: np.ndarray, weight: float, spread: float) -> float:
         chances = sigmoid(logits[rows])
-        step = (values @ (labels[rows] - chances) - pull) / (values**2 @ (chances * (1 - chances)) + 1e-9)
+        slope = (values * (labels[rows] - chances)).sum() - weight / spread**2
+        step = slope / ((values**2 * chances * (1 - chances)).sum() + 1 / spread**2)
         return float(np.clip(step, -1 / values.mean(), 1 / values.mean()))
 
     for _ in range(sweeps):
-        step = newton_step(np.arange(len(labels)), np.ones(len(labels)), 0.0)
+        step = newton_step(np.arange(len(labels)), np.ones(len(labels)), bias, WEIGHT_SPREAD)
         bias += step
         logits += step
         for term, rows, values in columns:
-            step = max(newton_step(rows, values, penalty), -weights[term])
+            step = max(newton_step(rows, values, weights[term], spreads[term]), -weights[term])
             weights[term] += step
             logits[rows] += step * values
     return weights, bias
