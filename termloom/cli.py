@@ -22,17 +22,18 @@ from termloom.jobs.stored_index import StoredIndex
 from termloom.operators.archives import newest_run_postings, parse_index_lines, parse_posting_reports
 from termloom.operators.cells import AVERAGE_COLUMN
 from termloom.operators.postings import term_frequency
-from termloom.operators.reports import MAX_RECORD_POSTINGS
+from termloom.operators.split_lines import parse_split_lines
 from termloom.operators.tokens import DROP_PATTERN, STOP_WORDS, derive_doc_name, docs_from_table, tokenize
 from termloom.plans.partitioning import spread
 from termloom.plans.unions import union_all
 from termloom.session import build_session
-from termloom.sources.corpus import scan_text_corpus
-from termloom.sources.keyed_table import keyed_store, replace_keyed_table
+from termloom.sources.corpus import DEFAULT_UNPACK, scan_text_corpus
+from termloom.sources.keyed_table import replace_keyed_table, scan_binary_table
 from termloom.sources.quarantine import Quarantine
 from termloom.sources.staging import refuse_existing
 from termloom.sources.tables import read_table, stream_table, write_table
-from termloom.sources.text_output import read_index_runs, read_placed_lines
+from termloom.sources.text_output import COMPRESSIONS, read_index_runs, read_placed_lines, read_text_output
+from termloom.sources.unpacking import PACKED_SUFFIXES
 from termloom.streaming import indexing as streaming
 from termloom.streaming.runner import StreamRunner
 
@@ -57,7 +58,7 @@ def _quarantine(args: Namespace) -> Quarantine | None:
 def _docs(spark: SparkSession, args: Namespace, suffix_length: int) -> DataFrame:
     quarantine = _quarantine(args)
     if args.format == "text":
-        lines = scan_text_corpus(spark, args.input, quarantine)
+        lines = scan_text_corpus(spark, args.input, quarantine, args.unpack)
     else:
         lines = read_table(spark, args.input, "corpus_lines")
     return spread(derive_doc_name(lines, suffix_length, quarantine))
@@ -70,14 +71,25 @@ def _runner(args: Namespace) -> StreamRunner:
 def _index(spark: SparkSession, args: Namespace) -> None:
     """Write the index as sorted text and upsert each term's average into a keyed table."""
     docs = _docs(spark, args, args.suffix_length)
-    indexing.build_inverted_index(docs, args.output, args.table, args.shards, args.resume, args.max_postings)
+    indexing.build_inverted_index(docs, args.output, args.table, args.shards, args.compression)
+
+
+def _index_split(spark: SparkSession, args: Namespace) -> None:
+    """Write the index as sorted text in which long posting lists continue over numbered lines."""
+    indexing.write_split_index(_docs(spark, args, args.suffix_length), args.output, args.per_line, args.compression)
+
+
+def _load_split(spark: SparkSession, args: Namespace) -> None:
+    """Turn split index lines back into a Parquet table of postings, after checking that every term is whole."""
+    parts = parse_split_lines(read_text_output(spark, args.lines))
+    write_table(parts.selectExpr("term", "inline(postings)"), args.output)
 
 
 def _index_table(spark: SparkSession, args: Namespace) -> None:
     """Write the index of any Parquet table that has an id column and a text column."""
     docs = docs_from_table(spread(spark.read.parquet(args.source)), args.id_column, args.text_column)
     postings = term_frequency(tokenize(docs))
-    indexing.write_index_text(postings, args.output, shards=args.shards, max_postings=args.max_postings)
+    indexing.write_index_text(postings, args.output, shards=args.shards, compression=args.compression)
 
 
 def _index_months(spark: SparkSession, args: Namespace) -> None:
@@ -93,10 +105,18 @@ def _rebuild(spark: SparkSession, args: Namespace) -> None:
     indexing.rebuild_frequency_table(_docs(spark, args, args.suffix_length), args.table)
 
 
+def _rebuild_binary(spark: SparkSession, args: Namespace) -> None:
+    """Replace a table of nested cells with each term's unrounded average as an 8-byte double."""
+    indexing.write_binary_frequencies(_docs(spark, args, args.suffix_length), args.table)
+
+
+def _stop_words(spark: SparkSession, args: Namespace) -> Sequence[str] | DataFrame:
+    return read_table(spark, args.stop_table, "stop_words") if args.stop_table else args.stop_words
+
+
 def _write_filtered(spark: SparkSession, args: Namespace, layout: Layout) -> None:
-    docs = _docs(spark, args, suffix_length=0)
-    stop_words = read_table(spark, args.stop_table, "stop_words") if args.stop_table else args.stop_words
-    indexing.filtered_index_report(docs, args.output, args.drop, stop_words, layout, args.shards, args.max_postings)
+    docs, stop_words = _docs(spark, args, suffix_length=0), _stop_words(spark, args)
+    indexing.filtered_index_report(docs, args.output, args.drop, stop_words, layout, args.shards, args.compression)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -104,6 +124,12 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     _write_filtered(spark, args, POSTING_REPORT)
 
 
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Write the readable report together with a directory of the file and offset of each term's record."""
+    docs = _docs(spark, args, suffix_length=0)
+    indexing.publish_report(docs, args.output, args.compression, args.drop, _stop_words(spark, args))
+
+
 def _totals(spark: SparkSession, args: Namespace) -> None:
     """Write the filtered index with one line per term, as sorted shards."""
     _write_filtered(spark, args, POSTING_TOTALS)
@@ -124,8 +150,7 @@ def _export_families(spark: SparkSession, args: Namespace) -> None:
 
 def _export_binary(spark: SparkSession, args: Namespace) -> None:
     """Export one family of a table of nested cells with binary doubles."""
-    rows = read_table(spark, args.source, "frequency_rows")
-    keyed.export_binary_rows(rows, args.output, args.family, _quarantine(args))
+    keyed.export_binary_rows(scan_binary_table(spark, args.source), args.output, args.family, _quarantine(args))
 
 
 def _import_cells(spark: SparkSession, args: Namespace) -> None:
@@ -140,9 +165,8 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge a keyed table's versions into one, and list the folders that may then be removed."""
-    store = keyed_store(spark, args.table)
-    store.compact()
-    print(*store.superseded_folders(), sep="\n")
+    for folder in keyed.compact_keyed_table(spark, args.table):
+        print(folder)
 
 
 def _merge_runs(spark: SparkSession, args: Namespace) -> None:
@@ -152,7 +176,7 @@ def _merge_runs(spark: SparkSession, args: Namespace) -> None:
     else:
         archive = union_all(read_table(spark, path, "archived_index") for path in args.runs)
     postings = newest_run_postings(parse_index_lines(archive, _quarantine(args)))
-    indexing.write_index_text(postings, args.output, max_postings=args.max_postings)
+    indexing.write_index_text(postings, args.output, compression=args.compression)
 
 
 def _load_reports(spark: SparkSession, args: Namespace) -> None:
@@ -180,7 +204,7 @@ def _print_index(spark: SparkSession, args: Namespace) -> None:
     index = StoredIndex(spark, args.index)
     if not index.store.exists():
         raise FileNotFoundError(f"there is no stored index at {args.index}")
-    indexing.write_index_text(index.postings(), args.output, shards=args.shards, max_postings=args.max_postings)
+    indexing.write_index_text(index.postings(), args.output, shards=args.shards, compression=args.compression)
 
 
 def _stream_lines(spark: SparkSession, args: Namespace) -> None:
@@ -191,7 +215,7 @@ def _stream_lines(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_folder(spark: SparkSession, args: Namespace) -> None:
     """Keep a postings table current as raw text files land in a folder."""
-    streaming.index_folder(spark, args.input, _runner(args), args.postings, args.suffix_length)
+    streaming.index_folder(spark, args.input, _runner(args), args.postings, args.suffix_length, args.unpack)
 
 
 def _stream_changes(spark: SparkSession, args: Namespace) -> None:
@@ -227,6 +251,7 @@ _ARGUMENTS = {
     "input": {"help": "a text file, folder or glob; with --format table, a Parquet table of lines"},
     "source": {"help": "the Parquet table to read"},
     "runs": {"nargs": "+", "help": "folders of index text, oldest first; with --format table, tables of such lines"},
+    "lines": {"help": "the folder of split index lines"},
     "output": {"help": "the folder to write, which must not exist"},
     "table": {"help": "the keyed table's folder"},
     "index": {"help": "the stored index's folder"},
@@ -249,12 +274,14 @@ _ARGUMENTS = {
     },
     "--quarantine": {"help": "set unusable input aside in this folder instead of failing"},
     "--shards": {"type": _positive, "help": "write this many sorted shards instead of one sorted sequence of files"},
-    "--max-postings": {
-        "type": _positive,
-        "default": MAX_RECORD_POSTINGS,
-        "help": "a term with more postings continues over several records (default: %(default)s)",
+    "--compression": {"choices": COMPRESSIONS, "default": "none", "help": "pack the text files (default: %(default)s)"},
+    "--per-line": {"type": _positive, "default": 100, "help": "the most postings in a line (default: %(default)s)"},
+    "--unpack": {
+        "nargs": "*",
+        "choices": PACKED_SUFFIXES,
+        "default": DEFAULT_UNPACK,
+        "help": "unpack the input files with these endings, and take all others as plain text (default: .gz)",
     },
-    "--resume": {"action": "store_true", "help": "finish a stopped run from the results that it staged"},
     "--drop": {"default": DROP_PATTERN, "help": "drop terms that match this expression (default: %(default)s)"},
     "--stop-words": {"nargs": "*", "default": STOP_WORDS, "help": "terms to drop (default: 29 single kana)"},
     "--stop-table": {"help": "take the stop words from the term column of this Parquet table instead"},
@@ -262,15 +289,19 @@ _ARGUMENTS = {
     "--conf": {"type": _setting, "action": "append", "default": [], "metavar": "KEY=VALUE", "help": "a Spark setting"},
 }
 
-_CORPUS_OPTIONS = "--format --suffix-length --quarantine"
-_FILTER_OPTIONS = "--format --quarantine --drop --stop-words --stop-table --max-postings"
+_CORPUS_OPTIONS = "--format --unpack --suffix-length --quarantine"
+_FILTER_OPTIONS = "--format --unpack --quarantine --drop --stop-words --stop-table --compression"
 _STREAM_OPTIONS = "checkpoint --quarantine --interval"
 
 _COMMANDS = {
-    "index": (_index, f"input output table {_CORPUS_OPTIONS} --shards --max-postings --resume"),
-    "index-table": (_index_table, "source id_column text_column output --shards --max-postings"),
+    "index": (_index, f"input output table {_CORPUS_OPTIONS} --shards --compression"),
+    "index-split": (_index_split, f"input output {_CORPUS_OPTIONS} --per-line --compression"),
+    "load-split": (_load_split, "lines output"),
+    "index-table": (_index_table, "source id_column text_column output --shards --compression"),
     "index-months": (_index_months, "source months table export --suffix-length --quarantine"),
     "rebuild": (_rebuild, f"input table {_CORPUS_OPTIONS}"),
+    "rebuild-binary": (_rebuild_binary, f"input table {_CORPUS_OPTIONS}"),
+    "publish": (_publish, f"input output {_FILTER_OPTIONS}"),
     "report": (_report, f"input output {_FILTER_OPTIONS} --shards"),
     "totals": (_totals, f"input output shards {_FILTER_OPTIONS}"),
     "export": (_export, "table family output --quarantine"),
@@ -279,13 +310,13 @@ _COMMANDS = {
     "import-cells": (_import_cells, "source table"),
     "upsert": (_upsert, "source table --quarantine"),
     "compact": (_compact, "table"),
-    "merge-runs": (_merge_runs, "runs output --format --quarantine --max-postings"),
+    "merge-runs": (_merge_runs, "runs output --format --quarantine --compression"),
     "load-reports": (_load_reports, "input output --format --quarantine"),
     "add-delivery": (_add_delivery, f"input index delivery {_CORPUS_OPTIONS}"),
     "apply-changes": (_apply_changes, "source index --quarantine"),
-    "print-index": (_print_index, "index output --shards --max-postings"),
+    "print-index": (_print_index, "index output --shards --compression"),
     "stream-lines": (_stream_lines, f"source index table {_STREAM_OPTIONS} --suffix-length"),
-    "stream-folder": (_stream_folder, f"input postings {_STREAM_OPTIONS} --suffix-length"),
+    "stream-folder": (_stream_folder, f"input postings {_STREAM_OPTIONS} --unpack --suffix-length"),
     "stream-changes": (_stream_changes, f"source index {_STREAM_OPTIONS}"),
     "stream-writes": (_stream_writes, f"source table {_STREAM_OPTIONS}"),
     "query": (_query, "name tables output"),

@@ -15,6 +15,11 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_week(instant: Column | str) -> Column:
+    """The Monday of a timestamp's UTC week."""
+    return F.trunc(utc_day(instant), "week")
+
+
 def utc_month(instant: Column | str) -> Column:
     """The first day of a timestamp's UTC month."""
     return F.trunc(utc_day(instant), "month")

@@ -62,3 +62,18 @@ def big_endian_double(raw: Column) -> Column:
     scale = F.pow(2.0, F.greatest(exponent, F.lit(1)) - _EXPONENT_BIAS - _FRACTION_BITS)
     sign = F.when(bits < 0, -1.0).otherwise(1.0)
     return F.when(exponent < _EXPONENT_MASK, sign * significand * scale)
+
+
+def big_endian_bytes(value: Column) -> Column:
+    """The eight big-endian bytes of a finite IEEE 754 double; null for anything else."""
+    size = F.when(F.abs(value) < float("inf"), F.abs(value))
+    # The logarithm may err in its last digit, so it is rounded and the power of two then compared exactly.
+    nearest = F.rint(F.log2(size))
+    exponent = F.greatest(nearest - (F.pow(2.0, nearest) > size).cast("int"), F.lit(1 - _EXPONENT_BIAS))
+    significand = (size / F.pow(2.0, exponent) * 2.0**_FRACTION_BITS).cast("long")
+    # A normal number's significand has a leading 1, which adds the last unit to the exponent's field.
+    bits = F.shiftleft((exponent + _EXPONENT_BIAS - 1).cast("long"), _FRACTION_BITS) + significand
+    # Only its printed form tells a negative zero from a positive one.
+    is_negative = (value < 0) | ((value == 0) & value.cast("string").startswith("-"))
+    sign = F.shiftleft(is_negative.cast("long"), 63)
+    return F.unhex(F.lpad(F.hex(bits.bitwiseOR(sign)), 16, "0"))

@@ -12,71 +12,70 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.dates import utc_month
-from termloom.functions.layouts import INDEX_LINES, POSTING_REPORT, Layout
-from termloom.operators.cells import average_cells, frequency_cells
+from termloom.functions.layouts import INDEX_LINES, POSTING_REPORT, Layout, record_key
+from termloom.operators.cells import average_cells, binary_frequency_rows, frequency_cells
 from termloom.operators.postings import term_frequency, term_statistics
-from termloom.operators.reports import MAX_RECORD_POSTINGS, render_records
+from termloom.operators.reports import render_records
+from termloom.operators.split_lines import render_split_lines
 from termloom.operators.tokens import DROP_PATTERN, STOP_WORDS, filter_stopwords, filter_token_pattern, tokenize
 from termloom.plans.workspace import materialize, temporary_tables
 from termloom.sources import filesystem
-from termloom.sources.keyed_table import create_keyed_table, replace_keyed_table, upsert_keyed_table
-from termloom.sources.staging import new_staging_folder, refuse_existing, staging_prefix
-from termloom.sources.tables import read_table
-from termloom.sources.text_output import write_text_output
+from termloom.sources.keyed_table import create_keyed_table, replace_binary_table, replace_keyed_table, upsert_keyed_table
+from termloom.sources.staging import refuse_existing, staged_output, staging_prefix
+from termloom.sources.text_output import read_located_records, require_compression, write_text_output
 
 
 def write_index_text(
-    postings: DataFrame,
-    output: str,
-    layout: Layout = INDEX_LINES,
-    shards: int | None = None,
-    max_postings: int = MAX_RECORD_POSTINGS,
+    postings: DataFrame, output: str, layout: Layout = INDEX_LINES, shards: int | None = None, compression: str = "none"
 ) -> None:
     """Write postings as text records: sorted by term across all files, or one sorted file per shard."""
     refuse_existing(postings.sparkSession, output)
+    require_compression(compression)
     with temporary_tables(postings.sparkSession):
-        write_text_output(render_records(postings, layout, shards, max_postings), output)
+        write_text_output(render_records(postings, layout, shards), output, compression=compression)
+
+
+def write_split_index(docs: DataFrame, output: str, per_line: int = 100, compression: str = "none") -> None:
+    """Write the index as sorted lines of at most ``per_line`` postings, the text form that holds any term."""
+    refuse_existing(docs.sparkSession, output)
+    require_compression(compression)
+    with temporary_tables(docs.sparkSession):
+        write_text_output(render_split_lines(term_frequency(tokenize(docs)), per_line), output, compression=compression)
 
 
 def build_inverted_index(
-    docs: DataFrame,
-    output: str,
-    table: str,
-    shards: int | None = None,
-    resume: bool = False,
-    max_postings: int = MAX_RECORD_POSTINGS,
+    docs: DataFrame, output: str, table: str, shards: int | None = None, compression: str = "none"
 ) -> None:
     """Write the index as text and upsert each term's two-decimal average into a keyed table.
 
-    Both results are first staged beside the output, from one pass over the corpus. Then the table is
-    updated, and only then does the text get its name, so an output folder means that the whole job is done.
+    The text is first staged beside the output. Then the table is updated, and only then does the text
+    get its name, so an output folder means that the whole job is done.
 
-    If a run stops after staging, running again with ``resume`` finishes it without reading the corpus.
-    Without ``resume`` the job starts over, which is just as safe.
+    A run that stops in between is finished by running it again. The staged text is named after the options and a
+    fingerprint of all postings, so it is taken over only if it is exactly what this run would write.
     """
     spark = docs.sparkSession
     refuse_existing(spark, output)
-    stopped_runs = filesystem.folders_holding(spark, f"{staging_prefix(output)}*", "index") if resume else []
-    if stopped_runs:
-        _publish(spark, stopped_runs[-1], output, table)
-        return
+    require_compression(compression)
     with temporary_tables(spark):
         postings = materialize(term_frequency(tokenize(docs)))
-        staging = new_staging_folder(spark, output)
-        average_cells(term_statistics(postings)).write.parquet(f"{staging.path}/averages")
-        write_index_text(postings, f"{staging.path}/index", INDEX_LINES, shards, max_postings)
-    _publish(spark, staging.path, output, table)
-    staging.remove()
-
-
-def _publish(spark: SparkSession, staged: str, output: str, table: str) -> None:
-    upsert_keyed_table(read_table(spark, f"{staged}/averages", "term_cells"), table)
-    filesystem.rename(spark, f"{staged}/index", output)
+        terms = materialize(term_statistics(postings, fingerprint=F.bit_xor(F.xxhash64("term", "doc", "tf"))))
+        fingerprint = terms.agg(F.hex(F.bit_xor("fingerprint"))).first()[0] or "empty"
+        staged = f"{staging_prefix(output)}{fingerprint}-{shards or 'sorted'}-{compression}"
+        if not filesystem.exists(spark, staged):
+            write_text_output(render_records(postings, INDEX_LINES, shards, terms), staged, compression=compression)
+        upsert_keyed_table(average_cells(terms), table, check=False)
+    filesystem.rename(spark, staged, output)
 
 
 def rebuild_frequency_table(docs: DataFrame, table: str) -> None:
     """Replace a keyed table with each term's unrounded average. No posting list is built and no text is written."""
-    replace_keyed_table(frequency_cells(term_statistics(term_frequency(tokenize(docs)))), table)
+    replace_keyed_table(frequency_cells(term_statistics(term_frequency(tokenize(docs)))), table, check=False)
+
+
+def write_binary_frequencies(docs: DataFrame, table: str) -> None:
+    """Like :func:`rebuild_frequency_table`, in the older form: a row per term whose one cell holds an 8-byte double."""
+    replace_binary_table(binary_frequency_rows(term_statistics(term_frequency(tokenize(docs)))), table)
 
 
 def filtered_index_report(
@@ -86,11 +85,30 @@ def filtered_index_report(
     stopwords: Iterable[str] | DataFrame = STOP_WORDS,
     layout: Layout = POSTING_REPORT,
     shards: int | None = None,
-    max_postings: int = MAX_RECORD_POSTINGS,
+    compression: str = "none",
 ) -> None:
     """Index only the terms that pass the pattern and stop-word filters, and write them in a readable layout."""
     tokens = filter_stopwords(filter_token_pattern(tokenize(docs.select("doc", "text")), drop), stopwords)
-    write_index_text(term_frequency(tokens), output, layout, shards, max_postings)
+    write_index_text(term_frequency(tokens), output, layout, shards, compression)
+
+
+def publish_report(
+    docs: DataFrame,
+    output: str,
+    compression: str = "none",
+    drop: str = DROP_PATTERN,
+    stopwords: Iterable[str] | DataFrame = STOP_WORDS,
+) -> None:
+    """Write the readable report to ``output/records``, and where each record lies to the table ``output/directory``.
+
+    The directory has ``(term, file_no, byte_offset)``, so a reader unpacks only one file. Both appear at once.
+    """
+    spark = docs.sparkSession
+    require_compression(compression)
+    with staged_output(spark, output) as folder, temporary_tables(spark):
+        filtered_index_report(docs, f"{folder}/records", drop, stopwords, compression=compression)
+        located = read_located_records(spark, f"{folder}/records", POSTING_REPORT.ending)
+        located.select(record_key("line").alias("term"), "file_no", "byte_offset").write.parquet(f"{folder}/directory")
 
 
 def index_by_month(docs: DataFrame, output: str, table: str) -> dict[date, str]:
@@ -107,7 +125,7 @@ def index_by_month(docs: DataFrame, output: str, table: str) -> dict[date, str]:
         raise ValueError(f"{pending[0]:%Y-%m} is older than a finished month, whose averages it would overwrite")
     create_keyed_table(spark, table)
     for month in pending:
-        build_inverted_index(docs.where(_received_in(month)), folders[month], table, resume=True)
+        build_inverted_index(docs.where(_received_in(month)), folders[month], table)
     return folders
 
 

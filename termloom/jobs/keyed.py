@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.functions.dates import utc_week
 from termloom.functions.numbers import parse_number
 from termloom.operators.cells import (
     FREQUENCY_COLUMN,
@@ -20,7 +21,7 @@ from termloom.operators.cells import (
 )
 from termloom.plans.joins import lookup_join
 from termloom.plans.workspace import materialize
-from termloom.sources.keyed_table import CELL_KEY, replace_keyed_table, scan_keyed_table, upsert_keyed_table
+from termloom.sources.keyed_table import CELL_KEY, keyed_store, replace_keyed_table, scan_keyed_table, upsert_keyed_table
 from termloom.sources.quarantine import Quarantine, screen
 from termloom.sources.staging import refuse_existing
 from termloom.sources.text_output import write_text_output
@@ -29,7 +30,28 @@ from termloom.sources.text_output import write_text_output
 def apply_cell_writes(writes: DataFrame, table: str, quarantine: Quarantine | None = None) -> None:
     """Upsert each cell's last write. A write without a row key fails the job or is quarantined."""
     accepted = screen(writes, has_row_key(), "write_without_row_key", F.col("write_id"), quarantine)
-    upsert_keyed_table(latest_writes(accepted), table)
+    upsert_keyed_table(latest_writes(accepted), table, check=False)
+
+
+def apply_writes_by_week(writes: DataFrame, table: str, quarantine: Quarantine | None = None) -> None:
+    """Like :func:`apply_cell_writes`, with one upsert for each UTC week of ``received_at``, oldest first."""
+    accepted = screen(writes, has_row_key(), "write_without_row_key", F.col("write_id"), quarantine)
+    for (week,) in sorted(accepted.select(utc_week("received_at")).distinct().collect()):
+        upsert_keyed_table(latest_writes(accepted.where(utc_week("received_at") == week)), table, check=False)
+
+
+def compact_keyed_table(spark: SparkSession, table: str) -> list[str]:
+    """Merge a keyed table's versions into one, without changing any cell. A stopped merge changes nothing.
+
+    Once the merged version is complete, the superseded ones that this application wrote are removed.
+    Those of earlier runs are returned, for an operator to remove when no reader needs them any more.
+    """
+    store = keyed_store(spark, table)
+    if not store.exists():
+        raise FileNotFoundError(f"there is no keyed table at {table}")
+    store.compact()
+    store.remove_superseded()
+    return store.superseded_folders()
 
 
 def import_binary_rows(rows: DataFrame, table: str) -> None:

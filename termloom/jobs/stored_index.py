@@ -12,8 +12,8 @@ from termloom.plans.workspace import materialize, temporary_tables
 from termloom.sources.quarantine import Quarantine, screen
 from termloom.sources.versioned import CounterTable, Table, UpsertTable, VersionedStore
 
-_POSTINGS = CounterTable("postings", "term string, doc string, tf bigint", keys=("term", "doc"))
-_TERMS = CounterTable("terms", "term string, df bigint, cf bigint", keys=("term",))
+_POSTINGS = CounterTable("postings", "term string, doc string, tf bigint", keys=("doc", "term"), bucket_by="doc")
+_TERMS = CounterTable("terms", "term string, df bigint, cf bigint", keys=("term",), bucket_by="term")
 _SEEN_DOCS = Table("seen_docs", "doc string", keys=("doc",))
 _REVISIONS = UpsertTable("revisions", "doc string, changed_at timestamp, change_id bigint", keys=("doc",))
 
@@ -23,7 +23,7 @@ class StoredIndex:
 
     An update writes only the differences that it makes and commits them at once, so a stopped update
     leaves the old index readable. An update that brings only new documents never reads the stored
-    postings. Otherwise they are scanned, and only those of the returning documents are grouped again.
+    postings. They lie in buckets by document, so any other update opens only those of its returning documents.
     """
 
     def __init__(self, spark: SparkSession, path: str):

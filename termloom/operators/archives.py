@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.layouts import record_key
 from termloom.functions.numbers import average_half_even
 from termloom.plans.joins import lookup_join
-from termloom.plans.ordering import with_preceding
+from termloom.plans.ordering import top_per_group, with_preceding
 from termloom.plans.workspace import materialize
 from termloom.sources.quarantine import Quarantine, screen
 
@@ -25,6 +25,9 @@ REPORT_POSTING_LINE = rf"\A\t{_REPORT_POSTING}\z"
 REPORT_TOTAL_LINE = rf"\A\t\[total=({_COUNT})/({_COUNT}),average={_AVERAGE}\]\.\z"
 TOTALS_LINE = rf"\A[^\t]+\t(?:{_REPORT_POSTING})++<total,({_COUNT})>\.\z"
 
+# A common term's line is cut into stretches of this many postings, which different tasks then parse.
+_STRETCH = "(?:[^;]++;){1,10000}+"
+
 
 def _entries(line: Column) -> Column:
     """The pieces that a semicolon closes, after a line's last tab."""
@@ -52,6 +55,11 @@ def _total(counts: Column) -> Column:
     return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
 
 
+def _without_copies(archive: DataFrame) -> DataFrame:
+    """One row for each place. Rows at one place are copies, so the long lines themselves are never compared."""
+    return top_per_group(archive, INDEX_LINE_KEY, ["byte_offset"], 1).drop("rank")
+
+
 def with_index_line_counts(lines: DataFrame) -> DataFrame:
     """Add the ``term``, ``df`` and ``cf`` that each well-formed index ``line`` spells out."""
     entries = _entries(F.col("line"))
@@ -69,11 +77,11 @@ def parse_index_lines(archive: DataFrame, quarantine: Quarantine | None = None)
 
     A malformed line gives no postings at all: it fails the job or is quarantined with its place.
     """
-    lines = materialize(archive.distinct().withColumn("well_formed", F.col("line").rlike(INDEX_LINE)))
+    lines = materialize(_without_copies(archive).withColumn("well_formed", F.col("line").rlike(INDEX_LINE)))
     valid = screen(lines, F.col("well_formed"), "malformed_index_line", F.struct(*INDEX_LINE_KEY), quarantine)
-    entries = valid.select("run_id", record_key("line").alias("term"), "line").select(
-        "run_id", "term", F.explode(_entries(F.col("line"))).alias("entry")
-    )
+    stretches = F.regexp_extract_all(F.substring_index("line", "\t", -1), F.lit(_STRETCH), 0)
+    cut = valid.withColumn("term", record_key("line")).select("run_id", "term", F.explode(stretches).alias("stretch"))
+    entries = cut.repartition("term", "stretch").withColumn("entry", F.explode(_entries(F.col("stretch"))))
     return entries.groupBy("run_id", "term", _index_doc(F.col("entry")).alias("doc")).agg(
         F.sum(_index_tf(F.col("entry"))).alias("tf")
     )
@@ -86,10 +94,29 @@ def newest_run_postings(run_postings: DataFrame) -> DataFrame:
     return lookup_join(run_postings, newest, ["doc", "run_id"], "left_semi").select("term", "doc", "tf")
 
 
+def diff_runs(run_postings: DataFrame) -> DataFrame:
+    """The postings that each run added, removed or changed, against the last earlier run that names the document.
+
+    Every posting is reported to its own run as new and to the document's next run as old, and the two meet in
+    an aggregation, so a huge document is shared among tasks.
+    """
+    run_postings = materialize(run_postings)
+    in_order = Window.partitionBy("doc").orderBy("run_id")
+    visits = run_postings.groupBy("doc", "run_id").agg(F.count("*").alias("postings"))
+    visits = visits.withColumns({"earlier": F.lag("run_id").over(in_order), "later": F.lead("run_id").over(in_order)})
+    placed = lookup_join(run_postings, visits, ["doc", "run_id"], salt_from=["term"], counted_by="postings")
+    both_roles = "stack(2, run_id, earlier, NULL, tf, later, run_id, tf, NULL) AS (run_id, previous_run, old_tf, new_tf)"
+    reports = placed.selectExpr("doc", "term", both_roles).where(F.col("run_id").isNotNull())
+    old, new = F.max("old_tf"), F.max("new_tf")
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old != new, "changed")
+    compared = reports.groupBy("run_id", "doc", "term", "previous_run")
+    return compared.agg(old.alias("old_tf"), new.alias("new_tf"), change.alias("change")).dropna(subset="change")
+
+
 def find_index_faults(archive: DataFrame) -> DataFrame:
     """The places of index lines that are malformed, misstate their average, are unsorted, or share their term."""
     malformed = ~F.coalesce(F.col("line").rlike(INDEX_LINE), F.lit(False))
-    lines = archive.distinct().withColumn("malformed", malformed)
+    lines = _without_copies(archive).withColumn("malformed", malformed)
     counted = with_index_line_counts(lines.withColumn("line", F.when(~F.col("malformed"), F.col("line"))))
     docs = F.col("docs")
     printed_average = F.split_part("line", F.lit("\t"), F.lit(2))

@@ -15,16 +15,11 @@ def sort_by_term(frame: DataFrame, key: str = "term") -> DataFrame:
 
 
 def shard_by_term(frame: DataFrame, shards: int, key: str = "term") -> DataFrame:
-    """Split into ``shards`` sorted partitions. Which one a row goes to depends on its key alone."""
-    return into_shards(frame, shards, key).sortWithinPartitions(key).drop("_shard")
-
-
-def into_shards(frame: DataFrame, shards: int, key: str = "term") -> DataFrame:
-    """Partition by the key's hash, adding the partition's number as ``_shard``.
+    """Split into ``shards`` sorted partitions. Which one a row goes to depends on its key alone.
 
     A plain ``repartition(shards, key)`` would not do: after an aggregation on the key Spark may drop it
     and then merge the partitions.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    return frame.withColumn("_shard", F.pmod(F.hash(key), F.lit(shards))).repartitionById(shards, "_shard")
+    return frame.repartitionById(shards, F.pmod(F.hash(key), F.lit(shards))).sortWithinPartitions(key)

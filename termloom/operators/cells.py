@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.numbers import average_half_even, big_endian_double, double_text, parse_number
+from termloom.functions.numbers import average_half_even, big_endian_bytes, big_endian_double, double_text, parse_number
 from termloom.plans.ordering import with_preceding
 from termloom.plans.workspace import materialize
 from termloom.sources.keyed_table import CELL_COLUMNS, CELL_KEY, WRITE_COLUMNS
@@ -32,6 +32,12 @@ def frequency_cells(terms: DataFrame, column: tuple[str, str] = FREQUENCY_COLUMN
     return _as_cells(terms, column, double_text(F.col("avg_tf")))
 
 
+def binary_frequency_rows(terms: DataFrame, column: tuple[str, str] = FREQUENCY_COLUMN) -> DataFrame:
+    """``(row_key, cells)`` per row of term statistics, with one cell that holds the average as a big-endian double."""
+    cells = _as_cells(terms, column, big_endian_bytes(F.col("avg_tf")))
+    return cells.select("row_key", F.array(F.struct("family", "qualifier", "value")).alias("cells"))
+
+
 def select_family_cells(cells: DataFrame, family: str) -> DataFrame:
     """The cells of one family, whatever their qualifier. The filter reaches the Parquet scan."""
     return cells.where(F.col("family") == family)

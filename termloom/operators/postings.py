@@ -20,15 +20,22 @@ from termloom.plans.workspace import materialize
 # The most postings of one term that a single task collects and sorts.
 BLOCK_POSTINGS = 100_000
 
+# A row or a line of text cannot exceed 2 GB. This leaves room for the rest of a term's record.
+MAX_LIST_BYTES = (2 << 30) - (16 << 20)
+
+# What Spark's row format needs for an entry of a typed list, besides the document's name.
+_TYPED_ENTRY_BYTES = 40
+
 
 def term_frequency(tokens: DataFrame) -> DataFrame:
     """Postings: ``tf`` counts a term's occurrences in a document. Tokens are summed before they are shuffled."""
     return tokens.groupBy("term", "doc").agg(F.count("*").alias("tf"))
 
 
-def term_statistics(postings: DataFrame) -> DataFrame:
-    """Per term: ``df`` documents that contain it, ``cf`` occurrences in all, and their quotient ``avg_tf``."""
-    return with_average(postings.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("cf")))
+def term_statistics(postings: DataFrame, **more: Column) -> DataFrame:
+    """Per term: ``df`` documents that contain it, ``cf`` occurrences, any ``more`` aggregates, and ``avg_tf``."""
+    totals = {"df": F.count("*"), "cf": F.sum("tf"), **more}
+    return with_average(postings.groupBy("term").agg(*[total.alias(name) for name, total in totals.items()]))
 
 
 def with_average(terms: DataFrame) -> DataFrame:
@@ -65,62 +72,65 @@ def count_documents(docs: DataFrame) -> int:
     return docs.where(has_terms("text")).select("doc").distinct().count()
 
 
-def split_common_terms(postings: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The postings of terms in at most ``limit`` documents, and those of the others with their ``term_df``.
+def split_common_terms(postings: DataFrame, limit: int, terms: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """The postings of terms in at most ``limit`` documents, and those of the others, or ``None`` if there are none.
 
-    The second frame is ``None`` if no term is that common.
+    ``terms`` are the stored statistics of these postings, if the caller has them.
     """
     postings = materialize(postings)
-    # With this few documents no term can be common, and an estimate tells so without a shuffle.
-    if postings.agg(F.approx_count_distinct("doc")).first()[0] <= limit / 2:
-        return postings, None
-    sizes = postings.groupBy("term").agg(F.count("*").alias("term_df"))
-    common = materialize(sizes.where(F.col("term_df") > limit))
+    if terms is None:
+        # With this few documents no term can be common, and an estimate tells so without a shuffle.
+        if postings.agg(F.approx_count_distinct("doc")).first()[0] <= limit / 2:
+            return postings, None
+        terms = materialize(document_frequency(postings).where(F.col("df") > limit))
+    common = terms.where(F.col("df") > limit).select("term", "df")
     if common.isEmpty():
         return postings, None
-    marked = lookup_join(postings, common, ["term"], "left")
-    return marked.where(F.col("term_df").isNull()).drop("term_df"), marked.where(F.col("term_df").isNotNull())
+    marked = lookup_join(postings, common, ["term"], "left", salt_from=["doc"], counted_by="df")
+    return marked.where(F.col("df").isNull()).drop("df"), marked.where(F.col("df").isNotNull()).drop("df")
 
 
 def gather_postings(
     postings: DataFrame,
     piece: Column,
+    piece_bytes: Column,
     concatenate: Callable[[Column], Column],
-    distribute: Callable[[DataFrame, list[str]], DataFrame],
-    max_postings: int | None = None,
+    in_ranges: bool = False,
+    terms: DataFrame | None = None,
     block_postings: int = BLOCK_POSTINGS,
 ) -> DataFrame:
-    """Join each term's postings, in byte order of ``doc``, into ``(term, part, df, cf, body)``.
+    """Join each term's postings, in byte order of ``doc``, into one row ``(term, df, cf, body)``.
 
-    ``piece`` turns one posting into a string or an array, and ``concatenate`` joins an array of such
-    pieces. ``distribute`` partitions a frame by the key columns that it is given, or by a column that it
-    derives from them. The grouping reuses that shuffle, and so does whoever writes the result.
+    ``piece`` turns one posting into a string or an array of ``piece_bytes``, and ``concatenate`` joins an array of
+    such pieces. With ``in_ranges`` the one shuffle is by ranges of terms, which a sorted writer can reuse.
 
-    A term with more than ``block_postings`` postings is first spread over many tasks by ranges of
-    ``doc``, where its blocks are sorted and joined. One task then only lines up the finished blocks.
-    Beyond ``max_postings`` they are not brought together at all: each block is a ``part`` of its own.
+    A term with more than ``block_postings`` postings is first spread over many tasks by ranges of ``doc``, where its
+    blocks are sorted and joined. One task then only lines up the finished blocks. Such terms are measured
+    beforehand, and one that would not fit in a row fails the job by name.
     """
-    block_postings = min(block_postings, max_postings or block_postings)
     no_body = F.lit(None).cast(postings.select(piece).schema[0].dataType)
-    single_posting = {"part": F.lit(0).cast("long"), "df": F.lit(1).cast("long"), "body": no_body}
+    single_posting = {"df": F.lit(1).cast("long"), "body": no_body}
     in_order = F.sort_array(F.collect_list(F.struct("doc", F.coalesce("body", piece).alias("body"))))
     joined = [F.sum("df").alias("df"), F.sum("tf").alias("tf"), concatenate(in_order["body"]).alias("body")]
 
     # A run is a stretch of one term's list that starts at ``doc``: a single posting, or a block with its ``body``.
-    ordinary, common = split_common_terms(postings, block_postings)
-    runs, keys = ordinary.withColumns(single_posting), ["term"]
+    ordinary, common = split_common_terms(postings, block_postings, terms)
+    runs = ordinary.select("term", "doc", "tf").withColumns(single_posting)
     if common is not None:
-        too_long = F.col("term_df") > max_postings if max_postings else F.lit(False)
-        whole = _in_blocks(common.where(~too_long), block_postings).withColumns(single_posting)
-        blocks = whole.groupBy("term", "part", "block").agg(F.min("doc").alias("doc"), *joined)
-        runs = runs.unionByName(blocks.drop("block"))
-        if max_postings:
-            continued = _in_blocks(common.where(too_long), block_postings).withColumns(single_posting)
-            runs = runs.unionByName(continued.withColumn("part", F.col("block")).drop("block"))
-            keys.append("part")
-    placed = distribute(runs, keys)
-    gathered = placed.groupBy("term", "part", *placed.drop(*runs.columns).columns).agg(*joined)
-    return gathered.select("term", "part", "df", F.col("tf").alias("cf"), "body")
+        _refuse_oversized(common, piece_bytes)
+        blocks = _in_blocks(common, block_postings).withColumns(single_posting).groupBy("term", "block")
+        runs = runs.unionByName(blocks.agg(F.min("doc").alias("doc"), *joined).drop("block"))
+    placed = runs.repartitionByRange("term") if in_ranges else runs.repartition("term")
+    return placed.groupBy("term").agg(*joined).withColumnRenamed("tf", "cf")
+
+
+def _refuse_oversized(postings: DataFrame, piece_bytes: Column) -> None:
+    sizes = postings.groupBy("term").agg(F.sum(piece_bytes).alias("bytes"))
+    if oversized := sizes.where(F.col("bytes") > MAX_LIST_BYTES).first():
+        raise ValueError(
+            f"the postings of term {oversized.term!r} take {oversized.bytes} bytes, more than one row can hold; "
+            "write the index as split lines or as a postings table instead"
+        )
 
 
 def _in_blocks(postings: DataFrame, size: int) -> DataFrame:
@@ -137,11 +147,6 @@ def posting_lists(postings: DataFrame, block_postings: int = BLOCK_POSTINGS) ->
 
     A list has to fit in one row. For terms in many millions of documents use ``encode_posting_blocks``.
     """
-    lists = gather_postings(
-        postings,
-        F.array(F.struct("doc", "tf")),
-        F.flatten,
-        lambda runs, keys: runs.repartition(*keys),
-        block_postings=block_postings,
-    )
+    entry, entry_bytes = F.array(F.struct("doc", "tf")), F.octet_length("doc") + _TYPED_ENTRY_BYTES
+    lists = gather_postings(postings, entry, entry_bytes, F.flatten, block_postings=block_postings)
     return with_average(lists).select("term", "df", "cf", "avg_tf", F.col("body").alias("postings"))

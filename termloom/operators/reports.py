@@ -6,38 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.layouts import INDEX_LINES, POSTING_REPORT, POSTING_TOTALS, Layout
-from termloom.operators.arrangement import into_shards
+from termloom.operators.arrangement import shard_by_term
 from termloom.operators.postings import BLOCK_POSTINGS, gather_postings
 
-# A record of this many postings is some hundreds of megabytes. Rows and text lines cannot exceed 2 GB.
-MAX_RECORD_POSTINGS = 10_000_000
-
 
 def render_records(
     postings: DataFrame,
     layout: Layout,
     shards: int | None = None,
-    max_postings: int = MAX_RECORD_POSTINGS,
+    terms: DataFrame | None = None,
     block_postings: int = BLOCK_POSTINGS,
 ) -> DataFrame:
     """One record per term as ``(term, line)``, in byte order of term overall or within each of ``shards`` partitions.
 
-    A term with more than ``max_postings`` postings would make a record that no reader could hold. It
-    continues over consecutive records instead, each well-formed and with the totals of its own
-    postings, so nothing is lost and the loaders in ``operators.archives`` add them up again.
+    Pass the stored ``terms`` statistics if there are any, to spare counting them again. A term whose record would
+    not fit in a row is refused by name; ``operators.split_lines`` has a layout without that limit.
     """
+    piece = layout.posting(F.col("doc"), F.col("tf"))
     gathered = gather_postings(
-        postings,
-        layout.posting(F.col("doc"), F.col("tf")),
-        lambda pieces: F.array_join(pieces, ""),
-        lambda runs, keys: runs.repartitionByRange(*keys) if shards is None else into_shards(runs, shards),
-        max_postings,
-        block_postings,
+        postings, piece, F.octet_length(piece), lambda pieces: F.array_join(pieces, ""), shards is None, terms, block_postings
     )
-    line = layout.record(F.col("term"), F.col("df"), F.col("cf"), F.col("body"))
-    # The rows are in ranges already, so the total order takes no further shuffle.
-    ordered = gathered.orderBy("term", "part") if shards is None else gathered.sortWithinPartitions("term", "part")
-    return ordered.select("term", line.alias("line"))
+    records = gathered.select("term", layout.record(*map(F.col, ("term", "df", "cf", "body"))).alias("line"))
+    # Rows in ranges need no further shuffle for a total order. Shards are few, so they get only finished lines.
+    return records.orderBy("term") if shards is None else shard_by_term(records, shards)
 
 
 def render_index_lines(postings: DataFrame, shards: int | None = None) -> DataFrame:

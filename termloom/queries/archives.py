@@ -69,6 +69,27 @@ SELECT term, df, cf, line FROM index_lines
 """
 
 
+def diff_index_runs(spark: SparkSession, tables: str) -> DataFrame:
+    """Store a change log of the postings that each archived run added, removed or changed."""
+    job = JobFolder(spark, "run-changes")
+    runs = archives.parse_index_lines(input_table(spark, tables, "archived_index"), job.quarantine)
+    return write_table(archives.diff_runs(runs), job.output)
+
+
+RUN_CHANGES_SQL = f"""
+WITH {_ARCHIVE_CTES},
+visits AS (
+    SELECT *, lag(run_id) OVER (PARTITION BY doc ORDER BY run_id) AS previous_run
+    FROM (SELECT DISTINCT run_id, doc FROM run_postings)
+),
+old AS (SELECT v.run_id, v.doc, term, tf FROM visits v JOIN run_postings p ON p.doc = v.doc AND p.run_id = previous_run)
+SELECT run_id, doc, term, previous_run, old.tf AS old_tf, new.tf AS new_tf,
+       CASE WHEN old.tf IS NULL THEN 'added' WHEN new.tf IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM old FULL JOIN run_postings new USING (run_id, doc, term) JOIN visits USING (run_id, doc)
+WHERE old.tf IS DISTINCT FROM new.tf
+"""
+
+
 def load_posting_reports(spark: SparkSession, tables: str) -> DataFrame:
     """Load the records of archived reports that add up into a postings table, quarantining all other lines."""
     job = JobFolder(spark, "loaded-reports")

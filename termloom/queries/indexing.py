@@ -11,8 +11,9 @@ from termloom.functions.layouts import INDEX_LINES, POSTING_REPORT, POSTING_TOTA
 from termloom.jobs import indexing, keyed
 from termloom.jobs.stored_index import StoredIndex, compare_terms
 from termloom.operators.archives import with_index_line_counts
-from termloom.operators.cells import numeric_cells, select_column_cells
+from termloom.operators.cells import binary_numeric_cells, numeric_cells, select_column_cells, unnest_cells
 from termloom.operators.postings import term_frequency
+from termloom.operators.split_lines import parse_split_lines
 from termloom.operators.tokens import docs_from_table, tokenize
 from termloom.plans.partitioning import spread
 from termloom.plans.unions import union_all
@@ -28,7 +29,7 @@ from termloom.queries.inputs import (
     terms_sql,
     utc_sql,
 )
-from termloom.sources.keyed_table import scan_keyed_table
+from termloom.sources.keyed_table import CELL_KEY, scan_binary_table, scan_keyed_table
 from termloom.sources.text_output import read_numbered_output, read_text_output
 
 # Lines received from this instant on are the new delivery of the incremental update.
@@ -54,6 +55,45 @@ SELECT term, coalesce(average, value) AS stored, line FROM index_lines FULL JOIN
 """
 
 
+def split_index_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the index as numbered lines of at most 100 postings with true totals, and load it back from that text."""
+    job = JobFolder(spark, "split-index")
+    indexing.write_split_index(corpus_docs(spark, tables, job.quarantine), job.output, per_line=100)
+    return parse_split_lines(read_text_output(spark, job.output))
+
+
+SPLIT_LINES_SQL = f"""
+WITH {CORPUS_CTES},
+numbered AS (
+    SELECT *, (row_number() OVER (PARTITION BY term ORDER BY doc) + 99) // 100 AS part_no,
+           doc.replace('%', '%25').replace(':', '%3A').replace(';', '%3B')
+              .replace(chr(9), '%09').replace(chr(10), '%0A').replace(chr(13), '%0D') AS escaped
+    FROM postings
+)
+SELECT term, part_no,
+       concat_ws(chr(9), term, part_no || '/' || (df + 99) // 100, df, cf, printf('%.2f', avg_tf),
+                 string_agg(escaped || ':' || tf || ';', '' ORDER BY doc)) AS line,
+       list(struct_pack(doc, tf) ORDER BY doc) AS postings
+FROM numbered JOIN terms USING (term) GROUP BY term, part_no, df, cf, avg_tf
+"""
+
+
+def write_binary_frequencies(spark: SparkSession, tables: str) -> DataFrame:
+    """Store each term's unrounded average as an 8-byte double in a nested cell, and return the bytes and their value."""
+    job = JobFolder(spark, "binary-frequencies")
+    indexing.write_binary_frequencies(corpus_docs(spark, tables, job.quarantine), job.table)
+    cells = unnest_cells(scan_binary_table(spark, job.table)).withColumn("value_hex", F.hex("value"))
+    return binary_numeric_cells(cells).select(*CELL_KEY, "value_hex", F.col("value").alias("average"))
+
+
+BINARY_FREQUENCIES_SQL = f"""
+WITH {CORPUS_CTES}
+SELECT term AS row_key, 'properties' AS family, 'frequent' AS qualifier, hex(avg_tf::BIT::BLOB) AS value_hex,
+       avg_tf AS average
+FROM terms
+"""
+
+
 def rebuild_frequency_table(spark: SparkSession, tables: str) -> DataFrame:
     """Replace a table that holds ``frequency_rows`` with each term's unrounded average, and return its cells."""
     job = JobFolder(spark, "frequencies")
@@ -105,6 +145,15 @@ SELECT term, {REPORT_RECORD_SQL} AS record FROM postings GROUP BY term
 """
 
 
+def publish_compressed_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish the readable report as gzip files with a directory, and return each record with its file and offset."""
+    job = JobFolder(spark, "published-report")
+    indexing.publish_report(_whole_name_docs(spark, tables), job.output, compression="gzip")
+    records = read_text_output(spark, f"{job.output}/records", POSTING_REPORT.ending)
+    directory = spark.read.parquet(f"{job.output}/directory")
+    return records.select(record_key("line").alias("term"), F.col("line").alias("record")).join(directory, "term")
+
+
 def filtered_totals_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Write the filtered index in the one-line totals layout as eight sorted shards, and return each line's place."""
     job = JobFolder(spark, "totals")

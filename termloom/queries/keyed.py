@@ -128,6 +128,26 @@ FROM term_cells c FULL JOIN {last_writes_sql()} w USING (row_key, family, qualif
 """
 
 
+def compact_keyed_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Upsert ``cell_writes`` week by week, merge all versions into one, and return its cells with their last write."""
+    job = job_with_keyed_table(spark, tables, "compact")
+    keyed.apply_writes_by_week(input_table(spark, tables, "cell_writes"), job.table, job.quarantine)
+    keyed.compact_keyed_table(spark, job.table)
+    return keyed_table.scan_keyed_table(spark, job.table, with_writes=True, with_versions=True)
+
+
+COMPACTED_CELLS_SQL = f"""
+WITH weeks AS (
+    SELECT row_key, family, qualifier, count(DISTINCT date_trunc('week', {utc_sql("received_at")})) AS upserts
+    FROM cell_writes GROUP BY ALL
+)
+SELECT row_key, family, qualifier, CASE WHEN write_id IS NULL THEN c.value ELSE w.value END AS value, write_id,
+       {utc_sql("written_at")} AS written_at, coalesce(upserts, 0) + (c.row_key IS NOT NULL)::BIGINT AS versions
+FROM term_cells c FULL JOIN {last_writes_sql()} w USING (row_key, family, qualifier)
+LEFT JOIN weeks USING (row_key, family, qualifier)
+"""
+
+
 def replace_keyed_table(spark: SparkSession, tables: str) -> DataFrame:
     """Replace the keyed table by the last of ``cell_writes`` to each cell, so that no older cell survives."""
     job = job_with_keyed_table(spark, tables, "replace")

@@ -38,6 +38,16 @@ def folders_holding(spark: SparkSession, pattern: str, marker: str) -> list[str]
     return sorted(status.getPath().getParent().toString() for status in system.globStatus(location) or [])
 
 
+def files_named(spark: SparkSession, pattern: str, name_pattern: str) -> list[str]:
+    """The files whose names match a glob, among and at any depth below the paths that match another."""
+    system, _ = _locate(spark, pattern)
+    is_named, found = spark._jvm.org.apache.hadoop.fs.GlobFilter(name_pattern), []
+    while system.globStatus(level := _locate(spark, pattern)[1]):
+        found += [status.getPath().toString() for status in system.globStatus(level, is_named) or [] if status.isFile()]
+        pattern += "/[^_.]*"
+    return sorted(found)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files below a path."""
     system, location = _locate(spark, path)
@@ -70,6 +80,10 @@ class OwnedFolder:
         if not self._system.mkdirs(self._location):
             raise OSError(f"could not create {path}")
 
+    def address(self) -> str:
+        """The fully qualified path, as listings give it."""
+        return self._system.makeQualified(self._location).toString()
+
     def remove(self) -> None:
         """Remove the folder and everything in it."""
         self._system.delete(self._location, True)

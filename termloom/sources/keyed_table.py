@@ -1,12 +1,14 @@
-"""The keyed table: text cells addressed by row key, column family and qualifier."""
+"""The keyed table: text cells addressed by row key, column family and qualifier. Also its older, binary form."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from termloom.plans.unions import union_all
 from termloom.sources.quarantine import screen
-from termloom.sources.versioned import UpsertTable, VersionedStore
+from termloom.sources.tables import SCHEMAS, read_table
+from termloom.sources.versioned import Table, VersionedStore
 
 CELL_KEY = ("row_key", "family", "qualifier")
 CELL_COLUMNS = (*CELL_KEY, "value")
@@ -14,11 +16,39 @@ CELL_COLUMNS = (*CELL_KEY, "value")
 # Which write set a cell. Both are null for cells that a job computed.
 WRITE_COLUMNS = ("write_id", "written_at")
 
-_CELLS = UpsertTable(
+
+class _CellTable(Table):
+    """A computed cell overrides all that was stored before it. Of the writes since, the one made last wins.
+
+    So a write that arrives late loses, although storing it never reads the table. A merged row
+    remembers whether it overrides, and how many stored ``versions`` of the cell it has settled since.
+    """
+
+    def combine(self, *versions: DataFrame) -> DataFrame:
+        keys, overrides = list(self.keys), F.coalesce("overrides", F.col("write_id").isNull())
+        oldest, *newer = [rows.withColumn("_age", F.lit(-number)) for number, rows in enumerate(versions)]
+        changes = union_all(newer)
+        untouched = oldest.join(changes.select(*keys), keys, "left_anti")
+        contested = oldest.join(changes.where(~overrides).select(*keys), keys, "left_semi")
+
+        cell = Window.partitionBy(*keys)
+        marked = changes.unionByName(contested).withColumn("_since", F.min(F.when(overrides, F.col("_age"))).over(cell))
+        settled = marked.where("_since IS NULL OR _age <= _since").withColumns(
+            {
+                "overrides": F.col("_since").isNotNull(),
+                "versions": F.sum(F.coalesce("versions", F.lit(1))).over(cell),
+                "_rank": F.row_number().over(cell.orderBy(F.desc("written_at"), F.desc("write_id"), "_age")),
+            }
+        )
+        return union_all(rows.select(*versions[0].columns) for rows in (settled.where("_rank = 1"), untouched))
+
+
+_CELLS = _CellTable(
     "cells",
-    "row_key string, family string, qualifier string, value string, write_id bigint, written_at timestamp",
+    f"{SCHEMAS['term_cells']}, write_id bigint, written_at timestamp, versions bigint, overrides boolean",
     keys=("family", "row_key", "qualifier"),
 )
+_BINARY_ROWS = Table("rows", SCHEMAS["frequency_rows"], keys=("row_key",))
 
 
 def keyed_store(spark: SparkSession, table: str) -> VersionedStore:
@@ -33,32 +63,50 @@ def create_keyed_table(spark: SparkSession, table: str) -> None:
         store.replace({})
 
 
-def scan_keyed_table(spark: SparkSession, table: str, with_writes: bool = False) -> DataFrame:
-    """Every cell with its latest value: ``(row_key, family, qualifier, value)``. Fails if there is no such table."""
+def scan_keyed_table(spark: SparkSession, table: str, with_writes: bool = False, with_versions: bool = False) -> DataFrame:
+    """Every cell with its latest value: ``(row_key, family, qualifier, value)``. Fails if there is no such table.
+
+    ``with_writes`` adds the write that set the value. ``with_versions`` adds how many stored versions
+    have held the cell, counting from the last one in which a job computed it.
+    """
     store = keyed_store(spark, table)
     if not store.exists():
         raise FileNotFoundError(f"there is no keyed table at {table}")
-    cells = store.read(_CELLS.name)
-    return cells if with_writes else cells.select(*CELL_COLUMNS)
+    versions = [F.coalesce("versions", F.lit(1)).alias("versions")] if with_versions else []
+    return store.read(_CELLS.name).select(*CELL_COLUMNS, *(WRITE_COLUMNS if with_writes else ()), *versions)
 
 
-def upsert_keyed_table(cells: DataFrame, table: str) -> None:
+def upsert_keyed_table(cells: DataFrame, table: str, check: bool = True) -> None:
     """Overwrite the matching cells, add the new ones and keep the rest. A missing table is created.
 
-    Readers see the old table until the write is complete, and go on seeing it if the write fails.
+    A cell that carries ``WRITE_COLUMNS`` yields to a stored write that was made later. Readers see the old table
+    until the write is complete, and go on seeing it if the write fails. An incomplete or repeated address fails
+    it; turn ``check`` off to save that shuffle for cells that are unique by construction.
     """
-    keyed_store(cells.sparkSession, table).update({_CELLS.name: _storable(cells)})
+    keyed_store(cells.sparkSession, table).update({_CELLS.name: _storable(cells, check)})
 
 
-def replace_keyed_table(cells: DataFrame, table: str) -> None:
+def replace_keyed_table(cells: DataFrame, table: str, check: bool = True) -> None:
     """Make ``cells`` the table's whole content. The old content stays readable until the new is complete."""
-    keyed_store(cells.sparkSession, table).replace({_CELLS.name: _storable(cells)})
+    keyed_store(cells.sparkSession, table).replace({_CELLS.name: _storable(cells, check)})
+
+
+def replace_binary_table(rows: DataFrame, table: str) -> None:
+    """Like :func:`replace_keyed_table`, for a table with one row of nested, binary ``cells`` per key."""
+    VersionedStore(rows.sparkSession, table, _BINARY_ROWS).replace({_BINARY_ROWS.name: rows})
+
+
+def scan_binary_table(spark: SparkSession, table: str) -> DataFrame:
+    """``(row_key, cells)`` from a table that :func:`replace_binary_table` wrote, or from plain Parquet of that shape."""
+    store = VersionedStore(spark, table, _BINARY_ROWS)
+    return store.read(_BINARY_ROWS.name) if store.exists() else read_table(spark, table, "frequency_rows")
 
 
-def _storable(cells: DataFrame) -> DataFrame:
-    """The cells in the stored shape. An incomplete or repeated address fails the write."""
-    complete = (F.length("row_key") > 0) & F.col("family").isNotNull() & F.col("qualifier").isNotNull()
-    numbered = cells.withColumn("_copy", F.row_number().over(Window.partitionBy(*_CELLS.keys).orderBy(*_CELLS.keys)))
-    valid = complete & (F.col("_copy") == 1)
-    checked = screen(numbered, valid, "incomplete_or_repeated_cell", F.struct(*CELL_KEY), None)
-    return checked.withColumns({name: F.lit(None) for name in WRITE_COLUMNS if name not in cells.columns})
+def _storable(cells: DataFrame, check: bool) -> DataFrame:
+    if check:
+        complete = (F.length("row_key") > 0) & F.col("family").isNotNull() & F.col("qualifier").isNotNull()
+        copy = F.row_number().over(Window.partitionBy(*_CELLS.keys).orderBy(*_CELLS.keys))
+        valid = complete & (F.col("_copy") == 1)
+        cells = screen(cells.withColumn("_copy", copy), valid, "incomplete_or_repeated_cell", F.struct(*CELL_KEY), None)
+    unset = [name for name in WRITE_COLUMNS if name not in cells.columns]
+    return cells.withColumns(dict.fromkeys([*unset, "versions", "overrides"], F.lit(None)))

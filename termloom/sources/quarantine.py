@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, field
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,19 +12,22 @@ from termloom.sources import filesystem
 from termloom.sources.tables import write_table
 
 
-@dataclass(frozen=True)
 class Quarantine:
-    """A folder for rejected rows, with one Parquet table per reason and run: ``path/reason/run``.
+    """A folder for rejected rows, with one Parquet table below ``path/reason`` for each time that rows are rejected.
 
-    A run that is repeated under the same name does not store its rejects twice.
+    Work that may be replayed, such as a stream's batch, makes a new quarantine under the same ``label`` for every
+    attempt. Its rejects are then stored once. Without a label they are stored every time.
     """
 
-    path: str
-    run: str = field(default_factory=lambda: uuid.uuid4().hex)
+    def __init__(self, path: str, label: str | None = None):
+        self.path = path
+        self._label = label or uuid.uuid4().hex
+        self._calls: Counter[str] = Counter()
 
     def keep(self, rejected: DataFrame, reason: str) -> None:
-        """Store the rows that this run rejects for one reason, if there are any."""
-        folder = f"{self.path}/{reason}/{self.run}"
+        """Store the rows that are rejected for one reason, if there are any."""
+        self._calls[reason] += 1
+        folder = f"{self.path}/{reason}/{self._label}-{self._calls[reason]}"
         # Looking for a first reject reads only the columns that decide it, which spares clean input a full scan.
         if not filesystem.exists(rejected.sparkSession, folder) and not rejected.isEmpty():
             write_table(rejected, folder)

@@ -6,7 +6,6 @@ therefore leaves nothing under the output's name, and the next run starts withou
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -29,16 +28,11 @@ def staging_prefix(output: str) -> str:
     return f"{parent}{separator}.{name}.partial-"
 
 
-def new_staging_folder(spark: SparkSession, output: str) -> OwnedFolder:
-    """Create a hidden folder beside the output for one attempt at writing it. Later attempts sort last."""
-    return OwnedFolder(spark, f"{staging_prefix(output)}{time.time_ns()}-{uuid.uuid4().hex[:8]}")
-
-
 @contextmanager
 def staged_output(spark: SparkSession, output: str) -> Iterator[str]:
     """Yield a path to write to, and give it the output's name if the block succeeds."""
     refuse_existing(spark, output)
-    staging = new_staging_folder(spark, output)
+    staging = OwnedFolder(spark, f"{staging_prefix(output)}{uuid.uuid4().hex}")
     try:
         yield f"{staging.path}/output"
         filesystem.rename(spark, f"{staging.path}/output", output)

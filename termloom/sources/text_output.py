@@ -15,15 +15,25 @@ from termloom.sources.staging import staged_output
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# The packed formats that can be written, each of which the corpus reader can unpack again.
+COMPRESSIONS = ("none", "gzip", "bzip2", "deflate")
+
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 
-def write_text_output(records: DataFrame, output: str, partition_by: Sequence[str] = ()) -> None:
+def require_compression(compression: str) -> None:
+    """Fail on an unknown compression. Jobs call this before they do any work."""
+    if compression not in COMPRESSIONS:
+        raise ValueError(f"unknown compression {compression!r}; choose from {', '.join(COMPRESSIONS)}")
+
+
+def write_text_output(records: DataFrame, output: str, partition_by: Sequence[str] = (), compression: str = "none") -> None:
     """Write the ``line`` column, unquoted and in the frame's order, to a folder that must not exist yet.
 
-    Each partition becomes one file, and the file names sort in partition order.
+    Each partition becomes one file, which unpacks on its own, and the file names sort in partition order.
     """
+    require_compression(compression)
     line = F.col("line")
     if not partition_by:
         # Readers drop a byte order mark that opens a file, so a first line that starts with one gets a second.
@@ -33,7 +43,7 @@ def write_text_output(records: DataFrame, output: str, partition_by: Sequence[st
         line = F.when(needs_mark, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
     with staged_output(records.sparkSession, output) as folder:
         writer = records.select(*partition_by, line.alias("line")).write
-        writer.option("maxRecordsPerFile", 0).partitionBy(*partition_by).text(folder)
+        writer.option("maxRecordsPerFile", 0).partitionBy(*partition_by).text(folder, compression=compression)
 
 
 def read_text_output(spark: SparkSession, output: str, ending: str = "", partition_schema: str = "") -> DataFrame:
@@ -62,6 +72,28 @@ def read_numbered_output(spark: SparkSession, output: str, ending: str = "", per
     return lookup_join(records, offsets, split).select("line", "shard", position.alias("position"))
 
 
+def read_located_records(spark: SparkSession, output: str, ending: str) -> DataFrame:
+    """Read written records as ``(line, file_no, byte_offset)``.
+
+    Nonempty files are numbered from 0 in the order of their names, and offsets count bytes of the unpacked file.
+    """
+    records = _in_reading_order(read_text_output(spark, output, ending).withColumn("file", F.col("_metadata.file_name")))
+    split, size = ["file", "split_start"], F.octet_length("line").cast("long") + 1
+    splits = records.groupBy(*split).agg(
+        F.sum(size).alias("bytes"), F.min_by(F.col("line").startswith(BYTE_ORDER_MARK), "row").alias("has_mark")
+    )
+    # The windows over splits see one row each. The writer doubles a mark that opens a file.
+    in_file = Window.partitionBy("file").orderBy("split_start")
+    extra_mark = F.when(F.first("has_mark").over(in_file), len(BYTE_ORDER_MARK.encode())).otherwise(0)
+    starts = splits.select(
+        *split,
+        (F.dense_rank().over(Window.orderBy("file")) - 1).alias("file_no"),
+        (F.sum("bytes").over(in_file) - F.col("bytes") + extra_mark).alias("start"),
+    )
+    placed = records.withColumn("within", F.sum(size).over(Window.partitionBy(*split).orderBy("row")) - size)
+    return placed.join(starts, split).select("line", "file_no", (F.col("start") + F.col("within")).alias("byte_offset"))
+
+
 def read_placed_lines(spark: SparkSession, output: str) -> DataFrame:
     """Read text files as ``(path, byte_offset, line)``, the form that ``operators.archives`` loads reports from."""
     lines = _in_reading_order(read_text_output(spark, output).withColumn("path", F.col("_metadata.file_path")))

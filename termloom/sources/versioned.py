@@ -12,20 +12,31 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termloom.plans.joins import lookup_join
+from termloom.plans.ordering import top_per_group
 from termloom.plans.unions import union_all
+from termloom.plans.workspace import materialize, temporary_tables
 from termloom.sources import filesystem
+from termloom.sources.filesystem import OwnedFolder
 
 MARKER = "_COMMITTED"
 
 # A reader never has to combine more folders than this.
 MAX_LIVE_VERSIONS = 8
 
+# A version of a bucketed table has a folder for about every so many rows, and at most 2 ** BUCKET_BITS folders.
+BUCKET_ROWS = 2_000_000
+BUCKET_BITS = 16
+
+_written_here: WeakKeyDictionary[SparkContext, dict[str, OwnedFolder]] = WeakKeyDictionary()
+
 _LABEL = r"[A-Za-z0-9_.-]*"
 _FOLDER_NAME = re.compile(rf"v(?P<number>[0-9]+)-from(?P<start>[0-9]+)-(?P<label>{_LABEL})-[0-9a-f]+")
 
@@ -38,6 +49,8 @@ class Table:
     schema: str
     keys: Sequence[str] = ()
     """Files are sorted by these columns, so filters on the leading ones skip row groups."""
+    bucket_by: str | None = None
+    """Rows lie in folders by a hash of this column, so that looking up some of its values opens only their folders."""
 
     def combine(self, *versions: DataFrame) -> DataFrame:
         """The table's content, given the rows of its versions from oldest to newest."""
@@ -51,8 +64,10 @@ class UpsertTable(Table):
         oldest, *newer = versions
         if not newer:
             return oldest
-        untouched = oldest.join(union_all(newer).select(*self.keys), list(self.keys), "left_anti")
-        return self.combine(*newer).unionByName(untouched)
+        changes = union_all(rows.withColumn("_age", F.lit(-number)) for number, rows in enumerate(newer))
+        latest = top_per_group(changes, self.keys, ["_age"], 1) if len(newer) > 1 else changes
+        untouched = oldest.join(changes.select(*self.keys), list(self.keys), "left_anti")
+        return latest.select(*oldest.columns).unionByName(untouched)
 
 
 class CounterTable(Table):
@@ -100,16 +115,21 @@ class VersionedStore:
 
         For callers that narrow the rows down before they combine them.
         """
-        rows = union_all(self._scans(name, self._live_versions()))
+        table, live = self._tables[name], self._live_versions()
         if among is None:
-            return rows
-        return lookup_join(rows, among, among.columns, "left_semi", salt_from=self._tables[name].keys)
+            return union_all(self._scans(name, live))
+        among, buckets = materialize(among), None
+        if table.bucket_by in among.columns:
+            finest = among.select(_bucket(table.bucket_by, BUCKET_BITS)).distinct().collect()
+            buckets = {bucket >> coarser for (bucket,) in finest for coarser in range(BUCKET_BITS + 1)} | {1}
+        rows = union_all(self._scans(name, live, buckets))
+        return lookup_join(rows, among, among.columns, "left_semi", salt_from=table.keys)
 
     def update(self, changes: Mapping[str, DataFrame], label: str = "") -> None:
         """Commit changes to some of the tables."""
-        number = self._next_number()
-        self._commit(changes, number, number, label)
         live = self._live_versions()
+        number = live[-1].number + 1 if live else 1
+        live.append(self._commit(changes, number, number, label))
         if len(live) > MAX_LIVE_VERSIONS:
             self._merge(self._worth_merging(live))
 
@@ -124,19 +144,43 @@ class VersionedStore:
             self._merge(live)
 
     def superseded_folders(self) -> list[str]:
-        """Data folders that no new reader needs. The store never deletes; an operator may remove these."""
+        """Data folders that no new reader needs. An operator may remove these."""
         superseded = sorted(set(self._versions()) - set(self._live_versions()))
         return [folder for name in self._tables for folder in self._folders(name, superseded)]
 
-    def _commit(self, frames: Mapping[str, DataFrame], number: int, start: int, label: str) -> None:
+    def remove_superseded(self) -> None:
+        """Remove those superseded data folders that this application wrote itself. Frames read from them stop working.
+
+        The markers stay, so labels are not forgotten. What earlier runs wrote is never removed.
+        """
+        own = _written_here.get(self._spark.sparkContext, {})
+        for folder in self.superseded_folders():
+            if folder in own:
+                own.pop(folder).remove()
+
+    def _commit(self, frames: Mapping[str, DataFrame], number: int, start: int, label: str) -> Version:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"label {label!r} may hold only ASCII letters, digits, '_', '.' and '-'")
-        folder = f"{self._path}/v{number:08d}-from{start:08d}-{label}-{uuid.uuid4().hex[:12]}"
+        path = f"{self._path}/v{number:08d}-from{start:08d}-{label}-{uuid.uuid4().hex[:12]}"
         for name, frame in frames.items():
-            table = self._tables[name]
-            rows = frame.select(*[F.col(field.name).cast(field.dataType) for field in self._schema(name)])
-            (rows.sortWithinPartitions(*table.keys) if table.keys else rows).write.parquet(f"{folder}/{name}")
-        filesystem.create_marker(self._spark, f"{folder}/{MARKER}")
+            folder = OwnedFolder(self._spark, f"{path}/{name}")
+            _written_here.setdefault(self._spark.sparkContext, {})[folder.address()] = folder
+            self._write(self._tables[name], frame, folder.path)
+        filesystem.create_marker(self._spark, f"{path}/{MARKER}")
+        return Version(number, start, label, path)
+
+    def _write(self, table: Table, frame: DataFrame, folder: str) -> None:
+        columns = [F.col(field.name).cast(field.dataType) for field in self._schema(table.name)]
+        if not table.bucket_by:
+            rows = frame.select(*columns)
+            (rows.sortWithinPartitions(*table.keys) if table.keys else rows).write.mode("append").parquet(folder)
+            return
+        with temporary_tables(self._spark):
+            frame = materialize(frame)
+            bits = min((frame.count() // BUCKET_ROWS).bit_length(), BUCKET_BITS)
+            rows = frame.select(*columns, _bucket(table.bucket_by, bits).alias("bucket"))
+            rows = (rows.hint("rebalance", "bucket") if bits else rows).sortWithinPartitions("bucket", *table.keys)
+            rows.write.mode("append").partitionBy("bucket").parquet(folder)
 
     def _worth_merging(self, live: list[Version]) -> list[Version]:
         """The newest versions, back to the first that dwarfs them, so that a large one is seldom rewritten."""
@@ -148,15 +192,19 @@ class VersionedStore:
 
     def _merge(self, versions: list[Version]) -> None:
         merged = {name: self._combined(name, versions) for name in self._tables}
-        self._commit(merged, self._next_number(), versions[0].start, "")
+        self._commit(merged, versions[-1].number + 1, versions[0].start, "")
 
     def _combined(self, name: str, versions: list[Version]) -> DataFrame:
         scans = self._scans(name, versions)
         return self._tables[name].combine(*scans) if len(scans) > 1 else scans[0]
 
-    def _scans(self, name: str, versions: list[Version]) -> list[DataFrame]:
-        reader = self._spark.read.schema(self._schema(name))
-        return [reader.parquet(folder) for folder in self._folders(name, versions)] or [reader.parquet().limit(0)]
+    def _scans(self, name: str, versions: list[Version], buckets: set[int] | None = None) -> list[DataFrame]:
+        schema = self._schema(name)
+        columns = schema.fieldNames()
+        reader = self._spark.read.schema(schema.add("bucket", "integer") if self._tables[name].bucket_by else schema)
+        scans = [reader.parquet(folder) for folder in self._folders(name, versions)] or [reader.parquet().limit(0)]
+        wanted = f"bucket IS NULL OR bucket IN ({', '.join(map(str, sorted(buckets)))})" if buckets else "true"
+        return [scan.where(wanted).select(*columns) for scan in scans]
 
     def _schema(self, name: str) -> StructType:
         return StructType.fromDDL(self._tables[name].schema)
@@ -181,3 +229,8 @@ class VersionedStore:
 
     def _next_number(self) -> int:
         return max((version.number for version in self._versions()), default=0) + 1
+
+
+def _bucket(column: str, bits: int) -> Column:
+    """A 1 followed by the leading ``bits`` of a hash. Cutting off low bits gives the bucket in a smaller version."""
+    return F.shiftright(F.pmod(F.hash(column), F.lit(1 << BUCKET_BITS)) + (1 << BUCKET_BITS), BUCKET_BITS - bits)

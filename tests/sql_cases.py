@@ -10,6 +10,10 @@ SQL_CASES = [
     (indexing.index_text_table, indexing.DOCUMENTS_INDEX_SQL),
     (indexing.incremental_index_update, indexing.TERMS_AROUND_DELIVERY_SQL),
     (indexing.apply_document_changes, indexing.TERMS_AROUND_CHANGES_SQL),
+    (indexing.split_index_lines, indexing.SPLIT_LINES_SQL),
+    (indexing.write_binary_frequencies, indexing.BINARY_FREQUENCIES_SQL),
+    (keyed.compact_keyed_table, keyed.COMPACTED_CELLS_SQL),
+    (archives.diff_index_runs, archives.RUN_CHANGES_SQL),
     (steps.document_name_audit, steps.FILE_NAME_AUDIT_SQL),
     (steps.derive_doc_name, steps.NAMED_LINES_SQL),
     (steps.tokenize, steps.TOKENS_SQL),

@@ -8,16 +8,18 @@ import math
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.plans.workspace import temporary_tables
 from termloom.sources.tables import SCHEMAS
 
 # Small inputs then take the paths that large ones do: many partitions, and shuffles in place of broadcasts.
@@ -125,6 +127,14 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def tables_in(spark: SparkSession, folder: Path) -> Iterator[Callable[[], list[int]]]:
+    """Send intermediate tables to a folder, and yield a function that gives the row counts of those that exist."""
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(folder)}), temporary_tables(spark):
+            yield lambda: sorted(pq.read_table(done.parent).num_rows for done in folder.glob("*/*/_SUCCESS"))
+
+
 def failing(frame: DataFrame) -> DataFrame:
     """The same frame, except that computing it fails."""
     return frame.where(F.when(F.xxhash64(*frame.columns) == 0, True).otherwise(F.raise_error("made to fail")))

@@ -1,5 +1,7 @@
 """The commands, run as a user would run them."""
 
+import shutil
+
 import pytest
 
 from termloom.cli import main
@@ -90,6 +92,19 @@ def test_a_written_report_can_be_loaded(run, spark, tmp_path):
     assert sorted(rows(loaded)) == [("剑", "a", 1), ("江湖", "a", 2), ("江湖", "b", 1)]
 
 
+def test_split_lines_load_back_from_compressed_files(run, spark, tmp_path):
+    assert run("index-split ~/in ~/split --per-line 1 --compression gzip") == run("load-split ~/split ~/postings") == 0
+    assert list((tmp_path / "split").glob("*.gz"))
+    loaded = spark.read.parquet(f"{tmp_path}/postings")
+    assert loaded.count() == 5 and sorted(rows(loaded.where("term = '江湖'"))) == [("江湖", "alpha", 2), ("江湖", "beta", 1)]
+
+
+def test_binary_averages_replace_the_old_ones_and_can_be_exported(run, tmp_path):
+    assert run("rebuild-binary ~/in ~/table") == run("rebuild-binary ~/in/alpha* ~/table") == 0
+    assert run("export-binary ~/table properties ~/out") == 0
+    assert written_lines(tmp_path / "out") == ["sword\t1.0", "剑\t1.0", "江湖\t2.0"]
+
+
 def test_deliveries_add_up_to_the_index_of_all_their_text(run, tmp_path):
     assert run("print-index ~/stored ~/printed") == 1
     assert run("add-delivery ~/in/alpha* ~/stored first") == run("add-delivery ~/in/beta* ~/stored second") == 0
@@ -98,8 +113,10 @@ def test_deliveries_add_up_to_the_index_of_all_their_text(run, tmp_path):
 
 
 def test_keyed_table_maintenance(run, spark, tmp_path, awkward_tables, capsys):
-    assert run("import-cells @/term_cells.parquet ~/table") == 0
-    assert run("upsert @/cell_writes.parquet ~/table --quarantine ~/bad") == 0
+    assert run("import-cells @/term_cells.parquet ~/built") == 0
+    assert run("upsert @/cell_writes.parquet ~/built --quarantine ~/bad") == 0
+    # A copy stands for a table that earlier runs wrote.
+    shutil.copytree(tmp_path / "built", tmp_path / "table")
     assert run("compact ~/table") == 0
     assert len(capsys.readouterr().out.splitlines()) == 2
     merged = f"SELECT * EXCLUDE (outcome) FROM ({keyed.MERGED_CELLS_SQL})"

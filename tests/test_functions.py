@@ -12,7 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from termloom.functions.dates import took_longer_than, utc_day, utc_month
-from termloom.functions.numbers import average_half_even, average_half_up, big_endian_double, double_text, parse_number
+from termloom.functions.numbers import (
+    average_half_even,
+    average_half_up,
+    big_endian_bytes,
+    big_endian_double,
+    double_text,
+    parse_number,
+)
 from termloom.functions.text import doc_name, folded, has_terms, term_count, terms_of, wildcard_regex
 from tests.awkward import MALFORMED_TEXTS, NUMBER_TEXTS
 from tests.support import rows, settings, utc
@@ -92,6 +99,14 @@ def test_binary_doubles_decode_exactly(spark):
     assert evaluate(spark, big_endian_double, [b"", bytes(7), b"\xff" * 9, None]) == [None] * 4
 
 
+def test_doubles_are_written_bit_for_bit(spark):
+    powers = [math.ldexp(1, exponent) for exponent in range(-1074, 1024)]
+    drawn = filter(math.isfinite, struct.unpack(">3000d", random.Random(4).randbytes(24_000)))
+    values = [-0.0, 1.7976931348623157e308, *drawn, *powers, *(math.nextafter(power, 0) for power in powers)]
+    assert evaluate(spark, big_endian_bytes, values) == [struct.pack(">d", value) for value in values]
+    assert evaluate(spark, big_endian_bytes, [math.inf, math.nan, None]) == [None] * 3
+
+
 def test_wildcards_agree_with_fnmatch(spark):
     pick = random.Random(3)
     letters = "aab𠮟.\\%_$^(){}+|]-\u2028"

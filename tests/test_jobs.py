@@ -1,5 +1,7 @@
 """Whole jobs: what they write, and what is left when they fail or stop."""
 
+import gzip
+import re
 from collections import Counter
 
 import pytest
@@ -9,13 +11,18 @@ from termloom.jobs.stored_index import StoredIndex
 from termloom.operators.archives import parse_index_lines, parse_posting_reports
 from termloom.operators.postings import term_frequency
 from termloom.operators.tokens import derive_doc_name, docs_from_table, tokenize
-from termloom.queries.indexing import FILTERED_TOTALS_LINES_SQL, filtered_totals_shards
+from termloom.queries.indexing import (
+    FILTERED_REPORT_SQL,
+    FILTERED_TOTALS_LINES_SQL,
+    filtered_totals_shards,
+    publish_compressed_report,
+)
 from termloom.queries.steps import DOCUMENT_FREQUENCY_SQL, shard_by_term
 from termloom.sources import filesystem
 from termloom.sources.keyed_table import scan_keyed_table, upsert_keyed_table
 from termloom.sources.quarantine import Quarantine, read_quarantine
 from termloom.sources.tables import SCHEMAS
-from tests.support import assert_matches_sql, bag, failing, part_files, rows, sql_rows, utc, written_lines
+from tests.support import assert_matches_sql, bag, failing, part_files, physical_plan, rows, sql_rows, utc, written_lines
 
 DOCS = [("alpha", "江湖 剑 江湖"), ("alpha", "sword"), ("beta", "江湖\t侠\n\n剑 剑 剑"), ("gamma", "江湖 江湖 Sword")]
 INDEX = [
@@ -80,16 +87,45 @@ def test_an_existing_output_is_refused_before_any_work(docs, output, table):
         indexing.filtered_index_report(failing(docs), str(output))
 
 
-@pytest.mark.parametrize("resume", [True, False])
-def test_a_run_stopped_between_its_outputs_can_be_finished(spark, docs, output, table, monkeypatch, resume):
+@pytest.mark.parametrize("change", ["none", "input", "options"])
+def test_a_stopped_run_is_finished_from_its_text_only_if_nothing_changed(spark, docs, output, table, monkeypatch, change):
     store_cells(spark, table, [("剑", "value", "num", "9.00"), ("old", "value", "num", "3.00")])
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(filesystem, "create_marker", stop)
-        indexing.build_inverted_index(docs, str(output), table)
+        earlier = docs.where("text != 'sword'") if change == "input" else docs
+        indexing.build_inverted_index(earlier, str(output), table, compression="gzip" if change == "options" else "none")
     assert not output.exists() and stored(spark, table) == {"剑": "9.00", "old": "3.00"}
+    (staged,) = output.parent.glob(".out.partial-*")
 
-    indexing.build_inverted_index(failing(docs) if resume else docs, str(output), table, resume=resume)
+    indexing.build_inverted_index(docs, str(output), table)
     assert written_lines(output) == INDEX and stored(spark, table) == {**AVERAGES, "old": "3.00"}
+    assert staged.exists() == (change != "none")
+
+
+@pytest.mark.parametrize("compression", ["gzip", "none"])
+def test_the_directory_points_at_each_record_in_its_unpacked_file(large_data_plans, docs, output, compression):
+    marked = docs.union(docs.limit(1).selectExpr("doc", "'\ufeffmark'"))
+    indexing.publish_report(marked, str(output), compression)
+    unpack = gzip.decompress if compression == "gzip" else bytes
+    files = list(filter(None, (unpack(path.read_bytes()) for path in sorted((output / "records").glob("part-*")))))
+    directory = rows(docs.sparkSession.read.parquet(f"{output}/directory"))
+    assert sorted(term for term, _, _ in directory) == ["侠", "剑", "江湖", "\ufeffmark"] and len(files) > 1
+    assert all(files[file_no][offset:].startswith(f"{term}\t\n".encode()) for term, file_no, offset in directory)
+
+
+def test_an_unknown_compression_fails_before_any_work(docs, output):
+    with pytest.raises(ValueError, match="unknown compression 'zip'"):
+        indexing.publish_report(failing(docs), str(output), "zip")
+    assert list(output.parent.iterdir()) == []
+
+
+def test_published_records_follow_each_other_in_term_order(spark, tables):
+    result = publish_compressed_report(spark, tables)
+    assert_matches_sql(result.select("term", "record"), FILTERED_REPORT_SQL, tables)
+    expected = {(0, 0)}
+    for term, record, file_no, offset in sorted(rows(result)):
+        assert (file_no, offset) in expected or (term[0] == "\ufeff" and (file_no, offset - 3) in expected)
+        expected = {(file_no, offset + len(record.encode()) + 1), (file_no + 1, 0)}
 
 
 @pytest.mark.parametrize("name", ["a.txt", "abcdefghij.txt"])
@@ -183,6 +219,26 @@ def test_a_delivery_counts_once_and_a_stopped_one_not_at_all(spark, docs, output
     assert ("剑", "alpha", 2) in bag(index.postings())
 
 
+def test_a_returning_document_opens_only_its_own_bucket(spark, output, monkeypatch):
+    monkeypatch.setattr("termloom.sources.versioned.BUCKET_ROWS", 100)
+    index = StoredIndex(spark, str(output))
+    postings = spark.range(1_000).selectExpr("string(id % 10) AS term", "string(id div 10) AS doc", "1L AS tf")
+    index.add(postings, "first")
+    returning = postings.where("doc = '7'")
+    plan = physical_plan(index.store.read_uncombined("postings", returning.select("doc")))
+    assert re.search(r"PartitionFilters: \[[^]]*bucket", plan)
+
+    (folder,) = output.glob("*/postings")
+    own = spark.read.parquet(str(folder)).where("doc = '7'").first().bucket
+    others = [file for file in folder.glob("bucket=*/part-*") if file.parent.name != f"bucket={own}"]
+    # The other buckets are deliberately ruined, so opening any of them would fail.
+    for file in others:
+        file.write_bytes(b"ruined")
+    for delivery in ("second", "third"):
+        index.add(returning, delivery)
+    assert len(others) > 8 and bag(index.terms().select("df", "cf")) == {(100, 102): 10}
+
+
 def test_changes_remove_vanished_terms_and_can_be_repeated(spark, docs, tmp_path, output):
     index = StoredIndex(spark, str(output))
     index.add(term_frequency(tokenize(docs)), "first")
@@ -191,8 +247,8 @@ def test_changes_remove_vanished_terms_and_can_be_repeated(spark, docs, tmp_path
     changes = spark.createDataFrame([(*change, utc(1, 1), utc(1, 1)) for change in feed], SCHEMAS["document_changes"])
     with pytest.raises(Exception, match="invalid document change: 4"):
         index.apply_changes(changes)
-    quarantine = Quarantine(f"{tmp_path}/quarantine")
     for _ in range(2):
+        quarantine = Quarantine(f"{tmp_path}/quarantine", "feed")
         index.apply_changes(changes, quarantine)
         assert sorted(rows(index.postings())) == [("new", "alpha", 1), ("剑", "alpha", 1)]
         assert sorted(rows(index.terms())) == [("new", 1, 1, 1.0), ("剑", 1, 1, 1.0)]

@@ -12,8 +12,8 @@ from termloom.plans.joins import SALT, SaltedRows, fits_broadcast, lookup_join
 from termloom.plans.ordering import top_per_group, with_preceding
 from termloom.plans.partitioning import spread
 from termloom.plans.sparse import SparseMatrix
-from termloom.plans.workspace import materialize, shared_folder, temporary_tables
-from tests.support import bag, physical_plan, rows, settings
+from termloom.plans.workspace import materialize, shared_folder, supersede, temporary_tables
+from tests.support import bag, physical_plan, rows, settings, tables_in
 
 
 @pytest.fixture
@@ -50,11 +50,19 @@ def test_a_lookup_is_measured_uncompressed_before_it_is_broadcast(spark, skewed)
         assert SALT not in physical_plan(lookup_join(skewed, compressible.select("key"), ["key"]))
 
 
-def test_salting_cuts_up_even_a_group_of_identical_rows(skewed):
-    salted = SaltedRows(skewed.select("key"), ["key"]).rows
+@pytest.mark.parametrize("counts_known", [False, True])
+def test_salting_cuts_up_a_hot_key(skewed, counts_known):
+    counts = skewed.groupBy("key").agg(F.count("*").alias("_rows")) if counts_known else None
+    salted = SaltedRows(skewed, ["key"], counts=counts).rows
     assert salted.groupBy("key", SALT).count().agg(F.max("count")).first()[0] < 3_000 / 8 / 2
 
 
+def test_a_salted_join_never_stores_its_large_side(large_data_plans, spark, skewed, facts, tmp_path):
+    with tables_in(spark, tmp_path) as stored_rows:
+        assert lookup_join(skewed, facts, ["key"], "left").count() > 3_000
+        assert sum(stored_rows()) < 200
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_with_preceding_equals_a_plain_window(large_data_plans, skewed, keys):
     rare = F.when(F.col("id") % 999 == 0, F.col("id"))
@@ -105,6 +113,14 @@ def test_intermediate_tables_live_in_the_shared_folder_and_end_with_their_block(
     assert first_file(lasting).exists() and not passing.exists()
 
 
+def test_results_outlive_their_block_and_old_steps_are_freed(spark, tmp_path):
+    with tables_in(spark, tmp_path) as stored_rows:
+        with temporary_tables(spark) as keep:
+            state = keep(materialize(spark.range(5)).where("id > 0"))
+        assert stored_rows() == [4]
+        assert supersede(state, state.where("id > 1")).count() == 3 and stored_rows() == [3]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from termloom.functions.layouts import INDEX_LINES, POSTING_REPORT, POSTING_TOTALS
 from termloom.operators.archives import parse_index_lines, parse_posting_reports
 from termloom.operators.arrangement import shard_by_term, sort_by_term
+from termloom.operators.cells import average_cells
 from termloom.operators.postings import average_frequency, posting_lists, term_frequency, term_statistics
 from termloom.operators.reports import render_index_lines, render_posting_report, render_posting_totals, render_records
+from termloom.operators.split_lines import parse_split_lines, render_split_lines
 from termloom.operators.tokens import filter_stopwords, filter_token_pattern, tokenize, tokenize_in_context
 from termloom.plans.workspace import materialize
 from tests.support import bag, physical_plan, rows
@@ -94,29 +96,55 @@ def test_gathering_common_terms_in_blocks_changes_nothing(large_data_plans, skew
         assert rows(in_blocks) == rows(render_records(skewed_postings, layout))
 
 
-def test_an_oversized_term_continues_in_order_and_loads_back_whole(large_data_plans, spark, skewed_postings):
-    records = rows(render_records(skewed_postings, INDEX_LINES, max_postings=100, block_postings=30))
-    hot_lines = [line for term, line in records if term == "hot"]
-    assert all(line.count(";") <= 30 for line in hot_lines)
-    assert re.findall("d[0-9]+", "".join(hot_lines)) == sorted(f"d{number}" for number in range(400))
-    assert len(records) == len(hot_lines) + 5 + 400
+def test_a_common_term_is_one_line_with_its_true_average(large_data_plans, spark, skewed_postings):
+    terms = materialize(term_statistics(skewed_postings))
+    records = rows(render_records(skewed_postings, INDEX_LINES, terms=terms, block_postings=4))
+    stored = rows(average_cells(terms).select("row_key", "value"))
+    assert [(term, line.split("\t")[1].rstrip(",")) for term, line in records] == sorted(stored)
+    assert re.findall("d[0-9]+", dict(records)["hot"]) == sorted(f"d{number}" for number in range(400))
 
     archive = [(1, "part", number, line) for number, (_, line) in enumerate(records)]
     loaded = parse_index_lines(spark.createDataFrame(archive, ["run_id", "index_file", "byte_offset", "line"]))
     assert bag(loaded.drop("run_id")) == bag(skewed_postings)
 
 
-def test_an_oversized_term_is_shared_among_tasks(large_data_plans, skewed_postings):
-    records = render_records(skewed_postings, INDEX_LINES, max_postings=10)
-    postings_per_task = Counter()
-    for task, line in rows(records.select(F.spark_partition_id(), "line")):
-        postings_per_task[task] += line.count(";")
-    assert max(postings_per_task.values()) < 1.5 * 1_200 / 8
+def test_a_term_too_long_for_one_row_is_refused_by_name(skewed_postings, monkeypatch):
+    monkeypatch.setattr("termloom.operators.postings.MAX_LIST_BYTES", 2_000)
+    with pytest.raises(ValueError, match="term 'hot' take 2690 bytes"):
+        render_records(skewed_postings, INDEX_LINES, block_postings=30)
+
+
+def test_split_lines_carry_true_totals_and_escape_names_after_sorting(spark):
+    postings = term_frequency(tokens_of(spark, [("a;b", "t t u"), ("a9", "t"), ("%3A\n:", "t t")]))
+    lines = render_split_lines(postings, per_line=2)
+    assert [line for *_, line in rows(lines)] == [
+        "t\t1/2\t3\t5\t1.67\t%253A%0A%3A:2;a9:1;",
+        "t\t2/2\t3\t5\t1.67\ta%3Bb:2;",
+        "u\t1/1\t1\t1\t1.00\ta%3Bb:1;",
+    ]
+    assert bag(parse_split_lines(lines).selectExpr("term", "inline(postings)")) == bag(postings)
+
+
+def test_split_lines_share_a_common_term_among_tasks(large_data_plans, skewed_postings):
+    lines = render_split_lines(skewed_postings, per_line=1, block_postings=30)
+    assert rows(lines) == rows(render_split_lines(skewed_postings, per_line=1))
+    assert max(bag(lines.select(F.spark_partition_id())).values()) < 1.5 * 1_200 / 8
+
+
+@pytest.mark.parametrize(
+    "damaged",
+    [["1/2 d1:1;"], ["1/2 d1:1;", "1/2 d2:2;"], ["1/2 d1:1;", "2/2 d2:1;"], ["1/2 d1:1;", "2/2 d2:1;d3:1;"], ["1/1 d1"]],
+)
+def test_damaged_split_lines_fail_the_load(spark, damaged):
+    # The damage is made up for the test.
+    lines = [("t\t" + line.replace(" ", "\t2\t3\t1.50\t"),) for line in damaged]
+    with pytest.raises(Exception, match="parts of term 't'|malformed split line"):
+        parse_split_lines(spark.createDataFrame(lines, "line string"))
 
 
 @pytest.mark.parametrize("layout", [POSTING_REPORT, POSTING_TOTALS])
 def test_reports_load_back_whole(large_data_plans, spark, skewed_postings, layout):
-    text = "\n".join(line for _, line in rows(render_records(skewed_postings, layout, max_postings=100)))
+    text = "\n".join(line for _, line in rows(render_records(skewed_postings, layout, block_postings=100)))
     lines = [("report", number, line) for number, line in enumerate(text.split("\n"))]
     loaded = parse_posting_reports(spark.createDataFrame(lines, ["path", "byte_offset", "line"]))
     assert bag(loaded.drop("path")) == bag(skewed_postings)
@@ -137,19 +165,28 @@ def test_term_statistics_need_two_shuffles_and_no_lists(spark):
         assert not re.search("collect_list|Python|SinglePartition", plan)
 
 
-@pytest.mark.parametrize("shards", [None, 3])
-def test_one_shuffle_both_groups_and_arranges_the_index(skewed_postings, shards):
-    plan = physical_plan(render_index_lines(skewed_postings, shards))
+def test_one_shuffle_both_groups_and_sorts_the_index(skewed_postings):
+    plan = physical_plan(render_index_lines(skewed_postings))
     assert plan.count("Exchange") == 1 and "Python" not in plan
 
 
-@pytest.mark.parametrize("shards", [None, 3])
-def test_common_terms_add_no_shuffle_after_they_join_the_others(skewed_postings, shards):
-    plan = physical_plan(render_records(skewed_postings, INDEX_LINES, shards, max_postings=100, block_postings=30))
+def test_common_terms_add_no_shuffle_after_they_join_the_others(skewed_postings):
+    plan = physical_plan(render_records(skewed_postings, INDEX_LINES, block_postings=30))
     assert plan.split("Union")[0].count("Exchange") == 1
 
 
-def test_a_continued_term_stays_in_one_shard(large_data_plans, skewed_postings):
-    records = render_records(skewed_postings, POSTING_TOTALS, shards=3, max_postings=100, block_postings=30)
+def test_shards_receive_only_finished_lines(skewed_postings):
+    in_shards, before = physical_plan(render_posting_totals(skewed_postings, shards=3)).split("Exchange", 1)
+    assert "collect_list" not in in_shards and "collect_list" in before
+
+
+def test_stored_statistics_spare_counting_documents_again(skewed_postings, monkeypatch):
+    terms = materialize(term_statistics(skewed_postings))
+    monkeypatch.delattr("termloom.operators.postings.term_statistics")
+    assert "count(" not in physical_plan(render_records(skewed_postings, INDEX_LINES, terms=terms, block_postings=30))
+
+
+def test_a_common_term_is_one_line_in_one_shard(large_data_plans, skewed_postings):
+    records = render_records(skewed_postings, POSTING_TOTALS, shards=3, block_postings=30)
     placed = rows(records.select(F.spark_partition_id(), "term"))
-    assert placed == sorted(placed) and len(set(placed)) == 406 and {shard for shard, _ in placed} == {0, 1, 2}
+    assert placed == sorted(placed) and len(placed) == 406 and {shard for shard, _ in placed} == {0, 1, 2}
