@@ -1,8 +1,8 @@
 """Learn a label, such as genre or author, from the terms of labelled documents.
 
-The model is multinomial naive Bayes held in tables. MLlib's classifiers keep a dense matrix of labels
-by terms in one process and score every label for every document, which does not last when the number
-of authors grows with the corpus.
+The model is multinomial naive Bayes held in tables. MLlib's classifiers keep a dense matrix of labels by
+terms in one process, which does not last when the number of authors grows with the corpus. Here every label
+is scored for every document too, but a block of labels at a time, so no row or task holds them all.
 """
 
 from __future__ import annotations
@@ -12,31 +12,35 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.functions.numbers import quotient
 from termloom.operators.postings import term_statistics
 from termloom.plans.joins import lookup_join
+from termloom.plans.ordering import with_preceding
+from termloom.plans.unions import union_all
 from termloom.plans.workspace import materialize
 from termloom.sources.staging import staged_output
 
-# Each label's counts are blended with this many occurrences per feature at the rates of the whole training set.
-_SMOOTHING = 10
+# Each label's counts are blended with this share of the whole training set's.
+_BLEND_SHARE = 0.02
 
 # A term is a signature of a label if most training documents with the term have that label and repeat the term.
 # Each signature that a document repeats adds this much to the label's log-odds.
 _SIGNATURE_LOG_ODDS = 3.0
 
+# Inputs of the model besides the counts of terms. No term contains a space.
+_ALWAYS, _LENGTH, _REPEATS = " always", " length", " repeats "
+
 
 @dataclass(frozen=True)
 class LabelModel:
-    """A trained classifier."""
+    """A trained classifier. A label's score is the sum of its weights times a document's inputs."""
 
     labels: DataFrame
-    """``(label, log_prior, token_penalty, frequent)``."""
+    """``(label, label_no)``, numbered from 0."""
     features: DataFrame
-    """``(term, rate)``: the terms that the model looks at, with their share of all such occurrences."""
+    """``(term, df)``: the terms that the model counts."""
     weights: DataFrame
-    """``(label, term, weight)`` for the features that a label's documents use."""
-    signatures: DataFrame
-    """``(term, label)``, with at most one label per term."""
+    """``(input, block, weights)``, with an entry for each label of a block. Absent weights are 0."""
 
     def save(self, output: str) -> None:
         """Write the model to a new folder."""
@@ -52,75 +56,62 @@ class LabelModel:
     def predict(self, postings: DataFrame) -> DataFrame:
         """``(doc, label, confidence)`` for every document; null for a model that saw no training documents.
 
-        A document is scored for the frequent labels, whose number is bounded, and for any other label
-        whose signature terms it repeats. ``confidence`` is the winner's posterior among those.
+        ``confidence`` is the winner's posterior among all labels.
         """
         postings = materialize(postings)
-        used = materialize(lookup_join(postings, self.features.select("term"), ["term"], "left_semi"))
-        lengths = used.groupBy("doc").agg(F.sum("tf").alias("length"))
-        docs = materialize(postings.select("doc").distinct().join(lengths, "doc", "left").fillna({"length": 0}))
-
-        frequent = [row.label for row in self.labels.where("frequent").select("label").collect()]
-        usual = docs.select("doc", F.explode(F.lit(frequent).cast("array<string>")).alias("label"))
-        signed = lookup_join(postings.where(F.col("tf") > 1), self.signatures, ["term"]).select("doc", "label")
-        votes = usual.withColumn("vote", F.lit(0)).unionByName(signed.withColumn("vote", F.lit(1)))
-        candidates = materialize(votes.groupBy("doc", "label").agg(F.sum("vote").alias("signatures")))
-
-        uses = lookup_join(used, candidates.select("doc", "label"), ["doc"])
-        evidence = (
-            lookup_join(uses, self.weights, ["label", "term"])
-            .groupBy("doc", "label")
-            .agg(F.sum(F.col("tf") * F.col("weight")).alias("evidence"))
-        )
-        score = (
-            F.col("log_prior")
-            + F.coalesce("evidence", F.lit(0.0))
-            - F.col("length") * F.col("token_penalty")
-            + _SIGNATURE_LOG_ODDS * F.col("signatures")
-        )
-        weighed = lookup_join(candidates.join(evidence, ["doc", "label"], "left"), self.labels, ["label"])
-        scores = materialize(lookup_join(weighed, docs, ["doc"]).select("doc", "label", score.alias("score")))
-
-        winners = scores.groupBy("doc").agg(F.max(F.struct("score", "label")).alias("winner"))
-        predictions = (
-            lookup_join(scores, winners, ["doc"])
-            .groupBy("doc", F.col("winner.label").alias("label"))
-            .agg((1 / F.sum(F.exp(F.col("score") - F.col("winner.score")))).alias("confidence"))
-        )
-        return docs.select("doc").join(predictions, "doc", "left")
-
-
-def train_label_model(
-    postings: DataFrame, known: DataFrame, min_doc_share: float, frequent_labels: int = 32
-) -> LabelModel:
+        counted = lookup_join(postings, self.features, ["term"], "left", counted_by="df")
+        docs = materialize(counted.groupBy("doc").agg(F.sum(F.nvl2("df", "tf", F.lit(0))).alias("length")))
+        inputs = [
+            postings.select("doc", "term", "tf"),
+            postings.where(F.col("tf") > 1).select("doc", F.concat(F.lit(_REPEATS), "term"), F.lit(1)),
+            docs.select("doc", F.lit(_LENGTH), "length"),
+            docs.select("doc", F.lit(_ALWAYS), F.lit(1)),
+        ]
+        weighed = lookup_join(union_all(rows.toDF("doc", "input", "amount") for rows in inputs), self.weights, ["input"])
+        width = self.weights.agg(F.max(F.size("weights"))).first()[0] or 1
+        sums = F.array(*[F.sum(F.col("amount") * F.col("weights")[slot]) for slot in range(width)])
+        scores = weighed.groupBy("doc", "block").agg(F.array_compact(sums).alias("scores"))
+
+        # Each block is reduced to its best score and to the sum of its likelihoods relative to that.
+        best = F.col("best")
+        label_no = F.col("block") * width + F.array_position("scores", best) - 1
+        mass = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
+        summary = F.struct(best, label_no.alias("label_no"), mass.alias("mass"))
+        merged = scores.withColumn("best", F.array_max("scores")).groupBy("doc").agg(F.collect_list(summary).alias("blocks"))
+        mass = F.aggregate("blocks", F.lit(0.0), lambda total, block: total + block["mass"] * F.exp(block["best"] - best))
+        winners = merged.withColumn("winner", F.array_max("blocks")).select("doc", "blocks", "winner.*")
+        predictions = materialize(winners.select("doc", "label_no", (1 / mass).alias("confidence")))
+        named = lookup_join(predictions, self.labels, ["label_no"])
+        return docs.join(named, "doc", "left").select("doc", "label", "confidence")
+
+
+def train_label_model(postings: DataFrame, known: DataFrame, min_doc_share: float = 0.0, block_labels: int = 32) -> LabelModel:
     """Learn from the documents that ``known``, a frame of ``(doc, label)``, gives a label.
 
-    The features are the terms in at least ``min_doc_share`` of those documents. A small share takes in
-    subject words, which tell genres apart. A large one keeps to function words, which betray authors.
+    By default all terms are counted, as subject words tell genres apart. With a large ``min_doc_share`` only the
+    function words in that share of the documents are, which betray authors. Any term can be a signature.
     """
-    training = materialize(lookup_join(postings, known, ["doc"]))
+    training = materialize(lookup_join(materialize(postings), known, ["doc"]))
     label_docs = materialize(training.groupBy("label").agg(F.count_distinct("doc").alias("docs")))
-    docs = label_docs.agg(F.sum("docs")).first()[0] or 0
+    labels = materialize(with_preceding(label_docs, [], ["label"], sums={"label_no": F.lit(1)}))
+    label_count, docs = labels.agg(F.count("*"), F.coalesce(F.sum("docs"), F.lit(0))).first()
     terms = materialize(term_statistics(training))
-    common = terms.where(F.col("df") >= min_doc_share * docs)
-    size, occurrences = common.agg(F.count("*"), F.sum("cf")).first()
-    features = materialize(common.select("term", (F.col("cf") / occurrences).alias("rate")))
-    blend = _SMOOTHING * max(size, 1)
-
-    usage = materialize(
-        lookup_join(training, features, ["term"]).groupBy("label", "term", "rate").agg(F.sum("tf").alias("cf"))
-    )
-    weights = usage.select("label", "term", F.log1p(F.col("cf") / (blend * F.col("rate"))).alias("weight"))
-    penalties = usage.groupBy("label").agg(F.log1p(F.sum("cf") / blend).alias("token_penalty"))
-    frequent = [row.label for row in label_docs.orderBy(F.desc("docs"), "label").take(frequent_labels)]
-    labels = label_docs.join(penalties, "label", "left").select(
-        "label",
-        F.log(F.col("docs") / docs).alias("log_prior"),
-        F.coalesce("token_penalty", F.lit(0.0)).alias("token_penalty"),
-        F.col("label").isin(frequent).alias("frequent"),
-    )
-
-    repeated = training.where(F.col("tf") > 1).groupBy("term", "label").agg(F.count("*").alias("docs"))
-    telling = lookup_join(repeated.where(F.col("docs") > 1), terms.where(F.col("df") > 1), ["term"])
-    signatures = telling.where(2 * F.col("docs") > F.col("df")).select("term", "label")
-    return LabelModel(labels, features, weights, signatures)
+    features = terms.where(F.col("df") >= min_doc_share * docs)
+
+    usage = training.groupBy("label", "term").agg(F.sum("tf").alias("uses"), F.count_if(F.col("tf") > 1).alias("repeaters"))
+    usage = materialize(lookup_join(materialize(usage), terms, ["term"]))
+    counted, repeaters = usage.where(F.col("df") >= min_doc_share * docs), F.col("repeaters")
+    blend = _BLEND_SHARE * F.col("cf") + 1
+    length_cost = F.log1p(F.sum("uses") / features.agg(F.sum(blend)).first()[0])
+    signatures = usage.where((repeaters > 1) & (2 * repeaters > F.col("df")))
+    entries = [
+        counted.select("label", "term", F.log1p(F.col("uses") / blend)),
+        counted.groupBy("label").agg(F.lit(_LENGTH), -length_cost),
+        signatures.select("label", F.concat(F.lit(_REPEATS), "term"), F.lit(_SIGNATURE_LOG_ODDS)),
+        labels.select("label", F.lit(_ALWAYS), F.log(F.col("docs") / docs)),
+    ]
+    numbered = lookup_join(union_all(rows.toDF("label", "input", "weight") for rows in entries), labels, ["label"])
+    width = max(min(block_labels, label_count), 1)
+    slots = [F.max(F.when(F.col("label_no") % width == slot, F.col("weight"))) for slot in range(width)]
+    weights = numbered.groupBy("input", quotient(F.col("label_no"), width).alias("block")).agg(F.array(*slots).alias("weights"))
+    return LabelModel(labels.drop("docs"), features.select("term", "df"), weights)

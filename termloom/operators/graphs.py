@@ -1,6 +1,7 @@
 """Networks of terms and of documents.
 
 Every step of an iteration is written to the shared folder, so plans stay short and a lost executor costs one step.
+The step before it is then freed.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from termloom.plans.joins import lookup_join
 from termloom.plans.sparse import SparseMatrix
-from termloom.plans.workspace import materialize
+from termloom.plans.workspace import materialize, release, temporary_tables
 
 
 def rank_central_terms(
@@ -35,12 +36,14 @@ def rank_central_terms(
     state = terms.withColumn("score", restart + damping * weight / total_weight).withColumn("previous", score)
 
     with SparseMatrix(links, "term", "neighbour", "together") as matrix:
-        momentum, next_check = 1.0, 0
+        momentum, next_check, stored = 1.0, 0, []
         for step in range(max_steps):
             inflow = matrix.times(state.withColumn("vector", F.array(score / weight)), 1)
             state = materialize(
                 state.join(inflow, "id").withColumn("update", restart + damping * F.col("vector")[0]).drop("vector")
             )
+            release(*stored)
+            stored = [state]
             if step >= next_check:
                 error = _relative_error_bound(state, restart, damping)
                 if error <= tolerance:
@@ -93,20 +96,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     the logarithm of a chain's length. A node's least neighbour comes from an aggregation and is joined
     back, so no task collects the neighbours of a hub.
     """
-    node, other = F.col("node"), F.col("other")
-    edges = materialize(_downward(links, node, other))
+    edges = materialize(_downward(links, F.col("node"), F.col("other")))
     while not _is_forest_of_stars(edges):
-        both_ways = edges.unionByName(edges.toDF("other", "node"))
-        least = both_ways.groupBy("node").agg(F.min(F.least(node, other)).alias("least"))
-        larger_neighbours = lookup_join(edges.toDF("other", "node"), least, ["node"])
-        edges = materialize(_downward(larger_neighbours, other, F.col("least")))
-
-        least = materialize(edges.groupBy("node").agg(F.min(other).alias("least")))
-        smaller_neighbours = lookup_join(edges, least, ["node"]).select(other.alias("node"), "least")
-        edges = materialize(_downward(smaller_neighbours.unionByName(least), node, F.col("least")))
+        with temporary_tables(links.sparkSession) as keep:
+            earlier, edges = edges, keep(_rewired(edges))
+        release(earlier)
     return edges.toDF("node", "root")
 
 
+def _rewired(edges: DataFrame) -> DataFrame:
+    """Point each node's larger neighbours to its least one, and then its smaller neighbours."""
+    node, other, degree = F.col("node"), F.col("other"), F.count("*").alias("degree")
+    both_ways = edges.unionByName(edges.toDF("other", "node"))
+    least = both_ways.groupBy("node").agg(F.min(F.least(node, other)).alias("least"), degree)
+    larger_neighbours = lookup_join(edges.toDF("other", "node"), least, ["node"], counted_by="degree")
+    edges = materialize(_downward(larger_neighbours, other, F.col("least")))
+
+    least = materialize(edges.groupBy("node").agg(F.min(other).alias("least"), degree))
+    smaller_neighbours = lookup_join(edges, least, ["node"], counted_by="degree").select(other.alias("node"), "least")
+    return _downward(smaller_neighbours.unionByName(least.drop("degree")), node, F.col("least"))
+
+
 def _downward(links: DataFrame, one: Column, another: Column) -> DataFrame:
     """Distinct edges from the greater end to the lesser."""
     ends = [F.greatest(one, another).alias("node"), F.least(one, another).alias("other")]

@@ -33,7 +33,8 @@ def segment_long_terms(tokens: DataFrame, max_word_length: int = 16) -> DataFram
         .withColumn("size", F.explode(F.sequence(F.lit(1), F.length("onward"))))
         .select("term_id", "start", "size", F.left("onward", "size").alias("piece"))
     )
-    usable = lookup_join(substrings, words, ["piece"], "left").where(F.col("cf").isNotNull() | (F.col("size") == 1))
+    looked_up = lookup_join(substrings, words, ["piece"], "left", salt_from=["term_id", "start"])
+    usable = looked_up.where(F.col("cf").isNotNull() | (F.col("size") == 1))
     step = F.struct("start", "size", F.log(total / F.coalesce("cf", F.lit(1))).alias("cost"))
     lattices = usable.groupBy("term_id").agg(F.sort_array(F.collect_list(step)).alias("steps"))
 

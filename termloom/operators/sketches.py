@@ -64,10 +64,22 @@ def estimate_frequent_terms(tokens: DataFrame, share: float = 0.001) -> DataFram
 
 
 def estimate_average_frequency(tokens: DataFrame) -> DataFrame:
-    """Per term its exact ``cf`` and an estimate of ``df``, from one shuffle of sketches in place of postings."""
-    sketch = F.hll_sketch_agg("doc", SKETCH_BITS)
-    terms = tokens.groupBy("term").agg(F.count("*").alias("cf"), F.hll_sketch_estimate(sketch).alias("docs"))
-    df = F.greatest(F.least("docs", "cf"), F.lit(1))
+    """Per term its exact ``cf`` and a HyperLogLog estimate of ``df``.
+
+    Only the registers in use exist, as narrow rows. One sketch object per term would push Spark into sorting the tokens.
+    """
+    registers, hashed = 1 << SKETCH_BITS, F.xxhash64("doc")
+    used = tokens.groupBy("term", hashed.bitwiseAND(registers - 1).cast("short")).agg(
+        F.count("*").alias("cf"), F.min(F.shiftrightunsigned(hashed, 33).cast("int")).alias("least")
+    )
+    # Two to the minus the place of the first 1 in the least of a register's 31-bit hashes.
+    power = F.pow(2, F.floor(F.log2(F.col("least") + 0.5)) - 31)
+    terms = used.groupBy("term").agg(
+        F.sum("cf").alias("cf"), (registers - F.count("*")).alias("unused"), F.sum(power).alias("powers")
+    )
+    harmonic = registers**2 / (2 * math.log(2)) / (F.col("powers") + F.col("unused"))
+    linear = registers * F.log(F.try_divide(F.lit(registers), "unused"))
+    df = F.least(F.round(F.when(linear <= 3 * registers, linear).otherwise(harmonic)).cast("long"), "cf")
     return terms.select("term", "cf", df.alias("df_estimate"), (F.col("cf") / df).alias("avg_estimate"))
 
 
@@ -101,28 +113,28 @@ class CountMin:
         return terms.withColumn("counter", F.explode(F.array(*counters)))
 
 
-def estimate_index_quantiles(
-    postings: DataFrame, per_milles: Sequence[int] = (100, 500, 900, 990, 999), accuracy: int = 10_000
-) -> DataFrame:
-    """Quantiles of ``df``, ``avg_tf``, ``tf`` and document length, off by at most ``1 / accuracy`` in rank."""
+def estimate_index_quantiles(postings: DataFrame, per_milles: Sequence[int] = (100, 500, 900, 990, 999)) -> DataFrame:
+    """Quantiles of ``df``, ``avg_tf``, ``tf`` and document length, from a histogram of each.
+
+    Counts and their quotients take few distinct values, so tasks reduce them to little and the ranks are exact.
+    """
     postings = materialize(postings)
-    cores = postings.sparkSession.sparkContext.defaultParallelism
-    fractions = [per_mille / 1000 for per_mille in per_milles]
-
-    def summarize(frame: DataFrame, *measures: str) -> DataFrame:
-        quantiles = [F.percentile_approx(F.col(name).cast("double"), fractions, accuracy) for name in measures]
-        # One task merges the partial summaries, so there is only one of them per core.
-        summary = frame.coalesce(cores).agg(F.count("*"), *quantiles).toDF("items", *measures)
-        return summary.unpivot("items", list(measures), "measure", "estimates")
-
-    summaries = [
-        summarize(term_statistics(postings), "df", "avg_tf"),
-        summarize(postings, "tf"),
-        summarize(document_lengths(postings).withColumnRenamed("length", "doc_length"), "doc_length"),
+
+    def values_of(frame: DataFrame, *measures: str) -> DataFrame:
+        return frame.select(*[F.col(name).cast("double") for name in measures]).unpivot([], None, "measure", "estimate")
+
+    values = [
+        values_of(term_statistics(postings), "df", "avg_tf"),
+        values_of(postings, "tf"),
+        values_of(document_lengths(postings).withColumnRenamed("length", "doc_length"), "doc_length"),
     ]
-    points = F.inline(F.arrays_zip(F.lit(list(per_milles)), "estimates")).alias("per_mille", "estimate")
-    quantiles = union_all(summaries).select("measure", "items", points)
-    return quantiles.select("measure", "per_mille", "items", "estimate")
+    histogram = materialize(union_all(values).groupBy("measure", "estimate").count())
+    items = histogram.groupBy("measure").agg(F.sum("count").alias("items"))
+    wanted = items.withColumn("per_mille", F.explode(F.lit(list(per_milles))))
+    ranked = with_preceding(histogram, ["measure"], ["estimate"], sums={"below": F.col("count")})
+    rank = F.greatest(F.ceil(F.col("items") * F.col("per_mille") / 1000), F.lit(1))
+    holding = ranked.join(F.broadcast(wanted), "measure").where((rank - F.col("below")).between(1, F.col("count")))
+    return holding.select("measure", "per_mille", "items", "estimate")
 
 
 def estimate_vocabulary_overlap(docs: DataFrame, catalog: DataFrame) -> DataFrame:

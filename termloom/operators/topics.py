@@ -1,95 +1,102 @@
 """Structure without labels: shelves of similar documents, and topics.
 
-Both models look at a fixed number of the most widespread terms, so their size does not depend on the
-corpus. Every document is placed, whichever terms it has.
+Both models use every term of every document. Their term side is a table, like their document side.
+Counts are damped by a logarithm, so that a few repeated names do not outweigh the subject.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.vectors import unit_length
-from termloom.operators.latent import truncated_svd
-from termloom.operators.postings import document_frequency
+from termloom.functions.vectors import as_matrix, as_vectors, unit_length
+from termloom.operators.latent import gram_matrix, truncated_svd
 from termloom.operators.tokens import filter_stopwords
 from termloom.operators.weights import unit_vectors
-from termloom.plans.joins import lookup_join
-from termloom.plans.partitioning import spread
-from termloom.plans.workspace import materialize
+from termloom.plans.ordering import top_per_group
+from termloom.plans.sparse import SparseMatrix
+from termloom.plans.workspace import materialize, supersede
 
-# An online LDA step should see about this many documents or more.
-_MIN_DOCS_PER_STEP = 500
 
-
-def widespread_terms(postings: DataFrame, size: int) -> DataFrame:
-    """``(term, term_no)`` for the ``size`` terms in most documents, numbered from 0."""
-    order = [F.desc("df"), F.col("term")]
-    top = document_frequency(postings).orderBy(*order).limit(size)
-    return materialize(top.select("term", (F.row_number().over(Window.orderBy(*order)) - 1).alias("term_no")))
-
-
-def shelve_documents(postings: DataFrame, shelves: int = 12, vocabulary_size: int = 2048, seed: int = 1) -> DataFrame:
+def shelve_documents(postings: DataFrame, shelves: int = 12, seed: int = 1) -> DataFrame:
     """``(doc, cluster_no)``: k-means on the directions of the documents in a latent space.
 
-    Counts are damped by a logarithm, so that a few repeated names do not outweigh the subject.
+    Documents without a direction, whose terms are in all documents or in no other, share the shelf nearest the origin.
     """
     postings = materialize(postings)
-    common = lookup_join(postings, widespread_terms(postings, vocabulary_size), ["term"], "left_semi")
     docs = materialize(postings.select("doc").distinct())
-    weights = unit_vectors(common.withColumn("tf", F.log1p("tf")), docs.count()).select("doc", "term", "weight")
-    svd = truncated_svd(weights, shelves, tolerance=0.15, oversampling=4)
-    if shelves < 2 or not svd.singular_values:
+    svd = truncated_svd(_damped_weights(postings, docs.count()), shelves, tolerance=0.1, oversampling=4)
+    width = len(svd.singular_values)
+    if shelves < 2 or not width:
         return docs.withColumn("cluster_no", F.lit(0))
 
     # Rounding removes summation noise, so documents with equal counts become the very same point.
-    direction = F.transform(unit_length(F.col("vector"), len(svd.singular_values)), lambda value: F.round(value, 6))
-    placed = svd.coordinates.where(F.exists("vector", lambda value: F.abs(value) > 1e-6))
-    points = materialize(placed.select(F.col("id").alias("doc"), array_to_vector(direction).alias("features")))
-    model = KMeans(k=shelves, seed=seed, predictionCol="cluster_no").fit(points)
-    return docs.join(model.transform(points).select("doc", "cluster_no"), "doc", "left").fillna({"cluster_no": 0})
+    direction = F.transform(unit_length(F.col("vector"), width), lambda value: F.round(value, 6))
+    point = F.when(F.exists("vector", lambda value: F.abs(value) > 1e-6), direction).otherwise(F.lit([0.0] * width))
+    placed = docs.join(svd.coordinates.toDF("doc", "vector"), "doc", "left")
+    points = materialize(placed.select("doc", array_to_vector(point).alias("features")))
+    return KMeans(k=shelves, seed=seed, predictionCol="cluster_no").fit(points).transform(points).drop("features")
 
 
 def learn_topics(
-    postings: DataFrame,
-    stop_words: DataFrame,
-    topics: int = 10,
-    terms_per_topic: int = 10,
-    vocabulary_size: int = 2048,
-    steps: int = 20,
-    seed: int = 1,
+    postings: DataFrame, stop_words: DataFrame, topics: int = 10, terms_per_topic: int = 10, steps: int = 8, seed: int = 1
 ) -> tuple[DataFrame, DataFrame]:
-    """Latent Dirichlet allocation by online variational Bayes.
+    """Topics by non-negative factorisation of the TF-IDF matrix, in ``steps`` full passes of alternating least squares.
 
-    Returns ``(topic, rank, term, weight)`` for each topic's leading terms, and ``(doc, topic, share)`` for
-    every document. A document with none of the model's terms has equal shares.
+    Returns ``(topic, rank, term, weight)`` for each topic's leading terms, and ``(doc, topic, share)`` for every
+    document. A document that no topic explains, such as one of stop words alone, gets the mix of the whole corpus.
     """
     postings = materialize(postings)
-    vocabulary = widespread_terms(filter_stopwords(postings, stop_words), vocabulary_size)
-    size = vocabulary.count()
-    docs = postings.select("doc").distinct()
-    even_mix = F.array_repeat(F.lit(1 / topics), topics)
-    if not size:
-        no_terms = docs.sparkSession.createDataFrame([], "topic int, rank int, term string, weight double")
-        return no_terms, docs.select("doc", F.posexplode(even_mix).alias("topic", "share"))
-
-    # A document's list has at most one entry per vocabulary term.
-    counts = F.sort_array(F.collect_list(F.struct("term_no", "tf")))
-    as_vector = F.udf(lambda term_nos, tfs: SparseVector(size, term_nos, tfs), VectorUDT(), useArrow=True)
-    bags = lookup_join(postings, vocabulary, ["term"]).groupBy("doc").agg(counts.alias("counts"))
-    bags = spread(materialize(bags.select("doc", as_vector("counts.term_no", "counts.tf").alias("features"))))
-    step_share = min(1.0, max(3 / steps, _MIN_DOCS_PER_STEP / bags.count()))
-    model = LDA(k=topics, maxIter=steps, subsamplingRate=step_share, learningOffset=1.0, seed=seed).fit(bags)
-
-    leading = model.describeTopics(terms_per_topic).select(
-        "topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("place", "entry")
-    )
-    topic_terms = leading.join(vocabulary, F.col("entry.termIndices") == F.col("term_no")).select(
-        "topic", (F.col("place") + 1).alias("rank"), "term", F.col("entry.termWeights").alias("weight")
-    )
-    mixes = model.transform(bags).select("doc", vector_to_array("topicDistribution").alias("mix"))
-    shares = F.posexplode(F.coalesce("mix", even_mix)).alias("topic", "share")
-    return topic_terms, docs.join(mixes, "doc", "left").select("doc", shares)
+    docs = materialize(postings.select("doc").distinct())
+    # Counting one document more leaves a term that is in all of them a small weight.
+    weights = materialize(_damped_weights(filter_stopwords(postings, stop_words), docs.count() + 1))
+    draws = [F.pow(F.xxhash64("doc", F.lit(seed), F.lit(topic)) / 2.0**63, 4) for topic in range(topics)]
+    doc_side = by_doc = materialize(docs.select(F.col("doc").alias("id"), F.array(*draws).alias("vector")))
+    with SparseMatrix(weights, "doc", "term", "weight") as matrix, SparseMatrix(weights, "term", "doc", "weight") as transposed:
+        for step in range(steps):
+            gram = gram_matrix(doc_side, topics)
+            by_term = supersede(by_doc, transposed.times(doc_side, topics))
+            term_side = _nonnegative_solutions(by_term, gram)
+            gram, product = gram_matrix(term_side, topics), matrix.times(term_side, topics)
+            by_doc = materialize(product) if step == steps - 1 else supersede(by_term, product)
+            doc_side = _nonnegative_solutions(by_doc, gram)
+
+    term_side = materialize(term_side)
+    sizes, topic = _column_sums(term_side, topics), F.col("topic")
+    entries = term_side.select(F.col("id").alias("term"), F.posexplode("vector").alias("topic", "weight")).where("weight > 0")
+    leading = top_per_group(entries, ["topic"], [F.desc("weight"), "term"], terms_per_topic)
+    topic_terms = leading.select("topic", "rank", "term", (F.col("weight") / F.lit(sizes.tolist())[topic]).alias("weight"))
+
+    overall = _column_sums(doc_side, topics) * sizes + 1e-12
+    masses = [F.col("vector")[at] * size for at, size in enumerate(sizes.tolist())]
+    mix = F.when(F.col("total") > 0, F.array(*[mass / F.col("total") for mass in masses]))
+    shares = F.posexplode(mix.otherwise(F.lit((overall / overall.sum()).tolist()))).alias("topic", "share")
+    mixes = docs.join(doc_side.toDF("doc", "vector"), "doc", "left").withColumn("total", sum(masses))
+    return topic_terms, mixes.select("doc", shares)
+
+
+def _damped_weights(postings: DataFrame, doc_count: int) -> DataFrame:
+    return unit_vectors(postings.withColumn("tf", F.log1p("tf")), doc_count).select("doc", "term", "weight")
+
+
+def _nonnegative_solutions(products: DataFrame, gram: np.ndarray, sweeps: int = 30) -> DataFrame:
+    """For each row ``b``, the ``x >= 0`` that minimises ``x'Gx - 2 b'x``, by coordinate descent."""
+
+    def solve(vectors: pa.Array) -> pa.Array:
+        residuals = as_matrix(vectors, len(gram)).T.copy()
+        solutions = np.zeros_like(residuals)
+        for at in np.flatnonzero(gram.diagonal() > 0).tolist() * sweeps:
+            change = np.maximum(residuals[at] / gram[at, at], -solutions[at])
+            solutions[at] += change
+            residuals -= gram[:, at, None] * change
+        return as_vectors(solutions.T)
+
+    return products.withColumn("vector", F.arrow_udf(solve, "array<double>")("vector"))
+
+
+def _column_sums(rows: DataFrame, width: int) -> np.ndarray:
+    return np.array([total or 0.0 for total in rows.agg(*[F.sum(F.col("vector")[at]) for at in range(width)]).first()])

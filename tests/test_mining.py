@@ -14,6 +14,7 @@ from termloom.operators.embeddings import learn_term_vectors, nearest_terms
 from termloom.operators.graphs import connected_components
 from termloom.operators.latent import latent_semantic_space, place_documents, truncated_svd
 from termloom.operators.postings import term_frequency
+from termloom.operators.reordering import renumber_documents
 from termloom.operators.segmentation import segment_long_terms
 from termloom.operators.similarity import nearest_documents
 from termloom.operators.tokens import tokenize
@@ -22,7 +23,7 @@ from termloom.operators.weights import unit_vectors
 from termloom.queries import mining
 from termloom.queries.structures import POSTINGS_SQL
 from tests import awkward
-from tests.support import rows, split_terms, sql_rows
+from tests.support import rows, settings, split_terms, sql_rows, tables_in
 
 
 def postings_of(spark, docs):
@@ -70,11 +71,13 @@ def test_every_centrality_is_within_a_percent_of_the_solution(spark, tables):
     assert max(abs(score / solution[number[term]] - 1) for term, _, score in result) < 0.01
 
 
-def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
+def test_components_of_a_long_chain_a_hub_and_a_loop(spark, tmp_path):
     chain = random.Random(1).sample(range(1_000, 1_300), 300)
     hub = [(500, spoke) for spoke in range(400, 600)]
     links = [*zip(chain, chain[1:]), *hub, (1, 2), (2, 3), (3, 1), (1, 2), (7, 7)]
-    roots = rows(connected_components(spark.createDataFrame(links, "node int, other int")))
+    with tables_in(spark, tmp_path) as stored_rows:
+        roots = rows(connected_components(spark.createDataFrame(links, "node int, other int")))
+        assert stored_rows() == [len(roots)]
     expected = [(node, root) for root, end in [(1, 4), (400, 600), (1_000, 1_300)] for node in range(root + 1, end)]
     assert sorted(roots) == expected
 
@@ -100,7 +103,17 @@ def test_the_neighbour_search_widens_when_heavy_terms_mislead(spark):
     twins = [" ".join(f"twin{number // 2}-{term}" for term in range(40)) for number in range(36)]
     groups = [" ".join(f"group{number // 6}-{term}" for term in range(60)) for number in range(36)]
     postings = postings_of(spark, [(f"d{number}", f"{twins[number]} {groups[number]}") for number in range(36)])
-    assert_good_neighbours(rows(nearest_documents(unit_vectors(postings, 36))), rows(postings), 0.94)
+    assert_good_neighbours(rows(nearest_documents(unit_vectors(postings, 36), reach=2)), rows(postings), 0.94)
+
+
+def test_a_hub_and_a_document_of_common_terms_get_their_true_neighbours(large_data_plans, spark):
+    pick = random.Random(4)
+    texts = [" ".join(f"t{int(pick.paretovariate(0.4))}" for _ in range(30)) for _ in range(120)]
+    docs = [*((f"d{at}", text) for at, text in enumerate(texts)), ("hub", " ".join(texts)), ("common", "t2 t3 t4")]
+    postings = postings_of(spark, docs)
+    result = rows(nearest_documents(unit_vectors(postings, len(docs)), quality=0.99, reach=8))
+    assert_good_neighbours(result, rows(postings), 0.99)
+    assert sum(other == "hub" for _, other, _, _ in result) > 100 and "common" in {row[0] for row in result}
 
 
 def assert_leading_components(result: list[tuple], postings: list[tuple]) -> None:
@@ -192,13 +205,25 @@ def test_awkward_labels_are_predicted_verbatim(spark, awkward_tables):
 
 
 def test_a_rare_label_is_reached_through_its_signature_terms(large_data_plans, spark):
-    docs = themed_docs("xy", 5) + [(name, "the hero hero town town") for name in ("z0", "z1", "unsigned")]
+    docs = themed_docs("xy", 6)[:-1] + [(name, "the hero hero town town") for name in ("z0", "z1", "unsigned")]
     known = spark.createDataFrame([(doc, doc[0]) for doc, _ in docs[:-1]], "doc string, label string")
-    model = train_label_model(postings_of(spark, docs), known, min_doc_share=0.1, frequent_labels=1)
+    model = train_label_model(postings_of(spark, docs), known, min_doc_share=0.3)
     predicted = dict(row[:2] for row in rows(model.predict(postings_of(spark, [docs[-1], ("alien", "unseen")]))))
     assert predicted == {"unsigned": "z", "alien": "x"}
 
 
+def test_each_of_many_authors_who_share_all_their_terms_can_win(large_data_plans, spark):
+    def text(author: int) -> str:
+        return " ".join(f"w{word} " * (30 if word == author else 2) for word in range(40))
+
+    training = [(f"{author}-{copy}", text(author)) for author in range(40) for copy in range(1 + author % 3)]
+    known = spark.createDataFrame([(doc, doc.partition("-")[0]) for doc, _ in training], "doc string, label string")
+    model = train_label_model(postings_of(spark, training), known, min_doc_share=0.2)
+    result = rows(model.predict(postings_of(spark, [*((str(author), text(author)) for author in range(40)), ("?", "new")])))
+    assert len(result) == 41 and all(doc in (label, "?") for doc, label, _ in result)
+    assert [confidence for doc, _, confidence in result if doc == "?"] == pytest.approx([3 / len(training)])
+
+
 def test_without_training_documents_there_is_no_prediction(spark):
     postings = postings_of(spark, [("d", "a b")])
     model = train_label_model(postings, spark.createDataFrame([], "doc string, label string"), min_doc_share=0.1)
@@ -222,6 +247,34 @@ def test_equal_documents_share_a_shelf_even_with_more_shelves_than_documents(lar
     assert len(shelves) == 4 and shelves["a"] == shelves["b"] != shelves["c"]
 
 
+def test_shelves_and_topics_see_documents_that_differ_only_in_rare_terms(spark):
+    filler = " ".join(f"common{number}" for number in range(2_100))
+    postings = postings_of(spark, [(doc, f"{text} {filler}") for doc, text in themed_docs()])
+    _, mixes = learn_topics(postings, spark.createDataFrame([], "term string"), topics=3)
+    for placed in (shelve_documents(postings, shelves=3), mixes.groupBy("doc").agg(F.max_by("topic", "share"))):
+        groups = {(group, doc[0]) for doc, group in rows(placed)}
+        assert len(groups) == len(dict(groups)) == 3
+
+
+def gap_costs(postings: list[tuple], numbers: dict[str, int]) -> dict[str, float]:
+    costs, latest = dict.fromkeys(numbers, 0.0), {}
+    for number, term, doc in sorted((numbers[doc], term, doc) for term, doc, _ in postings):
+        costs[doc] += math.log2(number - latest.get(term, number - 1))
+        latest[term] = number
+    return costs
+
+
+@pytest.mark.parametrize("interleaved", [True, False])
+def test_new_document_numbers_shrink_the_gaps_or_stay_as_they_are(spark, interleaved):
+    chain = [(f"d{number:02}", f"t{number} t{number + 1}") for number in range(40)]
+    postings = postings_of(spark, [(doc[::-1], text) for doc, text in themed_docs()] if interleaved else chain)
+    docs, old_nos, old_costs, new_nos, new_costs = zip(*sorted(rows(renumber_documents(postings, shelves=3))))
+    assert list(old_nos) == sorted(new_nos) == list(range(len(docs)))
+    for numbers, costs in ((old_nos, old_costs), (new_nos, new_costs)):
+        assert dict(zip(docs, costs)) == pytest.approx(gap_costs(rows(postings), dict(zip(docs, numbers))))
+    assert sum(new_costs) < 0.2 * sum(old_costs) if interleaved else new_nos == old_nos
+
+
 def test_topics_recover_planted_themes(spark):
     postings = postings_of(spark, [*themed_docs(), ("only stop words", "the"), ("no text", None)])
     topic_terms, mixes = learn_topics(postings, spark.createDataFrame([("the",), (None,)], "term string"), topics=6)
@@ -257,8 +310,12 @@ def test_nearest_terms_come_close_to_brute_force(large_data_plans, spark):
     found = [cosine for *_, cosine in result]
     assert found == pytest.approx([cosines[int(term), int(neighbour)] for term, _, neighbour, _ in result])
     assert len(found) == 5 * len(vectors) and sum(found) >= 0.97 * np.sort(cosines)[:, -5:].sum()
+    with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "77"}):
+        assert sorted(rows(nearest_terms(frame.repartition(5), block=128))) == sorted(result)
 
 
 def test_awkward_terms_get_neighbours(large_data_plans, spark, awkward_tables):
     result = rows(mining.term_embeddings(spark, awkward_tables))
+    accompanied = {term for terms in corpus_term_lists(awkward_tables) if len(set(terms)) > 1 for term in terms}
+    assert {row[0] for row in result} == accompanied
     assert result and all(term != neighbour and -1 <= cosine <= 1 for term, _, neighbour, cosine in result)
