@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm.batches import from_bytes, text_chunks
+from termloom.llm.batches import CHUNK_BYTES, from_bytes, text_chunks
 from termloom.llm.columns import unpack_row
 from termloom.llm.configurations import Configuration, plan_sequences
 from termloom.llm.token_ids import ID_TYPE, Encoder, TokenizerFile
@@ -38,7 +38,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, 2 * CHUNK_BYTES):
             encoder = encoder or Encoder(tokenizer)
             ids, offsets = encoder.encode(chunk["text"])
             totals = np.diff(offsets) + 1

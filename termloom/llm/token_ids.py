@@ -1,8 +1,8 @@
 """Token ids of whole texts, by a tokenizer file of the ``tokenizers`` library.
 
-A byte-level BPE tokenizer never lets a token reach from a visible character into the white space after it. Texts are
-therefore cut at those points, and each distinct segment is encoded once and remembered. That gives the very same
-ids several times faster. Any other kind of tokenizer encodes each text directly.
+A byte-level BPE tokenizer never lets a token reach from a visible character into the white space after it, nor from
+a letter into punctuation. Texts are therefore cut at such points, and each distinct segment is encoded once and
+remembered. That gives the very same ids several times faster. Any other kind of tokenizer encodes each text directly.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ from termloom.llm.batches import from_bytes, is_blank, to_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-# How many segments an encoder remembers before it starts afresh.
+# How many segments an encoder remembers before it forgets the later half.
 REMEMBERED_SEGMENTS = 500_000
 
-_SEGMENTS_PER_CALL = 200
+_SEGMENTS_PER_CALL = 1_000
+_PUNCTUATION = ".,;:!?#$%&*"
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class TokenizerFile:
             and not splitter.add_prefix_space
             and vocabulary.keys() >= set(splitter.alphabet())
             and not any(token.lstrip or token.rstrip or token.single_word for token in added)
-            and all("!" <= character <= "~" for token in added for character in token.content)
+            and all("!" <= each <= "~" and each not in _PUNCTUATION for token in added for each in token.content)
         )
         sizes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
         return TokenizerFile(tokenizer.to_str(), sizes if may_segment else None)
@@ -61,7 +62,7 @@ class Encoder:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer, self._token_bytes = Tokenizer.from_str(file.definition), file.token_bytes
-        self._remembered: dict[str, bytes] = {}
+        self._segments, self._segment_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
         self._ends_like_space = np.zeros((256, 256), bool)
         for space in filter(str.isspace, map(chr, range(0x3001))):
             *leading, last = space.encode()
@@ -72,30 +73,38 @@ class Encoder:
         if self._token_bytes is None:
             ids, counts = self._encode_each([text or "" for text in texts.to_pylist()])
             return ids, np.append(0, np.cumsum(counts))
+        if len(self._segments) > REMEMBERED_SEGMENTS:
+            # The common segments were among the first to turn up.
+            kept = REMEMBERED_SEGMENTS // 2
+            self._segments, self._segment_ids = self._segments[:kept], self._segment_ids[:kept]
         data, offsets = to_bytes(texts)
-        blanks = np.flatnonzero(is_blank(data[2:])) + 2
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[blanks[~self._ends_like_space[data[blanks - 2], data[blanks - 1]]]] = is_cut[offsets] = True
+        is_cut, known = self._may_cut(data), len(self._segments)
+        is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        segments = from_bytes(data, cuts, pa.large_string()).dictionary_encode()
-        packed, byte_offsets = to_bytes(self._encode_segments(segments.dictionary).take(segments.indices))
+        numbered = pa.concat_arrays([self._segments, from_bytes(data, cuts, pa.large_string())]).dictionary_encode()
+        self._segments = numbered.dictionary
+        self._segment_ids = pa.concat_arrays([self._segment_ids, self._encode_segments(self._segments[known:])])
+        packed, byte_offsets = to_bytes(self._segment_ids.take(numbered.indices[known:]))
         return packed.view(ID_TYPE), byte_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
-    def _encode_segments(self, distinct: pa.Array) -> pa.Array:
-        """Each segment's ids as bytes. New segments are strung together where they would be cut apart again."""
-        if len(self._remembered) > REMEMBERED_SEGMENTS:
-            self._remembered.clear()
-        segments, inner, outer = distinct.to_numpy(zero_copy_only=False).tolist(), [], []
-        for segment in segments:
-            if segment not in self._remembered:
-                (inner if segment[0] in " \n" and not segment[-1].isspace() else outer).append(segment)
-        strung = ["".join(inner[at : at + _SEGMENTS_PER_CALL]) for at in range(0, len(inner), _SEGMENTS_PER_CALL)]
-        ids, new = self._encode_each(strung + outer)[0], inner + outer
-        segment_starts = to_bytes(pa.array(new, pa.large_string()))[1]
-        firsts = np.searchsorted(np.cumsum(self._token_bytes[ids]), segment_starts, side="right")
-        packed = from_bytes(ids, firsts * ID_TYPE.itemsize, pa.large_binary())
-        self._remembered.update(zip(new, packed.to_numpy(zero_copy_only=False)))
-        return pa.array([self._remembered[segment] for segment in segments], pa.large_binary())
+    def _may_cut(self, data: np.ndarray) -> np.ndarray:
+        """For each offset into the bytes, whether it is certain that no token spans it."""
+        may_cut = np.zeros(len(data) + 1, bool)
+        places = np.flatnonzero(data[2:] < ord("A")) + 2
+        before, after = data[places - 1], data[places]
+        opens_space = is_blank(after) & ~self._ends_like_space[data[places - 2], before]
+        closes_word = (before >= ord("a")) & (before <= ord("z")) & np.isin(after, list(_PUNCTUATION.encode()))
+        may_cut[places] = opens_space | closes_word
+        return may_cut
+
+    def _encode_segments(self, segments: pa.Array) -> pa.Array:
+        """Each segment's ids as bytes. Segments go to the tokenizer strung together, wherever no token can join them."""
+        data, starts = to_bytes(segments)
+        breaks = ~self._may_cut(data)[starts]
+        breaks[::_SEGMENTS_PER_CALL] = True
+        ids = self._encode_each(from_bytes(data, starts[breaks], pa.large_string()).to_pylist())[0]
+        firsts = np.searchsorted(np.cumsum(self._token_bytes[ids]), starts, side="right")
+        return from_bytes(ids, firsts * ID_TYPE.itemsize, pa.large_binary())
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, list[int]]:
         encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)

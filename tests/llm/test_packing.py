@@ -15,10 +15,10 @@ from termloom.llm.configurations import best_fit, dearest_configurations, plan_s
 from termloom.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from termloom.llm.queries import packed_sequences
 from termloom.llm.token_ids import Encoder, TokenizerFile
-from tests.llm.corpus import ODD_DOCS, frame_of, read_rows, tokenizer_path
+from tests.llm.corpus import ODD_DOCS, frame_of, prose, read_rows, tokenizer_path
 from tests.support import bag, rows
 
-PIECES = [*"aBé𠮟7.'  \n\n\t\r\v\x00\x1c\x85\xa0\u180e\u2028\u3000", "'s", "'ll", "word", "<|endoftext|>", "ß", "à"]
+PIECES = [*"aBé𠮟7.,!'  \n\n\t\r\v\x00\x1c\x85\xa0\u180e\u2028\u3000", "'s", "'ll", "word", "<|endoftext|>", "ß", "à"]
 
 
 def expected_pieces(docs: list[tuple], capacity: int) -> Counter:
@@ -65,6 +65,13 @@ def test_remembered_segments_give_the_tokenizers_own_ids(encoders, texts):
     assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == expected
 
 
+def test_ids_stay_right_when_segments_are_forgotten(encoders, monkeypatch):
+    monkeypatch.setattr("termloom.llm.token_ids.REMEMBERED_SEGMENTS", 6)
+    encoder, tokenizer = encoders
+    for text in [prose(30, seed, vocabulary=20) for seed in range(4)]:
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_the_knapsack_finds_each_lengths_dearest_configuration():
     numbers = np.random.default_rng(1)
     histogram = np.bincount([2] * 9 + [3, 5, 5, 7, 7, 7, 11, 19], minlength=21)
