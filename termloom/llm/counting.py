@@ -18,7 +18,7 @@ from termloom.llm.batches import run_starts, text_chunks
 MIN_BLOCKS, MAX_BLOCKS = 1 << 6, 1 << 15
 
 # How many keys a task gathers before it merges them.
-PENDING_KEYS = 3_000_000
+PENDING_KEYS = 1_500_000
 
 _SCHEMA = "block long, size long, packed binary"
 

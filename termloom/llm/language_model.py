@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm.batches import mix, split_words, text_chunks, to_bytes
+from termloom.llm.batches import CHUNK_BYTES, mix, split_words, text_chunks, to_bytes
 from termloom.llm.counting import count_keys
 from termloom.llm.word_classes import BOUNDARY, MAX_UNITS, bigram_keys, exchange_classes
 from termloom.plans.joins import lookup_join
@@ -35,7 +35,6 @@ TRANSITION_PRIOR = 0.5
 MIN_OWN_COUNT = 8
 
 _MAX_BROADCAST_WORD_BYTES = 64
-_CHUNK_BYTES = 6 << 20
 
 
 @dataclass(frozen=True)
@@ -125,7 +124,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Score texts as if only the common words were known, and list their other words."""
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
+        for chunk in text_chunks(batches, 2 * CHUNK_BYTES):
             words, numbers, offsets = _numbered_words(chunk["text"])
             units, counts = common.look_up(words)
             emitted = np.where(counts > 0, np.log10(np.maximum(counts, 1) - DISCOUNT), unknown[class_of[units]])
@@ -172,7 +171,7 @@ def _numbered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
+    for chunk in text_chunks(batches, 2 * CHUNK_BYTES):
         words, numbers, _ = _numbered_words(chunk["text"])
         yield pa.record_batch({"word": words.cast(pa.string()), "count": np.bincount(numbers)})
 
