@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from termloom.llm.columns import SPANS, bind, covered_length, document_key, indices, merged_spans, unpack_row
 from termloom.plans.joins import lookup_join, sieve
 from termloom.plans.unions import union_all
-from termloom.plans.workspace import materialize
+from termloom.plans.workspace import materialize, temporary_tables
 
 # A word is a run of ASCII letters, ASCII digits and characters beyond ASCII.
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
@@ -48,11 +48,11 @@ def find_contamination(
     if not 1 <= window_words <= _PLACE_MASK - STRETCH_WORDS:
         raise ValueError(f"a window must have from 1 to {_PLACE_MASK - STRETCH_WORDS} words")
     keyed = docs.select(F.struct("*").alias("row"), document_key().alias("document"))
-    occurrences = _occurrences(keyed.select("document", "row.text"), benchmark, window_words)
-    hits = occurrences.groupBy("document").agg(
-        merged_spans(F.collect_set(F.struct("start", "end"))).alias("spans"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-    )
+    covered = merged_spans(F.collect_set(F.struct("start", "end"))).alias("spans")
+    items = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids")
+    with temporary_tables(docs.sparkSession) as keep:
+        occurrences = _occurrences(keyed.select("document", "row.text"), benchmark, window_words)
+        hits = keep(occurrences.groupBy("document").agg(covered, items))
 
     counted = keyed.withColumn("n_words", F.coalesce(F.regexp_count("row.text", F.lit(WORD)), F.lit(0)).cast("long"))
     spans, n_words = F.coalesce("spans", F.array().cast(SPANS)), F.col("n_words")

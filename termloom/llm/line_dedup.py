@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termloom.llm.columns import SPANS, bind, covered_length, document_key, indices, merged_spans, unpack_row
 from termloom.plans.joins import lookup_join
-from termloom.plans.workspace import materialize
+from termloom.plans.workspace import materialize, temporary_tables
 
 # What is ignored at both ends of a line when lines are compared.
 PADDING = " \t\r\f\v"
@@ -33,14 +33,9 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
         raise ValueError("a window must have at least one line")
     keyed = docs.select(F.struct("*").alias("row"), document_key().alias("document"))
     text = F.col("row.text")
-    windows = materialize(keyed.select("document", F.inline(_windows(text, window_lines))))
-
-    occurrence = F.struct("document", "start")
-    counted = windows.groupBy("high", "low").agg(F.count("*").alias("occurrences"), F.min(occurrence).alias("first"))
-    repeated = lookup_join(windows, counted.where("occurrences > 1"), ["high", "low"], counted_by="occurrences")
-    later = repeated.where(occurrence != F.col("first"))
-    removals = later.groupBy("document").agg(merged_spans(F.collect_set(F.struct("start", "end"))).alias("spans"))
-
+    with temporary_tables(docs.sparkSession) as keep:
+        windows = materialize(keyed.select("document", F.inline(_windows(text, window_lines))))
+        removals = keep(_later_occurrences(windows))
     spans = F.coalesce("spans", F.array().cast(SPANS))
     return unpack_row(
         keyed.join(removals, "document", "left"),
@@ -51,6 +46,15 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     )
 
 
+def _later_occurrences(windows: DataFrame) -> DataFrame:
+    """``(document, spans)``: the merged lines of the windows that are not the first of their kind."""
+    occurrence = F.struct("document", "start")
+    counted = windows.groupBy("high", "low").agg(F.count("*").alias("occurrences"), F.min(occurrence).alias("first"))
+    repeated = lookup_join(windows, counted.where("occurrences > 1"), ["high", "low"], counted_by="occurrences")
+    later = repeated.where(occurrence != F.col("first"))
+    return later.groupBy("document").agg(merged_spans(F.collect_set(F.struct("start", "end"))).alias("spans"))
+
+
 def _windows(text: Column, window_lines: int) -> Column:
     """Each window's two hash halves ``high`` and ``low``, and the line numbers ``start`` and ``end`` that it spans."""
 
