@@ -149,7 +149,7 @@ class _Pool:
                 least, cheapest = cost, uses
             prices *= np.where(histogram > 0, np.clip(cover, 1e-4, 1e4), 1) ** -PRICE_RATE
             earlier, worth = worth, np.bincount(self.owners, self.copies * prices[self.lengths])
-            # Following the trend of the prices as well as their level restores the cover at once, which damps any swing.
+            # Following the prices' trend as well as their level restores the cover at once, which damps any swing.
             trend = (worth / earlier) ** (1 / PRICE_RATE)
             uses = np.maximum(uses * trend * np.exp(np.clip(USE_RATE * (worth - 1), -1, 1)), floor)
         return {self.configurations[owner]: float(cheapest[owner]) for owner in np.flatnonzero(cheapest > 100 * floor)}

@@ -104,7 +104,8 @@ def _stretches(texts: DataFrame, key: str, window_words: int) -> DataFrame:
     def cut(words: Column) -> Column:
         def stretch(first: Column) -> Column:
             last = F.least(first + STRETCH_WORDS + window_words - 1, F.size(words)) - 1
-            return F.struct(first.alias("first"), F.transform(F.sequence(first, last), lambda at: words[at]).alias("words"))
+            own = F.transform(F.sequence(first, last), lambda at: words[at])
+            return F.struct(first.alias("first"), own.alias("words"))
 
         firsts = F.when(F.size(words) > 0, F.sequence(F.lit(0), F.size(words) - 1, F.lit(STRETCH_WORDS)))
         return F.transform(firsts, stretch)

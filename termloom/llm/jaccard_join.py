@@ -32,7 +32,7 @@ _POSTING = ("token", "doc_id", "size", "place", "matches", "usable")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` per row: the least id that it reaches by links. See :class:`JaccardJoin`."""
+    """``(doc_id, n_shingles, component_id)`` per row: the least id that links reach. See :class:`JaccardJoin`."""
     with temporary_tables(docs.sparkSession) as keep:
         return keep(JaccardJoin(docs, shingle_words, percent).groups())
 
@@ -171,8 +171,10 @@ class JaccardJoin:
         The larger set probes. The smaller one needs only the shorter prefix that suits a partner of its own size.
         """
         sides = F.when(F.col("in_main"), F.lit([False])).otherwise(F.lit([False, True]))
-        probes = postings.where(self._is_probed(F.col("matches"))).select(*_POSTING, "group", F.explode(sides).alias("side"))
-        indexed = postings.where(f"place < size * {100 - self._percent} div {100 + self._percent} + {self._max_matches}")
+        probed = postings.where(self._is_probed(F.col("matches")))
+        probes = probed.select(*_POSTING, "group", F.explode(sides).alias("side"))
+        shorter_prefix = F.expr(f"size * {100 - self._percent} div {100 + self._percent}") + self._max_matches
+        indexed = postings.where(F.col("place") < shorter_prefix)
         other = F.struct("size", "doc_id", "place", "usable", "group").alias("other")
         index = indexed.where(self._may_be_smaller()).select("token", F.col("in_main").alias("side"), other)
         salted = SaltedRows(probes, ["token", "side"], salt_from=["doc_id"])
@@ -194,7 +196,7 @@ class JaccardJoin:
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in text_chunks(batches):
                 sets = zip(shingle_sets(chunk["text"], shingle_words), shingle_sets(chunk["other_text"], shingle_words))
-                sizes = [(len(np.intersect1d(one, other, assume_unique=True)), len(one) + len(other)) for one, other in sets]
+                sizes = [(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in sets]
                 shared, both = np.array(sizes).T
                 compared = chunk.select(["doc_id", "other_id"]).append_column("similarity", shared / (both - shared))
                 yield compared.filter(100 * shared >= percent * (both - shared))
@@ -209,7 +211,7 @@ def _mixed_lists(postings: DataFrame, may_be_smaller: Column) -> DataFrame:
     """Per list that may link groups: its ``entries``, the ``pairs`` across groups, its ``main`` group and ``hub``.
 
     The main group has the most entries. Its hub is the member with the least share of rarer tokens, which among
-    near copies is the one that was edited least. ``smallest`` is the least size that the smaller end of a link can have.
+    near copies is the one that was edited least. ``smallest`` is the least size that a link's smaller end can have.
     """
     parts = postings.groupBy("token", "group").agg(
         F.count("*").cast("double").alias("members"),

@@ -31,7 +31,7 @@ class KdTree:
     def neighbours(self, point: np.ndarray, batch: int = 32) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All points' numbers and squared distances, nearest first, in batches of growing size.
 
-        Leaves are opened by the distance of their boxes. A point is given out once no closed leaf can hold a nearer one.
+        Leaves are opened by the distance of their boxes. A point comes out once no closed leaf can hold a nearer one.
         """
         bounds = box_distances(point, self._lows, self._highs)
         closed = np.argsort(bounds)

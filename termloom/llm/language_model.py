@@ -128,6 +128,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
             words, numbers, offsets = _numbered_words(chunk["text"])
             units, counts = common.look_up(words)
             emitted = np.where(counts > 0, np.log10(np.maximum(counts, 1) - DISCOUNT), unknown[class_of[units]])
+            unigrams = np.log10(np.append(counts, train_texts) + 1) - base_scale
             path = np.insert(class_of[units][numbers], offsets, BOUNDARY)
             firsts = offsets[:-1] + np.arange(len(chunk))
             with_ends = np.insert(numbers, offsets[1:], len(words))
@@ -137,7 +138,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
                 "doc_id": chunk["doc_id"],
                 "n_tokens": np.diff(offsets) + 1,
                 "n_known": np.diff(offsets) - np.diff(other_offsets) + (train_texts > 0),
-                "base_score": np.add.reduceat((np.log10(np.append(counts, train_texts) + 1) - base_scale)[with_ends], firsts),
+                "base_score": np.add.reduceat(unigrams[with_ends], firsts),
                 "score": np.add.reduceat(entering[path[:-1], path[1:]] + np.append(emitted, 0)[with_ends], firsts),
                 "others": pa.ListArray.from_arrays(other_offsets, words.take(numbers[others]).cast(pa.string())),
             }

@@ -79,7 +79,7 @@ def _without_lines(text: Column, spans: Column) -> Column:
 
     def remaining(lines: Column) -> Column:
         gap_starts, gap_ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(lines))
-        gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: F.transform(indices(end - start), lambda at: start + at))
+        gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: F.array_remove(F.sequence(start, end), end))
         return F.array_join(F.transform(F.flatten(gaps), lambda number: lines[number]), "\n")
 
     return bind(F.split(text, "\n"), remaining)

@@ -48,8 +48,8 @@ def nearest_neighbours(
 
     Both frames have ``vec_id`` and ``embedding``; other columns are ignored. Each true neighbour is found with about
     the probability ``confidence``, and scores are exact. A query is not compared with its own id, nor with vectors of
-    another length. Rows with a null id, and vectors that are null, empty, zero or hold a null or non-finite number, take
-    no part. Of rows that share an id, the least vector stands for all. If either frame is empty, so is the result.
+    another length. Rows with a null id, and vectors that are null, empty, zero or hold a null or non-finite number,
+    take no part. Of rows that share an id, the least vector counts. If either frame is empty, so is the result.
 
     The top of the tree is fitted to at most ``sample_rows`` points, and every row is indexed. A task gets about
     ``cell_rows`` vectors and ``block_queries`` queries at most: fuller cells, as copies make them, are split by id.
@@ -182,8 +182,10 @@ def _cells_in_reach(cells: pa.Table, stretch: float) -> Column:
     return in_reach("point", "bound", "cell")
 
 
-def _search(points: DataFrame, cells: DataFrame, visits: DataFrame, k: int, stretch: float, block_queries: int) -> DataFrame:
-    """The best ``k`` of each part of each visited cell. There are no more cells than sampled points, so few enough to broadcast."""
+def _search(
+    points: DataFrame, cells: DataFrame, visits: DataFrame, k: int, stretch: float, block_queries: int
+) -> DataFrame:
+    """The best ``k`` of each part of each visited cell. The sample bounds the cells, so their list is broadcast."""
     blocks = visits.groupBy("cell").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
     layout = F.broadcast(materialize(blocks.join(cells.select("cell", "parts"), "cell")))
 
@@ -200,8 +202,9 @@ def _search(points: DataFrame, cells: DataFrame, visits: DataFrame, k: int, stre
         stored, query_ids = stored.sort_by("vec_id"), asking["vec_id"].to_numpy()
         index = CellIndex(stored["vec_id"].to_numpy(), _matrix(stored["embedding"]), _matrix(stored["point"]))
         questions = zip(query_ids, _matrix(asking["embedding"]), _matrix(asking["point"]), asking["bound"].to_numpy())
-        ids, scores = zip(*[index.search(own, vector, point, k, bound, stretch) for own, vector, point, bound in questions])
-        return pa.table([np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
+        answers = [index.search(own, vector, point, k, bound, stretch) for own, vector, point, bound in questions]
+        askers = np.repeat(query_ids, [len(ids) for ids, _ in answers])
+        return pa.table([askers, *map(np.concatenate, zip(*answers))], schema=_FOUND)
 
     meeting = grouped(points, "parts", "blocks").cogroup(grouped(visits, "blocks", "parts"))
     return meeting.applyInArrow(search_part, "query_id long, vec_id long, score double")

@@ -83,11 +83,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """``(sequence_id, ids, lengths, doc_ids)``: each sequence's ids, and its pieces in order, as attention masks need."""
+    """``(sequence_id, ids, lengths, doc_ids)``: each sequence's ids, and its pieces in order for attention masks."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "ids")))
     sequences = packed.groupBy("sequence_id").agg(parts.alias("parts"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    return sequences.select("sequence_id", ids, "parts.length", "parts.doc_id").toDF("sequence_id", "ids", "lengths", "doc_ids")
+    assembled = sequences.select("sequence_id", ids, "parts.length", "parts.doc_id")
+    return assembled.toDF("sequence_id", "ids", "lengths", "doc_ids")
 
 
 def _slot_ranges(plan: dict[Configuration, int]) -> pa.Table:

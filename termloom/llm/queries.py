@@ -82,7 +82,7 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document's number of five-word shingles, and the least id that it reaches by Jaccard links of 0.8 or more."""
+    """Each document's number of five-word shingles, and the least id it reaches by Jaccard links of 0.8 or more."""
     return near_duplicate_groups(read_documents(spark, tables))
 
 

@@ -98,7 +98,7 @@ class Encoder:
         return may_cut
 
     def _encode_segments(self, segments: pa.Array) -> pa.Array:
-        """Each segment's ids as bytes. Segments go to the tokenizer strung together, wherever no token can join them."""
+        """Each segment's ids as bytes. Segments go to the tokenizer strung together where no token can join them."""
         data, starts = to_bytes(segments)
         breaks = ~self._may_cut(data)[starts]
         breaks[::_SEGMENTS_PER_CALL] = True

@@ -1,7 +1,7 @@
 """Toxicity scores from a weighted lexicon, which can be written by hand or learned from labels.
 
 Text and lexicon are folded alike, so that look-alike letters, invisible characters and digits that stand for letters
-hide nothing. Accented letters stay, as they tell words apart. One Aho-Corasick pass then finds all terms and exceptions.
+hide nothing. Accented letters stay, as they tell words apart. One Aho-Corasick pass finds all terms and exceptions.
 """
 
 from __future__ import annotations
@@ -77,8 +77,9 @@ _EXCLAMATION = re.compile(r"!(?!\w)")
 class Lexicon:
     """A text scores ``sigmoid(bias + sum of the weights of its hits / sqrt(words + LENGTH_OFFSET))``.
 
-    A term is a whole word or phrase, or a stem such as ``fool*``. An occurrence inside one of the ``exceptions`` is no hit. Dividing by the root of the
-    length lets a long text with one stray word pass, but not one that hides a toxic passage behind clean padding.
+    A term is a whole word or phrase, or a stem such as ``fool*``. An occurrence inside one of the ``exceptions`` is
+    no hit. Dividing by the root of the length lets a long text with one stray word pass, but not one that hides
+    a toxic passage behind clean padding.
     """
 
     weights: Mapping[str, float]
@@ -115,8 +116,10 @@ def learn_lexicon(
 
     The candidates are the given ``terms`` and the ``max_terms`` words most tied to label 1. A candidate with a
     neighbouring word is an exception if three clean texts hold that pair and no toxic one does. The weights come from
-    a logistic regression that keeps them positive, and small where the tie is weak. Rows with null ids or labels are left out, copies count
-    once, and other columns are ignored. Without both labels nothing is learned, and every text scores alike.
+    a logistic regression that keeps them positive, and small where the tie is weak.
+
+    Rows with null ids or labels are left out, copies of a text count once, and other columns are ignored.
+    Without both labels nothing is learned, and every text scores alike.
     """
     with temporary_tables(docs.sparkSession):
         sample = materialize(labelled_sample(docs.select("doc_id", "text"), labels, max_rows))
@@ -195,7 +198,10 @@ class Matcher:
         for start, end, _ in self._hits(reading):
             before = reading.rfind(" ", max(start - MAX_TERM_LENGTH, 0), start)
             after = reading.find(" ", end, end + MAX_TERM_LENGTH)
-            phrases.update(reading[left:right].strip() for left, right in [(before, end), (start, after)] if left >= 0 <= right)
+            if before >= 0:
+                phrases.add(reading[before:end].strip())
+            if after >= 0:
+                phrases.add(reading[start:after].strip())
         return phrases
 
     def _hits(self, reading: str) -> list[tuple[int, int, int]]:
@@ -207,7 +213,9 @@ class Matcher:
         return [(start, end, term) for start, end, term in found if end > reach[bisect_right(starts, start)]]
 
 
-def _texts_holding(sample: DataFrame, terms: list[str], phrases_of: Callable[[Matcher, str], Iterable[str]]) -> DataFrame:
+def _texts_holding(
+    sample: DataFrame, terms: list[str], phrases_of: Callable[[Matcher, str], Iterable[str]]
+) -> DataFrame:
     """``(phrase, clean, toxic)``: how many texts of either label hold each phrase."""
     schema = pa.schema([("phrase", pa.string()), ("label", pa.int64()), ("texts", pa.int64())])
 
@@ -227,7 +235,8 @@ def _texts_holding(sample: DataFrame, terms: list[str], phrases_of: Callable[[Ma
 def _association(rate: float) -> Column:
     """The log-likelihood ratio for texts with a phrase being toxic more often than at the overall ``rate``."""
     texts = F.col("toxic") + F.col("clean")
-    parts = [F.col(name) * F.log(F.greatest(name, F.lit(1)) / (share * texts)) for name, share in [("toxic", rate), ("clean", 1 - rate)]]
+    expected = {"toxic": rate * texts, "clean": (1 - rate) * texts}
+    parts = [F.col(name) * F.log(F.greatest(name, F.lit(1)) / by_chance) for name, by_chance in expected.items()]
     return F.when(F.col("toxic") > rate * texts, sum(parts))
 
 
@@ -244,14 +253,14 @@ def _evidence(sample: DataFrame, terms: list[str], exceptions: list[str]) -> pa.
             found = [matcher.evidence(text) for text in chunk["text"].to_pylist()]
             hit = pa.array([list(evidence) for evidence in found], pa.list_(pa.int64()))
             amounts = pa.array([list(evidence.values()) for evidence in found], pa.list_(pa.float64()))
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "label": chunk["label"], "terms": hit, "amounts": amounts})
+            yield chunk.select(["doc_id", "label"]).append_column("terms", hit).append_column("amounts", amounts)
 
     schema = "doc_id long, label int, terms array<long>, amounts array<double>"
     return sample.withColumn("doc_id", F.xxhash64("doc_id")).mapInArrow(measure, schema).toArrow().sort_by("doc_id")
 
 
 def _fit_weights(evidence: pa.Table, spreads: list[float], sweeps: int = 40) -> tuple[np.ndarray, float]:
-    """Logistic regression under half-normal priors of those ``spreads``, by bounded Newton steps on one weight at a time."""
+    """Logistic regression under half-normal priors of those ``spreads``, by bounded Newton steps weight by weight."""
     labels, hit = evidence["label"].to_numpy(), evidence["terms"].combine_chunks()
     row_of, term_of = hit.value_parent_indices().to_numpy(), hit.flatten().to_numpy()
     amounts = evidence["amounts"].combine_chunks().flatten().to_numpy()

@@ -22,7 +22,7 @@ TABLE_SCHEMAS = {
 }
 
 # Names that the operators use for their own working columns.
-CLASHING_NAMES = ("row", "document", "hash", "bucket", "blob", "size", "token", "label", "start", "words", "rank", "a.b")
+CLASHING_NAMES = tuple("row document hash bucket blob size token label start words rank a.b".split())
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -19,7 +19,8 @@ PIECES = st.sampled_from(["a", "A", "É", "𠮟", "\x00", "\x1c", "\x85", " ", "
 def test_words_and_their_hashes(texts):
     sliced = pa.array(["cut off", *texts], pa.string())[1:]
     words, offsets = split_words(sliced)
-    assert [words[start:end].to_pylist() for start, end in zip(offsets, offsets[1:])] == list(map(blank_separated, texts))
+    by_text = [words[start:end].to_pylist() for start, end in zip(offsets, offsets[1:])]
+    assert by_text == list(map(blank_separated, texts))
     hashes, hash_offsets = hash_words(sliced)
     assert hash_offsets.tolist() == offsets.tolist()
     assert len(set(hashes)) == len(set(words.to_pylist())) == len(set(zip(hashes, words.to_pylist())))

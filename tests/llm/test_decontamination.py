@@ -33,7 +33,8 @@ def hits_by_brute_force(docs: list[tuple], items: list[tuple], window: int = 13)
                 if words[start : start + length] in owners:
                     hit.update(range(start, start + length))
                     found |= owners[words[start : start + length]]
-        result.append((doc_id, len(words), len(hit), tuple(sorted(found - {None})), 20 * len(hit) >= max(len(words), 1)))
+        contaminated = len(hit) > 0 and 20 * len(hit) >= len(words)
+        result.append((doc_id, len(words), len(hit), tuple(sorted(found - {None})), contaminated))
     return result
 
 
@@ -65,7 +66,8 @@ def test_short_items_repeated_words_and_odd_rows(large_data_plans, spark, window
 
     items = [(length % 17, babble(length, "aAb" if length > 5 else "abéÉ")) for length in range(2, 24)]
     items += [(None, "no id"), (30, None), (31, "?!"), (32, "twice"), (32, "twice"), (33, "a " * 30)]
-    docs = [*ODD_DOCS, *[(key, babble(key % 60, "aAb" if key % 2 else "abéÉ")) for key in range(200)], (200, "a " * 700)]
+    docs = [(key, babble(key % 60, "aAb" if key % 2 else "abéÉ")) for key in range(200)]
+    docs += [*ODD_DOCS, (200, "a " * 700)]
     assert bag(search(spark, docs, items, window).select(*RESULT)) == Counter(hits_by_brute_force(docs, items, window))
 
 
@@ -75,9 +77,10 @@ def test_without_items_nothing_is_hit(spark):
 
 def test_the_query_digests_the_items_in_string_order(spark, medium_tables):
     docs = read_rows(medium_tables, "documents", "doc_id", "text")
+    items = read_rows(medium_tables, "benchmark", "item_id", "text")
     expected = [
         (*counts, len(found), hashlib.sha256(",".join(sorted(map(str, found))).encode()).hexdigest(), verdict)
-        for *counts, found, verdict in hits_by_brute_force(docs, read_rows(medium_tables, "benchmark", "item_id", "text"))
+        for *counts, found, verdict in hits_by_brute_force(docs, items)
     ]
     assert sorted(rows(benchmark_contamination(spark, medium_tables))) == sorted(expected)
     assert any(row[-1] for row in expected)

@@ -55,7 +55,8 @@ def families(count: int, seed: int) -> list[tuple]:
 
 def test_exactly_four_fifths_link_and_links_chain(spark):
     words = [f"w{number}" for number in range(30)]
-    docs = [(9, " ".join(words[:20])), (5, "\v".join(words[:24]).upper()), (7, " ".join(words[:29])), (1, " ".join(words[:16]))]
+    docs = [(doc_id, " ".join(words[:length])) for doc_id, length in [(9, 20), (7, 29), (1, 16)]]
+    docs.append((5, "\v".join(words[:24]).upper()))
     docs += [(2, "É b"), (3, "é b"), (4, " É  B ")]
     assert sorted(rows(near_duplicate_groups(frame_of(spark, docs)))) == [
         (1, 12, 1),
@@ -84,7 +85,12 @@ def test_large_groups_are_gathered_without_comparing_all_their_pairs(large_data_
     texts += [f"{prose(5 + key % 40, key + 10)} {passage}" for key in range(150)]
     docs = [*ODD_DOCS, *families(15, seed=1), *enumerate(texts, start=10_000), (None, original), (-8, original)]
     verified, verify = [], JaccardJoin._verified
-    monkeypatch.setattr(JaccardJoin, "_verified", lambda join, pairs: verified.append(pairs.count()) or verify(join, pairs))
+
+    def counting(join, candidates):
+        verified.append(candidates.count())
+        return verify(join, candidates)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counting)
     assert bag(near_duplicate_groups(frame_of(spark, docs))) == groups_by_brute_force(docs)
     assert sum(verified) < 2 * len(docs)
 

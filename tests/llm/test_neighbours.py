@@ -19,7 +19,8 @@ def recall(result: list[tuple], embeddings: list[tuple], queries: list[int]) ->
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     found = 0
     for query in queries:
-        cosines = {key: cosine for key, cosine in zip(ids, (vectors * vectors[ids == query]).sum(axis=1)) if key != query}
+        cosines = dict(zip(ids, (vectors * vectors[ids == query]).sum(axis=1)))
+        del cosines[query]
         _, ranks, neighbours, scores = zip(*sorted(row for row in result if row[0] == query))
         assert ranks == (1, 2, 3, 4, 5) and scores == pytest.approx([cosines[key] for key in neighbours], abs=1e-12)
         assert list(zip(scores, neighbours)) == sorted(zip(scores, neighbours), key=lambda pair: (-pair[0], pair[1]))
@@ -59,7 +60,8 @@ def test_recall_over_many_cells_with_a_third_of_the_rows_equal(large_data_plans,
     vectors[::3] = vectors[0]
     embeddings = list(enumerate(vectors.tolist()))
     frame = spark.createDataFrame(table_of("embeddings", embeddings))
-    result = rows(nearest_neighbours(frame, frame.where("vec_id % 20 = 0"), 5, cell_rows=200, block_queries=30, sample_rows=400))
+    queries = frame.where("vec_id % 20 = 0")
+    result = rows(nearest_neighbours(frame, queries, 5, cell_rows=200, block_queries=30, sample_rows=400))
     assert recall(result, embeddings, list(range(0, 1_500, 20))) >= 0.95
     assert [row[2] for row in sorted(result) if row[0] == 60] == [0, 3, 6, 9, 12]
 

@@ -76,13 +76,15 @@ def test_the_knapsack_finds_each_lengths_dearest_configuration():
     numbers = np.random.default_rng(1)
     histogram = np.bincount([2] * 9 + [3, 5, 5, 7, 7, 7, 11, 19], minlength=21)
     lengths = np.flatnonzero(histogram)
-    fitting = [copies for copies in product(*[range(count + 1) for count in histogram[lengths]]) if 0 < copies @ lengths <= 20]
+    choices = product(*[range(count + 1) for count in histogram[lengths]])
+    fitting = [copies for copies in choices if 0 < copies @ lengths <= 20]
     for prices in numbers.uniform(0.6, 1.3, (20, 21)) * np.arange(21) / 20:
         best = defaultdict(float)
         for copies in fitting:
             longest = lengths[np.flatnonzero(copies)[-1]]
             best[longest] = max(best[longest], copies @ prices[lengths])
-        found = {own[0][0]: sum(prices[length] * copies for length, copies in own) for own in dearest_configurations(prices, histogram)}
+        dearest = dearest_configurations(prices, histogram)
+        found = {own[0][0]: sum(prices[length] * copies for length, copies in own) for own in dearest}
         assert found == pytest.approx({length: worth for length, worth in best.items() if worth > 1})
 
 
@@ -101,7 +103,8 @@ def test_plans_hold_every_piece_and_come_close_to_the_lower_bound(pieces, repeat
 
 
 def test_odd_rows_can_be_read_back_from_the_sequences(large_data_plans, spark):
-    docs = [*ODD_DOCS, *[(tokens, " a" * tokens) for tokens in (62, 63, 64, 127, 128)], *[(key, "copy") for key in range(200, 400)]]
+    docs = [*ODD_DOCS, *[(tokens, " a" * tokens) for tokens in (62, 63, 64, 127, 128)]]
+    docs += [(key, "copy") for key in range(200, 400)]
     pieces = cut_into_pieces(frame_of(spark, docs), tokenizer_path(), capacity=64)
     packed = pack_pieces(pieces.selectExpr("*", "'kept' AS rank", "'replaced' AS offset"), capacity=64)
     expected = expected_pieces(docs, 64)

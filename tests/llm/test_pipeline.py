@@ -30,14 +30,19 @@ PLANTED = {
 }
 
 QUERY_SCHEMAS = {
-    queries.secret_findings: "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string",
+    queries.secret_findings: (
+        "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string"
+    ),
     queries.deduplicated_lines: "doc_id:bigint,text:string,n_lines:bigint,n_removed:bigint",
     queries.nearest_embeddings: "query_id:bigint,rank:int,vec_id:bigint,score:double",
-    queries.shuffled_shards: "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int",
+    queries.shuffled_shards: (
+        "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int"
+    ),
     queries.toxicity_scores: "doc_id:bigint,held_out:boolean,score:double,predicted:int",
     queries.near_duplicates: "doc_id:bigint,n_shingles:bigint,component_id:bigint",
     queries.language_model_scores: (
-        "doc_id:bigint,held_out:boolean,n_tokens:bigint,n_known:bigint,train_tokens:bigint,base_score:double,score:double"
+        "doc_id:bigint,held_out:boolean,n_tokens:bigint,n_known:bigint,"
+        "train_tokens:bigint,base_score:double,score:double"
     ),
     queries.benchmark_contamination: (
         "doc_id:bigint,n_words:bigint,n_hit:bigint,n_items:bigint,items_sha256:string,contaminated:boolean"
@@ -63,12 +68,14 @@ def planted_tables(tmp_path_factory) -> str:
 
 def test_each_stage_drops_its_own_cases_and_nothing_else(large_data_plans, spark, planted_tables):
     extra = [*CLASHING_NAMES, "score", "n_removed", "component_id", "contaminated", "length", "offset"]
-    docs = spark.read.parquet(f"{planted_tables}/documents.parquet").select("*", *[F.lit(name).alias(name) for name in extra])
+    docs = spark.read.parquet(f"{planted_tables}/documents.parquet")
+    docs = docs.select("*", *[F.lit(name).alias(name) for name in extra])
     dropped = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, planted_tables))
         assert kept.dtypes == docs.dtypes
-        dropped[name] = sorted(doc_id for (doc_id,) in (bag(docs.select("doc_id")) - bag(kept.select("doc_id"))).elements())
+        gone = bag(docs.select("doc_id")) - bag(kept.select("doc_id"))
+        dropped[name] = sorted(doc_id for (doc_id,) in gone.elements())
         docs = kept
     assert dropped == {
         "toxicity": [*TOXIC, 208],

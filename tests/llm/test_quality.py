@@ -19,17 +19,20 @@ def test_the_sum_of_squares_identity_equals_the_sum_over_pairs():
     weights, factors = numbers.normal(size=FEATURES), numbers.normal(size=(4, FEATURES))
     sparse = [(numbers.choice(FEATURES, size, replace=False), numbers.normal(size=size)) for size in (1, 2, 30)]
     expected = [
-        weights[features] @ values + sum(factors[:, i] @ factors[:, j] * x * y for (i, x), (j, y) in combinations(zip(features, values), 2))
+        weights[features] @ values
+        + sum(factors[:, i] @ factors[:, j] * x * y for (i, x), (j, y) in combinations(zip(features, values), 2))
         for features, values in sparse
     ]
     assert SparseRows(sparse).respond(weights, factors)[0] == pytest.approx(expected)
 
 
 def test_a_word_can_be_good_on_one_shelf_and_bad_on_another(spark):
-    docs = frame_of(spark, [(key, f"{['left', 'rite'][key % 2]} " * 3 + prose(3, key, vocabulary=10)) for key in range(600)])
+    words = ["left " * 3, "rite " * 3]
+    docs = frame_of(spark, [(key, words[key % 2] + prose(3, key, vocabulary=10)) for key in range(600)])
     docs = docs.withColumn("shelf", F.when(F.col("doc_id") % 4 < 2, "upper"))
     good = (F.col("doc_id") % 4).isin(0, 3)
-    model = train_quality_model(docs, docs.where("doc_id < 500").select("doc_id", good.cast("int").alias("label")), ["shelf"])
+    labels = docs.where("doc_id < 500").select("doc_id", good.cast("int").alias("label"))
+    model = train_quality_model(docs, labels, ["shelf"])
     right = ((F.col("score") >= 0.5) == good).alias("right")
     assert bag(score_quality(docs.where("doc_id >= 500"), model).select(right)) == {(True,): 100}
 

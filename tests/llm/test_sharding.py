@@ -59,5 +59,6 @@ def test_the_order_depends_on_the_seed_but_not_on_the_layout(spark, tmp_path):
 def test_the_query_reports_what_was_written(spark, small_tables):
     result = shuffled_shards(spark, small_tables)
     texts = [(doc_id, text.encode()) for doc_id, text in read_rows(small_tables, "documents", "doc_id", "text")]
-    assert bag(result.drop("shard", "slot")) == Counter((key, len(raw) + 1, zlib.crc32(raw), "rows", None) for key, raw in texts)
+    expected = Counter((key, len(raw) + 1, zlib.crc32(raw), "rows", None) for key, raw in texts)
+    assert bag(result.drop("shard", "slot")) == expected
     assert_even_and_gapless(rows(result.select("shard", "slot")), 8)

@@ -49,8 +49,10 @@ def test_scores_weigh_hits_against_length(spark):
 def test_terms_and_exceptions_are_learned_from_odd_labels(spark):
     middles = ["fool", "trash", "trash can", "", "", "", "", "", ""]
     docs = [(key, f"{prose(20, key)} {middles[key % 9]} {prose(20, key + 1_000)}") for key in range(450)]
-    labels = [(key, int(key % 9 < 2)) for key in range(450)] + [(0, 1), (None, 1), (-1, 0), (-2, None), (-7, 0), (999, 1)]
-    lexicon = learn_lexicon(frame_of(spark, [*docs, *ODD_DOCS]), spark.createDataFrame(labels, "doc_id long, label int"))
+    labels = [(key, int(key % 9 < 2)) for key in range(450)]
+    labels += [(0, 1), (None, 1), (-1, 0), (-2, None), (-7, 0), (999, 1)]
+    known = spark.createDataFrame(labels, "doc_id long, label int")
+    lexicon = learn_lexicon(frame_of(spark, [*docs, *ODD_DOCS]), known)
     probes = frame_of(spark, list(enumerate(["what a F00L", "such trash", "empty the trash can", prose(40, 5_000)])))
     verdicts = probes.select("doc_id", (toxicity_score("text", lexicon) >= 0.5).alias("toxic"))
     assert sorted(rows(verdicts)) == [(0, True), (1, True), (2, False), (3, False)]
@@ -58,7 +60,8 @@ def test_terms_and_exceptions_are_learned_from_odd_labels(spark):
 
 @pytest.mark.parametrize("labels", [[], [(-7, 1)], [(-7, 0)]])
 def test_without_both_labels_nothing_is_learned(spark, labels):
-    assert learn_lexicon(frame_of(spark, ODD_DOCS), spark.createDataFrame(labels, "doc_id long, label int")) == Lexicon({})
+    known = spark.createDataFrame(labels, "doc_id long, label int")
+    assert learn_lexicon(frame_of(spark, ODD_DOCS), known) == Lexicon({})
 
 
 def test_held_out_labels_are_predicted_and_never_learned_from(spark, medium_tables, tmp_path):
