@@ -20,7 +20,12 @@ from termloom.operators.split_lines import render_split_lines
 from termloom.operators.tokens import DROP_PATTERN, STOP_WORDS, filter_stopwords, filter_token_pattern, tokenize
 from termloom.plans.workspace import materialize, temporary_tables
 from termloom.sources import filesystem
-from termloom.sources.keyed_table import create_keyed_table, replace_binary_table, replace_keyed_table, upsert_keyed_table
+from termloom.sources.keyed_table import (
+    create_keyed_table,
+    replace_binary_table,
+    replace_keyed_table,
+    upsert_keyed_table,
+)
 from termloom.sources.staging import refuse_existing, staged_output, staging_prefix
 from termloom.sources.text_output import read_located_records, require_compression, write_text_output
 

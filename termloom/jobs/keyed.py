@@ -21,7 +21,13 @@ from termloom.operators.cells import (
 )
 from termloom.plans.joins import lookup_join
 from termloom.plans.workspace import materialize
-from termloom.sources.keyed_table import CELL_KEY, keyed_store, replace_keyed_table, scan_keyed_table, upsert_keyed_table
+from termloom.sources.keyed_table import (
+    CELL_KEY,
+    keyed_store,
+    replace_keyed_table,
+    scan_keyed_table,
+    upsert_keyed_table,
+)
 from termloom.sources.quarantine import Quarantine, screen
 from termloom.sources.staging import refuse_existing
 from termloom.sources.text_output import write_text_output

@@ -105,7 +105,8 @@ def diff_runs(run_postings: DataFrame) -> DataFrame:
     visits = run_postings.groupBy("doc", "run_id").agg(F.count("*").alias("postings"))
     visits = visits.withColumns({"earlier": F.lag("run_id").over(in_order), "later": F.lead("run_id").over(in_order)})
     placed = lookup_join(run_postings, visits, ["doc", "run_id"], salt_from=["term"], counted_by="postings")
-    both_roles = "stack(2, run_id, earlier, NULL, tf, later, run_id, tf, NULL) AS (run_id, previous_run, old_tf, new_tf)"
+    as_new, as_old = "run_id, earlier, NULL, tf", "later, run_id, tf, NULL"
+    both_roles = f"stack(2, {as_new}, {as_old}) AS (run_id, previous_run, old_tf, new_tf)"
     reports = placed.selectExpr("doc", "term", both_roles).where(F.col("run_id").isNotNull())
     old, new = F.max("old_tf"), F.max("new_tf")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old != new, "changed")

@@ -67,7 +67,8 @@ class LabelModel:
             docs.select("doc", F.lit(_LENGTH), "length"),
             docs.select("doc", F.lit(_ALWAYS), F.lit(1)),
         ]
-        weighed = lookup_join(union_all(rows.toDF("doc", "input", "amount") for rows in inputs), self.weights, ["input"])
+        amounts = union_all(rows.toDF("doc", "input", "amount") for rows in inputs)
+        weighed = lookup_join(amounts, self.weights, ["input"])
         width = self.weights.agg(F.max(F.size("weights"))).first()[0] or 1
         sums = F.array(*[F.sum(F.col("amount") * F.col("weights")[slot]) for slot in range(width)])
         scores = weighed.groupBy("doc", "block").agg(F.array_compact(sums).alias("scores"))
@@ -77,15 +78,18 @@ class LabelModel:
         label_no = F.col("block") * width + F.array_position("scores", best) - 1
         mass = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
         summary = F.struct(best, label_no.alias("label_no"), mass.alias("mass"))
-        merged = scores.withColumn("best", F.array_max("scores")).groupBy("doc").agg(F.collect_list(summary).alias("blocks"))
-        mass = F.aggregate("blocks", F.lit(0.0), lambda total, block: total + block["mass"] * F.exp(block["best"] - best))
+        by_doc = scores.withColumn("best", F.array_max("scores")).groupBy("doc")
+        merged = by_doc.agg(F.collect_list(summary).alias("blocks"))
+        mass = F.aggregate("blocks", F.lit(0.0), lambda total, own: total + own["mass"] * F.exp(own["best"] - best))
         winners = merged.withColumn("winner", F.array_max("blocks")).select("doc", "blocks", "winner.*")
         predictions = materialize(winners.select("doc", "label_no", (1 / mass).alias("confidence")))
         named = lookup_join(predictions, self.labels, ["label_no"])
         return docs.join(named, "doc", "left").select("doc", "label", "confidence")
 
 
-def train_label_model(postings: DataFrame, known: DataFrame, min_doc_share: float = 0.0, block_labels: int = 32) -> LabelModel:
+def train_label_model(
+    postings: DataFrame, known: DataFrame, min_doc_share: float = 0.0, block_labels: int = 32
+) -> LabelModel:
     """Learn from the documents that ``known``, a frame of ``(doc, label)``, gives a label.
 
     By default all terms are counted, as subject words tell genres apart. With a large ``min_doc_share`` only the
@@ -98,7 +102,8 @@ def train_label_model(postings: DataFrame, known: DataFrame, min_doc_share: floa
     terms = materialize(term_statistics(training))
     features = terms.where(F.col("df") >= min_doc_share * docs)
 
-    usage = training.groupBy("label", "term").agg(F.sum("tf").alias("uses"), F.count_if(F.col("tf") > 1).alias("repeaters"))
+    totals = [F.sum("tf").alias("uses"), F.count_if(F.col("tf") > 1).alias("repeaters")]
+    usage = training.groupBy("label", "term").agg(*totals)
     usage = materialize(lookup_join(materialize(usage), terms, ["term"]))
     counted, repeaters = usage.where(F.col("df") >= min_doc_share * docs), F.col("repeaters")
     blend = _BLEND_SHARE * F.col("cf") + 1
@@ -113,5 +118,6 @@ def train_label_model(postings: DataFrame, known: DataFrame, min_doc_share: floa
     numbered = lookup_join(union_all(rows.toDF("label", "input", "weight") for rows in entries), labels, ["label"])
     width = max(min(block_labels, label_count), 1)
     slots = [F.max(F.when(F.col("label_no") % width == slot, F.col("weight"))) for slot in range(width)]
-    weights = numbered.groupBy("input", quotient(F.col("label_no"), width).alias("block")).agg(F.array(*slots).alias("weights"))
+    blocks = numbered.groupBy("input", quotient(F.col("label_no"), width).alias("block"))
+    weights = blocks.agg(F.array(*slots).alias("weights"))
     return LabelModel(labels.drop("docs"), features.select("term", "df"), weights)

@@ -72,7 +72,9 @@ def count_documents(docs: DataFrame) -> int:
     return docs.where(has_terms("text")).select("doc").distinct().count()
 
 
-def split_common_terms(postings: DataFrame, limit: int, terms: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+def split_common_terms(
+    postings: DataFrame, limit: int, terms: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The postings of terms in at most ``limit`` documents, and those of the others, or ``None`` if there are none.
 
     ``terms`` are the stored statistics of these postings, if the caller has them.

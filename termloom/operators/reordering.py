@@ -19,7 +19,7 @@ def renumber_documents(postings: DataFrame, shelves: int = 12) -> DataFrame:
 
     A document's cost is the sum of ``log2`` of its gaps in the lists of all its terms. Documents are put in order by
     shelf, which brings subject words together, and then by their number of terms, since long documents share the most.
-    That order runs up and down in turn, so that it has no jump between shelves. If it saves nothing, the old numbers stay.
+    That order runs up and down in turn, to have no jump between shelves. If it saves nothing, the old numbers stay.
     """
     with temporary_tables(postings.sparkSession) as keep:
         postings = materialize(postings)
@@ -39,7 +39,8 @@ def renumbered_postings(postings: DataFrame, numbers: DataFrame) -> DataFrame:
 def _numbered(docs: DataFrame, postings: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """``(doc, number, cost)`` for the documents in the given order."""
     numbers = with_preceding(docs, [], order, sums={"number": F.lit(1)}).select("doc", "number", "terms")
-    entries = lookup_join(postings, numbers, ["doc"], salt_from=["term"], counted_by="terms").select("term", "doc", "number")
+    numbered = lookup_join(postings, numbers, ["doc"], salt_from=["term"], counted_by="terms")
+    entries = numbered.select("term", "doc", "number")
     chained = with_preceding(entries, ["term"], ["number"], lasts={"previous": F.col("number")})
     cost = F.sum(F.log2(F.coalesce(F.col("number") - F.col("previous"), F.lit(1))))
     return materialize(chained.groupBy("doc", "number").agg(cost.alias("cost")))

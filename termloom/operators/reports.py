@@ -24,7 +24,13 @@ def render_records(
     """
     piece = layout.posting(F.col("doc"), F.col("tf"))
     gathered = gather_postings(
-        postings, piece, F.octet_length(piece), lambda pieces: F.array_join(pieces, ""), shards is None, terms, block_postings
+        postings,
+        piece,
+        F.octet_length(piece),
+        lambda pieces: F.array_join(pieces, ""),
+        in_ranges=shards is None,
+        terms=terms,
+        block_postings=block_postings,
     )
     records = gathered.select("term", layout.record(*map(F.col, ("term", "df", "cf", "body"))).alias("line"))
     # Rows in ranges need no further shuffle for a total order. Shards are few, so they get only finished lines.

@@ -37,8 +37,17 @@ def terms_needed() -> Column:
 
 def only_sought(tokens: DataFrame, searches: DataFrame) -> DataFrame:
     """The tokens or postings whose term some search mentions. Applied to tokens, it spares most of the shuffle."""
-    mentioned = searches.select(F.explode(terms_of(F.concat_ws(" ", "wanted", "unwanted"))).alias("term"))
-    return lookup_join(tokens, mentioned, ["term"], "left_semi")
+    return lookup_join(tokens, _mentioned_terms(searches), ["term"], "left_semi")
+
+
+def blank_unsought(tokens: DataFrame, searches: DataFrame) -> DataFrame:
+    """Like :func:`only_sought`, but the other tokens stay with a null term, so they still add up to a length."""
+    sought = _mentioned_terms(searches).distinct().withColumn("sought", F.col("term"))
+    return lookup_join(tokens, sought, ["term"], "left").drop("term").withColumnRenamed("sought", "term")
+
+
+def _mentioned_terms(searches: DataFrame) -> DataFrame:
+    return searches.select(F.explode(terms_of(F.concat_ws(" ", "wanted", "unwanted"))).alias("term"))
 
 
 def match_boolean(postings: DataFrame, searches: DataFrame) -> DataFrame:
@@ -95,15 +104,14 @@ def match_nearby(docs: DataFrame, searches: DataFrame, max_span: int = 10) -> Da
     )
 
 
-def rank_bm25(
-    postings: DataFrame, lengths: DataFrame, searches: DataFrame, limit: int = 20, k1: float = 1.2, b: float = 0.75
-) -> DataFrame:
+def rank_bm25(postings: DataFrame, searches: DataFrame, limit: int = 20, k1: float = 1.2, b: float = 0.75) -> DataFrame:
     """Each search's ``limit`` best documents by Okapi BM25.
 
-    ``lengths`` gives the ``length`` of every document. Narrow ``postings`` down with :func:`only_sought` first.
+    ``postings`` may be the whole index. It is cheaper to count them from the tokens of :func:`blank_unsought`.
     """
-    sought = materialize(postings)
-    lengths = materialize(lengths.select("doc", "length"))
+    postings = materialize(postings)
+    sought = postings.where(F.col("term").isNotNull())
+    lengths = materialize(postings.groupBy("doc").agg(F.sum("tf").alias("length")))
     docs, mean_length = lengths.agg(F.count("*"), F.avg("length")).first()
     df, tf = F.count("*"), F.col("tf")
     rarity = sought.groupBy("term").agg(F.log(1 + (docs - df + 0.5) / (df + 0.5)).alias("idf"))

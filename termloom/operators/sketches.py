@@ -66,7 +66,7 @@ def estimate_frequent_terms(tokens: DataFrame, share: float = 0.001) -> DataFram
 def estimate_average_frequency(tokens: DataFrame) -> DataFrame:
     """Per term its exact ``cf`` and a HyperLogLog estimate of ``df``.
 
-    Only the registers in use exist, as narrow rows. One sketch object per term would push Spark into sorting the tokens.
+    Only the registers in use exist, as narrow rows. A sketch object per term would push Spark into sorting the tokens.
     """
     registers, hashed = 1 << SKETCH_BITS, F.xxhash64("doc")
     used = tokens.groupBy("term", hashed.bitwiseAND(registers - 1).cast("short")).agg(

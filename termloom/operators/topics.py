@@ -43,7 +43,12 @@ def shelve_documents(postings: DataFrame, shelves: int = 12, seed: int = 1) -> D
 
 
 def learn_topics(
-    postings: DataFrame, stop_words: DataFrame, topics: int = 10, terms_per_topic: int = 10, steps: int = 8, seed: int = 1
+    postings: DataFrame,
+    stop_words: DataFrame,
+    topics: int = 10,
+    terms_per_topic: int = 10,
+    steps: int = 8,
+    seed: int = 1,
 ) -> tuple[DataFrame, DataFrame]:
     """Topics by non-negative factorisation of the TF-IDF matrix, in ``steps`` full passes of alternating least squares.
 
@@ -56,7 +61,10 @@ def learn_topics(
     weights = materialize(_damped_weights(filter_stopwords(postings, stop_words), docs.count() + 1))
     draws = [F.pow(F.xxhash64("doc", F.lit(seed), F.lit(topic)) / 2.0**63, 4) for topic in range(topics)]
     doc_side = by_doc = materialize(docs.select(F.col("doc").alias("id"), F.array(*draws).alias("vector")))
-    with SparseMatrix(weights, "doc", "term", "weight") as matrix, SparseMatrix(weights, "term", "doc", "weight") as transposed:
+    with (
+        SparseMatrix(weights, "doc", "term", "weight") as matrix,
+        SparseMatrix(weights, "term", "doc", "weight") as transposed,
+    ):
         for step in range(steps):
             gram = gram_matrix(doc_side, topics)
             by_term = supersede(by_doc, transposed.times(doc_side, topics))
@@ -67,9 +75,10 @@ def learn_topics(
 
     term_side = materialize(term_side)
     sizes, topic = _column_sums(term_side, topics), F.col("topic")
-    entries = term_side.select(F.col("id").alias("term"), F.posexplode("vector").alias("topic", "weight")).where("weight > 0")
+    entries = term_side.selectExpr("id AS term", "posexplode(vector) AS (topic, weight)").where("weight > 0")
     leading = top_per_group(entries, ["topic"], [F.desc("weight"), "term"], terms_per_topic)
-    topic_terms = leading.select("topic", "rank", "term", (F.col("weight") / F.lit(sizes.tolist())[topic]).alias("weight"))
+    share_of_topic = F.col("weight") / F.lit(sizes.tolist())[topic]
+    topic_terms = leading.select("topic", "rank", "term", share_of_topic.alias("weight"))
 
     overall = _column_sums(doc_side, topics) * sizes + 1e-12
     masses = [F.col("vector")[at] * size for at, size in enumerate(sizes.tolist())]

@@ -79,7 +79,7 @@ FROM numbered JOIN terms USING (term) GROUP BY term, part_no, df, cf, avg_tf
 
 
 def write_binary_frequencies(spark: SparkSession, tables: str) -> DataFrame:
-    """Store each term's unrounded average as an 8-byte double in a nested cell, and return the bytes and their value."""
+    """Store each term's unrounded average as an 8-byte double in a nested cell; return the bytes and their value."""
     job = JobFolder(spark, "binary-frequencies")
     indexing.write_binary_frequencies(corpus_docs(spark, tables, job.quarantine), job.table)
     cells = unnest_cells(scan_binary_table(spark, job.table)).withColumn("value_hex", F.hex("value"))

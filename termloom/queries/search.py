@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.functions.text import term_count
 from termloom.operators import search
 from termloom.operators.postings import term_frequency
 from termloom.operators.tokens import tokenize
@@ -93,9 +92,8 @@ FROM stretches GROUP BY search_id, doc
 def bm25_search(spark: SparkSession, tables: str) -> DataFrame:
     """The twenty best documents for each free-text search. Only the sought terms' postings are ever built."""
     searches = _searches(spark, tables, "ranked")
-    docs = corpus_docs(spark, tables)
-    lengths = docs.groupBy("doc").agg(F.sum(term_count("text")).alias("length")).where(F.col("length") > 0)
-    return search.rank_bm25(term_frequency(search.only_sought(tokenize(docs), searches)), lengths, searches)
+    tokens = search.blank_unsought(tokenize(corpus_docs(spark, tables)), searches)
+    return search.rank_bm25(term_frequency(tokens), searches)
 
 
 BM25_RANKING_SQL = f"""

@@ -63,7 +63,9 @@ def create_keyed_table(spark: SparkSession, table: str) -> None:
         store.replace({})
 
 
-def scan_keyed_table(spark: SparkSession, table: str, with_writes: bool = False, with_versions: bool = False) -> DataFrame:
+def scan_keyed_table(
+    spark: SparkSession, table: str, with_writes: bool = False, with_versions: bool = False
+) -> DataFrame:
     """Every cell with its latest value: ``(row_key, family, qualifier, value)``. Fails if there is no such table.
 
     ``with_writes`` adds the write that set the value. ``with_versions`` adds how many stored versions
@@ -97,7 +99,7 @@ def replace_binary_table(rows: DataFrame, table: str) -> None:
 
 
 def scan_binary_table(spark: SparkSession, table: str) -> DataFrame:
-    """``(row_key, cells)`` from a table that :func:`replace_binary_table` wrote, or from plain Parquet of that shape."""
+    """``(row_key, cells)`` from a table that :func:`replace_binary_table` wrote, or plain Parquet of that shape."""
     store = VersionedStore(spark, table, _BINARY_ROWS)
     return store.read(_BINARY_ROWS.name) if store.exists() else read_table(spark, table, "frequency_rows")
 

@@ -28,7 +28,9 @@ def require_compression(compression: str) -> None:
         raise ValueError(f"unknown compression {compression!r}; choose from {', '.join(COMPRESSIONS)}")
 
 
-def write_text_output(records: DataFrame, output: str, partition_by: Sequence[str] = (), compression: str = "none") -> None:
+def write_text_output(
+    records: DataFrame, output: str, partition_by: Sequence[str] = (), compression: str = "none"
+) -> None:
     """Write the ``line`` column, unquoted and in the frame's order, to a folder that must not exist yet.
 
     Each partition becomes one file, which unpacks on its own, and the file names sort in partition order.
@@ -77,7 +79,8 @@ def read_located_records(spark: SparkSession, output: str, ending: str) -> DataF
 
     Nonempty files are numbered from 0 in the order of their names, and offsets count bytes of the unpacked file.
     """
-    records = _in_reading_order(read_text_output(spark, output, ending).withColumn("file", F.col("_metadata.file_name")))
+    in_files = read_text_output(spark, output, ending).withColumn("file", F.col("_metadata.file_name"))
+    records = _in_reading_order(in_files)
     split, size = ["file", "split_start"], F.octet_length("line").cast("long") + 1
     splits = records.groupBy(*split).agg(
         F.sum(size).alias("bytes"), F.min_by(F.col("line").startswith(BYTE_ORDER_MARK), "row").alias("has_mark")

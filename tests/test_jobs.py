@@ -22,7 +22,17 @@ from termloom.sources import filesystem
 from termloom.sources.keyed_table import scan_keyed_table, upsert_keyed_table
 from termloom.sources.quarantine import Quarantine, read_quarantine
 from termloom.sources.tables import SCHEMAS
-from tests.support import assert_matches_sql, bag, failing, part_files, physical_plan, rows, sql_rows, utc, written_lines
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    failing,
+    part_files,
+    physical_plan,
+    rows,
+    sql_rows,
+    utc,
+    written_lines,
+)
 
 DOCS = [("alpha", "江湖 剑 江湖"), ("alpha", "sword"), ("beta", "江湖\t侠\n\n剑 剑 剑"), ("gamma", "江湖 江湖 Sword")]
 INDEX = [
@@ -88,12 +98,13 @@ def test_an_existing_output_is_refused_before_any_work(docs, output, table):
 
 
 @pytest.mark.parametrize("change", ["none", "input", "options"])
-def test_a_stopped_run_is_finished_from_its_text_only_if_nothing_changed(spark, docs, output, table, monkeypatch, change):
+def test_a_stopped_run_reuses_its_text_only_if_nothing_changed(spark, docs, output, table, monkeypatch, change):
     store_cells(spark, table, [("剑", "value", "num", "9.00"), ("old", "value", "num", "3.00")])
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(filesystem, "create_marker", stop)
         earlier = docs.where("text != 'sword'") if change == "input" else docs
-        indexing.build_inverted_index(earlier, str(output), table, compression="gzip" if change == "options" else "none")
+        compression = "gzip" if change == "options" else "none"
+        indexing.build_inverted_index(earlier, str(output), table, compression=compression)
     assert not output.exists() and stored(spark, table) == {"剑": "9.00", "old": "3.00"}
     (staged,) = output.parent.glob(".out.partial-*")
 

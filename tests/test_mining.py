@@ -219,7 +219,8 @@ def test_each_of_many_authors_who_share_all_their_terms_can_win(large_data_plans
     training = [(f"{author}-{copy}", text(author)) for author in range(40) for copy in range(1 + author % 3)]
     known = spark.createDataFrame([(doc, doc.partition("-")[0]) for doc, _ in training], "doc string, label string")
     model = train_label_model(postings_of(spark, training), known, min_doc_share=0.2)
-    result = rows(model.predict(postings_of(spark, [*((str(author), text(author)) for author in range(40)), ("?", "new")])))
+    unsigned = [*((str(author), text(author)) for author in range(40)), ("?", "new")]
+    result = rows(model.predict(postings_of(spark, unsigned)))
     assert len(result) == 41 and all(doc in (label, "?") for doc, label, _ in result)
     assert [confidence for doc, _, confidence in result if doc == "?"] == pytest.approx([3 / len(training)])
 

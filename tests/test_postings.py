@@ -133,7 +133,7 @@ def test_split_lines_share_a_common_term_among_tasks(large_data_plans, skewed_po
 
 @pytest.mark.parametrize(
     "damaged",
-    [["1/2 d1:1;"], ["1/2 d1:1;", "1/2 d2:2;"], ["1/2 d1:1;", "2/2 d2:1;"], ["1/2 d1:1;", "2/2 d2:1;d3:1;"], ["1/1 d1"]],
+    [["1/2 a:1;"], ["1/2 a:1;", "1/2 b:2;"], ["1/2 a:1;", "2/2 b:1;"], ["1/2 a:1;", "2/2 b:1;c:1;"], ["1/1 a"]],
 )
 def test_damaged_split_lines_fail_the_load(spark, damaged):
     # The damage is made up for the test.
