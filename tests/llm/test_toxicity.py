@@ -7,6 +7,7 @@ import pytest
 
 from termloom.llm.queries import toxicity_scores
 from termloom.llm.toxicity import LENGTH_OFFSET, Lexicon, Matcher, learn_lexicon, toxicity_score
+from tests.conftest import sample_tables
 from tests.llm.corpus import ODD_DOCS, frame_of, prose, read_rows, remainder, write_tables
 from tests.support import assert_same_rows, rows
 
@@ -64,14 +65,19 @@ def test_without_both_labels_nothing_is_learned(spark, labels):
     assert learn_lexicon(frame_of(spark, ODD_DOCS), known) == Lexicon({})
 
 
-def test_held_out_labels_are_predicted_and_never_learned_from(spark, medium_tables, tmp_path):
+def test_held_out_labels_are_predicted(spark):
+    tables = sample_tables("sf0.1")
+    predicted = dict(rows(toxicity_scores(spark, tables).where("held_out").select("doc_id", "predicted")))
+    labels = read_rows(tables, "labels", "doc_id", "toxic")
+    outcomes = Counter((toxic, predicted[doc_id]) for doc_id, toxic in labels if doc_id in predicted)
+    assert outcomes[1, 1] >= 9 * outcomes[1, 0] and outcomes[0, 0] >= 100 * outcomes[0, 1] and outcomes[1, 1]
+
+
+def test_held_out_labels_are_never_learned_from(spark, medium_tables, tmp_path):
     docs = read_rows(medium_tables, "documents", "doc_id", "text")
     labels = read_rows(medium_tables, "labels", "doc_id", "quality", "toxic")
     result = rows(toxicity_scores(spark, medium_tables))
     assert sorted(row[:2] for row in result) == sorted((doc_id, remainder(doc_id, 5) == 0) for doc_id, _ in docs)
-    predicted = {doc_id: verdict for doc_id, held_out, _, verdict in result if held_out}
-    outcomes = Counter((toxic, predicted[doc_id]) for doc_id, _, toxic in labels if doc_id in predicted)
-    assert outcomes[1, 1] >= 4 * outcomes[1, 0] and outcomes[0, 0] >= 30 * outcomes[0, 1] and outcomes[1, 1]
-
-    flipped = [(doc_id, quality, toxic ^ (doc_id in predicted)) for doc_id, quality, toxic in labels]
+    assert {(score >= 0.5, verdict) for _, _, score, verdict in result} == {(False, 0), (True, 1)}
+    flipped = [(doc_id, quality, toxic ^ (remainder(doc_id, 5) == 0)) for doc_id, quality, toxic in labels]
     assert_same_rows(rows(toxicity_scores(spark, write_tables(tmp_path, documents=docs, labels=flipped))), result)
