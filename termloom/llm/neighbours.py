@@ -11,7 +11,6 @@ the tree for one cell. A query first searches its own cell, and then only the ce
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa

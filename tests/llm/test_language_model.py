@@ -6,7 +6,6 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from termloom.llm.language_model import DISCOUNT, TRANSITION_PRIOR, score_texts, train_class_model
 from termloom.llm.queries import language_model_scores
