@@ -58,7 +58,7 @@ def find_contamination(
     spans, n_words = F.coalesce("spans", F.array().cast(SPANS)), F.col("n_words")
     n_hit = covered_length(spans)
     return unpack_row(
-        counted.join(hits, "document", "left"),
+        counted.join(hits.hint("merge"), "document", "left"),
         n_words=n_words,
         n_hit=n_hit,
         hit_spans=spans,

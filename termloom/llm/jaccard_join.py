@@ -10,7 +10,6 @@ A *posting* is one prefix token of one document, and a *list* is the postings of
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -73,20 +72,21 @@ class JaccardJoin:
     def groups(self) -> DataFrame:
         """``(doc_id, n_shingles, component_id)`` per input row.
 
-        A link inside a group changes nothing, so such pairs are never formed. While the lists would give many
-        pairs, each document is checked against a single hub, which gathers near copies in linear time.
-        Then the exact join runs on the pairs that are still in different groups.
+        A link inside a group changes nothing, so such pairs are never formed. Each document is first checked against
+        a single hub, which gathers near copies in linear time, and that is repeated while it halves a large number
+        of pairs. Then the exact join runs on the pairs that are still in different groups.
         """
         postings = self._adapted_postings()
         grouped, links = postings.withColumn("group", F.col("doc_id")), materialize(self.copies())
-        few_enough, pairs_before = PAIRS_PER_POSTING * postings.count(), math.inf
+        few_enough, pairs_before = PAIRS_PER_POSTING * postings.count(), None
         while True:
             lists = materialize(_mixed_lists(grouped, self._may_be_smaller()))
             listed = lookup_join(grouped, lists, ["token"], salt_from=["doc_id"], counted_by="entries")
             hopeful = listed.where(self._overlap("smallest") <= F.col("usable"))
             mixed = materialize(hopeful.select(*_POSTING, "group", "hub", F.expr("group = main AS in_main")))
             pairs = lists.agg(F.sum("pairs")).first()[0] or 0
-            if pairs <= few_enough or 2 * pairs > pairs_before:
+            worth_hubs = pairs > 0 if pairs_before is None else few_enough < pairs <= pairs_before / 2
+            if not worth_hubs:
                 break
             links = links.union(materialize(self._verified(self._hub_candidates(mixed)).drop("similarity")))
             grouped, pairs_before = materialize(_with_groups(mixed.select(*_POSTING), links)), pairs

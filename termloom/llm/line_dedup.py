@@ -38,7 +38,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
         removals = keep(_later_occurrences(windows))
     spans = F.coalesce("spans", F.array().cast(SPANS))
     return unpack_row(
-        keyed.join(removals, "document", "left"),
+        keyed.join(removals.hint("merge"), "document", "left"),
         text=F.when(F.col("spans").isNull(), text).otherwise(_without_lines(text, F.col("spans"))),
         n_lines=F.when(text != "", F.size(F.split(text, "\n"))).otherwise(0).cast("long"),
         n_removed=covered_length(spans),
