@@ -2,7 +2,7 @@
 
 With all shingles in one order, two similar sets must share a token among their first few. If both prefixes are
 lengthened by ``m - 1`` tokens they must share ``m``. Each document picks the ``m`` with the least estimated cost:
-longer prefixes mean more list entries to scan, but fewer candidates to verify.
+longer prefixes mean more list entries to scan, but fewer candidates to verify. A pair goes by the lesser of its two.
 
 A *posting* is one prefix token of one document, and a *list* is the postings of one token.
 """
@@ -123,20 +123,34 @@ class JaccardJoin:
         company = F.count("*").over(Window.partitionBy("token", F.when(is_common, F.col("doc_id"))))
         shared = materialize(postings.withColumn("shared", is_common | (company > 1)).where("shared").drop("shared"))
 
-        lists = shared.groupBy("token").agg(F.count("*").alias("entries")).where("entries > 1")
+        lists = shared.groupBy("token").agg(
+            F.count("*").alias("entries"),
+            F.floor(F.avg("size")).alias("usual_size"),
+            (100 * F.min("size") >= self._percent * F.max("size")).alias("sizes_fit"),
+        )
+        lists = lists.where("entries > 2 OR (entries = 2 AND sizes_fit)").drop("sizes_fit")
         listed = lookup_join(shared, lists, ["token"], salt_from=["doc_id"], counted_by="entries")
+        # How many tokens a posting lies beyond the plain prefix for a partner of its list's usual size.
+        listed = listed.withColumn("beyond", F.col("place") + self._overlap("usual_size") - F.col("size"))
         document = Window.partitionBy("doc_id", "size")
 
         def cost(matches: int) -> Column:
-            others = F.when(self._is_probed(F.lit(matches)), F.col("entries") - 1).otherwise(0)
+            others = F.when(F.col("beyond") < matches, F.col("entries") - 1).otherwise(0)
             scanned = F.sum(others).over(document)
             # A candidate takes up ``matches`` of the scanned entries, and verifying it costs a pass over the set.
             estimate = scanned + F.floor(scanned / matches).cast("double") * F.col("size")
-            return F.struct(estimate.alias("estimate"), F.lit(matches).alias("matches"))
-
-        cheapest = F.array_min(F.array(*map(cost, range(1, self._max_matches + 1))))
-        usable = F.col("size") - F.min("place").over(document)
-        return materialize(listed.withColumns({"matches": cheapest["matches"], "usable": usable}).select(*_POSTING))
+            return F.struct((-estimate).alias("saving"), F.lit(matches).alias("matches"))
+
+        adapted = listed.withColumns(
+            {
+                "matches": F.array_max(F.array(*map(cost, range(1, self._max_matches + 1))))["matches"],
+                "usable": F.col("size") - F.min("place").over(document),
+                "postings": F.count("*").over(document),
+            }
+        )
+        may_link = f"postings >= {self._max_matches} OR 100 * postings >= {self._percent} * size"
+        in_prefix = f"place < size * {100 - self._percent} div 100 + matches"
+        return materialize(adapted.where(may_link).where(in_prefix).select(*_POSTING))
 
     def _overlap(self, other_size: str) -> Column:
         """The least number of tokens that a document must share to link with one of that size."""
@@ -146,18 +160,15 @@ class JaccardJoin:
         """Whether a document has enough usable tokens for a partner that is at least as large."""
         return self._overlap("size") <= F.col("usable")
 
-    def _is_probed(self, matches: Column) -> Column:
-        """Whether a posting lies in the prefix that finds partners of any size."""
-        return F.col("place") < F.expr(f"size * {100 - self._percent} div 100") + matches
-
     def _with_enough_matches(self, meetings: DataFrame) -> DataFrame:
         """From postings and the ``other`` that each met in its list, the pairs that share enough prefix tokens."""
         overlap = self._overlap("other.size")
         sizes_fit = overlap <= F.least("usable", "other.usable")
         tokens_left = F.least(F.col("size") - F.col("place"), F.col("other.size") - F.col("other.place"))
-        in_prefixes = meetings.where(sizes_fit & (tokens_left > overlap - F.col("matches")))
+        matches = F.least("matches", "other.matches")
+        in_prefixes = meetings.where(sizes_fit & (tokens_left > overlap - matches))
         pairs = in_prefixes.groupBy("doc_id", F.col("other.doc_id").alias("other_id"))
-        counted = pairs.agg(F.count("*").alias("shared"), F.min(F.least("matches", overlap)).alias("required"))
+        counted = pairs.agg(F.count("*").alias("shared"), F.min(F.least(matches, overlap)).alias("required"))
         return counted.where("shared >= required")
 
     def _hub_candidates(self, postings: DataFrame) -> DataFrame:
@@ -171,11 +182,10 @@ class JaccardJoin:
         The larger set probes. The smaller one needs only the shorter prefix that suits a partner of its own size.
         """
         sides = F.when(F.col("in_main"), F.lit([False])).otherwise(F.lit([False, True]))
-        probed = postings.where(self._is_probed(F.col("matches")))
-        probes = probed.select(*_POSTING, "group", F.explode(sides).alias("side"))
-        shorter_prefix = F.expr(f"size * {100 - self._percent} div {100 + self._percent}") + self._max_matches
+        probes = postings.select(*_POSTING, "group", F.explode(sides).alias("side"))
+        shorter_prefix = F.expr(f"size * {100 - self._percent} div {100 + self._percent} + matches")
         indexed = postings.where(F.col("place") < shorter_prefix)
-        other = F.struct("size", "doc_id", "place", "usable", "group").alias("other")
+        other = F.struct("size", "doc_id", "place", "matches", "usable", "group").alias("other")
         index = indexed.where(self._may_be_smaller()).select("token", F.col("in_main").alias("side"), other)
         salted = SaltedRows(probes, ["token", "side"], salt_from=["doc_id"])
         meetings = salted.rows.join(salted.replicate(index).hint("merge"), salted.keys)
@@ -215,7 +225,7 @@ def _mixed_lists(postings: DataFrame, may_be_smaller: Column) -> DataFrame:
     """
     parts = postings.groupBy("token", "group").agg(
         F.count("*").cast("double").alias("members"),
-        F.min(F.struct(F.expr("place / size AS rarer"), "doc_id", "size", "place", "usable")).alias("hub"),
+        F.min(F.struct(F.expr("place / size AS rarer"), *_POSTING[1:])).alias("hub"),
         F.min(F.when(may_be_smaller, F.col("size"))).alias("smallest"),
     )
     members = F.col("members")
