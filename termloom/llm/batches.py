@@ -25,6 +25,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTE
         firsts = run_starts((np.cumsum(sizes) - sizes) // chunk_bytes)
         for first, end in zip(firsts, [*firsts[1:], len(sizes)]):
             yield batch.slice(first, end - first)
+    # The worker lives on for other tasks, and Arrow would keep the freed memory to itself.
+    pa.default_memory_pool().release_unused()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -10,9 +10,14 @@ from termloom.sources import filesystem
 # A file up to this size is usually one row group, which only one task can read.
 _ROW_GROUP_BYTES = 128 << 20
 
+# Texts reach Python in batches of this size. Spark's far larger default takes memory outside the heap on both sides.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def read_input(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """The table ``name`` with all the columns that it has."""
+    """The table ``name`` with all the columns that it has. Also sizes the session's batches, unless the user has."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
