@@ -92,7 +92,7 @@ class SaltedRows:
 
     Keys are counted by hash cell, from ``counts`` (the keys and ``_rows``) if given and else from the frame.
     A hot cell holds more than ``1 / (PIECES_PER_TASK * tasks)`` of the rows, so there are fewer than
-    ``PIECES_PER_TASK * tasks`` of them whatever the data, which makes their list safe to broadcast.
+    ``PIECES_PER_TASK * tasks`` of them whatever the data, so their list can be part of the plan.
     Keys that share a cell with a hot one are merely salted too.
 
     A row's salt is a hash of its columns ``salt_from``, by default all, so a retried task deals the rows
@@ -111,20 +111,21 @@ class SaltedRows:
         total, largest = (int(size or 0) for size in sizes.agg(F.sum("_rows"), F.max("_rows")).first())
         self.tasks = partitions_for(spark, total)
         piece_rows = max(total / (PIECES_PER_TASK * self.tasks), 1)
-        pieces = F.ceil(F.col("_rows") / piece_rows)
-        self._pieces = sizes.where(pieces > 1).select("_cell", pieces.alias("_pieces"))
         if largest > piece_rows:
-            salt = F.pmod(F.xxhash64(*(salt_from or rows.columns)), "_pieces")
-            self.rows = self._with_pieces(rows).select(*rows.columns, salt.alias(SALT))
+            self._pieces = self._pieces_by_cell(sizes.where(F.col("_rows") > piece_rows), piece_rows)
+            self.rows = rows.withColumn(SALT, F.pmod(F.xxhash64(*(salt_from or rows.columns)), self._pieces))
             self.keys.append(SALT)
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy each hot key's lookup rows to all of its pieces."""
         if SALT not in self.keys:
             return lookup
-        salts = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-        return self._with_pieces(lookup).select(*lookup.columns, salts.alias(SALT))
-
-    def _with_pieces(self, frame: DataFrame) -> DataFrame:
-        marked = frame.withColumn("_cell", self._cell).join(F.broadcast(self._pieces), "_cell", "left")
-        return marked.fillna({"_pieces": 1})
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces - 1)))
+
+    def _pieces_by_cell(self, hot: DataFrame, piece_rows: float) -> Column:
+        """Each key's number of pieces. It is rounded up to a power of two, so a few set lookups give it."""
+        doublings = F.ceil(F.log2(F.col("_rows") / piece_rows))
+        pieces = F.lit(1).cast("long")
+        for doubled, cells in sorted(hot.groupBy(doublings).agg(F.collect_list("_cell")).collect()):
+            pieces = F.when(self._cell.isin(cells), 1 << doubled).otherwise(pieces)
+        return pieces
