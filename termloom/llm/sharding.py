@@ -2,7 +2,7 @@
 
 The first pass scatters the records into buckets by a seeded hash. The second runs a Fisher-Yates shuffle
 in each bucket and writes it. Laid end to end, the buckets are a uniform random order of the table.
-Everything is a built-in expression, and the records cross the network once.
+Everything is a built-in expression. Records cross the network once, or twice if repeats crowd their bucket.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.llm.columns import bind, indices, unpack_row
+from termloom.plans.ordering import with_preceding
 from termloom.plans.workspace import materialize, temporary_tables
 from termloom.sources.staging import refuse_existing
 from termloom.sources.tables import write_table
@@ -20,6 +21,12 @@ from termloom.sources.tables import write_table
 # Bucket sizes are summed up within runs of this many buckets first, and then across the runs.
 RUN_BUCKETS = 4096
 
+# A bucket is crowded if it gets more than this many times the rows or bytes that it is meant to hold.
+CROWDING = 2
+
+# Crowded buckets are marked by their number modulo this, which bounds the list that is broadcast.
+CROWDED_CELLS = 1 << 20
+
 
 def write_shuffled_shards(
     docs: DataFrame, output: str, shards: int, seed: int = 0, bucket_bytes: int = 32 << 20, bucket_rows: int = 2048
@@ -32,8 +39,8 @@ def write_shuffled_shards(
     ``doc_id`` and ``text`` values, never on partitioning, so a retried task writes what the lost one did.
 
     Null ids and null, empty or very long texts are records like any other. Copies of a text scatter by their
-    ids. Rows repeated with the same id and text share a bucket, and each gets a slot of its own. An empty
-    table gives an empty output.
+    ids. Rows repeated with the same id and text each get a slot of their own; where they would crowd a bucket,
+    they are numbered and scatter by that number. An empty table gives an empty output.
     """
     if min(shards, bucket_bytes, bucket_rows) < 1:
         raise ValueError("the number of shards and the size of a bucket must be positive")
@@ -41,11 +48,16 @@ def write_shuffled_shards(
     rows, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     buckets = max(math.ceil((text_bytes or 0) / bucket_bytes), math.ceil(rows / bucket_rows), 1)
     scattered = docs.select(F.struct("*").alias("row"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("hash"))
-    scattered = scattered.withColumn("bucket", F.pmod("hash", F.lit(buckets)))
+    bucket = F.pmod("hash", F.lit(buckets))
+    scattered = scattered.withColumn("bucket", bucket)
 
     with temporary_tables(docs.sparkSession):
-        sizes = materialize(scattered.groupBy("bucket").agg(F.count("*").cast("int").alias("size")))
-        places = fisher_yates_places(F.col("size"), F.xxhash64(F.lit(seed), "bucket"))
+        sizes = _bucket_sizes(scattered)
+        crowded = sizes.where(f"size > {CROWDING * bucket_rows} OR bytes > {CROWDING * bucket_bytes}")
+        if not crowded.isEmpty():
+            scattered = _rehash_repeats(scattered, crowded).withColumn("bucket", bucket)
+            sizes = _bucket_sizes(scattered)
+        places = fisher_yates_places(F.col("size").cast("int"), F.xxhash64(F.lit(seed), "bucket"))
         orders = _with_first_positions(sizes).select("bucket", "first", places.alias("places"))
 
         arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("row.doc_id", "hash")) - 1
@@ -93,6 +105,25 @@ def fisher_yates_places(size: Column, seed: Column) -> Column:
     return bind(bind(F.sort_array(F.concat(displacing, inserting)), link), follow)
 
 
+def _bucket_sizes(scattered: DataFrame) -> DataFrame:
+    totals = F.count("*").alias("size"), F.sum(F.octet_length("row.text")).alias("bytes")
+    return materialize(scattered.groupBy("bucket").agg(*totals))
+
+
+def _rehash_repeats(scattered: DataFrame, crowded: DataFrame) -> DataFrame:
+    """``(row, hash)`` for all rows, where those that shared a hash in a ``crowded`` bucket no longer do.
+
+    Nothing in equal rows tells them apart, so they are stored with a serial number, which a retried task reads back
+    unchanged. Only a row's rank among its repeats enters the new hash, so the layout of the input leaves no trace.
+    """
+    cell = F.pmod("bucket", F.lit(CROWDED_CELLS)).alias("cell")
+    cells, records = F.broadcast(crowded.select(cell).distinct()), scattered.select("row", "hash", cell)
+    stored = materialize(records.join(cells, "cell", "left_semi").withColumn("serial", F.monotonically_increasing_id()))
+    ranks = materialize(with_preceding(stored.select("hash", "serial"), ["hash"], ["serial"], {"repeat": F.lit(1)}))
+    rehashed = stored.join(ranks, ["hash", "serial"]).select("row", F.xxhash64("hash", "repeat").alias("hash"))
+    return records.join(cells, "cell", "left_anti").select("row", "hash").unionByName(rehashed)
+
+
 def _with_first_positions(sizes: DataFrame) -> DataFrame:
     """Add ``first``, the number of rows in all earlier buckets."""
     sizes = sizes.withColumn("run", F.expr(f"bucket div {RUN_BUCKETS}"))

@@ -56,6 +56,22 @@ def test_the_order_depends_on_the_seed_but_not_on_the_layout(spark, tmp_path):
     assert np.abs(np.corrcoef([first, other_seed, range(2_000)]) - np.eye(3)).max() < 0.08
 
 
+@pytest.mark.parametrize("limit", [{"bucket_rows": 100}, {"bucket_bytes": 400}], ids=["rows", "bytes"])
+def test_a_third_of_all_rows_being_equal_crowds_no_bucket(large_data_plans, spark, tmp_path, limit):
+    def order(partitions: int) -> list[int | None]:
+        docs = spark.range(3_000, numPartitions=partitions)
+        docs = docs.selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "'copy' AS text", "'kept' AS serial")
+        written = write_shuffled_shards(docs, f"{tmp_path}/{partitions}", 6, **limit)
+        assert bag(written.drop("shard", "slot")) == bag(docs)
+        placed = sorted(rows(written.select("shard", "slot", "doc_id")), key=lambda row: row[:2])
+        assert_even_and_gapless([row[:2] for row in placed], 6)
+        return [doc_id for _, _, doc_id in placed]
+
+    first = order(1)
+    assert first == order(7)
+    assert all(120 < first[start : start + 500].count(None) < 215 for start in range(0, 3_000, 500))
+
+
 def test_the_query_reports_what_was_written(spark, small_tables):
     result = shuffled_shards(spark, small_tables)
     texts = [(doc_id, text.encode()) for doc_id, text in read_rows(small_tables, "documents", "doc_id", "text")]
