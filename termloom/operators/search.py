@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.text import terms_of, wildcard_regex
-from termloom.operators.tokens import LINE_KEY, tokenize_in_context
+from termloom.operators.tokens import LINE_KEY, sought_in_context, tokenize_in_context
 from termloom.operators.weights import by_score
 from termloom.plans.joins import lookup_join
 from termloom.plans.ordering import top_per_group
@@ -77,7 +77,7 @@ def match_phrases(docs: DataFrame, searches: DataFrame) -> DataFrame:
     ).select("search_id", "size", F.col("position").alias("slot"), "term", F.col("after")[0].alias("following"))
     slots = slots.where(F.col("following").isNotNull() | (F.col("size") == 1))
     votes = (
-        lookup_join(tokenize_in_context(docs.select("doc", *LINE_KEY, "text"), after=1), slots, ["term"])
+        lookup_join(sought_in_context(docs.select("doc", *LINE_KEY, "text"), slots, after=1), slots, ["term"])
         .where(F.col("following").isNull() | (F.col("following") == F.col("after")[0]))
         .withColumn("start", F.col("position") - F.col("slot"))
     )
@@ -128,8 +128,9 @@ def rank_bm25(postings: DataFrame, searches: DataFrame, limit: int = 20, k1: flo
 
 def concordance(lines: DataFrame, searches: DataFrame, width: int = 5) -> DataFrame:
     """Every occurrence of a sought term, with its place and up to ``width`` terms on either side in its line."""
-    tokens = tokenize_in_context(lines.select(*LINE_KEY, "text"), before=width, after=width)
-    found = lookup_join(tokens, search_terms(searches), ["term"]).select(
+    sought = search_terms(searches)
+    tokens = sought_in_context(lines.select(*LINE_KEY, "text"), sought, before=width, after=width)
+    found = lookup_join(tokens, sought, ["term"]).select(
         "search_id",
         *LINE_KEY,
         "position",

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.text import SUFFIX_LENGTH, doc_name, has_doc_name, terms_of
-from termloom.plans.joins import lookup_join
+from termloom.plans.joins import lookup_join, sieve
 from termloom.plans.workspace import materialize
 from termloom.sources.quarantine import Quarantine, screen
 
@@ -80,6 +80,29 @@ def tokenize_in_context(docs: DataFrame, before: int = 0, after: int = 0) -> Dat
     )
 
 
+def sought_in_context(docs: DataFrame, sought: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
+    """The rows of :func:`tokenize_in_context` whose ``term`` is in ``sought``, and a few others for a join to drop.
+
+    Tokens are sieved where they arise, and only those that pass fetch their neighbours. That all happens in one
+    generated loop, so a row's terms are shared by its tokens and never copied or shuffled.
+    """
+    kept = docs.drop("text").columns
+    # The outer form keeps the optimizer from tokenizing a second time just to test for an empty array.
+    numbered = F.posexplode_outer("_terms").alias("position", "term")
+    tokens = docs.withColumn("_terms", terms_of("text")).select(*kept, "_terms", numbered)
+
+    def neighbours(offsets: range) -> Column:
+        return F.array(*[F.get("_terms", F.col("position") + offset) for offset in offsets]).cast("array<string>")
+
+    return sieve(tokens.where(F.col("term").isNotNull()), sought, "term").select(
+        *kept,
+        "position",
+        "term",
+        neighbours(range(-before, 0)).alias("before"),
+        neighbours(range(1, after + 1)).alias("after"),
+    )
+
+
 def filter_token_pattern(tokens: DataFrame, drop: str = DROP_PATTERN) -> DataFrame:
     """Drop the tokens in which the regular expression ``drop`` finds a match."""
     return tokens.where(~F.col("term").rlike(drop))

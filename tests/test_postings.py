@@ -16,7 +16,13 @@ from termloom.operators.cells import average_cells
 from termloom.operators.postings import average_frequency, posting_lists, term_frequency, term_statistics
 from termloom.operators.reports import render_index_lines, render_posting_report, render_posting_totals, render_records
 from termloom.operators.split_lines import parse_split_lines, render_split_lines
-from termloom.operators.tokens import filter_stopwords, filter_token_pattern, tokenize, tokenize_in_context
+from termloom.operators.tokens import (
+    filter_stopwords,
+    filter_token_pattern,
+    sought_in_context,
+    tokenize,
+    tokenize_in_context,
+)
 from termloom.plans.workspace import materialize
 from tests.support import bag, physical_plan, rows
 
@@ -77,6 +83,16 @@ def test_context_ends_with_the_row(spark):
     ]
 
 
+def test_only_sought_terms_get_their_context_even_in_a_very_long_row(large_data_plans, spark):
+    lines = spark.createDataFrame([("a b c",), ("",), (None,), ("x " * 500_000 + "c y",)], "text string")
+    sought = spark.createDataFrame([("a",), ("c",), ("c",), (None,)], "term string")
+    assert sorted(rows(sought_in_context(lines, sought, before=2, after=1))) == [
+        (0, "a", (None, None), ("b",)),
+        (2, "c", ("a", "b"), (None,)),
+        (500_000, "c", ("x", "x"), ("y",)),
+    ]
+
+
 @hypothesis_settings(max_examples=10, deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow])
 @given(st.lists(st.tuples(st.sampled_from(["d1", "d10", "d2", "é"]), st.none() | st.text("ab#剑𠮟 \t\n\r\f\x0b"))))
 def test_posting_lists_agree_with_counting_by_hand(spark, docs):
