@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-import math
+import io
+from array import array
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +16,17 @@ from termloom.plans.joins import lookup_join
 from termloom.plans.partitioning import spread
 from termloom.plans.workspace import materialize
 
+# Finished splits leave a task in batches of about this many characters.
+_BATCH_CHARACTERS = 1 << 20
+
 
 def segment_long_terms(tokens: DataFrame, max_word_length: int = 16) -> DataFrame:
     """``(term, occurrences, cost, pieces)``: the most likely split of each term longer than ``max_word_length``.
 
     All shorter terms are the dictionary. A piece costs ``ln(T / cf)``, where T counts their occurrences,
     and an unknown single character counts as seen once. The dictionary stays a table: each long term's
-    substrings are joined to it, and only the matches within one term are brought together.
+    substrings are joined to it. The matches are sorted by Spark, which can spill, and stream past in order,
+    so a task holds little more than the term that it is splitting.
     """
     counts = materialize(tokens.groupBy("term").agg(F.count("*").alias("occurrences")))
     is_word = F.length("term") <= max_word_length
@@ -35,27 +43,45 @@ def segment_long_terms(tokens: DataFrame, max_word_length: int = 16) -> DataFram
     )
     looked_up = lookup_join(substrings, words, ["piece"], "left", salt_from=["term_id", "start"])
     usable = looked_up.where(F.col("cf").isNotNull() | (F.col("size") == 1))
-    step = F.struct("start", "size", F.log(total / F.coalesce("cf", F.lit(1))).alias("cost"))
-    lattices = usable.groupBy("term_id").agg(F.sort_array(F.collect_list(step)).alias("steps"))
+    steps = usable.select("term_id", "start", "piece", F.log(total / F.coalesce("cf", F.lit(1))).alias("cost"))
+    in_order = steps.repartition("term_id").sortWithinPartitions("term_id", "start", "piece")
+    splits = in_order.mapInArrow(_cheapest_splits, "term_id long, cost double, pieces string")
+    return long_terms.join(splits, "term_id").select("term", "occurrences", "cost", "pieces")
 
-    cheapest = F.pandas_udf(_cheapest_splits, "cost double, pieces string")
-    best = cheapest("term", "steps.start", "steps.size", "steps.cost")
-    return long_terms.join(lattices, "term_id").withColumn("best", best).select("term", "occurrences", "best.*")
 
+def _cheapest_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    steps = (step for batch in batches for step in zip(*batch.to_pydict().values()))
+    splits, characters = [], 0
+    for term_id, own in groupby(steps, itemgetter(0)):
+        cost, pieces = _cheapest_split(own)
+        splits.append({"term_id": term_id, "cost": cost, "pieces": pieces})
+        characters += len(pieces)
+        if characters >= _BATCH_CHARACTERS:
+            yield pa.RecordBatch.from_pylist(splits)
+            splits, characters = [], 0
+    if splits:
+        yield pa.RecordBatch.from_pylist(splits)
 
-def _cheapest_splits(terms: pd.Series, starts: pd.Series, sizes: pd.Series, costs: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(map(_cheapest_split, terms, starts, sizes, costs), columns=["cost", "pieces"])
 
+def _cheapest_split(steps: Iterable[tuple[int, int, str, float]]) -> tuple[float, str]:
+    """The shortest path through one term, given its possible pieces by start, each single character first.
 
-def _cheapest_split(term: str, starts, sizes, costs) -> tuple[float, str]:
-    """The shortest path through one term, given its possible pieces in order of their start."""
-    cost_to = [0.0] + [math.inf] * len(term)
-    came_from = [0] * (len(term) + 1)
-    for start, end, cost in zip(starts.tolist(), (starts + sizes).tolist(), costs.tolist()):
-        if cost_to[start] + cost < cost_to[end]:
-            cost_to[end], came_from[end] = cost_to[start] + cost, start
+    Only the costs of the next few places are kept, and for every place the size of the piece that best ends there.
+    """
+    characters, last_sizes, ahead = io.StringIO(), array("I"), {0: (0.0, 0)}
+    for _, start, piece, cost in steps:
+        if len(piece) == 1:
+            so_far, last_size = ahead.pop(start)
+            characters.write(piece)
+            last_sizes.append(last_size)
+        end = start + len(piece)
+        if end not in ahead or so_far + cost < ahead[end][0]:
+            ahead[end] = so_far + cost, len(piece)
+    term = characters.getvalue()
+    total, last_size = ahead[len(term)]
+    last_sizes.append(last_size)
     pieces, end = [], len(term)
     while end:
-        pieces.append(term[came_from[end] : end])
-        end = came_from[end]
-    return cost_to[-1], " ".join(reversed(pieces))
+        pieces.append(term[end - last_sizes[end] : end])
+        end -= last_sizes[end]
+    return total, " ".join(reversed(pieces))
