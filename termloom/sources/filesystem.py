@@ -32,10 +32,13 @@ def require_unicode_names(spark: SparkSession, path: str) -> None:
         raise OSError(f"Java reads local file names as {encoding} and may miss files; start Spark with LC_ALL=C.UTF-8")
 
 
-def folders_holding(spark: SparkSession, pattern: str, marker: str) -> list[str]:
-    """The folders that match a glob and contain something named ``marker``, in order of their paths."""
-    system, location = _locate(spark, f"{pattern}/{marker}")
-    return sorted(status.getPath().getParent().toString() for status in system.globStatus(location) or [])
+def paths_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The fully qualified paths that match a glob. They leave the JVM in one call, however many there are."""
+    system, location = _locate(spark, pattern)
+    if not (found := system.globStatus(location)):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
 
 
 def files_named(spark: SparkSession, pattern: str, name_pattern: str) -> list[str]:

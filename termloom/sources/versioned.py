@@ -82,7 +82,7 @@ class CounterTable(Table):
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One committed folder. It stands in for all versions from ``start`` to ``number``."""
+    """One folder. Once committed, it stands in for all versions from ``start`` to ``number``."""
 
     number: int
     start: int
@@ -100,11 +100,11 @@ class VersionedStore:
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return bool(self._versions())
+        return bool(self._live_versions())
 
     def has(self, label: str) -> bool:
         """Whether a change with this label was committed. This is what makes a repeated change harmless."""
-        return any(version.label == label for version in self._versions())
+        return any(version.label == label and self._is_committed(version) for version in self._attempts())
 
     def read(self, name: str) -> DataFrame:
         """A table as it stands now. Later commits do not alter the returned frame."""
@@ -145,7 +145,7 @@ class VersionedStore:
 
     def superseded_folders(self) -> list[str]:
         """Data folders that no new reader needs. An operator may remove these."""
-        superseded = sorted(set(self._versions()) - set(self._live_versions()))
+        superseded = sorted(set(filter(self._is_committed, self._attempts())) - set(self._live_versions()))
         return [folder for name in self._tables for folder in self._folders(name, superseded)]
 
     def remove_superseded(self) -> None:
@@ -213,22 +213,27 @@ class VersionedStore:
         folders = [f"{version.path}/{name}" for version in versions]
         return [folder for folder in folders if filesystem.exists(self._spark, folder)]
 
-    def _versions(self) -> list[Version]:
-        folders = filesystem.folders_holding(self._spark, f"{self._path}/v*", MARKER)
+    def _attempts(self) -> list[Version]:
+        """All version folders, committed or not, from one listing that opens none of them."""
+        folders = filesystem.paths_matching(self._spark, f"{self._path}/v*")
         names = [(folder, _FOLDER_NAME.fullmatch(folder.rpartition("/")[2])) for folder in folders]
         return sorted(
             Version(int(name["number"]), int(name["start"]), name["label"], folder) for folder, name in names if name
         )
 
+    def _is_committed(self, version: Version) -> bool:
+        return filesystem.exists(self._spark, f"{version.path}/{MARKER}")
+
     def _live_versions(self) -> list[Version]:
+        """The versions that a reader needs. Superseded folders are not looked into, so a long history costs little."""
         live: list[Version] = []
-        for version in reversed(self._versions()):
-            if not live or version.number < live[0].start:
+        for version in reversed(self._attempts()):
+            if (not live or version.number < live[0].start) and self._is_committed(version):
                 live.insert(0, version)
         return live
 
     def _next_number(self) -> int:
-        return max((version.number for version in self._versions()), default=0) + 1
+        return max((version.number for version in self._live_versions()), default=0) + 1
 
 
 def _bucket(column: str, bits: int) -> Column:
