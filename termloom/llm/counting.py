@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from termloom.llm.batches import run_starts, text_chunks
 
@@ -20,7 +20,7 @@ MIN_BLOCKS, MAX_BLOCKS = 1 << 6, 1 << 15
 # How many keys a task gathers before it merges them.
 PENDING_KEYS = 1_500_000
 
-_SCHEMA = "block long, size long, packed binary"
+BLOCK_SCHEMA = "block long, size long, packed binary"
 
 
 def count_keys(docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
@@ -28,19 +28,50 @@ def count_keys(docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> Da
 
     Keys that are equal modulo ``MAX_BLOCKS`` share a block.
     """
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = min(max(1 << partitions.bit_length(), MIN_BLOCKS), MAX_BLOCKS)
+    return sum_shares(text_shares(docs, keys_of, block_count(docs.sparkSession)))
+
+
+def block_count(spark: SparkSession, keys: int = 0) -> int:
+    """Enough blocks for all shuffle partitions, and for each to stay small with up to ``keys`` distinct keys in all."""
+    wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), keys // PENDING_KEYS)
+    return min(max(1 << wanted.bit_length(), MIN_BLOCKS), MAX_BLOCKS)
+
+
+def text_shares(docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], blocks: int) -> DataFrame:
+    """Each task's own counts of the keys that ``keys_of`` finds in the column ``text``."""
 
     def count_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
         for chunk in text_chunks(batches):
             pending.append(keys_of(chunk["text"]).astype(np.int64))
             if sum(map(len, pending)) >= PENDING_KEYS:
-                yield from _dealt(pending, blocks)
+                yield from _counted(pending, blocks)
                 pending = []
-        yield from _dealt(pending, blocks)
+        yield from _counted(pending, blocks)
 
-    return docs.select("text").mapInArrow(count_share, _SCHEMA).groupBy("block").applyInArrow(_merge_block, _SCHEMA)
+    return docs.select("text").mapInArrow(count_share, BLOCK_SCHEMA)
+
+
+def row_shares(rows: DataFrame, blocks: int) -> DataFrame:
+    """Each task's own totals of ``(key, count)`` rows."""
+
+    def sum_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, pending = [], 0
+        for batch in batches:
+            parts.append((batch["key"].to_numpy(), batch["count"].to_numpy()))
+            pending += len(batch)
+            if pending >= PENDING_KEYS:
+                yield _dealt(*_summed(parts), blocks)
+                parts, pending = [], 0
+        if pending:
+            yield _dealt(*_summed(parts), blocks)
+
+    return rows.select(rows["key"].cast("long"), rows["count"].cast("long")).mapInArrow(sum_share, BLOCK_SCHEMA)
+
+
+def sum_shares(shares: DataFrame) -> DataFrame:
+    """One row per block, from shares that were all made for the same number of blocks."""
+    return shares.groupBy("block").applyInArrow(_merge_block, BLOCK_SCHEMA)
 
 
 def unpack(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -50,22 +81,27 @@ def unpack(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.nda
         yield np.cumsum(steps), counts
 
 
-def _pack(block: int, keys: np.ndarray, counts: np.ndarray) -> dict:
+def pack(block: int, keys: np.ndarray, counts: np.ndarray) -> dict:
+    """The row for a block's sorted keys and their counts."""
     packed = pa.compress(np.concatenate([np.diff(keys, prepend=0), counts]), "zstd", asbytes=True)
     return {"block": block, "size": len(keys), "packed": packed}
 
 
-def _dealt(pending: list[np.ndarray], blocks: int) -> Iterator[pa.RecordBatch]:
+def _counted(pending: list[np.ndarray], blocks: int) -> Iterator[pa.RecordBatch]:
     if not sum(map(len, pending)):
         return
     keys = np.concatenate(pending)
     keys.sort()
     firsts = run_starts(keys)
     keys, counts = keys[firsts], np.diff(firsts, append=len(keys))
+    yield _dealt(keys, counts, blocks)
+
+
+def _dealt(keys: np.ndarray, counts: np.ndarray, blocks: int) -> pa.RecordBatch:
     remainders = (keys & (blocks - 1)).astype(np.uint16)
     order = np.argsort(remainders, kind="stable")
     shares = np.split(order, run_starts(remainders[order])[1:])
-    yield pa.RecordBatch.from_pylist([_pack(int(remainders[own[0]]), keys[own], counts[own]) for own in shares])
+    return pa.RecordBatch.from_pylist([pack(int(remainders[own[0]]), keys[own], counts[own]) for own in shares])
 
 
 def _merge_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +113,7 @@ def _merge_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pending += len(keys)
             if pending >= PENDING_KEYS:
                 parts, pending = [_summed(parts)], 0
-    yield pa.RecordBatch.from_pylist([_pack(block, *_summed(parts))])
+    yield pa.RecordBatch.from_pylist([pack(block, *_summed(parts))])
 
 
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:

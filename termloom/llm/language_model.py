@@ -1,8 +1,8 @@
 """A class-based bigram language model: ``P(word | previous) = P(class | previous class) * P(word | class)``.
 
 Tokens are the words of a text, with A to Z lower-cased, and one end. Every word of the training text has its exact
-count and a class. Common words are clustered one by one. The others have too few neighbours for that, so they move
-in pools by their last three bytes, which also gives a class to a word that was never seen.
+count and a class. All words that reach ``MIN_OWN_COUNT`` are clustered one by one. The others have too few neighbours
+for that, so they move in pools by their last three bytes, which also gives a class to a word that was never seen.
 
 The vocabulary grows with the corpus and stays a table. Its commonest words, a bounded number, are broadcast as
 well; that keeps most tokens and all hot ones out of the join that looks up the rest.
@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.batches import CHUNK_BYTES, mix, split_words, text_chunks, to_bytes
-from termloom.llm.counting import count_keys
-from termloom.llm.word_classes import BOUNDARY, MAX_UNITS, bigram_keys, exchange_classes
+from termloom.llm.counting import block_count, row_shares, sum_shares, text_shares
+from termloom.llm.word_classes import BOUNDARY, bigram_keys, exchange_classes
 from termloom.plans.joins import lookup_join
+from termloom.plans.ordering import with_preceding
 from termloom.plans.workspace import materialize, temporary_tables
 
 SUFFIX_POOLS = 1024
@@ -46,7 +47,7 @@ class CommonWords:
     clustered: int
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's unit, and its count or 0 if it is not among the common words."""
+        """Each word's unit and count; for one that is not among the common words, its pool and 0."""
         ranks = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
         data, offsets = to_bytes(words)
         suffixes = np.zeros(len(words), np.uint64)
@@ -68,37 +69,39 @@ class ClassModel:
 
 
 def train_class_model(
-    docs: DataFrame,
-    classes: int = 64,
-    sweeps: int = 4,
-    clustered_words: int = 1 << 14,
-    broadcast_words: int = 1 << 18,
+    docs: DataFrame, classes: int = 64, sweeps: int = 4, broadcast_words: int = 1 << 18
 ) -> ClassModel:
     """Count all words and bigrams of the column ``text``, and cluster them into ``classes`` classes.
 
-    At most ``clustered_words`` words move on their own, and all others in their pools. ``broadcast_words`` must be at
-    least that many. Null counts as the empty text, repeated rows count again, and other columns are ignored.
+    At most ``broadcast_words`` words are broadcast and the others are joined; that does not decide which move on their
+    own. Null counts as the empty text, repeated rows count again, and other columns are ignored.
     An empty table gives the model in which all classes are equally likely.
     """
-    if classes < 2 or clustered_words > min(broadcast_words, MAX_UNITS - SUFFIX_POOLS - 1):
-        raise ValueError("there must be two classes, and the clustered words must be among the broadcast ones")
+    if classes < 2:
+        raise ValueError("there must be two classes")
     with temporary_tables(docs.sparkSession) as keep:
         partial_counts = docs.select("text").mapInArrow(_count_words, "word string, count long")
         counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-        common = _common_words(counts, broadcast_words, clustered_words)
-
-        def keys_of(texts: pa.Array) -> np.ndarray:
-            words, numbers, offsets = _numbered_words(texts)
-            return bigram_keys(np.insert(common.look_up(words)[0][numbers], offsets, BOUNDARY))
-
-        bigrams = materialize(count_keys(docs, keys_of))
-        class_of, transitions = exchange_classes(bigrams, 1 + SUFFIX_POOLS + common.clustered, classes, sweeps)
+        common, others = _common_words(counts, broadcast_words)
+        broadcast_units = 1 + SUFFIX_POOLS + common.clustered
+        frequent = others.where(F.col("count") >= MIN_OWN_COUNT)
+        ranked = with_preceding(frequent, [], [F.desc("count"), "word"], sums={"rank": F.lit(1)})
+        own_units = materialize(ranked.select("word", "count", (broadcast_units + F.col("rank")).alias("unit")))
+
+        blocks = block_count(docs.sparkSession, 2 * (counts.agg(F.sum("count")).first()[0] or 0))
+        bigrams = materialize(_count_bigrams(docs, common, own_units, blocks))
+        units = broadcast_units + own_units.count()
+        clustering = exchange_classes(bigrams, blocks, units, broadcast_units, classes, sweeps)
+        class_of, transitions = clustering.class_of, clustering.transitions
 
         @F.arrow_udf("long")
-        def word_class(words: pa.Array) -> pa.Array:
+        def broadcast_class(words: pa.Array) -> pa.Array:
             return pa.array(class_of[common.look_up(words.cast(pa.large_string()))[0]])
 
-        vocabulary = keep(counts.withColumn("word_class", word_class("word")))
+        own_classes = own_units.join(clustering.table, "unit").select("word", "word_class")
+        classed = counts.withColumn("assumed_class", broadcast_class("word")).join(own_classes, "word", "left")
+        word_class = F.coalesce("word_class", "assumed_class").alias("word_class")
+        vocabulary = keep(classed.select("word", "count", word_class))
     sizes = vocabulary.groupBy("word_class").count().toArrow()
     words_in_class = np.bincount(sizes["word_class"].to_numpy(), sizes["count"].to_numpy(), classes)
     return ClassModel(vocabulary, common, class_of, transitions, words_in_class)
@@ -123,7 +126,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     entering = np.log10(smoothed / smoothed.sum(axis=1, keepdims=True) / np.append(1, class_tokens[1:] + 1))
 
     def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Score texts as if only the common words were known, and list their other words."""
+        """Score texts as if only the common words were known, and list their other words with the classes assumed."""
         for chunk in text_chunks(batches, 2 * CHUNK_BYTES):
             words, numbers, offsets = _numbered_words(chunk["text"])
             units, counts = common.look_up(words)
@@ -134,28 +137,53 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
             with_ends = np.insert(numbers, offsets[1:], len(words))
             others = np.flatnonzero(counts[numbers] == 0)
             other_offsets = np.searchsorted(others, offsets).astype(np.int32)
+            places = others + np.searchsorted(offsets, others, "right")
+            around = [part.astype(np.int32) for part in (places, path[places - 1], path[places], path[places + 1])]
+            listed = pa.StructArray.from_arrays(
+                [words.take(numbers[others]).cast(pa.string()), *around],
+                ["word", "place", "before", "assumed", "after"],
+            )
             columns = {
                 "doc_id": chunk["doc_id"],
                 "n_tokens": np.diff(offsets) + 1,
                 "n_known": np.diff(offsets) - np.diff(other_offsets) + (train_texts > 0),
                 "base_score": np.add.reduceat(unigrams[with_ends], firsts),
                 "score": np.add.reduceat(entering[path[:-1], path[1:]] + np.append(emitted, 0)[with_ends], firsts),
-                "others": pa.ListArray.from_arrays(other_offsets, words.take(numbers[others]).cast(pa.string())),
+                "others": pa.ListArray.from_arrays(other_offsets, listed),
             }
             yield pa.record_batch(columns)
 
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, others array<string>"
+    @F.arrow_udf("double")
+    def rerouted(texts: pa.Array) -> pa.Array:
+        """What each text's transitions gain from its words, in order, that are not in the class assumed for them."""
+        text = np.repeat(np.arange(len(texts)), pc.list_value_length(texts).to_numpy())
+        place, before, assumed, after, actual = (field.to_numpy() for field in texts.flatten().flatten())
+        adjacent = np.flatnonzero((np.diff(place) == 1) & (np.diff(text) == 0))
+        into, following = entering[before, actual] - entering[before, assumed], after.copy()
+        # The transition between two such words is corrected once, with the first.
+        into[adjacent + 1], following[adjacent] = 0, actual[adjacent + 1]
+        gains = into + entering[actual, following] - entering[assumed, after]
+        return pa.array(np.bincount(text, gains, len(texts)), pa.float64())
+
+    schema = (
+        "doc_id long, n_tokens long, n_known long, base_score double, score double,"
+        " others array<struct<word: string, place: int, before: int, assumed: int, after: int>>"
+    )
     scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score_common, schema)
     with temporary_tables(docs.sparkSession) as keep:
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-        known = lookup_join(scored.select("row", F.explode("others").alias("word")), model.vocabulary, ["word"])
+        known = lookup_join(scored.select("row", F.inline("others")), model.vocabulary, ["word"])
         count = F.col("count")
         corrections = {
             "n_known": F.count("*"),
             "base_score": F.sum(F.log10(count + 1)),
-            "score": F.sum(F.log10(count - DISCOUNT) - F.lit(unknown.tolist())[F.col("word_class")]),
+            "score": F.sum(F.log10(count - DISCOUNT) - F.lit(unknown.tolist())[F.col("assumed")]),
         }
-        missed = known.groupBy("row").agg(*[total.alias(f"more_{name}") for name, total in corrections.items()])
+        around = F.struct("place", "before", "assumed", "after", "word_class")
+        misplaced = F.sort_array(F.collect_list(F.when(F.col("word_class") != F.col("assumed"), around)))
+        totals = [total.alias(f"more_{name}") for name, total in corrections.items()]
+        missed = known.groupBy("row").agg(*totals, misplaced.alias("misplaced"))
+        missed = missed.withColumn("more_score", F.col("more_score") + rerouted("misplaced"))
         corrected = scored.join(missed, "row", "left").withColumns(
             {name: F.col(name) + F.coalesce(f"more_{name}", F.lit(0)) for name in corrections}
         )
@@ -177,13 +205,56 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.cast(pa.string()), "count": np.bincount(numbers)})
 
 
-def _common_words(counts: DataFrame, limit: int, clustered: int) -> CommonWords:
-    """At most ``limit`` short words. A histogram of the counts gives the threshold, so nothing is sorted."""
-    short = counts.where(F.octet_length("word") <= _MAX_BROADCAST_WORD_BYTES)
+def _count_bigrams(docs: DataFrame, common: CommonWords, own_units: DataFrame, blocks: int) -> DataFrame:
+    """The counts of all pairs of units. ``own_units`` has the words that are units without being among ``common``."""
+
+    def read(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct words, and per token or boundary: its number, its unit or pool, and whether it needs a join."""
+        words, numbers, offsets = _numbered_words(texts)
+        units, counts = common.look_up(words)
+        path = np.insert(numbers, offsets, len(words))
+        return words, path, np.append(units, BOUNDARY)[path], np.append(counts == 0, False)[path]
+
+    def common_keys(texts: pa.Array) -> np.ndarray:
+        _, _, units, joined = read(texts)
+        settled = ~(joined[:-1] | joined[1:])
+        return np.concatenate(bigram_keys(units[:-1][settled], units[1:][settled]))
+
+    def other_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each brings the pair that it begins, and the one that it ends unless the token before it brings that."""
+        for chunk in text_chunks(batches):
+            words, path, units, joined = read(chunk["text"])
+            places = np.flatnonzero(joined)
+            columns = {
+                "place": places,
+                "before": pa.array(units[places - 1], mask=joined[places - 1]),
+                "word": words.take(path[places]).cast(pa.string()),
+                "pool": units[places],
+                "after": units[places + 1],
+                "join_next": joined[places + 1],
+                # Without a next word to look up, the token repeats its own; a null would be one very hot key.
+                "next_word": words.take(path[places + joined[places + 1]]).cast(pa.string()),
+            }
+            yield pa.record_batch(columns)
+
+    schema = "place long, before long, word string, pool long, after long, join_next boolean, next_word string"
+    tokens = docs.select("text").mapInArrow(other_tokens, schema)
+    tokens = lookup_join(tokens, own_units, ["word"], "left", counted_by="count").drop("count")
+    next_units = own_units.toDF("next_word", "count", "next_unit")
+    tokens = lookup_join(tokens, next_units, ["next_word"], "left", counted_by="count")
+    unit, after = F.coalesce("unit", "pool"), F.coalesce(F.when(F.col("join_next"), F.col("next_unit")), "after")
+    keys = F.explode(F.array(*bigram_keys(F.col("before"), unit), *bigram_keys(unit, after))).alias("key")
+    other_keys = tokens.select(keys, F.lit(1).alias("count")).dropna()
+    return sum_shares(text_shares(docs, common_keys, blocks).union(row_shares(other_keys, blocks)))
+
+
+def _common_words(counts: DataFrame, limit: int) -> tuple[CommonWords, DataFrame]:
+    """At most ``limit`` short words, and the rows of the rest. A histogram gives the threshold, which spares a sort."""
+    short = F.octet_length("word") <= _MAX_BROADCAST_WORD_BYTES
     level = F.floor(16 * F.log2("count"))
-    histogram = short.groupBy(level.alias("level")).count().toArrow().sort_by([("level", "descending")])
+    histogram = counts.where(short).groupBy(level.alias("level")).count().toArrow().sort_by([("level", "descending")])
     too_many = histogram["level"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) > limit]
-    chosen = short.where(level > int(too_many.max(initial=-1))).toArrow()
-    chosen = chosen.sort_by([("count", "descending"), ("word", "ascending")])
+    is_common = short & (level > int(too_many.max(initial=-1)))
+    chosen = counts.where(is_common).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     words, totals = chosen["word"].cast(pa.large_string()).combine_chunks(), chosen["count"].to_numpy()
-    return CommonWords(words, totals, min(clustered, int(np.count_nonzero(totals >= MIN_OWN_COUNT))))
+    return CommonWords(words, totals, int(np.count_nonzero(totals >= MIN_OWN_COUNT))), counts.where(~is_common)

@@ -3,45 +3,71 @@
 The things that move between classes are numbered *units*. Unit 0 is the boundary of a text, alone in class 0. The
 bigram counts stay in the cluster, each unit's in one block. Every step sums them up by class, and then lets half
 of the units move at once, as in the distributed exchange of Uszkoreit and Brants (2008).
+
+The units' classes are a table too. Those of the first units, which should be the hot ones, are broadcast, and all
+others are joined to their bigrams. Where that line is drawn does not change the result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from termloom.llm.counting import MAX_BLOCKS, unpack
+from termloom.llm.batches import mix
+from termloom.llm.counting import BLOCK_SCHEMA, pack, row_shares, sum_shares, unpack
+from termloom.plans.joins import lookup_join
+from termloom.plans.workspace import materialize, release, temporary_tables
 
 BOUNDARY = 0
 
-# Unit numbers fill the low bits of a key, which are the ones that choose its block.
-MAX_UNITS = 32 * MAX_BLOCKS
+# Unit numbers fill the low bits of a key, which are the ones that choose its block. Two and a side make 63 bits.
+_UNIT_BITS = 31
+MAX_UNITS = 1 << _UNIT_BITS
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """The table ``(unit, word_class)``, the classes of the broadcast units, and the class bigram counts."""
+
+    table: DataFrame
+    class_of: np.ndarray
+    transitions: np.ndarray
 
 
-def bigram_keys(units: np.ndarray) -> np.ndarray:
-    """Two keys to count for each adjacent pair: one files it under its first unit, and one under its second."""
-    first, second = units[:-1], units[1:]
-    return np.concatenate([2 * second * MAX_UNITS + first, (2 * first + 1) * MAX_UNITS + second])
+def bigram_keys(first: np.ndarray | Column, second: np.ndarray | Column) -> list[np.ndarray | Column]:
+    """Two keys to count for each pair: one files it under its first unit, and one under its second."""
+    return [2 * second * MAX_UNITS + first, (2 * first + 1) * MAX_UNITS + second]
 
 
-def exchange_classes(bigrams: DataFrame, units: int, classes: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each unit's class and the class bigram counts, from the stored counts of :func:`bigram_keys`.
+def exchange_classes(
+    bigrams: DataFrame, blocks: int, units: int, broadcast_units: int, classes: int, sweeps: int
+) -> Clustering:
+    """Cluster all units, given the stored counts of :func:`bigram_keys` in so many ``blocks``.
 
     Units start dealt out in turn. Simultaneous moves can overshoot, so the likeliest clustering seen is returned.
     """
-    random = np.random.default_rng(0)
-    class_of = np.append(BOUNDARY, np.arange(units - 1) % (classes - 1) + 1)
-    best = class_of, (transitions := _class_bigrams(bigrams, class_of, classes))
-    for _ in range(sweeps):
-        half = random.random(units) < 0.5
-        for free in (half, ~half):
-            class_of = _moved(bigrams, class_of, transitions, free)
-            transitions = _class_bigrams(bigrams, class_of, classes)
-            if log_likelihood(transitions) > log_likelihood(best[1]):
-                best = class_of, transitions
+    if units > MAX_UNITS:
+        raise ValueError(f"pairs of {units} units do not fit 64-bit keys")
+    unit = F.col("id")
+    in_turn = F.when(unit == BOUNDARY, BOUNDARY).otherwise((unit - 1) % (classes - 1) + 1)
+    table = bigrams.sparkSession.range(units).select(unit.alias("unit"), in_turn.alias("word_class"))
+    joined_pairs, best = materialize(_pairs_beyond(bigrams, broadcast_units)), None
+    for step in range(2 * sweeps + 1):
+        class_of = table.where(F.col("unit") < broadcast_units).toArrow().sort_by("unit")["word_class"].to_numpy()
+        with temporary_tables(bigrams.sparkSession) as keep:
+            joined = row_shares(_joined_contexts(joined_pairs, table, broadcast_units, classes), blocks)
+            contexts = keep(sum_shares(_broadcast_contexts(bigrams, blocks, class_of, classes).union(joined)))
+        transitions = _class_bigrams(contexts, blocks, classes)
+        if best is None or log_likelihood(transitions) > log_likelihood(best.transitions):
+            best = Clustering(table, class_of, transitions)
+        if step < 2 * sweeps:
+            table = materialize(_moved(contexts, blocks, transitions, step))
+        release(contexts)
     return best
 
 
@@ -50,22 +76,32 @@ def log_likelihood(transitions: np.ndarray) -> float:
     return float(_x_log_x(transitions).sum() - 2 * _x_log_x(transitions.sum(axis=1)).sum())
 
 
-def best_class(transitions: np.ndarray, home: int, after: np.ndarray, before: np.ndarray, doubled: float) -> int:
-    """The class in which a unit makes the text likeliest; in a tie it stays at ``home``.
+def best_class(
+    transitions: np.ndarray, home: np.ndarray, after: np.ndarray, before: np.ndarray, doubled: np.ndarray
+) -> np.ndarray:
+    """For one unit or many, the class that makes the text likeliest if no other moves; in a tie it stays at ``home``.
 
     ``after`` and ``before`` count its neighbours by class, without the ``doubled`` times that it follows itself.
     """
-    rest = transitions.astype(float)
-    rest[home] -= after
-    rest[:, home] -= before
-    rest[home, home] -= doubled
-    inside, sizes = rest.diagonal(), rest.sum(axis=1)
-    gains = _growth(rest[:, after > 0], after[after > 0]).sum(axis=1)
-    gains += _growth(rest[before > 0].T, before[before > 0]).sum(axis=1)
-    gains += _growth(inside, after + before + doubled) - _growth(inside, after) - _growth(inside, before)
-    gains -= 2 * _growth(sizes, after.sum() + doubled)
-    best = 1 + int(gains[1:].argmax())
-    return best if gains[best] > gains[home] + 1e-6 else home
+    (home, doubled), (after, before) = np.atleast_1d(home, doubled), np.atleast_2d(after, before)
+    at_home = np.arange(len(home)), home
+    sizes, own_size, inside = transitions.sum(axis=1), after.sum(axis=1) + doubled, after + before + doubled[:, None]
+    gains = _growth(transitions.diagonal(), inside) - 2 * _growth(sizes, own_size[:, None])
+    leaving = _growth(transitions[home, home], -inside[at_home]) - 2 * _growth(sizes[home], -own_size)
+    for pairs, side, other_side in ((transitions, after, before), (transitions.T, before, after)):
+        abroad = side.copy()
+        abroad[at_home] = 0
+        leaving += _growth(pairs[home], -abroad).sum(axis=1)
+        gains += _growth(pairs.T[home] - other_side, side[at_home][:, None])
+        for met in np.flatnonzero(abroad.any(axis=0)):
+            # Most units meet a class once or twice, so each distinct count is worked out only once.
+            meeting = np.flatnonzero(abroad[:, met])
+            counts, which = np.unique(abroad[meeting, met], return_inverse=True)
+            grown = _growth(pairs[:, met], counts[:, None])
+            grown[:, met] = 0
+            gains[meeting] += grown[which]
+    gains[at_home] = -leaving
+    return np.where(gains[:, 1:].max(axis=1) > gains[at_home] + 1e-6, 1 + gains[:, 1:].argmax(axis=1), home)
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
@@ -80,39 +116,81 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
     """Per block: the units, their neighbours, 1 where the neighbour comes first, and the counts."""
     for batch in batches:
         for keys, counts in unpack(batch):
-            rest = keys // MAX_UNITS
+            rest = keys >> _UNIT_BITS
             yield keys & (MAX_UNITS - 1), rest >> 1, rest & 1, counts
 
 
-def _class_bigrams(bigrams: DataFrame, class_of: np.ndarray, classes: int) -> np.ndarray:
+def _pairs_beyond(bigrams: DataFrame, broadcast_units: int) -> DataFrame:
+    """A row for each unit's count with another one whose class is not broadcast."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for unit, neighbour, precedes, counts in _blocks(batches):
+            pairs = pa.record_batch({"unit": unit, "neighbour": neighbour, "precedes": precedes, "count": counts})
+            yield pairs.filter(pa.array((neighbour >= broadcast_units) & (neighbour != unit)))
+
+    return bigrams.mapInArrow(pick, "unit long, neighbour long, precedes long, count long")
+
+
+def _broadcast_contexts(bigrams: DataFrame, blocks: int, class_of: np.ndarray, classes: int) -> DataFrame:
+    """The share of the contexts that needs no join."""
+
+    def by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for unit, neighbour, precedes, counts in _blocks(batches):
+            block, span, doubled = int(unit[0] % blocks), unit.max() // blocks + 1, neighbour == unit
+            # A unit next to itself is counted in a column of its own, since that neighbour moves along.
+            column = np.where(doubled, 2 * classes, precedes * classes + class_of.take(neighbour, mode="clip"))
+            counted = np.where(doubled, precedes == 0, neighbour < len(class_of))
+            totals = np.bincount(column * span + unit // blocks, counts * counted).astype(np.int64)
+            if len(cells := np.flatnonzero(totals)):
+                keys = cells // span * MAX_UNITS + cells % span * blocks + block
+                yield pa.RecordBatch.from_pylist([pack(block, keys, totals[cells])])
+
+    return bigrams.mapInArrow(by_class, BLOCK_SCHEMA)
+
+
+def _joined_contexts(pairs: DataFrame, table: DataFrame, broadcast_units: int, classes: int) -> DataFrame:
+    """The rest of the contexts as ``(key, count)``: the other neighbours by class, and each unit's own class."""
+    met = table.where(F.col("unit") >= broadcast_units).toDF("neighbour", "word_class")
+    column = F.col("precedes") * classes + F.col("word_class")
+    neighbours = lookup_join(pairs, met, ["neighbour"]).select(column * MAX_UNITS + F.col("unit"), "count")
+    homes = table.select((2 * classes + 1) * MAX_UNITS + F.col("unit"), "word_class")
+    return neighbours.union(homes).toDF("key", "count")
+
+
+def _contexts(batches: Iterator[pa.RecordBatch], blocks: int, classes: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per block: the units, and their ``home``, ``after``, ``before`` and ``doubled`` for :func:`best_class`.
+
+    A key is a column and a unit. The columns are the classes after it, those before it, ``doubled`` and ``home``.
+    """
+    for batch in batches:
+        for keys, counts in unpack(batch):
+            unit = keys & (MAX_UNITS - 1)
+            units = np.arange(unit[0] % blocks, unit.max() + 1, blocks)
+            cells = np.zeros((len(units), 2 * classes + 2))
+            cells[unit // blocks, keys >> _UNIT_BITS] = counts
+            yield units, cells[:, -1].astype(np.int64), cells[:, :classes], cells[:, classes:-2], cells[:, -2]
+
+
+def _class_bigrams(contexts: DataFrame, blocks: int, classes: int) -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(classes * classes)
-        for unit, neighbour, precedes, counts in _blocks(batches):
-            totals += np.bincount(class_of[unit] * classes + class_of[neighbour], counts * (1 - precedes), len(totals))
+        for _, home, after, _, doubled in _contexts(batches, blocks, classes):
+            totals += np.bincount(home * classes + home, doubled, len(totals))
+            totals += np.bincount((home[:, None] * classes + np.arange(classes)).ravel(), after.ravel(), len(totals))
         yield pa.record_batch({"cell": np.flatnonzero(totals), "total": totals[totals > 0]})
 
-    summed = bigrams.mapInArrow(add_up, "cell long, total double").groupBy("cell").sum("total").toArrow()
+    summed = contexts.mapInArrow(add_up, "cell long, total double").groupBy("cell").sum("total").toArrow()
     return np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), classes * classes).reshape(classes, classes)
 
 
-def _moved(bigrams: DataFrame, class_of: np.ndarray, transitions: np.ndarray, free: np.ndarray) -> np.ndarray:
-    classes = len(transitions)
+def _moved(contexts: DataFrame, blocks: int, transitions: np.ndarray, step: int) -> DataFrame:
+    """All units' classes after one more step. Each sweep splits the units anew between its two steps."""
+    sweep, half = divmod(step, 2)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            moving = free[block[0]] & (block[0] != BOUNDARY)
-            unit, neighbour, precedes, counts = (column[moving] for column in block)
-            units = np.flatnonzero(np.bincount(unit))
-            # A unit next to itself is counted in a column of its own, since that neighbour moves along.
-            column = np.where(neighbour == unit, classes, class_of[neighbour])
-            cells = (np.searchsorted(units, unit) * 2 + precedes) * (classes + 1) + column
-            contexts = np.bincount(cells, counts, len(units) * 2 * (classes + 1)).reshape(-1, 2, classes + 1)
-            chosen = [
-                best_class(transitions, home, after[:-1], before[:-1], after[-1])
-                for home, (after, before) in zip(class_of[units], contexts)
-            ]
-            yield pa.record_batch({"unit": units, "chosen": np.array(chosen, np.int64)})
-
-    moves, moved = bigrams.mapInArrow(choose, "unit long, chosen long").toArrow(), class_of.copy()
-    moved[moves["unit"].to_numpy()] = moves["chosen"].to_numpy()
-    return moved
+        for units, home, *neighbours in _contexts(batches, blocks, len(transitions)):
+            free = (mix((sweep * MAX_UNITS + units).astype(np.uint64)) % 2 == half) & (units != BOUNDARY)
+            home[free] = best_class(transitions, home[free], *(counts[free] for counts in neighbours))
+            yield pa.record_batch({"unit": units, "word_class": home})
+
+    return contexts.mapInArrow(choose, "unit long, word_class long")

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from termloom.llm.language_model import DISCOUNT, TRANSITION_PRIOR, score_texts, train_class_model
+from termloom.llm.language_model import DISCOUNT, MIN_OWN_COUNT, TRANSITION_PRIOR, score_texts, train_class_model
 from termloom.llm.queries import language_model_scores
 from termloom.llm.word_classes import best_class, log_likelihood
 from tests.llm.corpus import ODD_DOCS, blank_separated, frame_of, prose, read_rows, remainder
@@ -58,15 +58,33 @@ def test_planted_parts_of_speech_become_classes(spark):
     assert grammatical < 10 and scrambled > 100
 
 
+def test_every_frequent_word_of_a_large_vocabulary_moves_on_its_own(spark):
+    # Made-up words with one ending, so that pooling would put both parts of speech in one class.
+    docs = [(key, f"the n{key}ing will v{key}ing " * MIN_OWN_COUNT) for key in range(17_000)]
+    model = train_class_model(frame_of(spark, docs), classes=16, sweeps=2)
+    parts_by_class = {(word_class, word[0]) for word, _, word_class in rows(model.vocabulary) if word[0] in "nv"}
+    assert len(parts_by_class) == len(dict(parts_by_class))
+
+
+def test_joined_words_get_the_classes_and_scores_of_broadcast_ones(large_data_plans, spark):
+    docs = frame_of(spark, [(key, f"the the {prose(30, key, vocabulary=60)} rare{key}") for key in range(40)])
+    models = [train_class_model(docs, classes=5, sweeps=1, broadcast_words=limit) for limit in (10, 1000)]
+    assert len(models[0].common.words) < models[1].common.clustered
+    assert np.array_equal(*(model.transitions for model in models))
+    assert_same_rows(*(rows(model.vocabulary) for model in models))
+    assert_same_rows(*(rows(score_texts(docs, model)) for model in models))
+
+
 def test_scores_follow_the_formula_whether_a_word_is_broadcast_joined_or_unseen(large_data_plans, spark):
     training = [*ODD_DOCS, *[(key, "The the " + prose(30, key, vocabulary=40)) for key in range(40)]]
     docs = [*training, (100, "the unseen W3 words"), (101, "x" * 100_000 + " É")]
-    model = train_class_model(frame_of(spark, training), classes=5, sweeps=1, clustered_words=10, broadcast_words=30)
+    model = train_class_model(frame_of(spark, training), classes=5, sweeps=1, broadcast_words=30)
     assert 0 < len(model.common.words) <= 30
 
     words = sorted({word for _, text in docs for word in blank_separated(text)})
     units = model.common.look_up(pa.array(words, pa.large_string()))[0]
     class_of = {END: 0, **dict(zip(words, model.class_of_unit[units].tolist()))}
+    class_of |= dict(rows(model.vocabulary.where(f"count >= {MIN_OWN_COUNT}").select("word", "word_class")))
     tokens = [token for _, text in training for token in tokens_of(text)]
     counts, path = Counter(tokens), [0, *map(class_of.get, tokens)]
     pairs, sizes, kinds = Counter(zip(path, path[1:])), Counter(path[1:]), Counter(map(class_of.get, counts))
