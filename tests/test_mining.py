@@ -315,6 +315,15 @@ def test_nearest_terms_come_close_to_brute_force(large_data_plans, spark):
         assert sorted(rows(nearest_terms(frame.repartition(5), block=128))) == sorted(result)
 
 
+def test_nearest_terms_are_found_among_many_blocks(spark):
+    vectors = np.random.default_rng(2).standard_normal((3_000, 8))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(str(at), vector) for at, vector in enumerate(vectors.tolist())], ["term", "vector"])
+    nearest = np.argsort(vectors @ vectors.T - 2 * np.eye(len(vectors)))[:, -5:]
+    result = rows(nearest_terms(frame, block=20))
+    assert sum(int(neighbour) in nearest[int(term)] for term, _, neighbour, _ in result) >= 0.9 * nearest.size
+
+
 def test_awkward_terms_get_neighbours(large_data_plans, spark, awkward_tables):
     result = rows(mining.term_embeddings(spark, awkward_tables))
     accompanied = {term for terms in corpus_term_lists(awkward_tables) if len(set(terms)) > 1 for term in terms}
