@@ -2,19 +2,24 @@
 
 The model is multinomial naive Bayes held in tables. MLlib's classifiers keep a dense matrix of labels by
 terms in one process, which does not last when the number of authors grows with the corpus. Here every label
-is scored for every document too, but a block of labels at a time, so no row or task holds them all.
+is scored for every document too, but in tiles of some documents by some labels. A task reduces its tile to
+each document's best label, so the scores are never shuffled or stored.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.numbers import quotient
-from termloom.operators.postings import term_statistics
-from termloom.plans.joins import lookup_join
+from termloom.functions.products import SparseVectors, dot_products
+from termloom.operators.postings import join_documents, term_statistics
+from termloom.plans.joins import lookup_join, sieve, split_lookup_join
 from termloom.plans.ordering import with_preceding
 from termloom.plans.unions import union_all
 from termloom.plans.workspace import materialize
@@ -30,6 +35,11 @@ _SIGNATURE_LOG_ODDS = 3.0
 # Inputs of the model besides the counts of terms. No term contains a space.
 _ALWAYS, _LENGTH, _REPEATS = " always", " length", " repeats "
 
+# A tile takes about this many rows of weights, and four times as many of the narrower rows of documents' inputs.
+TILE_ROWS = 1 << 18
+
+_WINNERS = pa.schema({"doc": pa.string(), "best": pa.float64(), "label_no": pa.int64(), "mass": pa.float64()})
+
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -53,13 +63,13 @@ class LabelModel:
         """Read a saved model."""
         return cls(*[spark.read.parquet(f"{path}/{field.name}") for field in fields(cls)])
 
-    def predict(self, postings: DataFrame) -> DataFrame:
+    def predict(self, postings: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
         """``(doc, label, confidence)`` for every document; null for a model that saw no training documents.
 
         ``confidence`` is the winner's posterior among all labels.
         """
         postings = materialize(postings)
-        counted = lookup_join(postings, self.features, ["term"], "left", counted_by="df")
+        counted = split_lookup_join(postings, self.features, ["term"], "df", "left")
         docs = materialize(counted.groupBy("doc").agg(F.sum(F.nvl2("df", "tf", F.lit(0))).alias("length")))
         inputs = [
             postings.select("doc", "term", "tf"),
@@ -68,25 +78,58 @@ class LabelModel:
             docs.select("doc", F.lit(_ALWAYS), F.lit(1)),
         ]
         amounts = union_all(rows.toDF("doc", "input", "amount") for rows in inputs)
-        weighed = lookup_join(amounts, self.weights, ["input"])
-        width = self.weights.agg(F.max(F.size("weights"))).first()[0] or 1
-        sums = F.array(*[F.sum(F.col("amount") * F.col("weights")[slot]) for slot in range(width)])
-        scores = weighed.groupBy("doc", "block").agg(F.array_compact(sums).alias("scores"))
-
-        # Each block is reduced to its best score and to the sum of its likelihoods relative to that.
-        best = F.col("best")
-        label_no = F.col("block") * width + F.array_position("scores", best) - 1
-        mass = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
-        summary = F.struct(best, label_no.alias("label_no"), mass.alias("mass"))
-        by_doc = scores.withColumn("best", F.array_max("scores")).groupBy("doc")
-        merged = by_doc.agg(F.collect_list(summary).alias("blocks"))
-        mass = F.aggregate("blocks", F.lit(0.0), lambda total, own: total + own["mass"] * F.exp(own["best"] - best))
-        winners = merged.withColumn("winner", F.array_max("blocks")).select("doc", "blocks", "winner.*")
+        by_doc = _tile_winners(amounts, materialize(self.weights), tile_rows).groupBy("doc")
+        merged, best = by_doc.agg(F.collect_list(F.struct("best", "label_no", "mass")).alias("tiles")), F.col("best")
+        mass = F.aggregate("tiles", F.lit(0.0), lambda total, own: total + own["mass"] * F.exp(own["best"] - best))
+        winners = merged.withColumn("winner", F.array_max("tiles")).select("doc", "tiles", "winner.*")
         predictions = materialize(winners.select("doc", "label_no", (1 / mass).alias("confidence")))
         named = lookup_join(predictions, self.labels, ["label_no"])
         return docs.join(named, "doc", "left").select("doc", "label", "confidence")
 
 
+def _tile_winners(amounts: DataFrame, weights: DataFrame, tile_rows: int) -> DataFrame:
+    """Per document and tile: the ``best`` score, its ``label_no``, and the ``mass`` of likelihoods relative to it."""
+    amounts = materialize(sieve(amounts, weights, "input"))
+    doc_parts = max(amounts.count() // (4 * tile_rows), amounts.sparkSession.sparkContext.defaultParallelism)
+    size, blocks = weights.agg(F.count("*"), F.coalesce(F.max("block"), F.lit(0)) + 1).first()
+    label_parts = min(size // tile_rows + 1, blocks)
+
+    amounts = amounts.withColumn("doc_part", F.pmod(F.xxhash64("doc"), F.lit(doc_parts)))
+    needed = weights.hint("merge").join(amounts.select("input", "doc_part").distinct(), "input")
+    by_docs = amounts.withColumn("label_part", F.explode(F.sequence(F.lit(0), F.lit(label_parts - 1))))
+    by_labels = needed.withColumn("label_part", (F.col("block") % label_parts).cast("int"))
+    one, other = (side.toDF(*side.columns).groupBy("doc_part", "label_part") for side in (by_docs, by_labels))
+    return one.cogroup(other).applyInArrow(_score_tile, "doc string, best double, label_no long, mass double")
+
+
+def _score_tile(amounts: pa.Table, weights: pa.Table) -> pa.Table:
+    if not len(amounts) or not len(weights):
+        return _WINNERS.empty_table()
+    inputs = weights["input"].combine_chunks().dictionary_encode()
+    blocks, block_at = np.unique(weights["block"].to_numpy(), return_inverse=True)
+    cells = pc.list_flatten(weights["weights"]).to_numpy().reshape(len(weights), -1)
+    width, (row, slot) = cells.shape[1], np.nonzero(~np.isnan(cells))
+    owners = block_at[row] * width + slot
+    labels = SparseVectors(len(blocks) * width, owners, inputs.indices.to_numpy()[row], cells[row, slot])
+    vacant = np.flatnonzero(np.bincount(owners, minlength=labels.size) == 0)
+
+    amounts = amounts.append_column("key", pc.index_in(amounts["input"], inputs.dictionary)).drop_null()
+    names = amounts["doc"].combine_chunks().dictionary_encode()
+    values = amounts["amount"].to_numpy().astype(float)
+    docs = SparseVectors(len(names.dictionary), names.indices.to_numpy(), amounts["key"].to_numpy(), values)
+    winners = []
+    for first, scores in dot_products(docs, labels):
+        scores[:, vacant] = -np.inf
+        by_block, best = scores.reshape(len(scores), len(blocks), width), scores.max(axis=1)
+        # A tie goes to the last block, as it does between tiles.
+        block = len(blocks) - 1 - by_block.max(axis=2)[:, ::-1].argmax(axis=1)
+        label_no = blocks[block] * width + by_block[np.arange(len(scores)), block].argmax(axis=1)
+        mass = np.exp(scores - best[:, None]).sum(axis=1)
+        columns = [names.dictionary.slice(first, len(scores)), best, label_no, mass]
+        winners.append(pa.record_batch(columns, schema=_WINNERS))
+    return pa.Table.from_batches(winners, _WINNERS)
+
+
 def train_label_model(
     postings: DataFrame, known: DataFrame, min_doc_share: float = 0.0, block_labels: int = 32
 ) -> LabelModel:
@@ -95,20 +138,21 @@ def train_label_model(
     By default all terms are counted, as subject words tell genres apart. With a large ``min_doc_share`` only the
     function words in that share of the documents are, which betray authors. Any term can be a signature.
     """
-    training = materialize(lookup_join(materialize(postings), known, ["doc"]))
+    training = materialize(join_documents(materialize(postings), known))
     label_docs = materialize(training.groupBy("label").agg(F.count_distinct("doc").alias("docs")))
     labels = materialize(with_preceding(label_docs, [], ["label"], sums={"label_no": F.lit(1)}))
     label_count, docs = labels.agg(F.count("*"), F.coalesce(F.sum("docs"), F.lit(0))).first()
-    terms = materialize(term_statistics(training))
-    features = terms.where(F.col("df") >= min_doc_share * docs)
+    terms = materialize(term_statistics(training).drop("avg_tf"))
+    is_feature = F.col("df") >= min_doc_share * docs
+    is_signature = (F.col("repeaters") > 1) & (2 * F.col("repeaters") > F.col("df"))
+    features = terms.where(is_feature)
 
     totals = [F.sum("tf").alias("uses"), F.count_if(F.col("tf") > 1).alias("repeaters")]
     usage = training.groupBy("label", "term").agg(*totals)
-    usage = materialize(lookup_join(materialize(usage), terms, ["term"]))
-    counted, repeaters = usage.where(F.col("df") >= min_doc_share * docs), F.col("repeaters")
+    usage = materialize(split_lookup_join(materialize(usage), terms, ["term"], "df").where(is_feature | is_signature))
+    counted, signatures = usage.where(is_feature), usage.where(is_signature)
     blend = _BLEND_SHARE * F.col("cf") + 1
     length_cost = F.log1p(F.sum("uses") / features.agg(F.sum(blend)).first()[0])
-    signatures = usage.where((repeaters > 1) & (2 * repeaters > F.col("df")))
     entries = [
         counted.select("label", "term", F.log1p(F.col("uses") / blend)),
         counted.groupBy("label").agg(F.lit(_LENGTH), -length_cost),
