@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.operators.postings import document_lengths
+from termloom.functions.numbers import quotient
+from termloom.operators.postings import document_lengths, join_documents
 from termloom.operators.topics import shelve_documents
-from termloom.plans.joins import lookup_join
+from termloom.plans.joins import split_lookup_join
 from termloom.plans.ordering import with_preceding
 from termloom.plans.workspace import materialize, temporary_tables
 
+# Gaps are found in stretches of consecutive documents with at most about this many postings.
+STRETCH_POSTINGS = 2_000_000
+
 
 def renumber_documents(postings: DataFrame, shelves: int = 12) -> DataFrame:
     """``(doc, old_no, old_cost, new_no, new_cost)``: numbers from 0 by name, and numbers that cost no more in all.
@@ -23,7 +27,8 @@ def renumber_documents(postings: DataFrame, shelves: int = 12) -> DataFrame:
     """
     with temporary_tables(postings.sparkSession) as keep:
         postings = materialize(postings)
-        docs = materialize(document_lengths(postings).join(shelve_documents(postings, shelves), "doc"))
+        with temporary_tables(postings.sparkSession) as keep_docs:
+            docs = keep_docs(document_lengths(postings).join(shelve_documents(postings, shelves), "doc"))
         by_size = F.when(F.col("cluster_no") % 2 == 0, -F.col("terms")).otherwise(F.col("terms"))
         old, new = (_numbered(docs, postings, order) for order in (["doc"], ["cluster_no", by_size, "doc"]))
         cheaper = min(old, new, key=lambda numbered: numbered.agg(F.sum("cost")).first()[0] or 0.0)
@@ -32,15 +37,28 @@ def renumber_documents(postings: DataFrame, shelves: int = 12) -> DataFrame:
 
 def renumbered_postings(postings: DataFrame, numbers: DataFrame) -> DataFrame:
     """``(term, doc_no, tf)`` under the new numbers, sorted by term and number."""
-    numbered = lookup_join(postings, numbers.selectExpr("doc", "new_no AS doc_no"), ["doc"], salt_from=["term"])
+    numbered = join_documents(materialize(postings), numbers.selectExpr("doc", "new_no AS doc_no"))
     return numbered.select("term", "doc_no", "tf").orderBy("term", "doc_no")
 
 
 def _numbered(docs: DataFrame, postings: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """``(doc, number, cost)`` for the documents in the given order."""
-    numbers = with_preceding(docs, [], order, sums={"number": F.lit(1)}).select("doc", "number", "terms")
-    numbered = lookup_join(postings, numbers, ["doc"], salt_from=["term"], counted_by="terms")
-    entries = numbered.select("term", "doc", "number")
-    chained = with_preceding(entries, ["term"], ["number"], lasts={"previous": F.col("number")})
+    """``(doc, number, cost)`` for the documents in the given order.
+
+    Postings are shuffled once, to their stretch, where most gaps are found and summed. Only each term's first and
+    last number in a stretch travel on, to give the gaps between stretches.
+    """
+    total = docs.agg(F.sum("terms")).first()[0] or 0
+    stretches = max(total // STRETCH_POSTINGS + 1, docs.sparkSession.sparkContext.defaultParallelism)
+    placed = with_preceding(docs, [], order, sums={"number": F.lit(1), "start": F.col("terms")})
+    stretch = quotient(F.col("start"), total // stretches + 1).cast("int").alias("stretch")
+    numbers = materialize(placed.select("doc", "number", "terms", stretch))
+    numbered = split_lookup_join(postings, numbers, ["doc"], "terms", salt_from=["term"])
+    entries = numbered.select("term", "stretch", "number").repartitionById(stretches, "stretch")
+
+    within, across = Window.partitionBy("term", "stretch"), Window.partitionBy("term")
+    ends = entries.groupBy("term", "stretch").agg(F.min("number").alias("number"), F.max("number").alias("last"))
+    inner = entries.select("number", F.lag("number").over(within.orderBy("number")).alias("previous"))
+    chained = inner.union(ends.select("number", F.lag("last").over(across.orderBy("stretch"))))
     cost = F.sum(F.log2(F.coalesce(F.col("number") - F.col("previous"), F.lit(1))))
-    return materialize(chained.groupBy("doc", "number").agg(cost.alias("cost")))
+    costs = chained.groupBy("number").agg(cost.alias("cost"))
+    return materialize(numbers.join(costs, "number", "left").select("doc", "number", "cost"))
