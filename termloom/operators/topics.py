@@ -58,16 +58,13 @@ def learn_topics(
     postings = materialize(postings)
     docs = materialize(postings.select("doc").distinct())
     # Counting one document more leaves a term that is in all of them a small weight.
-    weights = materialize(_damped_weights(filter_stopwords(postings, stop_words), docs.count() + 1))
+    weights = _damped_weights(filter_stopwords(postings, stop_words), docs.count() + 1)
     draws = [F.pow(F.xxhash64("doc", F.lit(seed), F.lit(topic)) / 2.0**63, 4) for topic in range(topics)]
     doc_side = by_doc = materialize(docs.select(F.col("doc").alias("id"), F.array(*draws).alias("vector")))
-    with (
-        SparseMatrix(weights, "doc", "term", "weight") as matrix,
-        SparseMatrix(weights, "term", "doc", "weight") as transposed,
-    ):
+    with SparseMatrix(weights, "doc", "term", "weight") as matrix:
         for step in range(steps):
             gram = gram_matrix(doc_side, topics)
-            by_term = supersede(by_doc, transposed.times(doc_side, topics))
+            by_term = supersede(by_doc, matrix.transposed_times(doc_side, topics))
             term_side = _nonnegative_solutions(by_term, gram)
             gram, product = gram_matrix(term_side, topics), matrix.times(term_side, topics)
             by_doc = materialize(product) if step == steps - 1 else supersede(by_term, product)
@@ -89,7 +86,8 @@ def learn_topics(
 
 
 def _damped_weights(postings: DataFrame, doc_count: int) -> DataFrame:
-    return unit_vectors(postings.withColumn("tf", F.log1p("tf")), doc_count).select("doc", "term", "weight")
+    damped = postings.withColumn("tf", F.log1p("tf"))
+    return unit_vectors(damped, doc_count, stored=True).select("doc", "term", "weight")
 
 
 def _nonnegative_solutions(products: DataFrame, gram: np.ndarray, sweeps: int = 30) -> DataFrame:
