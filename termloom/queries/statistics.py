@@ -17,6 +17,7 @@ from termloom.queries.inputs import (
     corpus_lines,
     corpus_postings,
     corpus_terms,
+    document_postings,
     input_table,
     terms_sql,
     utc_sql,
@@ -36,7 +37,7 @@ places AS (
 
 def document_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Each document as a TF-IDF vector of unit length, one row per term."""
-    vectors = weights.unit_vectors(corpus_postings(spark, tables), corpus_doc_count(spark, tables))
+    vectors = weights.unit_vectors(document_postings(spark, tables), corpus_doc_count(spark, tables))
     return vectors.select("doc", "term", "tf", "weight")
 
 
