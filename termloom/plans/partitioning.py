@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Below this many rows, starting a task costs more than its work.
 MIN_TASK_ROWS = 200_000
 
+# The most lines whose terms one task counts.
+MAX_TASK_LINES = 400_000
+
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """The session's number of shuffle partitions, or fewer if there are too few rows to be worth that many tasks.
@@ -30,7 +33,23 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores)
 
 
+def spread_lines(table: DataFrame, task_lines: int = MAX_TASK_LINES) -> DataFrame:
+    """Like :func:`spread` for a Parquet table. Also deals out row groups, which no split can cut, if too long."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    largest, total = _split_rows(table)
+    if largest <= task_lines and largest < 2 * total / cores:
+        return table
+    return table.repartition(max(2 * total // task_lines, cores))
+
+
 def _largest_share(scan: DataFrame) -> float:
     """The share of the rows in the fullest split. A Parquet file with few row groups leaves most splits empty."""
+    largest, total = _split_rows(scan)
+    return largest / max(total, 1)
+
+
+def _split_rows(scan: DataFrame) -> tuple[int, int]:
+    """The rows of the fullest split, and of all."""
     sizes = scan.groupBy(F.spark_partition_id().alias("split")).count()
-    return sizes.agg(F.max("count") / F.sum("count")).first()[0] or 0.0
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    return largest or 0, total or 0

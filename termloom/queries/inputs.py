@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators.postings import count_documents, postings_by_document, term_frequency, term_statistics
 from termloom.operators.tokens import derive_doc_name, named_lines, tokenize
-from termloom.plans.partitioning import spread
+from termloom.plans.partitioning import spread_lines
 from termloom.plans.workspace import new_shared_path
 from termloom.sources.keyed_table import replace_keyed_table
 from termloom.sources.quarantine import Quarantine
@@ -30,13 +30,13 @@ def input_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 def corpus_lines(spark: SparkSession, tables: str) -> DataFrame:
     """All lines of the corpus."""
-    return spread(input_table(spark, tables, "corpus_lines"))
+    return spread_lines(input_table(spark, tables, "corpus_lines"))
 
 
 def corpus_docs(spark: SparkSession, tables: str, quarantine: Quarantine | None = None) -> DataFrame:
     """The lines that belong to a document. The others are skipped, and kept in the quarantine if there is one."""
     lines = input_table(spark, tables, "corpus_lines")
-    return spread(derive_doc_name(lines, quarantine=quarantine) if quarantine else named_lines(lines))
+    return spread_lines(derive_doc_name(lines, quarantine=quarantine) if quarantine else named_lines(lines))
 
 
 def corpus_postings(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from termloom.plans.settings import set_defaults
 from termloom.sources import filesystem
 from termloom.sources.staging import staged_output
 
+# A task that counts terms needs some twenty times the bytes that it reads, so it gets an eighth of Spark's usual
+# split. The cost of opening a file shrinks too, so that small files still share few tasks.
+SPLIT_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "128k"}
+
 SCHEMAS = {
     "corpus_lines": (
         "file_name string, folder string, byte_offset bigint, text string, modified_at timestamp, received_at timestamp"
@@ -35,12 +40,17 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a Parquet file or folder with the schema declared for the table ``name``."""
+    """Read a Parquet file or folder with the schema declared for the table ``name``.
+
+    Also sizes the session's file splits, unless the user has.
+    """
+    set_defaults(spark, SPLIT_SETTINGS)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A stream reader with batches of bounded size that takes every new file, however old its modification time."""
+    set_defaults(spark, SPLIT_SETTINGS)
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
