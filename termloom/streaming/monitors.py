@@ -82,9 +82,13 @@ def read_daily_top_terms(spark: SparkSession, output: str) -> DataFrame:
 
 def track_new_terms(docs: DataFrame, runner: StreamRunner, cells: DataFrame, output: str) -> None:
     """Keep one row for each term that is no row key among ``cells``, with its earliest arrival and document."""
-    store = VersionedStore(docs.sparkSession, output, _NEW_TERMS)
+    spark = docs.sparkSession
+    store = VersionedStore(spark, output, _NEW_TERMS)
     earliest = F.min(F.struct(F.col("received_at").alias("first_seen"), F.col("doc").alias("first_doc")))
-    arrivals = tokenize(docs).groupBy("term").agg(earliest.alias("earliest")).select("term", "earliest.*")
+    # A task sorts all of its tokens to find these minima, and a stream's splits may be as large as its row groups.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 8 * spark.sparkContext.defaultParallelism)
+    lines = docs.select("doc", "received_at", "text").repartition(tasks, "doc", "text")
+    arrivals = tokenize(lines).groupBy("term").agg(earliest.alias("earliest")).select("term", "earliest.*")
     known = cells.select(F.col("row_key").alias("term")).distinct()
 
     def handle(batch: Batch) -> None:
