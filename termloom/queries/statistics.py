@@ -49,7 +49,7 @@ SELECT doc, term, tf, score / sqrt(sum(score * score) OVER (PARTITION BY doc)) A
 
 def document_keywords(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's ten most characteristic terms by TF-IDF."""
-    return weights.top_document_terms(corpus_postings(spark, tables), corpus_doc_count(spark, tables))
+    return weights.top_document_terms(document_postings(spark, tables), corpus_doc_count(spark, tables))
 
 
 DOCUMENT_KEYWORDS_SQL = f"""
