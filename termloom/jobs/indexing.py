@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from termloom.functions.dates import utc_month
 from termloom.functions.layouts import INDEX_LINES, POSTING_REPORT, Layout, record_key
 from termloom.operators.cells import average_cells, binary_frequency_rows, frequency_cells
-from termloom.operators.postings import term_frequency, term_statistics
+from termloom.operators.postings import postings_by_document, term_frequency, term_statistics
 from termloom.operators.reports import render_records
 from termloom.operators.split_lines import render_split_lines
 from termloom.operators.tokens import DROP_PATTERN, STOP_WORDS, filter_stopwords, filter_token_pattern, tokenize
@@ -45,7 +45,7 @@ def write_split_index(docs: DataFrame, output: str, per_line: int = 100, compres
     refuse_existing(docs.sparkSession, output)
     require_compression(compression)
     with temporary_tables(docs.sparkSession):
-        write_text_output(render_split_lines(term_frequency(tokenize(docs)), per_line), output, compression=compression)
+        write_text_output(render_split_lines(postings_by_document(docs), per_line), output, compression=compression)
 
 
 def build_inverted_index(

@@ -6,16 +6,13 @@ term's ``df``, ``cf`` and average, and the part's postings. Every term has this
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.layouts import INDEX_LINES, fill
 from termloom.functions.numbers import average_half_even, quotient
-from termloom.operators.postings import BLOCK_POSTINGS, split_common_terms, term_statistics
-from termloom.plans.joins import lookup_join
-from termloom.plans.ordering import with_preceding
-from termloom.plans.unions import union_all
-from termloom.plans.workspace import materialize
+from termloom.operators.postings import BLOCK_POSTINGS
+from termloom.operators.runs import posting_parts
 from termloom.sources.quarantine import screen
 
 # The characters that are percent-encoded in document names, with the percent sign itself first.
@@ -29,21 +26,17 @@ def render_split_lines(postings: DataFrame, per_line: int = 100, block_postings:
     """``(term, part_no, line)`` in that order. No task gathers more than ``block_postings`` of one term."""
     if per_line < 1:
         raise ValueError("a line must hold at least one posting")
-    postings = materialize(postings)
-    terms = materialize(term_statistics(postings).withColumn("parts", quotient(F.col("df") - 1, per_line) + 1))
-    ordinary, common = split_common_terms(postings, block_postings, terms)
-    ranked = [ordinary.withColumn("earlier", F.row_number().over(Window.partitionBy("term").orderBy("doc")) - 1)]
-    if common is not None:
-        ranked.append(with_preceding(common, ["term"], ["doc"], sums={"earlier": F.lit(1)}))
-
-    entry = F.struct("earlier", INDEX_LINES.posting(_escaped(F.col("doc")), F.col("tf")).alias("text"))
-    entries = F.array_join(F.sort_array(F.collect_list(entry))["text"], "").alias("entries")
-    part_no = (quotient(F.col("earlier"), per_line) + 1).alias("part_no")
-    parts = union_all(rows.groupBy("term", part_no).agg(entries) for rows in ranked)
-    totalled = lookup_join(parts, terms, ["term"], salt_from=["part_no"], counted_by="parts")
+    entry = INDEX_LINES.posting(_escaped(F.col("doc")), F.col("tf"))
+    totalled = posting_parts(postings, entry, per_line, block_postings, in_ranges=True).withColumns(
+        {
+            "part_no": F.col("part") + 1,
+            "parts": quotient(F.col("df") - 1, per_line) + 1,
+            "entries": F.array_join("entries", ""),
+        }
+    )
     fields = {name: F.col(name) for name in totalled.columns} | {"average": average_half_even(F.col("cf"), F.col("df"))}
     line = fill("{term}\t{part_no}/{parts}\t{df}\t{cf}\t{average}\t{entries}", **fields)
-    return totalled.select("term", "part_no", line.alias("line")).orderBy("term", "part_no")
+    return totalled.select("term", "part_no", line.alias("line")).sortWithinPartitions("term", "part_no")
 
 
 def parse_split_lines(lines: DataFrame) -> DataFrame:
