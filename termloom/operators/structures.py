@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from termloom.functions.numbers import quotient
 from termloom.functions.text import folded, has_terms, term_count, terms_of
-from termloom.operators.postings import BLOCK_POSTINGS, split_common_terms, with_average
+from termloom.operators.postings import BLOCK_POSTINGS, join_documents, with_average
+from termloom.operators.runs import posting_parts
 from termloom.operators.tokens import LINE_KEY
 from termloom.plans.joins import lookup_join
 from termloom.plans.ordering import top_per_group, with_preceding
@@ -95,25 +96,13 @@ def encode_posting_blocks(
     """Cut each term's postings into blocks of ``size``, holding gaps between document numbers, and counts.
 
     ``first_doc_no``, ``last_doc_no`` and ``max_tf`` let a reader skip a block unopened. Terms with more
-    than ``block_postings`` postings are ranked in slices instead of in one window.
+    than ``block_postings`` postings are shared among several tasks.
     """
-    ordinary, common = split_common_terms(postings, block_postings)
-    doc_numbers = materialize(doc_numbers)
+    numbered = join_documents(materialize(postings), doc_numbers).select("term", F.col("doc_no").alias("doc"), "tf")
+    entry = F.struct(F.col("doc").alias("doc_no"), "tf")
+    blocks = posting_parts(numbered, entry, size, block_postings).withColumnRenamed("part", "block_no")
 
-    def numbered(part: DataFrame) -> DataFrame:
-        return lookup_join(part, doc_numbers, ["doc"], salt_from=["term"]).select("term", "doc_no", "tf")
-
-    def in_blocks(ranked: DataFrame) -> DataFrame:
-        block = F.sort_array(F.collect_list(F.struct("doc_no", "tf")))
-        return ranked.groupBy("term", quotient(F.col("earlier"), size).alias("block_no")).agg(block.alias("block"))
-
-    rank = F.row_number().over(Window.partitionBy("term").orderBy("doc_no"))
-    blocks = in_blocks(numbered(ordinary).withColumn("earlier", rank - 1))
-    if common is not None:
-        ranked = with_preceding(numbered(common), ["term"], ["doc_no"], sums={"earlier": F.lit(1)})
-        blocks = blocks.unionByName(in_blocks(ranked))
-
-    block = F.col("block")
+    block = F.col("entries")
     gaps = F.transform(block, lambda posting, at: posting["doc_no"] - block[F.greatest(at - 1, F.lit(0))]["doc_no"])
     return blocks.select(
         "term",

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators import structures
 from termloom.plans.workspace import materialize
-from termloom.queries.inputs import CORPUS_CTES, JobFolder, corpus_docs, corpus_postings, corpus_terms, terms_sql
+from termloom.queries.inputs import (
+    CORPUS_CTES,
+    JobFolder,
+    corpus_docs,
+    corpus_postings,
+    corpus_terms,
+    document_postings,
+    terms_sql,
+)
 from termloom.sources.tables import write_sharded_table, write_table
 
 
@@ -66,7 +74,7 @@ SELECT doc, position, term, position - lag(position) OVER (PARTITION BY doc, ter
 def posting_blocks(spark: SparkSession, tables: str) -> DataFrame:
     """Store the document numbers and the postings as blocks of 128 gaps, and return the blocks."""
     job = JobFolder(spark, "blocks")
-    postings = materialize(corpus_postings(spark, tables))
+    postings = materialize(document_postings(spark, tables))
     doc_numbers = write_table(structures.number_documents(postings), f"{job.path}/doc_numbers")
     return write_table(structures.encode_posting_blocks(postings, doc_numbers), job.output)
 
