@@ -62,7 +62,7 @@ FROM scores QUALIFY rank <= 10
 def author_tf_idf(spark: SparkSession, tables: str) -> DataFrame:
     """Every term of every author, weighed by the author's use of it and its rarity in the corpus."""
     catalog = input_table(spark, tables, "doc_catalog")
-    return weights.weigh_author_terms(corpus_postings(spark, tables), corpus_doc_count(spark, tables), catalog)
+    return weights.weigh_author_terms(document_postings(spark, tables), corpus_doc_count(spark, tables), catalog)
 
 
 AUTHOR_WEIGHTS_SQL = f"""
@@ -75,7 +75,7 @@ WHERE author IS NOT NULL GROUP BY author, term, df, n
 
 def genre_keywords(spark: SparkSession, tables: str) -> DataFrame:
     """The fifty terms that best tell each genre from the others."""
-    return weights.top_genre_terms(corpus_postings(spark, tables), input_table(spark, tables, "doc_catalog"))
+    return weights.top_genre_terms(document_postings(spark, tables), input_table(spark, tables, "doc_catalog"))
 
 
 GENRE_KEYWORDS_SQL = f"""
