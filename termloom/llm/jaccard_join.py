@@ -27,7 +27,7 @@ from termloom.plans.workspace import materialize, temporary_tables
 # Lists are paired out once that gives no more than this many rows for each posting there was at the start.
 PAIRS_PER_POSTING = 2
 
-_POSTING = ("token", "doc_id", "size", "place", "matches", "usable")
+_POSTING = ("token", "doc_id", "size", "place", "matches", "usable", "postings")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -115,6 +115,7 @@ class JaccardJoin:
         """The representatives' postings in lists of two or more, with the number of ``matches`` each document chose.
 
         ``usable`` counts a document's tokens from its first such posting on. No link of it can share more.
+        ``postings`` counts such postings in its longest possible prefix.
         """
         representatives = top_per_group(self._linkable, ["digest"], ["doc_id"], 1)
         postings = representatives.select("doc_id", "size", F.posexplode("prefix").alias("place", "token"))
@@ -160,13 +161,23 @@ class JaccardJoin:
         """Whether a document has enough usable tokens for a partner that is at least as large."""
         return self._overlap("size") <= F.col("usable")
 
+    def _has_enough_postings(self) -> Column:
+        """Whether a document and the ``other`` both have as many postings as a link's longest prefixes must share.
+
+        They share all of its overlap except what can lie beyond the larger one's prefix. That parts documents whose
+        prefixes are mostly their own, and which meet only through a stock phrase or a quoted passage.
+        """
+        larger = "greatest(size, other.size)"
+        suffix = F.expr(f"greatest({larger} - {larger} * {100 - self._percent} div 100 - {self._max_matches}, 0)")
+        return F.least("postings", "other.postings") >= self._overlap("other.size") - suffix
+
     def _with_enough_matches(self, meetings: DataFrame) -> DataFrame:
         """From postings and the ``other`` that each met in its list, the pairs that share enough prefix tokens."""
         overlap = self._overlap("other.size")
         sizes_fit = overlap <= F.least("usable", "other.usable")
         tokens_left = F.least(F.col("size") - F.col("place"), F.col("other.size") - F.col("other.place"))
         matches = F.least("matches", "other.matches")
-        in_prefixes = meetings.where(sizes_fit & (tokens_left > overlap - matches))
+        in_prefixes = meetings.where(sizes_fit & (tokens_left > overlap - matches) & self._has_enough_postings())
         pairs = in_prefixes.groupBy("doc_id", F.col("other.doc_id").alias("other_id"))
         counted = pairs.agg(F.count("*").alias("shared"), F.min(F.least(matches, overlap)).alias("required"))
         return counted.where("shared >= required")
@@ -185,7 +196,7 @@ class JaccardJoin:
         probes = postings.select(*_POSTING, "group", F.explode(sides).alias("side"))
         shorter_prefix = F.expr(f"size * {100 - self._percent} div {100 + self._percent} + matches")
         indexed = postings.where(F.col("place") < shorter_prefix)
-        other = F.struct("size", "doc_id", "place", "matches", "usable", "group").alias("other")
+        other = F.struct("size", "doc_id", "place", "matches", "usable", "postings", "group").alias("other")
         index = indexed.where(self._may_be_smaller()).select("token", F.col("in_main").alias("side"), other)
         salted = SaltedRows(probes, ["token", "side"], salt_from=["doc_id"])
         meetings = salted.rows.join(salted.replicate(index).hint("merge"), salted.keys)
