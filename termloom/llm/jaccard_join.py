@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from termloom.llm.batches import text_chunks
 from termloom.llm.components import linked_groups
 from termloom.llm.shingles import HASH_BITS, frequency_classes, shingle_sets
-from termloom.plans.joins import SaltedRows, lookup_join, sieve
+from termloom.plans.joins import SALT, SaltedRows, lookup_join, sieve
 from termloom.plans.ordering import top_per_group
 from termloom.plans.workspace import materialize, temporary_tables
 
@@ -207,12 +207,13 @@ class JaccardJoin:
         """The candidates that link. Their sets are rebuilt from the texts, which are smaller than the sets."""
         shingle_words, percent = self._shingle_words, self._percent
         candidates = materialize(candidates.select("doc_id", "other_id"))
-        involved = candidates.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id"))
-        degrees = materialize(involved.groupBy("doc_id").agg(F.count("*").alias("pairs")))
-        texts = materialize(sieve(self._texts, degrees, "doc_id").join(degrees, "doc_id"))
 
-        def with_text(pairs: DataFrame) -> DataFrame:
-            return lookup_join(pairs, texts, ["doc_id"], salt_from=["other_id"], counted_by="pairs").drop("pairs")
+        def with_text(pairs: DataFrame, end: str) -> DataFrame:
+            """Join by ``doc_id``, which holds that ``end`` of the candidates. Only its texts are shuffled, once."""
+            degrees = materialize(candidates.groupBy(F.col(end).alias("doc_id")).agg(F.count("*").alias("_rows")))
+            salted = SaltedRows(pairs, ["doc_id"], ["other_id"], degrees)
+            texts = salted.replicate(sieve(self._texts, degrees, "doc_id"))
+            return salted.rows.join(texts.hint("merge"), salted.keys).drop(SALT)
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in text_chunks(batches):
@@ -222,7 +223,7 @@ class JaccardJoin:
                 compared = chunk.select(["doc_id", "other_id"]).append_column("similarity", shared / (both - shared))
                 yield compared.filter(100 * shared >= percent * (both - shared))
 
-        both_texts = with_text(with_text(candidates).toDF("other_id", "doc_id", "other_text"))
+        both_texts = with_text(with_text(candidates, "doc_id").toDF("other_id", "doc_id", "other_text"), "other_id")
         links = both_texts.mapInArrow(compare, "doc_id long, other_id long, similarity double")
         ends = [F.greatest("doc_id", "other_id").alias("doc_id"), F.least("doc_id", "other_id").alias("other_id")]
         return links.select(*ends, "similarity")
