@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from termloom.llm.batches import CHUNK_BYTES, mix, split_words, text_chunks, to_bytes
 from termloom.llm.counting import block_count, row_shares, sum_shares, text_shares
 from termloom.llm.word_classes import BOUNDARY, bigram_keys, exchange_classes
-from termloom.plans.joins import lookup_join
+from termloom.plans.joins import lookup_join, sieve
 from termloom.plans.ordering import with_preceding
 from termloom.plans.workspace import materialize, temporary_tables
 
@@ -89,7 +89,8 @@ def train_class_model(
         own_units = materialize(ranked.select("word", "count", (broadcast_units + F.col("rank")).alias("unit")))
 
         blocks = block_count(docs.sparkSession, 2 * (counts.agg(F.sum("count")).first()[0] or 0))
-        bigrams = materialize(_count_bigrams(docs, common, own_units, blocks))
+        with temporary_tables(docs.sparkSession) as keep_counts:
+            bigrams = keep_counts(_count_bigrams(docs, common, own_units, blocks))
         units = broadcast_units + own_units.count()
         clustering = exchange_classes(bigrams, blocks, units, broadcast_units, classes, sweeps)
         class_of, transitions = clustering.class_of, clustering.transitions
@@ -229,21 +230,26 @@ def _count_bigrams(docs: DataFrame, common: CommonWords, own_units: DataFrame, b
                 "place": places,
                 "before": pa.array(units[places - 1], mask=joined[places - 1]),
                 "word": words.take(path[places]).cast(pa.string()),
-                "pool": units[places],
+                "unit": units[places],
                 "after": units[places + 1],
-                "join_next": joined[places + 1],
-                # Without a next word to look up, the token repeats its own; a null would be one very hot key.
-                "next_word": words.take(path[places + joined[places + 1]]).cast(pa.string()),
+                "next_word": words.take(pa.array(path[places + 1], mask=~joined[places + 1])).cast(pa.string()),
             }
             yield pa.record_batch(columns)
 
-    schema = "place long, before long, word string, pool long, after long, join_next boolean, next_word string"
+    def looked_up(tokens: DataFrame, word: str, unit: str) -> DataFrame:
+        """Replace the pool of each word that is a unit of its own. The other tokens stay where they are."""
+        tokens, units = materialize(tokens), own_units.toDF(word, "count", "own")
+        named, unnamed = tokens.where(F.col(word).isNotNull()), tokens.where(F.col(word).isNull())
+        joined = lookup_join(sieve(named, units, word), units, [word], "left", counted_by="count")
+        found = joined.withColumn(unit, F.coalesce("own", unit)).select(*tokens.columns)
+        return found.union(sieve(named, units, word, residue=True)).union(unnamed).drop(word)
+
+    schema = "place long, before long, word string, unit long, after long, next_word string"
     tokens = docs.select("text").mapInArrow(other_tokens, schema)
-    tokens = lookup_join(tokens, own_units, ["word"], "left", counted_by="count").drop("count")
-    next_units = own_units.toDF("next_word", "count", "next_unit")
-    tokens = lookup_join(tokens, next_units, ["next_word"], "left", counted_by="count")
-    unit, after = F.coalesce("unit", "pool"), F.coalesce(F.when(F.col("join_next"), F.col("next_unit")), "after")
-    keys = F.explode(F.array(*bigram_keys(F.col("before"), unit), *bigram_keys(unit, after))).alias("key")
+    if not own_units.isEmpty():
+        tokens = looked_up(looked_up(tokens, "word", "unit"), "next_word", "after")
+    before, unit, after = map(F.col, ("before", "unit", "after"))
+    keys = F.explode(F.array(*bigram_keys(before, unit), *bigram_keys(unit, after))).alias("key")
     other_keys = tokens.select(keys, F.lit(1).alias("count")).dropna()
     return sum_shares(text_shares(docs, common_keys, blocks).union(row_shares(other_keys, blocks)))
 

@@ -11,16 +11,18 @@ others are joined to their bigrams. Where that line is drawn does not change the
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.batches import mix
 from termloom.llm.counting import BLOCK_SCHEMA, pack, row_shares, sum_shares, unpack
-from termloom.plans.joins import lookup_join
+from termloom.plans.joins import SaltedRows
 from termloom.plans.workspace import materialize, release, temporary_tables
 
 BOUNDARY = 0
@@ -56,18 +58,19 @@ def exchange_classes(
     unit = F.col("id")
     in_turn = F.when(unit == BOUNDARY, BOUNDARY).otherwise((unit - 1) % (classes - 1) + 1)
     table = bigrams.sparkSession.range(units).select(unit.alias("unit"), in_turn.alias("word_class"))
-    joined_pairs, best = materialize(_pairs_beyond(bigrams, broadcast_units)), None
-    for step in range(2 * sweeps + 1):
-        class_of = table.where(F.col("unit") < broadcast_units).toArrow().sort_by("unit")["word_class"].to_numpy()
-        with temporary_tables(bigrams.sparkSession) as keep:
-            joined = row_shares(_joined_contexts(joined_pairs, table, broadcast_units, classes), blocks)
-            contexts = keep(sum_shares(_broadcast_contexts(bigrams, blocks, class_of, classes).union(joined)))
-        transitions = _class_bigrams(contexts, blocks, classes)
-        if best is None or log_likelihood(transitions) > log_likelihood(best.transitions):
-            best = Clustering(table, class_of, transitions)
-        if step < 2 * sweeps:
-            table = materialize(_moved(contexts, blocks, transitions, step))
-        release(contexts)
+    best = None
+    with _by_neighbour(_pairs_beyond(bigrams, broadcast_units)) as joined_pairs:
+        for step in range(2 * sweeps + 1):
+            class_of = table.where(F.col("unit") < broadcast_units).toArrow().sort_by("unit")["word_class"].to_numpy()
+            with temporary_tables(bigrams.sparkSession) as keep:
+                joined = row_shares(_joined_contexts(joined_pairs, table, broadcast_units, classes), blocks)
+                contexts = keep(sum_shares(_broadcast_contexts(bigrams, blocks, class_of, classes).union(joined)))
+            transitions = _class_bigrams(contexts, blocks, classes)
+            if best is None or log_likelihood(transitions) > log_likelihood(best.transitions):
+                best = Clustering(table, class_of, transitions)
+            if step < 2 * sweeps:
+                table = materialize(_moved(contexts, blocks, transitions, step))
+            release(contexts)
     return best
 
 
@@ -131,6 +134,19 @@ def _pairs_beyond(bigrams: DataFrame, broadcast_units: int) -> DataFrame:
     return bigrams.mapInArrow(pick, "unit long, neighbour long, precedes long, count long")
 
 
+@contextmanager
+def _by_neighbour(pairs: DataFrame) -> Iterator[SaltedRows]:
+    """The pairs sorted once by neighbour, so that each step shuffles only the classes."""
+    salted = SaltedRows(materialize(pairs), ["neighbour"], salt_from=["unit"])
+    in_order = salted.rows.repartition(salted.tasks, *salted.keys).sortWithinPartitions(*salted.keys)
+    salted.rows = in_order.persist(StorageLevel.DISK_ONLY)
+    try:
+        salted.rows.count()
+        yield salted
+    finally:
+        salted.rows.unpersist()
+
+
 def _broadcast_contexts(bigrams: DataFrame, blocks: int, class_of: np.ndarray, classes: int) -> DataFrame:
     """The share of the contexts that needs no join."""
 
@@ -148,11 +164,12 @@ def _broadcast_contexts(bigrams: DataFrame, blocks: int, class_of: np.ndarray, c
     return bigrams.mapInArrow(by_class, BLOCK_SCHEMA)
 
 
-def _joined_contexts(pairs: DataFrame, table: DataFrame, broadcast_units: int, classes: int) -> DataFrame:
+def _joined_contexts(pairs: SaltedRows, table: DataFrame, broadcast_units: int, classes: int) -> DataFrame:
     """The rest of the contexts as ``(key, count)``: the other neighbours by class, and each unit's own class."""
     met = table.where(F.col("unit") >= broadcast_units).toDF("neighbour", "word_class")
     column = F.col("precedes") * classes + F.col("word_class")
-    neighbours = lookup_join(pairs, met, ["neighbour"]).select(column * MAX_UNITS + F.col("unit"), "count")
+    classed = pairs.rows.join(pairs.replicate(met).hint("merge"), pairs.keys)
+    neighbours = classed.select(column * MAX_UNITS + F.col("unit"), "count")
     homes = table.select((2 * classes + 1) * MAX_UNITS + F.col("unit"), "word_class")
     return neighbours.union(homes).toDF("key", "count")
 

@@ -81,19 +81,20 @@ def split_lookup_join(
     return rows.join(F.broadcast(lookup), keys, how)
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def sieve(rows: DataFrame, wanted: DataFrame, key: str, residue: bool = False) -> DataFrame:
     """Drop most of the rows whose ``key`` is not in ``wanted``, and no other, without moving any row.
 
     It goes ahead of an exact join to spare it the shuffle of wide rows that cannot match. The wanted keys
     are hashed into a bitmap of at most ``SIEVE_WORDS`` words, which is therefore safe to broadcast. The
     more keys there are, the more rows slip through to the join. The key must have one type in both frames.
+    With ``residue`` the result is the dropped rows instead.
     """
     hashed = F.xxhash64(key)
     word = F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
     bitmap = wanted.groupBy(word.alias("_sieve_word")).agg(F.bit_or(bit).alias("_sieve_bits"))
     is_set = (word == F.col("_sieve_word")) & (F.col("_sieve_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_set, "left_anti" if residue else "left_semi")
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
