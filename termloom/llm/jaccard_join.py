@@ -5,6 +5,10 @@ lengthened by ``m - 1`` tokens they must share ``m``. Each document picks the ``
 longer prefixes mean more list entries to scan, but fewer candidates to verify. A pair goes by the lesser of its two.
 
 A *posting* is one prefix token of one document, and a *list* is the postings of one token.
+
+The corpus-wide order knows frequencies only roughly, so the members of a family of edited copies keep common tokens
+in their prefixes and would all meet. Such *crowded* documents are joined with each other in a second order, by their
+exact counts, in which each one's edits fill its prefix. All other pairs are found in the first order.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from termloom.llm.components import linked_groups
 from termloom.llm.shingles import HASH_BITS, frequency_classes, shingle_sets
 from termloom.plans.joins import SALT, SaltedRows, lookup_join, sieve
 from termloom.plans.ordering import top_per_group
-from termloom.plans.workspace import materialize, temporary_tables
+from termloom.plans.workspace import materialize, supersede, temporary_tables
 
 # Lists are paired out once that gives no more than this many rows for each posting there was at the start.
 PAIRS_PER_POSTING = 2
@@ -66,19 +70,21 @@ class JaccardJoin:
 
         A large group of near copies has quadratically many; :meth:`groups` does without them.
         """
-        postings = self._adapted_postings().withColumn("group", F.col("doc_id"))
-        return self._verified(self._candidates(postings.withColumn("in_main", F.lit(False))))
+        postings = self._adapted_postings()
+        crowd = self._crowd_postings(postings).withColumns({"group": F.col("doc_id"), "in_main": F.lit(False)})
+        return self._verified(self._all_candidates(postings, crowd))
 
     def groups(self) -> DataFrame:
         """``(doc_id, n_shingles, component_id)`` per input row.
 
-        A link inside a group changes nothing, so such pairs are never formed. Each document is first checked against
-        a single hub, which gathers near copies in linear time, and that is repeated while it halves a large number
-        of pairs. Then the exact join runs on the pairs that are still in different groups.
+        A link inside a group changes nothing, so such pairs are never formed. Each crowded document is first checked
+        against a single hub, which gathers near copies in linear time, and that is repeated while it halves a large
+        number of pairs. Then the exact join runs on the pairs that are still in different groups.
         """
         postings = self._adapted_postings()
-        grouped, links = postings.withColumn("group", F.col("doc_id")), materialize(self.copies())
-        few_enough, pairs_before = PAIRS_PER_POSTING * postings.count(), None
+        crowd = self._crowd_postings(postings)
+        grouped, links = crowd.withColumn("group", F.col("doc_id")), materialize(self.copies())
+        few_enough, pairs_before = PAIRS_PER_POSTING * crowd.count(), None
         while True:
             lists = materialize(_mixed_lists(grouped, self._may_be_smaller()))
             listed = lookup_join(grouped, lists, ["token"], salt_from=["doc_id"], counted_by="entries")
@@ -90,13 +96,16 @@ class JaccardJoin:
                 break
             links = links.union(materialize(self._verified(self._hub_candidates(mixed)).drop("similarity")))
             grouped, pairs_before = materialize(_with_groups(mixed.select(*_POSTING), links)), pairs
-        links = links.union(materialize(self._verified(self._candidates(mixed)).drop("similarity")))
+        links = links.union(materialize(self._verified(self._all_candidates(postings, mixed)).drop("similarity")))
         return _with_groups(self._sets.select("doc_id", "size"), links).toDF("doc_id", "n_shingles", "component_id")
 
     def _prefixes(self) -> DataFrame:
         """Each row's set size, a digest of the set, and its longest possible prefix."""
-        shingle_words, percent, max_matches = self._shingle_words, self._percent, self._max_matches
-        classes = frequency_classes(self._texts, shingle_words)
+        return self._described(self._texts, 100 - self._percent, frequency_classes(self._texts, self._shingle_words))
+
+    def _described(self, texts: DataFrame, prefix_percent: int, classes: np.ndarray | None = None) -> DataFrame:
+        """Each row's set size, a digest of the set, and a prefix of that share of it, lengthened for most matches."""
+        shingle_words, max_matches = self._shingle_words, self._max_matches
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in text_chunks(batches):
@@ -105,17 +114,18 @@ class JaccardJoin:
                     "doc_id": chunk["doc_id"],
                     "size": [len(tokens) for tokens in sets],
                     "digest": [hashlib.sha256(tokens).digest()[:16] for tokens in sets],
-                    "prefix": [tokens[: len(tokens) * (100 - percent) // 100 + max_matches] for tokens in sets],
+                    "prefix": [tokens[: len(tokens) * prefix_percent // 100 + max_matches] for tokens in sets],
                 }
                 yield pa.record_batch(columns)
 
-        return self._texts.mapInArrow(describe, "doc_id long, size long, digest binary, prefix array<long>")
+        return texts.mapInArrow(describe, "doc_id long, size long, digest binary, prefix array<long>")
 
     def _adapted_postings(self) -> DataFrame:
-        """The representatives' postings in lists of two or more, with the number of ``matches`` each document chose.
+        """The representatives' postings in the corpus-wide order, and whether their document is ``crowded``.
 
-        ``usable`` counts a document's tokens from its first such posting on. No link of it can share more.
-        ``postings`` counts such postings in its longest possible prefix.
+        A document is crowded if its lists hold more than ``PAIRS_PER_POSTING`` others per prefix token. The short lists
+        of rare tokens count only if it shares enough for a near copy, as any text meets some others by chance.
+        ``crowd_only`` marks lists too long to hold an uncrowded partner of a fitting size.
         """
         representatives = top_per_group(self._linkable, ["digest"], ["doc_id"], 1)
         postings = representatives.select("doc_id", "size", F.posexplode("prefix").alias("place", "token"))
@@ -124,6 +134,38 @@ class JaccardJoin:
         company = F.count("*").over(Window.partitionBy("token", F.when(is_common, F.col("doc_id"))))
         shared = materialize(postings.withColumn("shared", is_common | (company > 1)).where("shared").drop("shared"))
 
+        document, others = Window.partitionBy("doc_id", "size"), F.col("entries") - 1
+        common_others = F.when(is_common, others).otherwise(0)
+        like_a_copy = F.col("postings") >= self._overlap("size") - F.col("size") + self._longest_prefix("size")
+        met = F.when(like_a_copy, F.sum(others).over(document)).otherwise(F.sum(common_others).over(document))
+        largest_partner = f"(100 * size div {self._percent})"
+        crowded = (met > PAIRS_PER_POSTING * self._longest_prefix("size")).alias("crowded")
+        crowd_only = (common_others > PAIRS_PER_POSTING * self._longest_prefix(largest_partner)).alias("crowd_only")
+        return self._adapted(shared, crowded, crowd_only)
+
+    def _crowd_postings(self, postings: DataFrame) -> DataFrame:
+        """The crowded documents' postings, with their whole sets ordered by how many of them hold each token.
+
+        These tokens are negative, which keeps their lists apart from those of the corpus-wide order.
+        """
+        crowded = materialize(postings.where("crowded").select("doc_id", "size").distinct())
+        sets = self._described(sieve(self._texts.where("doc_id IS NOT NULL"), crowded, "doc_id"), 100)
+        sets = materialize(top_per_group(sets, ["digest"], ["doc_id"], 1).join(crowded, crowded.columns, "left_semi"))
+        tokens = sets.select("doc_id", "size", F.explode("prefix").alias("token"))
+        holders = tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
+        held = lookup_join(tokens, holders, ["token"], salt_from=["doc_id"], counted_by="holders")
+        # Places are counted from the end, since the tokens that a document has to itself are gone from its start.
+        backwards = Window.partitionBy("doc_id", "size").orderBy(F.desc("holders"), "token")
+        place = F.col("size") - F.row_number().over(backwards)
+        placed = held.select("doc_id", "size", place.alias("place"), F.bitwise_not("token").alias("token"))
+        return self._adapted(supersede(sets, placed.where(F.col("place") < self._longest_prefix("size"))))
+
+    def _adapted(self, shared: DataFrame, *more: Column) -> DataFrame:
+        """The postings in lists of two or more ``entries``, with the ``matches`` each document chose and any ``more``.
+
+        ``usable`` counts a document's tokens from its first such posting on. No link of it can share more.
+        ``postings`` counts such postings in its longest possible prefix.
+        """
         lists = shared.groupBy("token").agg(
             F.count("*").alias("entries"),
             F.floor(F.avg("size")).alias("usual_size"),
@@ -151,7 +193,11 @@ class JaccardJoin:
         )
         may_link = f"postings >= {self._max_matches} OR 100 * postings >= {self._percent} * size"
         in_prefix = f"place < size * {100 - self._percent} div 100 + matches"
-        return materialize(adapted.where(may_link).where(in_prefix).select(*_POSTING))
+        return materialize(adapted.select(*_POSTING, *more).where(may_link).where(in_prefix))
+
+    def _longest_prefix(self, size: str) -> Column:
+        """The length of the prefix that requires most matches, for a set of that size."""
+        return F.expr(f"{size} * {100 - self._percent} div 100 + {self._max_matches}")
 
     def _overlap(self, other_size: str) -> Column:
         """The least number of tokens that a document must share to link with one of that size."""
@@ -187,6 +233,12 @@ class JaccardJoin:
         pairs = self._with_enough_matches(postings.where("NOT in_main").withColumnRenamed("hub", "other"))
         return top_per_group(pairs, ["doc_id"], [F.desc("shared"), "other_id"], 1)
 
+    def _all_candidates(self, postings: DataFrame, crowd: DataFrame) -> DataFrame:
+        """The candidates of both orders. In the corpus-wide one, the crowded documents are each list's main group."""
+        others = postings.where("NOT crowd_only").withColumns({"group": F.col("doc_id"), "in_main": F.col("crowded")})
+        columns = [*_POSTING, "group", "in_main"]
+        return self._candidates(others.select(columns).union(crowd.select(columns)))
+
     def _candidates(self, postings: DataFrame) -> DataFrame:
         """All pairs from different groups that pass the filter. Members of a list's main group never meet each other.
 
