@@ -57,12 +57,13 @@ class JaccardJoin:
         self._texts = docs.select(F.col("doc_id").cast("long"), "text")
         self._sets = materialize(self._prefixes())
         self._linkable = self._sets.where("size > 0 AND doc_id IS NOT NULL")
+        equal = self._linkable.groupBy("digest").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("rows"))
+        self._repeated = materialize(equal.where("rows > 1"))
 
     def copies(self) -> DataFrame:
         """``(doc_id, other_id)``: documents, and the least id that has the same set and represents them."""
-        classes = self._linkable.groupBy("digest").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("rows"))
         members = self._linkable.select("digest", "doc_id")
-        copies = lookup_join(members, classes.where("rows > 1"), ["digest"], counted_by="rows")
+        copies = lookup_join(members, self._repeated, ["digest"], counted_by="rows")
         return copies.where("doc_id != other_id").select("doc_id", "other_id")
 
     def pairs(self) -> DataFrame:
@@ -120,6 +121,11 @@ class JaccardJoin:
 
         return texts.mapInArrow(describe, "doc_id long, size long, digest binary, prefix array<long>")
 
+    def _representatives(self) -> DataFrame:
+        """The row with the least id for each distinct set. Sets that occur once are not shuffled with their prefix."""
+        single, others = (sieve(self._linkable, self._repeated, "digest", residue) for residue in (True, False))
+        return single.unionByName(top_per_group(others, ["digest"], ["doc_id"], 1).drop("rank"))
+
     def _adapted_postings(self) -> DataFrame:
         """The representatives' postings in the corpus-wide order, and whether their document is ``crowded``.
 
@@ -127,8 +133,7 @@ class JaccardJoin:
         of rare tokens count only if it shares enough for a near copy, as any text meets some others by chance.
         ``crowd_only`` marks lists too long to hold an uncrowded partner of a fitting size.
         """
-        representatives = top_per_group(self._linkable, ["digest"], ["doc_id"], 1)
-        postings = representatives.select("doc_id", "size", F.posexplode("prefix").alias("place", "token"))
+        postings = self._representatives().select("doc_id", "size", F.posexplode("prefix").alias("place", "token"))
         # Most postings are alone in their list, and one shuffle weeds them out. Common tokens pass it unassembled.
         is_common = F.shiftright("token", HASH_BITS) > 0
         company = F.count("*").over(Window.partitionBy("token", F.when(is_common, F.col("doc_id"))))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from termloom.llm.batches import hash_words, mix, run_starts
 from termloom.llm.counting import count_keys, unpack
+from termloom.plans.workspace import materialize, release
 
 HASH_BITS = 59
 
@@ -55,9 +56,11 @@ def frequency_classes(docs: DataFrame, shingle_words: int) -> np.ndarray:
     Each further class stands for twice as large an excess.
     """
     counts = np.zeros(1 << CELL_BITS, np.int64)
-    blocks = count_keys(docs, lambda texts: _cells(hash_shingles(texts, shingle_words)[0]))
+    # Storing the sums frees the shuffle behind them, which grows with the corpus.
+    blocks = materialize(count_keys(docs, lambda texts: _cells(hash_shingles(texts, shingle_words)[0])))
     for cells, cell_counts in unpack(blocks.toArrow()):
         counts[cells] = cell_counts
+    release(blocks)
     usual, one_deviation_up = np.quantile(counts, [0.5, 0.84])
     noise = 4 * (one_deviation_up - usual + 1)
     return np.searchsorted(usual + noise * 2.0 ** np.arange(_LAST_CLASS), counts).astype(np.uint8)
