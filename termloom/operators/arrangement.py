@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.plans.unions import union_all
+from termloom.plans.workspace import materialize
+
+SHARD = "_shard"
+
 
 def sort_by_term(frame: DataFrame, key: str = "term") -> DataFrame:
     """Order by the key's UTF-8 bytes. Each partition holds a range of keys, with all the rows of each.
@@ -14,12 +19,40 @@ def sort_by_term(frame: DataFrame, key: str = "term") -> DataFrame:
     return frame.repartitionByRange(key).sortWithinPartitions(key)
 
 
-def shard_by_term(frame: DataFrame, shards: int, key: str = "term") -> DataFrame:
+def shard_of(key: str, shards: int) -> Column:
+    """The number of a key's shard, from 0."""
+    if shards < 1:
+        raise ValueError("there must be at least one shard")
+    return F.pmod(F.hash(key), F.lit(shards))
+
+
+def shard_by_term(frame: DataFrame, shards: int, key: str = "term", in_runs: bool = False) -> DataFrame:
     """Split into ``shards`` sorted partitions. Which one a row goes to depends on its key alone.
 
     A plain ``repartition(shards, key)`` would not do: after an aggregation on the key Spark may drop it
     and then merge the partitions.
+
+    ``in_runs`` is for shards too large to sort in one task. Many tasks then sort and store a range each, and a shard's
+    task only reads its runs in turn. Rows that come in ranges of the column ``SHARD`` and the key are not shuffled.
     """
-    if shards < 1:
-        raise ValueError("there must be at least one shard")
-    return frame.repartitionById(shards, F.pmod(F.hash(key), F.lit(shards))).sortWithinPartitions(key)
+    shard = shard_of(key, shards)
+    if not in_runs:
+        return frame.repartitionById(shards, shard).sortWithinPartitions(key)
+    labelled = frame if SHARD in frame.columns else frame.withColumn(SHARD, shard)
+    return _chain_runs(materialize(labelled.orderBy(SHARD, key)), shards)
+
+
+def _chain_runs(runs: DataFrame, shards: int) -> DataFrame:
+    """One partition per shard, which streams the shard's rows from the files of a sorted table in their order."""
+    spark, file = runs.sparkSession, F.col("_metadata.file_name")
+    files = dict(runs.groupBy(SHARD).agg(F.collect_set(file)).collect())
+    nothing = spark.createDataFrame(spark.sparkContext.emptyRDD(), runs.schema)
+
+    def chain(shard: int) -> DataFrame:
+        # A single scan would take the files by size.
+        names = sorted(files.get(shard, []), key=lambda name: (len(name), name))
+        scans = [runs.where((file == name) & (F.col(SHARD) == shard)) for name in names]
+        return union_all(scans or [nothing]).coalesce(1)
+
+    # Spark would merge a union of nothing but single partitions into one.
+    return union_all([*map(chain, range(shards)), nothing]).drop(SHARD)

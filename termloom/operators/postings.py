@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.numbers import quotient
 from termloom.functions.text import has_terms
+from termloom.operators.arrangement import SHARD, shard_of
 from termloom.operators.tokens import tokenize
 from termloom.plans.joins import lookup_join, split_lookup_join
 from termloom.plans.unions import union_all
@@ -134,11 +135,13 @@ def gather_postings(
     in_ranges: bool = False,
     terms: DataFrame | None = None,
     block_postings: int = BLOCK_POSTINGS,
+    shards: int | None = None,
 ) -> DataFrame:
     """Join each term's postings, in byte order of ``doc``, into one row ``(term, df, cf, body)``.
 
     ``piece`` turns one posting into a string or an array of ``piece_bytes``, and ``concatenate`` joins an array of
     such pieces. With ``in_ranges`` the one shuffle is by ranges of terms, which a sorted writer can reuse.
+    With ``shards`` the rows also have their ``SHARD``, and the ranges run through one shard after the other.
 
     A term with more than ``block_postings`` postings is first spread over many tasks by ranges of ``doc``, where its
     blocks are sorted and joined. One task then only lines up the finished blocks. Such terms are measured
@@ -156,8 +159,11 @@ def gather_postings(
         _refuse_oversized(common, piece_bytes)
         blocks = _in_blocks(common, block_postings).withColumns(single_posting).groupBy("term", "block")
         runs = runs.unionByName(blocks.agg(F.min("doc").alias("doc"), *joined).drop("block"))
-    placed = runs.repartitionByRange("term") if in_ranges else runs.repartition("term")
-    return placed.groupBy("term").agg(*joined).withColumnRenamed("tf", "cf")
+    keys = ["term"]
+    if shards is not None:
+        runs, keys = runs.withColumn(SHARD, shard_of("term", shards)), [SHARD, "term"]
+    placed = runs.repartitionByRange(*keys) if in_ranges else runs.repartition(*keys)
+    return placed.groupBy(*keys).agg(*joined).withColumnRenamed("tf", "cf")
 
 
 def _refuse_oversized(postings: DataFrame, piece_bytes: Column) -> None:

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from termloom.functions.layouts import INDEX_LINES, POSTING_REPORT, POSTING_TOTALS, Layout
 from termloom.operators.arrangement import shard_by_term
 from termloom.operators.postings import BLOCK_POSTINGS, gather_postings
+from termloom.plans.workspace import materialize
+
+# The most postings of an average shard whose records a single task sorts.
+SHARD_POSTINGS = 2_000_000
 
 
 def render_records(
@@ -22,19 +26,23 @@ def render_records(
     Pass the stored ``terms`` statistics if there are any, to spare counting them again. A term whose record would
     not fit in a row is refused by name; ``operators.split_lines`` has a layout without that limit.
     """
+    postings = materialize(postings)
+    in_runs = shards is not None and postings.count() > shards * SHARD_POSTINGS
     piece = layout.posting(F.col("doc"), F.col("tf"))
     gathered = gather_postings(
         postings,
         piece,
         F.octet_length(piece),
         lambda pieces: F.array_join(pieces, ""),
-        in_ranges=shards is None,
+        in_ranges=shards is None or in_runs,
         terms=terms,
         block_postings=block_postings,
+        shards=shards if in_runs else None,
     )
-    records = gathered.select("term", layout.record(*map(F.col, ("term", "df", "cf", "body"))).alias("line"))
+    line = layout.record(*map(F.col, ("term", "df", "cf", "body")))
+    records = gathered.withColumn("line", line).drop("df", "cf", "body")
     # Rows in ranges need no further shuffle for a total order. Shards are few, so they get only finished lines.
-    return records.orderBy("term") if shards is None else shard_by_term(records, shards)
+    return records.orderBy("term") if shards is None else shard_by_term(records, shards, in_runs=in_runs)
 
 
 def render_index_lines(postings: DataFrame, shards: int | None = None) -> DataFrame:
