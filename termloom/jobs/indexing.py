@@ -112,8 +112,8 @@ def publish_report(
     require_compression(compression)
     with staged_output(spark, output) as folder, temporary_tables(spark):
         filtered_index_report(docs, f"{folder}/records", drop, stopwords, compression=compression)
-        located = read_located_records(spark, f"{folder}/records", POSTING_REPORT.ending)
-        located.select(record_key("line").alias("term"), "file_no", "byte_offset").write.parquet(f"{folder}/directory")
+        located = read_located_records(spark, f"{folder}/records", POSTING_REPORT.ending, keep=record_key)
+        located.select(F.col("line").alias("term"), "file_no", "byte_offset").write.parquet(f"{folder}/directory")
 
 
 def index_by_month(docs: DataFrame, output: str, table: str) -> dict[date, str]:

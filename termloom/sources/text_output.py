@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termloom.plans.joins import lookup_join
@@ -74,17 +74,19 @@ def read_numbered_output(spark: SparkSession, output: str, ending: str = "", per
     return lookup_join(records, offsets, split).select("line", "shard", position.alias("position"))
 
 
-def read_located_records(spark: SparkSession, output: str, ending: str) -> DataFrame:
+def read_located_records(
+    spark: SparkSession, output: str, ending: str, keep: Callable[[str], Column] = F.col
+) -> DataFrame:
     """Read written records as ``(line, file_no, byte_offset)``.
 
     Nonempty files are numbered from 0 in the order of their names, and offsets count bytes of the unpacked file.
+    ``keep`` picks the part of a record to return as ``line``, such as its key. Only that part is stored and sorted.
     """
     in_files = read_text_output(spark, output, ending).withColumn("file", F.col("_metadata.file_name"))
-    records = _in_reading_order(in_files)
-    split, size = ["file", "split_start"], F.octet_length("line").cast("long") + 1
-    splits = records.groupBy(*split).agg(
-        F.sum(size).alias("bytes"), F.min_by(F.col("line").startswith(BYTE_ORDER_MARK), "row").alias("has_mark")
-    )
+    measures = {"size": F.octet_length("line").cast("long") + 1, "marked": F.col("line").startswith(BYTE_ORDER_MARK)}
+    records = _in_reading_order(in_files.withColumns(measures).withColumn("line", keep("line")))
+    split, size = ["file", "split_start"], F.col("size")
+    splits = records.groupBy(*split).agg(F.sum(size).alias("bytes"), F.min_by("marked", "row").alias("has_mark"))
     # The windows over splits see one row each. The writer doubles a mark that opens a file.
     in_file = Window.partitionBy("file").orderBy("split_start")
     extra_mark = F.when(F.first("has_mark").over(in_file), len(BYTE_ORDER_MARK.encode())).otherwise(0)
