@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Below this many rows, starting a task costs more than its work.
 MIN_TASK_ROWS = 200_000
 
-# The most lines whose terms one task counts.
+# The most lines, and the most text, whose terms one task counts.
 MAX_TASK_LINES = 400_000
+MAX_TASK_BYTES = 48 << 20
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
@@ -34,22 +35,25 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def spread_lines(table: DataFrame, task_lines: int = MAX_TASK_LINES) -> DataFrame:
-    """Like :func:`spread` for a Parquet table. Also deals out row groups, which no split can cut, if too long."""
+    """Like :func:`spread` for a Parquet table with a ``text`` column.
+
+    Also deals out row groups, which no split can cut, if they have too many lines or too much text.
+    """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    largest, total = _split_rows(table)
-    if largest <= task_lines and largest < 2 * total / cores:
+    largest, total, most_bytes, all_bytes = _split_sizes(table, F.lit(1), F.octet_length("text"))
+    if largest <= task_lines and most_bytes <= MAX_TASK_BYTES and largest < 2 * total / cores:
         return table
-    return table.repartition(max(2 * total // task_lines, cores))
+    return table.repartition(max(2 * total // task_lines, 2 * all_bytes // MAX_TASK_BYTES, cores))
 
 
 def _largest_share(scan: DataFrame) -> float:
     """The share of the rows in the fullest split. A Parquet file with few row groups leaves most splits empty."""
-    largest, total = _split_rows(scan)
+    largest, total = _split_sizes(scan, F.lit(1))
     return largest / max(total, 1)
 
 
-def _split_rows(scan: DataFrame) -> tuple[int, int]:
-    """The rows of the fullest split, and of all."""
-    sizes = scan.groupBy(F.spark_partition_id().alias("split")).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    return largest or 0, total or 0
+def _split_sizes(scan: DataFrame, *measures: Column) -> list[int]:
+    """For each measure of a row in turn: its sum in the fullest split, and in all."""
+    sums = [F.sum(measure).alias(f"size{number}") for number, measure in enumerate(measures)]
+    sizes = scan.groupBy(F.spark_partition_id().alias("split")).agg(*sums).drop("split")
+    return [size or 0 for size in sizes.agg(*[of(name) for name in sizes.columns for of in (F.max, F.sum)]).first()]
