@@ -12,6 +12,13 @@ MIN_TASK_ROWS = 200_000
 MAX_TASK_LINES = 400_000
 MAX_TASK_BYTES = 48 << 20
 
+# A shuffle partition starts with the postings of about this much text.
+SHUFFLE_TEXT_BYTES = 16 << 20
+
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Holds what the library last set that to, so that a user's value can be told from it.
+_OWN_PARTITIONS = "termloom.initialPartitionNum"
+
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """The session's number of shuffle partitions, or fewer if there are too few rows to be worth that many tasks.
@@ -22,6 +29,25 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return min(worthwhile, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def size_shuffles(spark: SparkSession, text_bytes: int) -> None:
+    """Let the session's shuffles start with enough partitions for this much text, unless the user has set that.
+
+    Adaptive execution merges small partitions, but never splits those of an aggregation or a sort. With a fixed
+    number of them, a task's memory would grow with the corpus. Smaller input does not lower the number again,
+    as frames over the larger may not have run yet.
+    """
+    current = spark.conf.get(_INITIAL_PARTITIONS, None)
+    if current not in (None, spark.conf.get(_OWN_PARTITIONS, None)):
+        return
+    wanted = max(text_bytes // SHUFFLE_TEXT_BYTES + 1, int(current or 0))
+    too_few = int(spark.conf.get("spark.sql.shuffle.partitions")) < wanted
+    for key in (_INITIAL_PARTITIONS, _OWN_PARTITIONS):
+        if too_few:
+            spark.conf.set(key, str(wanted))
+        else:
+            spark.conf.unset(key)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small scan's rows out to all cores ahead of heavy per-row work such as tokenizing.
 
@@ -38,9 +64,11 @@ def spread_lines(table: DataFrame, task_lines: int = MAX_TASK_LINES) -> DataFram
     """Like :func:`spread` for a Parquet table with a ``text`` column.
 
     Also deals out row groups, which no split can cut, if they have too many lines or too much text.
+    The shuffles that follow are sized for the text by :func:`size_shuffles`.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
     largest, total, most_bytes, all_bytes = _split_sizes(table, F.lit(1), F.octet_length("text"))
+    size_shuffles(table.sparkSession, all_bytes)
     if largest <= task_lines and most_bytes <= MAX_TASK_BYTES and largest < 2 * total / cores:
         return table
     return table.repartition(max(2 * total // task_lines, 2 * all_bytes // MAX_TASK_BYTES, cores))
