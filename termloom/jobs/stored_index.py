@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termloom.operators.postings import term_frequency, term_statistics, with_average
 from termloom.operators.tokens import tokenize
-from termloom.plans.partitioning import spread
+from termloom.plans.partitioning import spread_lines
 from termloom.plans.workspace import materialize, temporary_tables
 from termloom.sources.quarantine import Quarantine, screen
 from termloom.sources.versioned import CounterTable, Table, UpsertTable, VersionedStore
@@ -69,7 +69,7 @@ class StoredIndex:
         with temporary_tables(self._spark):
             effective = materialize(self._newer_than_applied(accepted))
             new_docs, old = self._look_up(effective.select("doc"))
-            new = term_frequency(tokenize(spread(effective)))
+            new = term_frequency(tokenize(spread_lines(effective)))
             added = new.withColumn("df", F.lit(1))
             withdrawn = old.withColumns({"tf": -F.col("tf"), "df": F.lit(-1)})
             differences = materialize(_POSTINGS.combine(added, withdrawn))
