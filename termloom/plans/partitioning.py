@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.plans.settings import set_defaults
+
 # Below this many rows, starting a task costs more than its work.
 MIN_TASK_ROWS = 200_000
 
@@ -15,6 +17,10 @@ MAX_TASK_BYTES = 48 << 20
 # A shuffle partition starts with the postings of about this much text.
 SHUFFLE_TEXT_BYTES = 16 << 20
 
+# Small partitions are merged up to this many compressed bytes. Summing them takes some eight times that in memory.
+MERGED_SHUFFLE_BYTES = 16 << 20
+
+_MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # Holds what the library last set that to, so that a user's value can be told from it.
 _OWN_PARTITIONS = "termloom.initialPartitionNum"
@@ -35,7 +41,10 @@ def size_shuffles(spark: SparkSession, text_bytes: int) -> None:
     Adaptive execution merges small partitions, but never splits those of an aggregation or a sort. With a fixed
     number of them, a task's memory would grow with the corpus. Smaller input does not lower the number again,
     as frames over the larger may not have run yet.
+
+    Merging is limited too, unless the user has sized it, or it would put several full partitions back into one task.
     """
+    set_defaults(spark, {_MERGED_SIZE: str(MERGED_SHUFFLE_BYTES)})
     current = spark.conf.get(_INITIAL_PARTITIONS, None)
     if current not in (None, spark.conf.get(_OWN_PARTITIONS, None)):
         return
