@@ -21,6 +21,7 @@ SHUFFLE_TEXT_BYTES = 16 << 20
 MERGED_SHUFFLE_BYTES = 16 << 20
 
 _MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # Holds what the library last set that to, so that a user's value can be told from it.
 _OWN_PARTITIONS = "termloom.initialPartitionNum"
@@ -40,7 +41,8 @@ def size_shuffles(spark: SparkSession, text_bytes: int) -> None:
 
     Adaptive execution merges small partitions, but never splits those of an aggregation or a sort. With a fixed
     number of them, a task's memory would grow with the corpus. Smaller input does not lower the number again,
-    as frames over the larger may not have run yet.
+    as frames over the larger may not have run yet. Without adaptive coalescing Spark ignores the initial number,
+    so ``spark.sql.shuffle.partitions`` itself is raised.
 
     Merging is limited too, unless the user has sized it, or it would put several full partitions back into one task.
     """
@@ -49,7 +51,9 @@ def size_shuffles(spark: SparkSession, text_bytes: int) -> None:
     if current not in (None, spark.conf.get(_OWN_PARTITIONS, None)):
         return
     wanted = max(text_bytes // SHUFFLE_TEXT_BYTES + 1, int(current or 0))
-    too_few = int(spark.conf.get("spark.sql.shuffle.partitions")) < wanted
+    too_few = int(spark.conf.get(_PARTITIONS)) < wanted
+    if too_few and not _coalesces(spark):
+        spark.conf.set(_PARTITIONS, str(wanted))
     for key in (_INITIAL_PARTITIONS, _OWN_PARTITIONS):
         if too_few:
             spark.conf.set(key, str(wanted))
@@ -83,6 +87,11 @@ def spread_lines(table: DataFrame, task_lines: int = MAX_TASK_LINES) -> DataFram
     return table.repartition(max(2 * total // task_lines, 2 * all_bytes // MAX_TASK_BYTES, cores))
 
 
+def _coalesces(spark: SparkSession) -> bool:
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+    return all(spark.conf.get(switch).lower() == "true" for switch in switches)
+
+
 def _largest_share(scan: DataFrame) -> float:
     """The share of the rows in the fullest split. A Parquet file with few row groups leaves most splits empty."""
     largest, total = _split_sizes(scan, F.lit(1))
