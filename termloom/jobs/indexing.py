@@ -18,6 +18,7 @@ from termloom.operators.postings import postings_by_document, term_frequency, te
 from termloom.operators.reports import render_records
 from termloom.operators.split_lines import render_split_lines
 from termloom.operators.tokens import DROP_PATTERN, STOP_WORDS, filter_stopwords, filter_token_pattern, tokenize
+from termloom.plans.partitioning import size_shuffles
 from termloom.plans.workspace import materialize, temporary_tables
 from termloom.sources import filesystem
 from termloom.sources.keyed_table import (
@@ -58,10 +59,13 @@ def build_inverted_index(
 
     A run that stops in between is finished by running it again. The staged text is named after the options and a
     fingerprint of all postings, so it is taken over only if it is exactly what this run would write.
+
+    ``docs`` are read once ahead of the work, to give the sums and sorts enough tasks for their text.
     """
     spark = docs.sparkSession
     refuse_existing(spark, output)
     require_compression(compression)
+    size_shuffles(spark, docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     with temporary_tables(spark):
         postings = materialize(term_frequency(tokenize(docs)))
         terms = materialize(term_statistics(postings, fingerprint=F.bit_xor(F.xxhash64("term", "doc", "tf"))))
