@@ -98,7 +98,10 @@ def _tile_winners(amounts: DataFrame, weights: DataFrame, tile_rows: int) -> Dat
     needed = weights.hint("merge").join(amounts.select("input", "doc_part").distinct(), "input")
     by_docs = amounts.withColumn("label_part", F.explode(F.sequence(F.lit(0), F.lit(label_parts - 1))))
     by_labels = needed.withColumn("label_part", (F.col("block") % label_parts).cast("int"))
-    one, other = (side.toDF(*side.columns).groupBy("doc_part", "label_part") for side in (by_docs, by_labels))
+    # Each tile gets a task of its own. Hashed and merged, several would be sorted together in one.
+    tile, tiles = (F.col("doc_part") * label_parts + F.col("label_part")).cast("int"), doc_parts * label_parts
+    sides = [side.withColumn("tile", tile).drop("doc_part", "label_part") for side in (by_docs, by_labels)]
+    one, other = (side.toDF(*side.columns).repartitionById(tiles, "tile").groupBy("tile") for side in sides)
     return one.cogroup(other).applyInArrow(_score_tile, "doc string, best double, label_no long, mass double")
 
 

@@ -2,11 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from termloom.functions import products
 from termloom.functions.products import SparseVectors, dot_products
-from termloom.operators.classification import train_label_model
-from tests.support import rows
+from termloom.operators.classification import _tile_winners, train_label_model
+from tests.support import bag, rows
 from tests.test_mining import postings_of, themed_docs
 
 
@@ -28,3 +29,11 @@ def test_many_tiles_predict_what_one_does(spark):
     whole, tiled = (sorted(rows(model.predict(postings, tile_rows))) for tile_rows in (10_000, 4))
     assert [row[:2] for row in tiled] == [row[:2] for row in whole] == sorted(rows(known))
     assert [row[2] for row in tiled] == pytest.approx([row[2] for row in whole])
+
+
+def test_a_task_scores_only_one_tile(spark):
+    amounts = spark.range(4_000).selectExpr("string(id) doc", "'word' input", "1L amount")
+    weights = spark.range(1).selectExpr("'word' input", "id block", "array(1d, 2d) weights")
+    tasks = bag(_tile_winners(amounts, weights, tile_rows=50).select("label_no", F.spark_partition_id()))
+    assert {label_no for label_no, _ in tasks} == {1}
+    assert sum(tasks.values()) == 4_000 and max(tasks.values()) < 300
