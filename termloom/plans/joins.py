@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, StructField
 
-from termloom.plans.partitioning import partitions_for
+from termloom.plans.partitioning import partitions_for, shuffle_partitions
 from termloom.plans.workspace import materialize
 
 SALT = "_salt"
@@ -139,7 +139,7 @@ class SaltedRows:
     ):
         spark = rows.sparkSession
         self.rows, self.keys = rows, list(keys)
-        cells = CELLS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        cells = CELLS_PER_TASK * shuffle_partitions(spark)
         self._cell = F.pmod(F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys]), F.lit(cells))
         counts = rows.withColumn("_rows", F.lit(1)) if counts is None else counts
         sizes = materialize(counts.groupBy(self._cell.alias("_cell")).agg(F.sum("_rows").alias("_rows")))

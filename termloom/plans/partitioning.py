@@ -27,13 +27,19 @@ _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum
 _OWN_PARTITIONS = "termloom.initialPartitionNum"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    initial = spark.conf.get(_INITIAL_PARTITIONS, None) if _coalesces(spark) else None
+    return int(initial or spark.conf.get(_PARTITIONS))
+
+
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """The session's number of shuffle partitions, or fewer if there are too few rows to be worth that many tasks.
 
     For layouts that must stay as they are, which adaptive execution may not merge by itself.
     """
     worthwhile = max(rows // MIN_TASK_ROWS, spark.sparkContext.defaultParallelism)
-    return min(worthwhile, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(worthwhile, shuffle_partitions(spark))
 
 
 def size_shuffles(spark: SparkSession, text_bytes: int) -> None:
